@@ -1,0 +1,239 @@
+"""Exact ranks and quantiles within groups of any size.
+
+A panel gains stocks, not months, so a window over one month eventually outgrows a task. When the
+largest group exceeds the task limit, groups are cut into value ranges (*slices*) that are sorted
+independently; a row's position is its position in its slice plus the sizes of the slices below.
+A sample only picks the cut points, so it affects balance but never a result. A value common enough
+to overflow a slice becomes a cut point itself, and its rows get their positions from counts alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankfold.functions.names import quote
+from rankfold.functions.numbers import count_below
+from rankfold.operators.joins import broadcast_if_small
+from rankfold.settings import max_broadcast_rows, max_task_rows
+from rankfold.storage import materialize
+
+_SAMPLES_PER_SLICE = 32
+_SEARCH_FAN_OUT = 16
+_WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+@dataclass(frozen=True)
+class GroupSizes:
+    groups: int
+    largest: int
+    total: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+        counts = rows.groupBy(*keys).count()
+        return cls(*counts.selectExpr("count(*)", "nvl(max(count), 0)", "nvl(sum(count), 0)").first())
+
+    def times(self, columns: int) -> GroupSizes:
+        """The sizes after unpivoting that many columns into groups of their own."""
+        return GroupSizes(self.groups * columns, self.largest, self.total * columns)
+
+
+class Ranking:
+    """The ascending order of ``value`` within each group of ``keys``.
+
+    Equal values form a *run*, described by ``below`` and ``upto``: the numbers of the group's ``n``
+    observed values that are smaller, and that are not larger. ``rows`` is read several times, so it
+    should be a scan or a materialized frame. ``entity`` tells the rows of a group apart.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: str,
+        sizes: GroupSizes | None = None,
+        entity: str = "permno",
+    ):
+        spark = rows.sparkSession
+        self.rows = rows
+        self.keys = list(keys)
+        self.sizes = sizes or GroupSizes.measure(rows, keys)
+        self._value = quote(value)
+        self._entity = quote(entity)
+        self._group = ", ".join(map(quote, keys))
+        self._sliced = self.sizes.largest > max_task_rows(spark)
+        # Slices aim at half the task limit, and grow past it (spilling if they must) only where
+        # there would otherwise be too many of them to broadcast.
+        most_slices = max(max_broadcast_rows(spark) // 2, 1000)
+        self._slice_rows = max(max_task_rows(spark) // 2, self.sizes.total // most_slices, 1)
+
+    def positions(self) -> DataFrame:
+        """Every row with ``below``, ``upto``, ``n`` and ``n_rows``, which also counts missing values.
+
+        ``below`` and ``upto`` mean nothing where the value is missing.
+        """
+        if self._sliced:
+            return self._sort_slices(self._located)
+        order = f"PARTITION BY {self._group} ORDER BY {self._value} NULLS LAST"
+        return self.rows.selectExpr(
+            "*",
+            f"bigint(rank() OVER ({order})) - 1 AS below",
+            f"count({self._value}) OVER ({order}) AS upto",
+            f"count({self._value}) OVER ({order} {_WHOLE_GROUP}) AS n",
+            f"count(*) OVER ({order} {_WHOLE_GROUP}) AS n_rows",
+        )
+
+    def quantiles(self, shares: Sequence[Fraction]) -> DataFrame:
+        """One row per group with observed values: its keys, ``n``, ``n_rows`` and ``quantiles``.
+
+        For each share p, the array holds the runs ``low`` and ``high`` (``value``, ``below``,
+        ``upto``) on either side of zero-based position ``p * (n - 1)``, and the ``weight`` of the
+        higher one. Positions are integer arithmetic, so no floating-point error picks a side.
+        """
+        sides = [_neighbours(share) for share in shares]
+        wanted = list(dict.fromkeys(position for low, high, _ in sides for position in (low, high)))
+
+        def covers(start: str, end: str) -> str:
+            return " OR ".join(f"({start} <= {position} AND {position} < {end})" for position in wanted)
+
+        def run_at(position: str) -> str:
+            return f"filter(runs, run -> run.below <= {position} AND {position} < run.upto)[0]"
+
+        runs = self._runs_of(self._slices.where(covers("_start", "_end"))) if self._sliced else self.positions()
+        entries = ", ".join(
+            f"named_struct('low', {run_at(low)}, 'high', {run_at(high)}, 'weight', {weight})"
+            for low, high, weight in sides
+        )
+        return (
+            runs.where(covers("below", "upto"))
+            .groupBy(*self.keys, "n", "n_rows")
+            .agg(F.expr(f"collect_set(struct({self._value} AS value, below, upto)) AS runs"))
+            .selectExpr(*map(quote, self.keys), "n", "n_rows", f"array({entries}) AS quantiles")
+        )
+
+    def per_group(self, summary: DataFrame) -> DataFrame:
+        """Prepare a frame with one row per group for joining back to the rows."""
+        return broadcast_if_small(summary, self.sizes.groups)
+
+    def _per_slice(self, summary: DataFrame) -> DataFrame:
+        return broadcast_if_small(summary, self.sizes.groups + self._cut_counts[0])
+
+    @cached_property
+    def _cuts(self) -> DataFrame:
+        """``_cut``, the highest value of slice number ``_slice``. A group's last slice has none."""
+        stride = min(_SAMPLES_PER_SLICE, self._slice_rows)
+        number = f"row_number() OVER (PARTITION BY {self._group} ORDER BY _cut)"
+        return materialize(
+            self.rows.where(f"pmod(xxhash64({self._entity}), {self._slice_rows}) < {stride}")
+            .selectExpr(*map(quote, self.keys), f"{self._value} AS _cut")
+            .where("_cut IS NOT NULL")
+            .selectExpr("*", f"{number} AS _place")
+            .where(f"_place % {stride} = 0")
+            .drop("_place")
+            .distinct()
+            .selectExpr("*", f"{number} - 1 AS _slice")
+        )
+
+    @cached_property
+    def _cut_counts(self) -> tuple[int, int]:
+        """The number of cut points in all groups together, and in the group with the most."""
+        return tuple(self._cuts.selectExpr("count(*)", "nvl(max(_slice) + 1, 0)").first())
+
+    @cached_property
+    def _located(self) -> DataFrame:
+        """The rows with ``_slice`` and ``_on_cut``.
+
+        The slice number is found one base-16 digit at a time, so that a row meets only a few short
+        arrays of cut points however many its group has.
+        """
+        fan = _SEARCH_FAN_OUT
+        rows = self.rows.withColumn("_slice", F.lit(0))
+        steps = [1]
+        while steps[0] * fan <= self._cut_counts[1]:
+            steps.insert(0, steps[0] * fan)
+        for step in steps:
+            signposts = (
+                self._cuts.where(f"(_slice + 1) % {step} = 0 AND (_slice + 1) % {step * fan} != 0")
+                .groupBy(*self.keys, F.expr(f"int(_slice DIV {step * fan}) AS _slice"))
+                .agg(F.collect_list("_cut").alias("_signposts"))
+            )
+            digit = count_below("_signposts", self._value, fan - 1)
+            rows = (
+                rows.join(self._per_slice(signposts), [*self.keys, "_slice"], "left")
+                .withColumn("_slice", F.expr(f"_slice * {fan} + {digit}"))
+                .drop("_signposts")
+            )
+        return (
+            rows.join(self._per_slice(self._cuts), [*self.keys, "_slice"], "left")
+            .withColumn("_on_cut", F.expr(f"nvl({self._value} = _cut, false)"))
+            .drop("_cut")
+        )
+
+    @cached_property
+    def _slices(self) -> DataFrame:
+        """Per slice: its positions ``_start`` to ``_end``, the last ``_ties`` of them on the cut."""
+        order = f"PARTITION BY {self._group} ORDER BY _slice"
+        return materialize(
+            self._located.groupBy(*self.keys, "_slice")
+            .agg(
+                F.expr("count(*) AS _rows"),
+                F.expr(f"count({self._value}) AS _observed"),
+                F.expr("count_if(_on_cut) AS _ties"),
+            )
+            .selectExpr(
+                *map(quote, self.keys),
+                "_slice",
+                "_ties",
+                f"sum(_observed) OVER ({order}) - _observed AS _start",
+                f"sum(_observed) OVER ({order}) AS _end",
+                f"sum(_observed) OVER ({order} {_WHOLE_GROUP}) AS n",
+                f"sum(_rows) OVER ({order} {_WHOLE_GROUP}) AS n_rows",
+            )
+        )
+
+    def _sort_slices(self, located: DataFrame) -> DataFrame:
+        # Missing values and ties on a cut need no order and have no bound, so they are salted.
+        salts = self.sizes.largest // self._slice_rows + 1
+        salt = f"IF(_on_cut OR {self._value} IS NULL, pmod(hash({self._entity}), {salts}), -1)"
+        order = f"PARTITION BY {self._group}, _slice, _salt ORDER BY {self._value}"
+        return (
+            located.selectExpr("*", f"{salt} AS _salt")
+            .selectExpr("*", f"rank() OVER ({order}) - 1 AS _below", f"count(*) OVER ({order}) AS _upto")
+            .join(self._per_slice(self._slices), [*self.keys, "_slice"])
+            .selectExpr(
+                *map(quote, self.rows.columns),
+                "IF(_on_cut, _end - _ties, _start + _below) AS below",
+                "IF(_on_cut, _end, _start + _upto) AS upto",
+                "n",
+                "n_rows",
+            )
+        )
+
+    def _runs_of(self, slices: DataFrame) -> DataFrame:
+        """The runs in the given slices. Rows of other slices, and ties on a cut, are not shuffled."""
+        slice_key = [*self.keys, "_slice"]
+        inside = self._located.join(self._per_slice(slices.select(*slice_key)), slice_key).where(
+            f"{self._value} IS NOT NULL AND NOT _on_cut"
+        )
+        on_cuts = slices.join(self._per_slice(self._cuts), slice_key).selectExpr(
+            *map(quote, self.keys), f"_cut AS {self._value}", "_end - _ties AS below", "_end AS upto", "n", "n_rows"
+        )
+        return self._sort_slices(inside).selectExpr(*map(quote, on_cuts.columns)).unionByName(on_cuts)
+
+
+def _neighbours(share: Fraction) -> tuple[str, str, str]:
+    """SQL for the floor, the ceiling and the fractional part of ``share * (n - 1)``."""
+    scaled, unit = f"(n - 1) * {share.numerator}", share.denominator
+    return f"({scaled} DIV {unit})", f"(({scaled} + {unit - 1}) DIV {unit})", f"({scaled} % {unit}) / {unit}"
+
+
+def interpolated(quantile: str) -> str:
+    """SQL for the linearly interpolated value of one entry of :meth:`Ranking.quantiles`."""
+    low, high = f"{quantile}.low.value", f"{quantile}.high.value"
+    return f"IF({low} = {high}, {low}, {low} + {quantile}.weight * ({high} - {low}))"
