@@ -18,7 +18,8 @@ def quote(name: str) -> str:
 
 def name_array(names: Iterable[str]) -> Column:
     """A constant array of arbitrary names, handed to Spark in one piece however many there are."""
-    literals = ("'" + name.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'" for name in names)
+    # Hexadecimal literals are immune to quoting, escapes and variable substitution.
+    literals = (f"string(X'{name.encode().hex()}')" for name in names)
     return F.expr(f"CAST(array({', '.join(literals)}) AS array<string>)")
 
 

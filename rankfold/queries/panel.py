@@ -10,7 +10,7 @@ from rankfold.models import TrainingSet
 from rankfold.operators.cross_section import KEYS
 from rankfold.operators.features import profile_entries, standardized, with_names
 from rankfold.operators.folds import FoldRule, summarize_roles, with_roles
-from rankfold.plans.characteristics import best_available, characteristic_columns, spliced_source
+from rankfold.plans.characteristics import best_available, characteristic_columns, spliced_keys, spliced_source
 from rankfold.plans.panel import (
     TARGET_COLUMNS,
     Panel,
@@ -21,7 +21,7 @@ from rankfold.plans.panel import (
     report_size,
     store_panel,
 )
-from rankfold.plans.returns import targets
+from rankfold.plans.returns import attrition, targets
 from rankfold.settings import EARLY_WINDOW, STUDY_WINDOW, DateWindow
 from rankfold.sources import RawTables
 from rankfold.storage import Workspace
@@ -58,6 +58,12 @@ def build_panel_base(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return with_names(rows, "industries", layout.indicator_names)
 
 
+def universe_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By year, how many observations survive each step from raw prices to returns with characteristics."""
+    raw = RawTables(spark, data_dir)
+    return attrition(raw.prices.read(), raw.listings.read(), spliced_keys(raw))
+
+
 def returns_with_characteristics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each excess return beside the same month's unscaled characteristics from either vendor."""
     raw = RawTables(spark, data_dir)

@@ -12,7 +12,6 @@ from rankfold.operators.regression import regress
 from rankfold.operators.series import performance, with_previous, with_wealth
 from rankfold.operators.versions import keep_last_with_counts
 from rankfold.plans import returns
-from rankfold.plans.characteristics import spliced_keys
 from rankfold.plans.market import factor_returns
 from rankfold.settings import EARLY_WINDOW, THREE_FACTORS
 from rankfold.sources import RawTables
@@ -106,12 +105,6 @@ def lagged_market_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_previous(rows, {"ret": "previous_ret", "me": "previous_me"}, ["permno"])
 
 
-def universe_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By year, how many observations survive each step from raw prices to returns with characteristics."""
-    raw = RawTables(spark, data_dir)
-    return returns.attrition(raw.prices.read(), raw.listings.read(), spliced_keys(raw))
-
-
 def industry_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return row's two-digit industry as indicators, whose names are in the column's metadata."""
     extract = returns.extracted(RawTables(spark, data_dir))
