@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 from rankfold.functions.dates import is_real_month
 from rankfold.functions.names import name_array, quote
 from rankfold.functions.numbers import count_below
-from rankfold.operators.cross_section import KEYS, count_months, rank_scale
+from rankfold.operators.cross_section import KEYS, rank_scale
 from rankfold.operators.joins import broadcast_if_small
-from rankfold.settings import DECILES, max_broadcast_rows
+from rankfold.operators.month_order import count_months
+from rankfold.settings import DECILES, max_broadcast_numbers
 from rankfold.storage import materialize
 
 # A quantile sketch misplaces a value by at most n / _ACCURACY positions.
 _ACCURACY = 2000
 # With this many evenly spaced quantiles, a scaled rank is off by at most 0.007.
 _KNOTS = 400
-# A knot is 8 bytes, about a tenth of a row in a broadcast join.
-_KNOTS_PER_BROADCAST_ROW = 10
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
@@ -64,10 +63,10 @@ def approx_rank_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     rows = rows.select(*KEYS, *map(quote, columns))
     month_rows = count_months(rows)
-    if len(month_rows) * len(columns) * _KNOTS > _KNOTS_PER_BROADCAST_ROW * max_broadcast_rows(spark):
+    if len(month_rows) * len(columns) * _KNOTS > max_broadcast_numbers(spark):
         return rank_scale(rows, columns, tail=Fraction(0), fill=False, month_rows=month_rows)
 
-    shares = F.expr(f"array({', '.join(f'{(k + 0.5) / _KNOTS}D' for k in range(_KNOTS))})")
+    shares = F.expr(f"CAST(split('{','.join(str((k + 0.5) / _KNOTS) for k in range(_KNOTS))}', ',') AS array<double>)")
     sketches = (
         rows.groupBy("month_end")
         .agg(

@@ -10,15 +10,15 @@ Edges are found per group and joined back, so the rows themselves are never shuf
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from rankfold.functions.names import quote
 from rankfold.functions.numbers import count_below
 from rankfold.operators.joins import broadcast_if_small
-from rankfold.operators.ranking import GroupSizes, Ranking
+from rankfold.operators.quantiles import GroupSizes, quantile_neighbours
 from rankfold.settings import DECILES
 
 
@@ -32,22 +32,20 @@ def bucket_edges(
     """
     if min(counts) < 2:
         raise ValueError("A sort needs at least two buckets")
-    shares = sorted({Fraction(k, count) for count in counts for k in range(count + 1)})
+    whole = math.lcm(*counts)
+    steps = sorted({k * whole // count for count in counts for k in range(count + 1)})
 
     def edges(count: int) -> str:
-        places = ", ".join(str(shares.index(Fraction(k, count))) for k in range(count))
-        low, high = "quantiles[i].low.value", "quantiles[i].high.value"
-        edge = f"struct({low} + 0D AS score, IF({low} = {high}, -1, i) AS gap)"
+        places = ", ".join(str(steps.index(k * whole // count)) for k in range(count))
+        edge = "struct(low[i] + 0D AS score, IF(low[i] = high[i], -1, i) AS gap)"
         distinct = f"array_distinct(transform(array({places}), i -> {edge})).score"
-        return f"struct({count} AS n_buckets, IF(n_rows >= {count} AND varies, {distinct}, NULL) AS edges)"
+        sortable = f"n_rows >= {count} AND low[0] < high[{len(steps) - 1}]"
+        return f"struct({count} AS n_buckets, IF({sortable}, {distinct}, NULL) AS edges)"
 
-    ranking = Ranking(rows, keys, score, sizes)
-    table = (
-        ranking.quantiles(shares)
-        .selectExpr("*", "quantiles[0].low.upto < n AS varies")
-        .selectExpr(*map(quote, keys), f"inline(array({', '.join(map(edges, counts))}))")
-    )
-    return broadcast_if_small(table, ranking.sizes.groups * len(counts))
+    sizes = sizes or GroupSizes.measure(rows, keys)
+    neighbours = quantile_neighbours(rows, keys, score, steps, whole, sizes)
+    table = neighbours.selectExpr(*keys, f"inline(array({', '.join(map(edges, counts))}))")
+    return broadcast_if_small(table, sizes.groups * len(counts))
 
 
 def assign_buckets(rows: DataFrame, edges: DataFrame, keys: Sequence[str], score: str, most: int) -> DataFrame:

@@ -1,82 +1,41 @@
-"""Clip, rank and fill many columns within each month.
+"""Clip, rank and fill columns within each month of rows keyed by ``(permno, month_end)``.
 
-Each operator takes rows keyed by ``(permno, month_end)`` and returns those keys with the treated
-columns. Months are counted first. One that fits a task is shuffled once, as wide rows, and sorted
-column by column in NumPy, which is several times cheaper than unpivoting it. A larger month is
-unpivoted and ranked across the cluster by :class:`~rankfold.operators.ranking.Ranking`. Both ways
-are exact and give the same numbers.
+All results are exact, however large a month is; see :mod:`rankfold.operators.month_order`. Columns
+that are not named pass through unchanged.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rankfold.functions.names import quote
-from rankfold.operators.ranking import GroupSizes, Ranking, interpolated
-from rankfold.settings import max_task_rows
+from rankfold.operators.month_order import ColumnOrder, rewrite_by_month
 
 KEYS = ("permno", "month_end")
 CLIPPED_SHARE = Fraction(1, 100)
 _HALF = Fraction(1, 2)
-_GROUP = ["month_end", "feature_no"]
-
-
-def unpivot(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = KEYS) -> DataFrame:
-    """One row per row and column, with the column's place as ``feature_no`` and its ``value``."""
-    values = ", ".join(map(quote, columns))
-    return rows.selectExpr(*keep, f"posexplode(array({values})) AS (feature_no, value)")
-
-
-def count_months(rows: DataFrame) -> dict[date, int]:
-    """Rows per month. The calendar bounds the result."""
-    return dict(rows.groupBy("month_end").count().collect())
 
 
 def winsorize(rows: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPED_SHARE) -> DataFrame:
     """Clip each column to its monthly ``tail`` and ``1 - tail`` quantiles. Gaps stay gaps."""
 
-    def in_task(values: np.ndarray) -> np.ndarray:
-        ordered = np.sort(values[~np.isnan(values)])
-        if len(ordered) < 2:
-            return values
-        return np.clip(values, _quantile(ordered, tail), _quantile(ordered, 1 - tail))
-
-    def across_tasks(large: DataFrame, ranking: Ranking) -> DataFrame:
-        bounds = _monthly_quantiles(ranking, len(columns), lower=tail, upper=1 - tail)
-        return large.join(bounds, "month_end", "left").selectExpr(
-            *KEYS,
-            *(
-                f"IF({name} IS NULL, NULL, least(greatest({name}, _lower[{i}]), _upper[{i}])) AS {name}"
-                for i, name in enumerate(map(quote, columns))
-            ),
-        )
+    def clip(order: ColumnOrder) -> tuple[np.ndarray, float]:
+        return order.values.clip(order.quantile(tail), order.quantile(1 - tail)), np.nan
 
-    return _by_month(rows, columns, in_task, across_tasks)
+    return rewrite_by_month(rows, columns, clip, [tail, 1 - tail])
 
 
 def fill_with_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill each gap with the column's median in that month, or with 0 if it has no value there."""
 
-    def in_task(values: np.ndarray) -> np.ndarray:
-        gaps = np.isnan(values)
-        return np.where(gaps, 0.0 if gaps.all() else _quantile(np.sort(values[~gaps]), _HALF), values)
+    def fill(order: ColumnOrder) -> tuple[np.ndarray, float]:
+        return order.values, order.quantile(_HALF) if order.n else 0.0
 
-    def across_tasks(large: DataFrame, ranking: Ranking) -> DataFrame:
-        medians = _monthly_quantiles(ranking, len(columns), median=_HALF)
-        return large.join(medians, "month_end", "left").selectExpr(
-            *KEYS,
-            *(f"coalesce({name}, _median[{i}], 0D) AS {name}" for i, name in enumerate(map(quote, columns))),
-        )
-
-    return _by_month(rows, columns, in_task, across_tasks)
+    return rewrite_by_month(rows, columns, fill, [_HALF])
 
 
 def rank_scale(
@@ -95,101 +54,19 @@ def rank_scale(
     values as the nearest observation outside it. So no bound is computed, and none can be misjudged.
     """
 
-    def in_task(values: np.ndarray) -> np.ndarray:
-        observed = np.flatnonzero(~np.isnan(values))
-        order = observed[np.argsort(values[observed])]
-        scores, n = values[order], len(order)
-        if n > 1:
-            outer = math.floor(tail * (n - 1))
-            clipped = np.clip(scores, scores[outer], scores[n - 1 - outer])
-            borders = np.flatnonzero(np.r_[True, clipped[1:] != clipped[:-1], True])
-            scores = np.repeat((borders[:-1] + borders[1:] - 1) / (n - 1) - 1, np.diff(borders))
-        median = _quantile(scores, _HALF) if n else 0.0
-        scaled = np.full(len(values), median if fill else np.nan)
-        scaled[order] = scores
-        return scaled
-
-    def across_tasks(_: DataFrame, ranking: Ranking) -> DataFrame:
-        middle = f"({_clipped_score('quantiles[1].low.')} + {_clipped_score('quantiles[1].high.')}) / 2"
-        landmarks = (
-            ranking.quantiles([tail, _HALF, 1 - tail])
-            .selectExpr("*", "quantiles[0].low.upto AS low_end", "quantiles[2].high.below AS high_start")
-            .selectExpr(*_GROUP, "low_end", "high_start", f"{middle} AS median")
-        )
-        gap = "nvl(median, 0D)" if fill else "NULL"
-        scores = (
-            ranking.positions()
-            .join(ranking.per_group(landmarks), _GROUP, "left")
-            .selectExpr(*KEYS, "feature_no", f"IF(value IS NULL, {gap}, {_clipped_score('')}) AS value")
-        )
-        # Shuffling before the pivot moves narrow rows instead of mostly empty wide ones.
-        return (
-            scores.repartition(*KEYS)
-            .groupBy(*KEYS)
-            .agg(*(F.expr(f"{_pick(i, 'value')} AS {quote(name)}") for i, name in enumerate(columns)))
-        )
-
-    return _by_month(rows, columns, in_task, across_tasks, month_rows)
-
-
-def _by_month(
-    rows: DataFrame,
-    columns: Sequence[str],
-    in_task: Callable[[np.ndarray], np.ndarray],
-    across_tasks: Callable[[DataFrame, Ranking], DataFrame],
-    month_rows: Mapping[date, int] | None = None,
-) -> DataFrame:
-    """Treat the months within the task limit by ``in_task`` and the others by ``across_tasks``."""
-    rows = rows.selectExpr(*KEYS, *(f"double({name}) AS {name}" for name in map(quote, columns)))
-    if not columns:
-        return rows
-    month_rows = count_months(rows) if month_rows is None else month_rows
-    limit = max_task_rows(rows.sparkSession)
-    large_months = {month: count for month, count in month_rows.items() if count > limit}
-
-    def treat_month(month: pa.Table) -> pa.Table:
-        treated = {name: pa.array(in_task(month[name].to_numpy()), from_pandas=True) for name in columns}
-        return pa.table({key: month[key] for key in KEYS} | treated)
-
-    def treat_small(small: DataFrame) -> DataFrame:
-        return small.groupBy("month_end").applyInArrow(treat_month, rows.schema.toNullable())
-
-    if not large_months:
-        return treat_small(rows)
-    is_large = F.col("month_end").isin(list(large_months))
-    large = rows.where(is_large)
-    sizes = GroupSizes(len(large_months), max(large_months.values()), sum(large_months.values()))
-    treated = across_tasks(large, Ranking(unpivot(large, columns), _GROUP, "value", sizes.times(len(columns))))
-    if len(large_months) == len(month_rows):
-        return treated
-    return treated.unionByName(treat_small(rows.where(~is_large)))
-
-
-def _quantile(ordered: np.ndarray, share: Fraction) -> float:
-    position = share * (len(ordered) - 1)
-    low, high = ordered[math.floor(position)], ordered[math.ceil(position)]
-    return low if low == high else low + float(position % 1) * (high - low)
-
-
-def _pick(feature_no: int, value: str) -> str:
-    return f"max(IF(feature_no = {feature_no}, {value}, NULL))"
-
-
-def _monthly_quantiles(ranking: Ranking, n_columns: int, **shares: Fraction) -> DataFrame:
-    """One row per month, with an array ``_<name>`` of every column's quantile for each named share."""
-    values = (f"{interpolated(f'quantiles[{i}]')} AS _{name}" for i, name in enumerate(shares))
-    arrays = (
-        F.expr(f"array({', '.join(_pick(i, f'_{name}') for i in range(n_columns))}) AS _{name}")
-        for name in shares
-    )
-    quantiles = ranking.quantiles(list(shares.values())).selectExpr(*_GROUP, *values)
-    return ranking.per_group(quantiles.groupBy("month_end").agg(*arrays))
-
-
-def _clipped_score(run: str) -> str:
-    """SQL for a run's score once positions below ``low_end`` tie, as do those from ``high_start``."""
-    return f"""CASE WHEN n = 1 THEN {run}value
-                    WHEN low_end > high_start THEN 0D
-                    WHEN {run}below < low_end THEN (low_end - 1) / (n - 1) - 1
-                    WHEN {run}upto > high_start THEN (high_start + n - 1) / (n - 1) - 1
-                    ELSE ({run}below + {run}upto - 1) / (n - 1) - 1 END"""
+    def scale(order: ColumnOrder) -> tuple[np.ndarray, float]:
+        n = order.n
+        if n < 2:
+            scores, median = order.values, order.quantile(_HALF) if n else 0.0
+        else:
+            low_end, high_start = order.neighbours(tail)[0].upto, order.neighbours(1 - tail)[1].below
+            if low_end > high_start:
+                low_end, high_start = n, 0
+            middle = [(run.below + run.upto - 1) / 2 for run in order.neighbours(_HALF)]
+            ranks = np.append(order.ranks, middle)
+            ranks = np.select([ranks < low_end, ranks >= high_start], [(low_end - 1) / 2, (high_start + n - 1) / 2], ranks)
+            scaled = 2 * ranks / (n - 1) - 1
+            scores, median = scaled[:-2], scaled[-2:].mean()
+        return scores, median if fill else np.nan
+
+    return rewrite_by_month(rows, columns, scale, [tail, _HALF, 1 - tail], month_rows)

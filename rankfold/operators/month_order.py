@@ -1,0 +1,251 @@
+"""Rewrite many columns by where each value stands in its month, exactly, for months of any size.
+
+Unpivoting a wide table to rank it with windows moves and sorts one Spark row per value. Here values
+travel in arrays and are sorted by NumPy inside tasks, at a tenth of the cost.
+
+A month that fits a task is shuffled once. A larger one is dealt into *blocks* of stocks, and:
+
+1. each block reduces every column to its distinct values with their counts, and divides those among
+   value ranges (*slices*), so that even a huge tie shrinks to one entry per block;
+2. each slice merges what the blocks sent and answers with those values' ranks in the whole month;
+3. each block meets its answers and rewrites its rows.
+
+The first block picks the slices' borders, which affect balance but never a result.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from fractions import Fraction
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankfold.functions.frames import small_frame
+from rankfold.functions.names import quote
+from rankfold.operators.joins import join_monthly
+from rankfold.settings import max_broadcast_numbers, max_task_rows
+
+# A task that can hold so many wide rows can merge this many times as many single values.
+_VALUES_PER_ROW = 8
+_BLOCK = ["month_end", "_block"]
+_ADDRESS = "month_end date, _block long, column_no long, slice long"
+_QUESTIONS = f"{_ADDRESS}, n_lower long, n long, values array<double>, counts array<long>"
+_ANSWERS = f"{_ADDRESS}, n long, ranks array<double>, landmarks array<double>"
+
+
+class Run(NamedTuple):
+    """Equal values, and how many of the month's values are smaller (``below``) or not larger (``upto``)."""
+
+    value: float
+    below: float
+    upto: float
+
+
+@dataclass(frozen=True)
+class ColumnOrder:
+    """Where one task's values of a column stand among the month's ``n`` observed values.
+
+    ``values`` are distinct and ascending, and ``ranks`` are their average ranks, counted from 0.
+    """
+
+    n: int
+    values: np.ndarray
+    ranks: np.ndarray
+    shares: Sequence[Fraction]
+    landmarks: np.ndarray
+
+    def neighbours(self, share: Fraction) -> tuple[Run, Run]:
+        """The runs on either side of the zero-based position ``share * (n - 1)``."""
+        low, high = self.landmarks.reshape(-1, 2, 3)[self.shares.index(share)]
+        return Run(*low), Run(*high)
+
+    def quantile(self, share: Fraction) -> float:
+        """The linearly interpolated quantile."""
+        low, high = (run.value for run in self.neighbours(share))
+        return low if low == high else low + float(share * (self.n - 1) % 1) * (high - low)
+
+
+# Gives the replacements of a column's distinct values, and of its gaps (NaN leaves them open).
+Rewrite = Callable[[ColumnOrder], tuple[np.ndarray, float]]
+
+
+def count_months(rows: DataFrame) -> dict[date, int]:
+    """Rows per month. The calendar bounds the result."""
+    return dict(rows.groupBy("month_end").count().collect())
+
+
+def rewrite_by_month(
+    rows: DataFrame,
+    columns: Sequence[str],
+    rewrite: Rewrite,
+    shares: Sequence[Fraction],
+    month_rows: Mapping[date, int] | None = None,
+) -> DataFrame:
+    """Apply ``rewrite`` to the columns of rows keyed by ``(permno, month_end)``; others pass through.
+
+    ``shares`` are the quantiles that it will ask for. Pass ``month_rows`` if they are already counted.
+    """
+    if not columns:
+        return rows
+    rows = rows.selectExpr(
+        *(f"double({quote(name)}) AS {quote(name)}" if name in columns else quote(name) for name in rows.columns)
+    )
+    month_rows = count_months(rows) if month_rows is None else month_rows
+    limit = max_task_rows(rows.sparkSession)
+    large_months = {month: count for month, count in month_rows.items() if count > limit}
+    if not large_months:
+        return _in_one_task(rows, columns, rewrite, shares)
+    large = _in_blocks(rows, columns, rewrite, shares, large_months)
+    if len(large_months) == len(month_rows):
+        return large
+    small = rows.where(~F.col("month_end").isin(list(large_months)))
+    return large.unionByName(_in_one_task(small, columns, rewrite, shares))
+
+
+def _in_one_task(rows: DataFrame, columns: Sequence[str], rewrite: Rewrite, shares: Sequence[Fraction]) -> DataFrame:
+    def order_of(_: int, values: np.ndarray, counts: np.ndarray) -> ColumnOrder:
+        n = int(counts.sum())
+        ranks, landmarks = _place(values, counts, 0, n, shares)
+        return ColumnOrder(n, values, ranks, shares, landmarks)
+
+    def treat(month: pa.Table) -> pa.Table:
+        return _rewritten(month, columns, rewrite, order_of)
+
+    return rows.groupBy("month_end").applyInArrow(treat, rows.schema.toNullable())
+
+
+def _in_blocks(
+    rows: DataFrame, columns: Sequence[str], rewrite: Rewrite, shares: Sequence[Fraction], month_rows: Mapping[date, int]
+) -> DataFrame:
+    spark = rows.sparkSession
+    limit = max_task_rows(spark)
+    n_blocks = {month: math.ceil(count / limit) for month, count in month_rows.items()}
+    sizes = small_frame(spark, n_blocks.items(), "month_end date, _n_blocks long")
+    blocks = join_monthly(rows, sizes, "inner").selectExpr(
+        *map(quote, rows.columns), "pmod(xxhash64(permno), _n_blocks) AS _block"
+    )
+    borders = spark.sparkContext.broadcast(_slice_borders(blocks, columns, month_rows, n_blocks))
+
+    def ask(block: pa.Table) -> pa.Table:
+        month, parts = block["month_end"][0].as_py(), []
+        for column_no, name in enumerate(columns):
+            values, counts = np.unique(_observed(block[name]), return_counts=True)
+            cuts = values.searchsorted(borders.value.get((month, column_no), []), "right")
+            starts, n_lower = np.r_[0, cuts, len(values)].astype(np.int32), np.r_[0, counts.cumsum()]
+            slices = np.arange(len(cuts) + 1)
+            parts.append(
+                {key: pa.repeat(block[key][0], len(slices)) for key in _BLOCK}
+                | {
+                    "column_no": np.full_like(slices, column_no),
+                    "slice": slices,
+                    "n_lower": n_lower[starts[:-1]],
+                    "n": np.full_like(slices, n_lower[-1]),
+                    "values": pa.ListArray.from_arrays(starts, values),
+                    "counts": pa.ListArray.from_arrays(starts, counts),
+                }
+            )
+        return pa.concat_tables(map(pa.table, parts))
+
+    def answer(asked: pa.Table) -> pa.Table:
+        values, inverse = np.unique(_flat(asked["values"]), return_inverse=True)
+        counts = np.bincount(inverse, _flat(asked["counts"]))
+        n_lower, n = (pc.sum(asked[name]).as_py() for name in ("n_lower", "n"))
+        ranks, landmarks = _place(values, counts, n_lower, n, shares)
+        starts = np.r_[0, pc.list_value_length(asked["values"]).to_numpy().cumsum()].astype(np.int32)
+        found = pa.scalar(landmarks if landmarks.any() else None, pa.list_(pa.float64()))
+        return (
+            asked.select([*_BLOCK, "column_no", "slice"])
+            .append_column("n", pa.repeat(n, len(asked)))
+            .append_column("ranks", pa.ListArray.from_arrays(starts, ranks[inverse]))
+            .append_column("landmarks", pa.repeat(found, len(asked)))
+        )
+
+    def treat(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def order_of(column_no: int, values: np.ndarray, _: np.ndarray) -> ColumnOrder:
+            own = answers.filter(answers["column_no"].to_numpy() == column_no).sort_by("slice")
+            landmarks = _flat(own["landmarks"]).reshape(-1, 6 * len(shares)).sum(axis=0)
+            return ColumnOrder(own["n"][0].as_py(), values, _flat(own["ranks"]), shares, landmarks)
+
+        return _rewritten(block.drop_columns("_block"), columns, rewrite, order_of)
+
+    questions = blocks.groupBy(*_BLOCK).applyInArrow(ask, _QUESTIONS)
+    answers = questions.groupBy("month_end", "column_no", "slice").applyInArrow(answer, _ANSWERS)
+    return blocks.groupBy(*_BLOCK).cogroup(answers.groupBy(*_BLOCK)).applyInArrow(treat, rows.schema.toNullable())
+
+
+def _slice_borders(
+    blocks: DataFrame, columns: Sequence[str], month_rows: Mapping[date, int], n_blocks: Mapping[date, int]
+) -> dict[tuple[date, int], np.ndarray]:
+    """The values that end each slice, by month and column, for the months that need more than one.
+
+    Slices grow past their usual size if there would otherwise be too many borders to broadcast.
+    """
+    spark = blocks.sparkSession
+    n_values = sum(month_rows.values()) * len(columns)
+    slice_size = max(max_task_rows(spark) * _VALUES_PER_ROW, n_values // max(max_broadcast_numbers(spark), 1))
+    months = [month for month, count in month_rows.items() if count > slice_size]
+    if not months:
+        return {}
+
+    def pick(block: pa.Table) -> pa.Table:
+        month = block["month_end"][0].as_py()
+        stride = math.ceil(slice_size / n_blocks[month])
+        picked = [np.unique(np.sort(_observed(block[name]))[stride - 1 :: stride]) for name in columns]
+        return pa.table(
+            {"month_end": [month] * len(columns), "column_no": range(len(columns)), "borders": pa.array(picked, pa.list_(pa.float64()))}
+        )
+
+    first_blocks = blocks.where((F.col("_block") == 0) & F.col("month_end").isin(months))
+    found = first_blocks.groupBy("month_end").applyInArrow(pick, "month_end date, column_no long, borders array<double>")
+    return {
+        (month.as_py(), column_no.as_py()): borders.values.to_numpy()
+        for month, column_no, borders in zip(*found.toArrow().columns)
+    }
+
+
+def _place(
+    values: np.ndarray, counts: np.ndarray, n_lower: int, n: int, shares: Sequence[Fraction]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The average ranks of consecutive runs that follow ``n_lower`` of n values, and their landmarks.
+
+    Landmarks are each share's two neighbouring runs, flattened, with zeros for any that lie elsewhere.
+    """
+    borders = n_lower + np.r_[0, counts.cumsum()]
+    positions = np.array([side(share * (n - 1)) for share in shares for side in (math.floor, math.ceil)])
+    is_here = (positions >= borders[0]) & (positions < borders[-1])
+    runs = borders.searchsorted(positions[is_here], "right") - 1
+    landmarks = np.zeros((len(positions), 3))
+    landmarks[is_here] = np.column_stack([values[runs], borders[runs], borders[runs + 1]])
+    return (borders[:-1] + borders[1:] - 1) / 2, landmarks.ravel()
+
+
+def _rewritten(
+    rows: pa.Table, columns: Sequence[str], rewrite: Rewrite, order_of: Callable[[int, np.ndarray, np.ndarray], ColumnOrder]
+) -> pa.Table:
+    result = dict(zip(rows.column_names, rows.columns))
+    for column_no, name in enumerate(columns):
+        old = rows[name].to_numpy()
+        is_observed = ~np.isnan(old)
+        values, inverse, counts = np.unique(old[is_observed], return_inverse=True, return_counts=True)
+        replacements, for_gaps = rewrite(order_of(column_no, values, counts))
+        new = np.full(len(old), for_gaps, float)
+        new[is_observed] = replacements[inverse]
+        result[name] = pa.array(new, mask=np.isnan(new))
+    return pa.table(result)
+
+
+def _observed(column: pa.ChunkedArray) -> np.ndarray:
+    values = column.to_numpy()
+    return values[~np.isnan(values)]
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankfold.operators.buckets import assign_buckets, bucket_edges, with_buckets
 from rankfold.operators.joins import join_monthly
-from rankfold.operators.ranking import GroupSizes
+from rankfold.operators.quantiles import GroupSizes
 from rankfold.operators.series import with_previous
 from rankfold.settings import DECILES
 

@@ -96,6 +96,12 @@ def characteristic_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in _NOT_CHARACTERISTICS]
 
 
+def select_characteristics(rows: DataFrame, wanted: Sequence[str] = CHARACTERISTICS) -> tuple[DataFrame, list[str]]:
+    """The keys and the wanted characteristics that exist, and those names. Absent ones are logged."""
+    present = present_columns(rows, wanted)[0]
+    return rows.selectExpr(*KEYS, *map(quote, present)), present
+
+
 def map_signals(
     merged: DataFrame,
     characteristics: Sequence[str],
@@ -125,7 +131,7 @@ def second_vendor(
     raw: RawTables, workspace: Workspace, window: DateWindow = SIGNAL_WINDOW, lag_months: int = 0
 ) -> DataFrame:
     """:func:`map_signals` of the merged signals, which are stored on the way and reused after a stop."""
-    crosswalk = read_crosswalk(raw.crosswalk.read())
+    crosswalk = read_crosswalk(raw)
     merged, undelivered, base = together(
         raw.spark,
         lambda: store_merged_signals(raw, workspace, window),
@@ -153,7 +159,7 @@ def spliced_source(raw: RawTables, workspace: Workspace) -> Source:
 
 def spliced_keys(raw: RawTables) -> DataFrame:
     """Only the stock-months that either vendor describes, for which no value has to be read."""
-    later = side_by_side(raw.signals.read(), needed_signals(read_crosswalk(raw.crosswalk.read())))
+    later = side_by_side(raw.signals.read(), needed_signals(read_crosswalk(raw)))
     return splice(first_vendor(raw.characteristics.read()), later.select(*KEYS)).select(*KEYS)
 
 
@@ -198,7 +204,7 @@ def store_scaled(
 
     def scaled() -> DataFrame:
         rows = source.read() if window is None else within(source.read(), window)
-        return rank_scale(rows, present_columns(rows, wanted)[0])
+        return rank_scale(*select_characteristics(rows, wanted))
 
     recipe = {"input": source.stamp, "window": window, "characteristics": list(wanted)}
     return workspace.table("characteristics_scaled").write_unless_current(recipe, scaled)

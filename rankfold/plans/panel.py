@@ -141,12 +141,13 @@ class PanelBuilder:
 
     def panel(self) -> Panel:
         """The panel as an unevaluated plan. Ranks span all stocks with characteristics, listed or not."""
-        scaled = rank_scale(
-            self._described.where(self._is_thick),
+        described = self._described.where(self._is_thick).selectExpr(*KEYS, *map(quote, self.layout.characteristics))
+        # Joining before ranking leaves the rows grouped by month, which is how they are stored.
+        rows = rank_scale(
+            described.join(self._targets, list(KEYS), "left"),
             self.layout.characteristics,
             month_rows={month: self._described_rows[month] for month in self.month_rows},
-        )
-        rows = scaled.join(self._targets, list(KEYS))
+        ).where("ret IS NOT NULL")
         if self._macro is not None:
             rows = join_monthly(rows, self._macro)
         inputs = map(quote, [*self.layout.characteristics, *self.layout.macro])
@@ -189,7 +190,12 @@ def store_panel(inputs: PanelInputs, table: StoredTable, options: PanelOptions =
             return _extend(inputs, table, options, stored_end)
     panel = PanelBuilder(inputs, options).panel()
     table.write(
-        panel.rows, partition_by=["year"], sort_by=["month_end", "permno"], recipe=_recipe(inputs, options), notes=_notes(panel)
+        panel.rows,
+        partition_by=["year"],
+        sort_by=["month_end", "permno"],
+        rebalance=False,
+        recipe=_recipe(inputs, options),
+        notes=_notes(panel),
     )
     return load_panel(table)
 
@@ -242,5 +248,5 @@ def export_features(
             .sortWithinPartitions(*order)
             .selectExpr(*keep, f"{layout.features()} AS features", "year")
         )
-        table.write(with_names(wide, "features", layout.names), partition_by=["year"], arranged=True, recipe=recipe)
+        table.write(with_names(wide, "features", layout.names), partition_by=["year"], rebalance=False, recipe=recipe)
     return table.read()

@@ -26,9 +26,10 @@ log = logging.getLogger(__name__)
 _MAX_FEATURES = 10_000
 
 
-def read_crosswalk(crosswalk: DataFrame) -> dict[str, str]:
+def read_crosswalk(raw: RawTables) -> dict[str, str]:
     """The signal that stands in for each characteristic."""
-    return dict(collect_at_most(crosswalk.select("feature", "signal_name"), _MAX_FEATURES, "crosswalk rows"))
+    pairs = raw.crosswalk.read().select("feature", "signal_name")
+    return dict(collect_at_most(pairs, _MAX_FEATURES, "crosswalk rows"))
 
 
 def needed_signals(crosswalk: Mapping[str, str]) -> list[str]:
@@ -118,7 +119,7 @@ def store_signals(raw: RawTables, workspace: Workspace, window: DateWindow = SIG
     table, rejected = workspace.table("signals"), workspace.table("signals_rejected")
     if table.was_made_by(recipe) and rejected.was_made_by(recipe):
         return table
-    names = needed_signals(read_crosswalk(raw.crosswalk.read()))
+    names = needed_signals(read_crosswalk(raw))
     needed = raw.signals.read().where(_is_one_of(names))
     impossible = needed.where(f"NOT {is_real_month('yyyymm')}").selectExpr("*", "'impossible month' AS reason")
     typed = typed_signals(needed, window).withColumn(
@@ -140,10 +141,11 @@ def read_signal(table: StoredTable, name: str) -> DataFrame:
 
 def store_merged_signals(raw: RawTables, workspace: Workspace, window: DateWindow = SIGNAL_WINDOW) -> StoredTable:
     """The table ``signals_merged``, built unless it is complete for the same inputs and window."""
-    return workspace.table("signals_merged").write_unless_current(
-        _recipe(raw, window),
-        lambda: side_by_side(raw.signals.read(), needed_signals(read_crosswalk(raw.crosswalk.read())), window),
-    )
+
+    def merged() -> DataFrame:
+        return side_by_side(raw.signals.read(), needed_signals(read_crosswalk(raw)), window).drop("record_ids", "year")
+
+    return workspace.table("signals_merged").write_unless_current(_recipe(raw, window), merged)
 
 
 def lookahead_correlations(signals: DataFrame, targets: DataFrame, offsets: Sequence[int] = (0, 1)) -> DataFrame:

@@ -73,3 +73,8 @@ def max_task_rows(spark: SparkSession) -> int:
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a per-group summary that are broadcast; larger ones are shuffled."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "2000000"))
+
+
+def max_broadcast_numbers(spark: SparkSession) -> int:
+    """The same limit for bare doubles, about ten of which take the space of such a row."""
+    return 10 * max_broadcast_rows(spark)

@@ -123,16 +123,17 @@ class StoredTable:
         *,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        arranged: bool = False,
+        rebalance: bool = True,
         recipe: Mapping[str, Any] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> StoredTable:
         """Make ``frame`` the table's whole content, each file ordered by ``sort_by``.
 
-        Pass ``arranged`` if the rows already are distributed and ordered as they should be stored.
+        ``rebalance`` gathers each partition into few files, yet splits one that holds much of the table.
+        Switch it off to save that shuffle if every task already holds rows of only a few partitions.
         """
         layout = list(partition_by), list(sort_by)
-        partitions = self._save(frame if arranged else _arrange(frame, *layout), partition_by)
+        partitions = self._save(frame, *layout, rebalance)
         self._publish(Manifest("", frame.schema.jsonValue(), *layout, partitions, recipe or {}, notes or {}))
         return self
 
@@ -156,7 +157,7 @@ class StoredTable:
         self,
         frame: DataFrame | None,
         *,
-        arranged: bool = False,
+        rebalance: bool = True,
         drop: Iterable[str] = (),
         recipe: Mapping[str, Any] | None = None,
         notes: Mapping[str, Any] | None = None,
@@ -170,9 +171,7 @@ class StoredTable:
         if frame is not None:
             columns = StructType.fromJson(manifest.schema).names
             rows = frame.selectExpr(*map(quote, columns))
-            if not arranged:
-                rows = _arrange(rows, manifest.partition_by, manifest.sort_by)
-            written = self._save(rows, manifest.partition_by)
+            written = self._save(rows, manifest.partition_by, manifest.sort_by, rebalance)
         dropped = set(drop)
         with self._lock:
             manifest = self._require()
@@ -187,10 +186,14 @@ class StoredTable:
             )
         return self
 
-    def _save(self, frame: DataFrame, partition_by: Sequence[str]) -> dict[str, str]:
+    def _save(self, frame: DataFrame, partition_by: list[str], sort_by: list[str], rebalance: bool) -> dict[str, str]:
+        if partition_by and rebalance:
+            frame = frame.hint("rebalance", *partition_by)
+        if sort_by:
+            frame = frame.sortWithinPartitions(*partition_by, *sort_by)
         write = f"write=w{uuid.uuid4().hex}"
         writer = frame.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.save(f"{self.path}/data/{write}", partitionBy=list(partition_by) or None)
+        writer.save(f"{self.path}/data/{write}", partitionBy=partition_by or None)
         if not partition_by:
             return {"": write}
         pattern = "/".join(f"{column}=*" for column in partition_by)
@@ -218,13 +221,6 @@ class StoredTable:
         return manifest
 
 
-def _arrange(frame: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
-    if partition_by:
-        # Gathers each partition into few files, yet splits one that holds much of the table.
-        frame = frame.hint("rebalance", *partition_by)
-    return frame.sortWithinPartitions(*partition_by, *sort_by) if sort_by else frame
-
-
 def _manifest_name(version: int) -> str:
     return f"manifests/{version:08d}.json"
 
