@@ -119,7 +119,9 @@ class _Grower:
         if not 2 <= n_bins <= 256:
             raise ValueError("A forest needs between 2 and 256 bins")
         self.training, self.fold, self._n_bins, self._seed = training, fold, n_bins, seed
-        self._edges = edges = training.total(_quantile_sums, (fold, n_bins))["edges"] / fold.n_train
+        edges = training.total(_quantile_sums, (fold, n_bins))["edges"] / fold.n_train
+        # Averaging must not leave an edge a hair below the tied value that it stands for.
+        self._edges = edges = edges + 1e-12 * np.abs(edges)
         n_parts = min(max(training.parts_for(fold.n_train), math.isqrt(training.cores)), training.n_shards)
         self._n_teams = math.ceil(training.cores / n_parts)
 

@@ -28,6 +28,7 @@ _TOLERANCE = 1e-12
 _MAX_PASSES = 300
 _MIN_SCALE = 1e-12
 _MAX_SCALE_CUT = 0.8
+_CENTERING = 0.001
 
 
 @dataclass(frozen=True)
@@ -148,10 +149,7 @@ class _NewtonSearch:
 
         gradient, inliers, outliers = self._derivatives
         curvature = max(self._damping, 1) * (inliers + np.diag(self._penalty)) + self._damping * outliers
-        step = -_solve_scaled(curvature, gradient)
-        room = _MAX_SCALE_CUT * (self._best[-1] - _MIN_SCALE)
-        if -step[-1] > room:
-            step *= room / -step[-1]
+        step = _newton_step(curvature, gradient, _MAX_SCALE_CUT * (self._best[-1] - _MIN_SCALE))
         self._promised = -gradient @ step - step @ curvature @ step / 2
         self.trial = self._best + step if self._promised > _TOLERANCE * self._objective else None
 
@@ -164,6 +162,21 @@ class _NewtonSearch:
         )
 
 
+def _newton_step(curvature: np.ndarray, gradient: np.ndarray, room: float) -> np.ndarray:
+    """The Newton step, with the scale falling by at most ``room``.
+
+    If most rows can be fitted exactly, the best scale is 0, where the loss has kinks that would stall
+    the search. The scale is then held back for as long as the slopes have more to gain than it has.
+    """
+    step = -_solve_scaled(curvature, gradient)
+    if step[-1] >= -room:
+        return step
+    held = -_solve_scaled(curvature[:-1, :-1], gradient[:-1])
+    if -gradient[:-1] @ held > _CENTERING * gradient[-1] * room:
+        return np.r_[held, 0]
+    return np.r_[held + room * _solve_scaled(curvature[:-1, :-1], curvature[:-1, -1]), -room]
+
+
 def _solve_scaled(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     """Solve a positive semi-definite system whose variables differ widely in scale."""
     unit = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))

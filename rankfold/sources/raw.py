@@ -44,27 +44,26 @@ class DerivedSource:
         self.read = cache(build)
 
 
+def stamp_of_files(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files at a path. None is opened."""
+    state = Folder(spark, path).size_and_time()
+    if state is None:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        state = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{path}:{state[0]}:{state[1]}"
+
+
 class ParquetSource:
     """``<folder>/<name>.parquet``, a file or a folder of files, with a fixed schema."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.file_name = f"{name}.parquet"
+        self.path = f"{str(folder).rstrip('/')}/{name}.parquet"
         self.schema = schema
 
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.file_name}"
-
     @cached_property
     def stamp(self) -> str:
-        """The names, sizes and modification times of the files, without reading any of them."""
-        state = Folder(self.spark, self.folder).size_and_time(self.file_name)
-        if state is None:
-            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-            state = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        return f"{self.path}:{state[0]}:{state[1]}"
+        return stamp_of_files(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self._rows

@@ -27,7 +27,7 @@ class Folder:
         found = self._fs.globStatus(self._at(pattern)) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
-    def size_and_time(self, name: str) -> tuple[int, int] | None:
+    def size_and_time(self, name: str = "") -> tuple[int, int] | None:
         """Length and modification time of a file; ``None`` if the name is a folder."""
         status = self._fs.getFileStatus(self._at(name))
         return (status.getLen(), status.getModificationTime()) if status.isFile() else None

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from rankfold.settings import TASK_ROWS_SETTING
 from rankfold.storage import Workspace
 from tests.awkward_tables import write_awkward_tables
+from tests.planted_panel import PlantedPanel
 from tests.support import session_settings
 
 
@@ -54,3 +55,14 @@ def any_group_size(spark, request):
     """Runs a test twice: with groups that fit a task, and with groups that must be split."""
     with session_settings(spark, {TASK_ROWS_SETTING: request.param}):
         yield
+
+
+@pytest.fixture(scope="session")
+def planted(spark) -> PlantedPanel:
+    return PlantedPanel(spark)
+
+
+@pytest.fixture(scope="session")
+def training(planted):
+    with planted.training_set() as cached:
+        yield cached
