@@ -52,7 +52,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> list[DataFrame]:
     if arguments.csv:
         raw.characteristic_lines = CsvLines(spark, arguments.csv)
     if arguments.command == "land":
-        window = DateWindow.including(*windows)
+        window = DateWindow(arguments.start, max(arguments.end))
         return [describe(land_sources(raw, workspace, window, characteristics=arguments.characteristics))]
     if arguments.command == "report":
         return [report_period(raw, workspace, window, arguments.models) for window in windows]

@@ -26,8 +26,16 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
 
 def decimal_number(text: str) -> str:
     """Read text as a finite decimal number; ``NA``, ``inf``, ``1,25`` or ``1e999`` give null."""
-    number = f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"
-    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
+    return f"nullif(nullif({_parsed(text)}, double('inf')), double('-inf'))"
+
+
+def decimal_numbers(texts: str) -> str:
+    """:func:`decimal_number` of every entry of an array. Spelled out, dozens are too much code to compile."""
+    return f"transform(transform({texts}, text -> {_parsed('text')}), x -> IF(abs(x) < double('inf'), x, NULL))"
+
+
+def _parsed(text: str) -> str:
+    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"
 
 
 def count_below(thresholds: str, value: str, most: int) -> str:

@@ -3,33 +3,37 @@
 Features are cut into quantile bins once. For each level, tasks count their rows into the bins of every
 open node, Spark shuffles those histograms by tree, and the best splits are picked where they meet;
 only the splits are collected (Panda et al., 2009). All forests of a tuning grid share the binned rows,
-the bootstrap samples and the passes, where one MLlib fit per candidate would repeat them.
+the bootstrap samples and the passes. One MLlib fit per candidate repeats them and takes ten times as long.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rankfold.concurrency import map_concurrently
+from rankfold.models import histograms
+from rankfold.models.histograms import Level, Request, as_batch, bin_numbers, choose_splits, count_rows
 from rankfold.models.shard import Shard
 from rankfold.models.training_set import Summaries, TrainingSet, shared
 from rankfold.models.tuning import Candidate, chosen, validate
 from rankfold.operators.folds import Fold
+from rankfold.settings import max_task_rows
+
+log = logging.getLogger(__name__)
 
-# A fitted forest is broadcast for scoring, so its size is checked before it is grown.
-MAX_LEAVES = 5_000_000
 _CONCURRENT_FOLDS = 2
-# A gain below this share of a node's squared mean is arithmetic noise.
-_NOISE = 1e-20
-_SPLITS = "forest long, tree long, node long, n double, total double, feature long, bin long, n_left double, total_left double"
+_QUANTILE_SUBSET_ROWS = 8192
+# A bin number takes one byte, so a task can hold this many for each full row that it could hold.
+_BINS_PER_TASK_ROW = 1024
 
 # Node, feature, the highest value that goes left, and the left child. The right child follows it.
 Split = tuple[int, int, float, int]
@@ -43,6 +47,19 @@ class Tree:
     gains: list[float] = field(default_factory=list)
     means: list[float] = field(default_factory=lambda: [0.0])
 
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        members, predictions = {0: np.arange(features.shape[1])}, np.empty(features.shape[1])
+        for node, feature, cut, left in self.splits:
+            rows = members.pop(node)
+            goes_left = features[feature].take(rows, mode="clip") <= cut
+            members[left], members[left + 1] = rows.compress(goes_left), rows.compress(~goes_left)
+        for leaf, rows in members.items():
+            predictions[rows] = self.means[leaf]
+        return predictions
+
+    def split_features(self) -> list[int]:
+        return [feature for _, feature, _, _ in self.splits]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -53,22 +70,16 @@ class Forest:
         return sum(len(tree.splits) + 1 for tree in self.trees)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        rows = np.arange(features.shape[1])
-        total, own = np.zeros(len(rows)), np.empty(len(rows))
-        for tree in self.trees:
-            for leaf, members in _route(tree.splits, features, rows).items():
-                own[members] = tree.means[leaf]
-            total += own
-        return total / len(self.trees)
+        return sum(tree.predict(features) for tree in self.trees) / len(self.trees)
 
     def split_counts(self) -> Counter[int]:
         """How often each feature, by its place, is split on in all trees."""
-        return Counter(split[1] for tree in self.trees for split in tree.splits)
+        return Counter(feature for tree in self.trees for feature in tree.split_features())
 
     def importances(self, names: Sequence[str]) -> dict[str, float | None]:
         """Each feature's mean share of a tree's decrease in squared error; null if no tree splits."""
         shares = [
-            np.bincount([split[1] for split in tree.splits], tree.gains, len(names)) / sum(tree.gains)
+            np.bincount(tree.split_features(), tree.gains, len(names)) / sum(tree.gains)
             for tree in self.trees
             if tree.splits
         ]
@@ -77,7 +88,12 @@ class Forest:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Tunes features per split and leaf size with small forests, then grows a large one with the best."""
+    """Tunes features per split and leaf size with small forests, then grows a large one with the best.
+
+    Forests are broadcast, and at a fixed leaf size they would grow with the data. If those grown together
+    could exceed ``max_leaves``, which by default takes 22 million training rows, all leaf sizes are raised
+    by the factor that prevents it. Every row is still used, and the reported settings show the new sizes.
+    """
 
     n_trees: int = 300
     n_tuning_trees: int = 50
@@ -85,6 +101,7 @@ class RandomForest:
     min_leaf: Sequence[int] = (5000, 10_000)
     n_bins: int = 32
     seed: int = 42
+    max_leaves: int = 2_000_000
 
     def candidates(self, training: TrainingSet, fold: Fold) -> list[Candidate]:
         """The validated small forest of every grid point."""
@@ -102,8 +119,19 @@ class RandomForest:
             training.spark, lambda fold: (fold, self.tuned(training, fold).model), folds, _CONCURRENT_FOLDS
         )
 
+    def grid(self, n_train: int) -> list[dict[str, int]]:
+        """The settings to try on that many training rows."""
+        tuning = self.n_tuning_trees * len(self.max_features) * sum(n_train / size for size in self.min_leaf)
+        factor = max(max(tuning, self.n_trees * n_train / min(self.min_leaf)) / self.max_leaves, 1)
+        if factor > 1:
+            log.warning("Leaf sizes are raised %.1f-fold to stay within %d leaves", factor, self.max_leaves)
+        return [
+            {"max_features": count, "min_leaf": math.ceil(size * factor)}
+            for count, size in product(self.max_features, self.min_leaf)
+        ]
+
     def _tune(self, grower: _Grower) -> list[Candidate]:
-        grid = [{"max_features": count, "min_leaf": size} for count, size in product(self.max_features, self.min_leaf)]
+        grid = self.grid(grower.fold.n_train)
         forests = grower.grow(grid, self.n_tuning_trees)
         return validate(grower.training, [Candidate(grower.fold, *fitted) for fitted in zip(grid, forests)])
 
@@ -122,21 +150,18 @@ class _Grower:
         edges = training.total(_quantile_sums, (fold, n_bins))["edges"] / fold.n_train
         # Averaging must not leave an edge a hair below the tied value that it stands for.
         self._edges = edges = edges + 1e-12 * np.abs(edges)
-        n_parts = min(max(training.parts_for(fold.n_train), math.isqrt(training.cores)), training.n_shards)
-        self._n_teams = math.ceil(training.cores / n_parts)
+        needed = math.ceil(fold.n_train * len(edges) / (max_task_rows(training.spark) * _BINS_PER_TASK_ROW))
+        n_parts = min(max(needed, math.isqrt(training.cores)), training.n_shards)
+        self._n_teams = max(training.cores // n_parts, 1)
 
         def to_bins(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
             for shard in shards:
                 for piece, (features, target) in enumerate(shard.pieces(shard.training(fold))):
-                    bins = np.zeros(features.shape, np.uint8)
-                    for own, values, thresholds in zip(bins, features, edges):
-                        (values > thresholds[:, None]).sum(axis=0, dtype=np.uint8, out=own)
-                    yield pa.record_batch(
-                        {"shard": [shard.number], "piece": [piece], "bins": [bins.tobytes()], "target": [target.tobytes()]}
-                    )
+                    row = shard.number, piece, bin_numbers(features, edges).tobytes(), target.tobytes()
+                    yield as_batch([row], histograms.BINNED)
 
         self._binned = (
-            training.map_shards(to_bins, "shard long, piece long, bins binary, target binary")
+            training.map_shards(to_bins, histograms.BINNED)
             .selectExpr("*", f"shard % {n_parts} AS part", f"explode(sequence(0, {self._n_teams - 1})) AS team")
             .repartitionById(n_parts * self._n_teams, F.expr(f"int(part * {self._n_teams} + team)"))
             .sortWithinPartitions("shard", "piece")
@@ -149,144 +174,50 @@ class _Grower:
     def __exit__(self, *_: object) -> None:
         self._binned.unpersist()
 
-    def grow(self, grid: Sequence[dict], n_trees: int) -> list[Forest]:
+    def grow(self, grid: Sequence[Mapping[str, int]], n_trees: int) -> list[Forest]:
         """One forest per setting of ``max_features`` and ``min_leaf``, without a limit on depth."""
-        most_leaves = sum(n_trees * (self.fold.n_train // settings["min_leaf"]) for settings in grid)
-        if most_leaves > MAX_LEAVES:
-            raise ValueError(f"These forests could reach {most_leaves:,} leaves, above {MAX_LEAVES:,}; raise min_leaf")
-        keys = list(product(range(len(grid)), range(n_trees)))
-        trees = {key: Tree() for key in keys}
-        draws = {key: np.random.default_rng([self._seed, key[1]]) for key in keys}
-
-        def features_for(key: tuple[int, int], n_rows: float) -> list[int]:
-            settings = grid[key[0]]
-            if n_rows < 2 * settings["min_leaf"]:
-                return []
-            return draws[key].permutation(len(self._edges))[: settings["max_features"]].tolist()
-
+        forests = [Forest([Tree() for _ in range(n_trees)]) for _ in grid]
         # A root that cannot split is still counted over one feature, which yields its mean.
-        open_nodes = {key: {0: features_for(key, self.fold.n_train) or [0]} for key in keys}
+        roots = [Request(forest, 0, **settings) for forest, settings in enumerate(grid)]
+        roots = [root if self.fold.n_train >= 2 * root.min_leaf else root._replace(max_features=1) for root in roots]
+        open_nodes = {number: {(): roots} for number in range(n_trees)}
         while open_nodes:
-            level = {
-                key: (_path_to(trees[key].splits, nodes), nodes, grid[key[0]]["min_leaf"])
-                for key, nodes in open_nodes.items()
-            }
-            open_nodes = {}
-            for forest, number, node, n, total, feature, cut, n_left, total_left in self._best_splits(level):
-                key, tree = (forest, number), trees[forest, number]
+            nodes = {number: sorted(by_path.items()) for number, by_path in open_nodes.items()}
+            open_nodes = defaultdict(lambda: defaultdict(list))
+            for number, place, forest, node, n, total, feature, cut, n_left, total_left, gain in self._choices(nodes):
+                tree, settings = forests[forest].trees[number], grid[forest]
                 tree.means[node] = total / n
-                if feature < 0:
+                if gain == 0:
                     continue
-                tree.splits.append((node, feature, cut, len(tree.means)))
-                tree.gains.append(float(_gain(n, total, n_left, total_left)))
-                for n_child, total_child in ((n_left, total_left), (n - n_left, total - total_left)):
-                    if features := features_for(key, n_child):
-                        open_nodes.setdefault(key, {})[len(tree.means)] = features
-                    tree.means.append(total_child / n_child)
-
-        for tree in trees.values():
-            tree.splits = [(node, feature, float(self._edges[feature, cut]), left) for node, feature, cut, left in tree.splits]
-        return [Forest([trees[forest, number] for number in range(n_trees)]) for forest in range(len(grid))]
-
-    def _best_splits(self, level: dict) -> list[tuple]:
-        """One pass: a row of ``_SPLITS`` for each open node, with feature -1 if nothing improves it."""
-        options = self._n_teams, self._n_bins, self._seed
+                tree.splits.append((node, feature, float(self._edges[feature, cut]), len(tree.means)))
+                tree.gains.append(gain)
+                for goes_right, size, amount in ((False, n_left, total_left), (True, n - n_left, total - total_left)):
+                    if size >= 2 * settings["min_leaf"]:
+                        path = (*nodes[number][place][0], (feature, cut, goes_right))
+                        open_nodes[number][path].append(Request(forest, len(tree.means), **settings))
+                    tree.means.append(amount / size)
+        return forests
+
+    def _choices(self, nodes: Mapping[int, Sequence]) -> list[tuple]:
+        """One pass over the rows, giving each request for an open node its best split."""
+        level = Level(nodes, len(self._edges), self._n_bins, self._n_teams, self._seed)
         with shared(self.training.spark, level) as current:
-            histograms = self._binned.mapInArrow(
-                lambda batches: _histograms(batches, current(), *options),
-                "forest long, tree long, part long, counts binary",
+            choices = (
+                self._binned.mapInArrow(lambda batches: count_rows(batches, current()), histograms.HISTOGRAMS)
+                .repartition(self.training.cores, "tree", "place")
+                .sortWithinPartitions("tree", "place", "part")
+                .mapInArrow(lambda batches: choose_splits(batches, current()), histograms.CHOICES)
             )
-            splits = (
-                histograms.repartition(self.training.cores, "forest", "tree")
-                .sortWithinPartitions("forest", "tree", "part")
-                .mapInArrow(lambda batches: _choose_splits(batches, current()), _SPLITS)
-            )
-            return sorted(zip(*splits.toArrow().to_pydict().values()))
+            return sorted(zip(*choices.toArrow().to_pydict().values()))
 
 
 def _quantile_sums(shard: Shard, request: tuple[Fold, int]) -> Summaries:
     """Row-weighted quantiles of evenly interleaved subsets, whose mean serves as the bin edges."""
     fold, n_bins = request
     n_rows = shard.training(fold).stop
-    n_subsets = math.ceil(n_rows / 8192)
+    n_subsets = math.ceil(n_rows / _QUANTILE_SUBSET_ROWS)
     for first in range(n_subsets):
         features = shard.layout.expand(shard.inputs[:, first:n_rows:n_subsets])
         features.sort(axis=1)
         size = features.shape[1]
         yield "edges", size * features[:, np.arange(1, n_bins) * (size - 1) // n_bins]
-
-
-def _route(splits: Iterable[Split], values: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
-    """The rows that end up in each node that the splits leave undivided."""
-    members = {0: rows}
-    for node, feature, cut, left in splits:
-        inside = members.pop(node)
-        goes_left = values[feature].take(inside, mode="clip") <= cut
-        members[left], members[left + 1] = inside.compress(goes_left), inside.compress(~goes_left)
-    return members
-
-
-def _path_to(splits: Sequence[Split], nodes: Iterable[int]) -> list[Split]:
-    """Only the splits that lie above any of the nodes."""
-    needed, path = set(nodes), []
-    for split in reversed(splits):
-        if split[3] in needed or split[3] + 1 in needed:
-            needed.add(split[0])
-            path.append(split)
-    return path[::-1]
-
-
-def _histograms(
-    batches: Iterator[pa.RecordBatch], level: dict, n_teams: int, n_bins: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """For one part and team: sampled rows and their summed target by tree, node, feature and bin.
-
-    Bootstrap samples are drawn again from their seed in every pass instead of being stored.
-    """
-    pieces = [piece for batch in batches for piece in batch.to_pylist()]
-    if not pieces:
-        return
-    part, team = pieces[0]["part"], pieces[0]["team"]
-    targets = [np.frombuffer(piece["target"]) for piece in pieces]
-    bins = np.hstack([np.frombuffer(piece["bins"], np.uint8).reshape(-1, len(y)) for piece, y in zip(pieces, targets)])
-    target, sampled_tree = np.concatenate(targets), None
-    for forest, tree in sorted((key for key in level if key[1] % n_teams == team), key=lambda key: key[1]):
-        if tree != sampled_tree:
-            drawn = np.random.default_rng([seed, tree, part + 1]).integers(len(target), size=len(target))
-            repeats, sampled_tree = np.bincount(drawn, minlength=len(target)), tree
-            sample = np.flatnonzero(repeats > 0)
-            # The count and the target sum are accumulated together, as one complex number.
-            weights = repeats * (1 + 1j * target)
-        path, nodes, _ = level[forest, tree]
-        members = _route(path, bins, sample)
-        counts = np.zeros((len(nodes), len(next(iter(nodes.values()))), n_bins), complex)
-        for node_counts, (node, features) in zip(counts, nodes.items()):
-            rows = members[node]
-            own_weights = weights.take(rows, mode="clip")
-            for feature_counts, feature in zip(node_counts, features):
-                np.add.at(feature_counts, bins[feature].take(rows, mode="clip").astype(np.intp), own_weights)
-        yield pa.record_batch({"forest": [forest], "tree": [tree], "part": [part], "counts": [counts.tobytes()]})
-
-
-def _gain(n, total, n_left, total_left):
-    """The decrease in the sum of squared errors when rows are divided this way."""
-    return (total_left - n_left * (total / n)) ** 2 * n / np.maximum(n_left * (n - n_left), 1)
-
-
-def _choose_splits(batches: Iterator[pa.RecordBatch], level: dict) -> Iterator[pa.RecordBatch]:
-    """Add up each tree's histograms over the parts, and find the best allowed split of each node."""
-    found = []
-    parts = (row for batch in batches for row in batch.to_pylist())
-    for key, own in groupby(parts, key=lambda row: (row["forest"], row["tree"])):
-        _, nodes, min_leaf = level[key]
-        counts = sum(np.frombuffer(row["counts"], complex) for row in own).reshape(len(nodes), -1)
-        for node_counts, (node, features) in zip(counts, nodes.items()):
-            left = node_counts.reshape(len(features), -1).cumsum(axis=1)
-            n, total = left[0, -1].real, left[0, -1].imag
-            gains = _gain(n, total, left.real, left.imag) * ((left.real >= min_leaf) & (n - left.real >= min_leaf))
-            place, cut = divmod(int(gains.argmax()), gains.shape[1])
-            improves = gains[place, cut] > _NOISE * total**2 / n
-            best = left[place, cut]
-            found.append((*key, node, n, total, features[place] if improves else -1, cut, best.real, best.imag))
-    if found:
-        yield pa.record_batch(list(map(list, zip(*found))), names=[column.split()[0] for column in _SPLITS.split(",")])

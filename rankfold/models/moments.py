@@ -29,9 +29,10 @@ def moments_of(values: np.ndarray) -> Sums:
 
 def merge_moments(first: Sums, second: Sums) -> Sums:
     """Combine centered sums, which unlike raw ones lose no precision to large means."""
-    n, shift = first[0] + second[0], second[1] - first[1]
-    products = first[2] + second[2] + np.outer(shift, shift) * (first[0] * second[0] / n)
-    return n, first[1] + shift * (second[0] / n), products, np.minimum(first[3], second[3]), np.maximum(first[4], second[4])
+    (n_a, mean_a, products_a, low_a, high_a), (n_b, mean_b, products_b, low_b, high_b) = first, second
+    n, shift = n_a + n_b, mean_b - mean_a
+    products = products_a + products_b + np.outer(shift, shift) * (n_a * n_b / n)
+    return n, mean_a + shift * (n_b / n), products, np.minimum(low_a, low_b), np.maximum(high_a, high_b)
 
 
 @dataclass(frozen=True)

@@ -56,13 +56,13 @@ class Network:
         caller does that layer's two large products, for all members of an ensemble at once.
         """
         n_rows, kept, blocks = len(target), 1 - dropout, []
-        centered, active = first, None
+        centered, active, ones = first, None, np.ones(n_rows, first.dtype)
         for layer, scale in enumerate(self.scales):
             if layer:
                 centered = self.weights[layer] @ active
-            mean = centered.mean(axis=1, keepdims=True)
+            mean = _row_products(centered, ones) / n_rows
             centered -= mean
-            variance = np.vecdot(centered, centered)[:, None] / n_rows
+            variance = _row_products(centered, centered) / n_rows
             self.means[layer] += _NORM_MOMENTUM * (mean - self.means[layer])
             self.variances[layer] += _NORM_MOMENTUM * (variance * (n_rows / max(n_rows - 1, 1)) - self.variances[layer])
             precision = 1 / np.sqrt(variance + _NORM_EPSILON)
@@ -80,7 +80,7 @@ class Network:
         slope = self.weights[-1].T * error
         for layer, (below, centered, precision, gate) in reversed(list(enumerate(blocks))):
             slope *= gate
-            level, tilt = slope.sum(axis=1, keepdims=True), np.vecdot(slope, centered)[:, None] * precision
+            level, tilt = _row_products(slope, ones), _row_products(slope, centered) * precision
             self.shift_slopes[layer][:], self.scale_slopes[layer][:] = level / kept, tilt / kept
             centered *= -tilt * precision / n_rows
             centered += slope
@@ -105,12 +105,16 @@ class Network:
     def frozen(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Weights and bias of each layer in evaluation mode, with the stored normalization folded in."""
         layers = []
-        for weights, scale, shift, mean, variance in zip(self.weights, self.scales, self.shifts, self.means, self.variances):
-            gain = scale / np.sqrt(variance + _NORM_EPSILON)
-            layers.append((gain * weights, shift - gain * mean))
+        for layer, scale in enumerate(self.scales):
+            gain = scale / np.sqrt(self.variances[layer] + _NORM_EPSILON)
+            layers.append((gain * self.weights[layer], self.shifts[layer] - gain * self.means[layer]))
         return [*layers, (self.weights[-1], self.shifts[-1])]
 
 
+def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.vecdot(left, right)[:, None]
+
+
 def _carve(flat: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
     """Consecutive views of a vector."""
     views, start = [], 0

@@ -122,18 +122,19 @@ class NeuralEnsemble:
             fold: [Member(seed, Network(n_features, self.widths).initialize(seed).state) for seed in seeds]
             for fold in folds
         }
-        stand_ins = {fold: training.first_rows(fold, _STAND_IN_VALIDATION_ROWS) for fold in folds if not fold.n_validation}
-        running = dict(members)
-        for epochs_done in range(self.max_epochs + 1):
+        unvalidated = [fold for fold in folds if not fold.n_validation]
+        stand_ins = {fold: training.first_rows(fold, _STAND_IN_VALIDATION_ROWS) for fold in unvalidated}
+        running, epochs_done = dict(members), 0
+        while running:
             states = {fold: {member.seed: member.state for member in own} for fold, own in running.items()}
             sums = training.total(_epoch, (self, epochs_done, states))
             for fold in states:
                 if epochs_done:
-                    if fold in stand_ins:
-                        rows = stand_ins[fold].training(fold)
-                        losses = _squared_errors(self, stand_ins[fold], rows, states[fold]) / rows.stop
-                    else:
-                        losses = sums[fold.test_year, "errors"] / fold.n_validation
+                    losses = (
+                        _stand_in_losses(self, stand_ins[fold], states[fold])
+                        if fold in stand_ins
+                        else sums[fold.test_year, "errors"] / fold.n_validation
+                    )
                     for member, loss in zip(running[fold], losses.tolist()):
                         member.record(loss, self.min_gain)
                     running[fold] = [member for member in running[fold] if self._goes_on(member)]
@@ -142,8 +143,7 @@ class NeuralEnsemble:
                 if not running[fold]:
                     del running[fold]
                     yield fold, members[fold]
-            if not running:
-                return
+            epochs_done += 1
 
     def _goes_on(self, member: Member) -> bool:
         epochs = len(member.losses)
@@ -171,6 +171,10 @@ def _squared_errors(recipe: NeuralEnsemble, shard: Shard, rows: slice, states: M
     return total
 
 
+def _stand_in_losses(recipe: NeuralEnsemble, rows: Shard, states: Mapping[int, np.ndarray]) -> np.ndarray:
+    return _squared_errors(recipe, rows, slice(0, len(rows.target)), states) / len(rows.target)
+
+
 def _train_on(
     recipe: NeuralEnsemble, shard: Shard, fold: Fold, epoch: int, states: Mapping[int, np.ndarray]
 ) -> list[Network]:
@@ -179,7 +183,8 @@ def _train_on(
     networks = [Network(n_features, recipe.widths, state) for state in states.values()]
     dice = [np.random.default_rng([seed, epoch, shard.number]) for seed in states]
     order = np.random.default_rng([recipe.first_seed, epoch, shard.number, 1]).permutation(n_rows)
-    n_steps = min(math.ceil(fold.n_train / recipe.batch_rows), max(n_rows // min(_MIN_BATCH_SHARE, recipe.batch_rows), 1))
+    most_steps = max(n_rows // min(_MIN_BATCH_SHARE, recipe.batch_rows), 1)
+    n_steps = min(math.ceil(fold.n_train / recipe.batch_rows), most_steps)
     inputs, target = shard.inputs[:, :n_rows].astype(np.float32), shard.target[:n_rows].astype(np.float32)
     for batch in np.array_split(order, n_steps):
         batch.sort()

@@ -44,7 +44,7 @@ class TrainingSet:
         self.layout = layout
         self.cores = self.spark.sparkContext.defaultParallelism
         self.n_shards = n_shards or max(
-            self.parts_for(last_fold.n_train + last_fold.n_validation),
+            math.ceil((last_fold.n_train + last_fold.n_validation) / max_task_rows(self.spark)),
             min(self.cores, last_fold.n_train // _MIN_SHARD_ROWS),
         )
         self._rows = rows.where(f"year < {last_fold.test_year}").selectExpr(
@@ -70,10 +70,6 @@ class TrainingSet:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def parts_for(self, n_rows: int) -> int:
-        """Into how many parts that many rows must be divided for each to fit a task."""
-        return max(math.ceil(n_rows / max_task_rows(self.spark)), 1)
-
     def map_shards(self, convert: Callable[[Iterator[Shard]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that ``convert`` makes of each task's shards."""
         layout, blocks = self.layout, self._blocks

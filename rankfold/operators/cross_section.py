@@ -64,7 +64,8 @@ def rank_scale(
                 low_end, high_start = n, 0
             middle = [(run.below + run.upto - 1) / 2 for run in order.neighbours(_HALF)]
             ranks = np.append(order.ranks, middle)
-            ranks = np.select([ranks < low_end, ranks >= high_start], [(low_end - 1) / 2, (high_start + n - 1) / 2], ranks)
+            tail_ranks = [(low_end - 1) / 2, (high_start + n - 1) / 2]
+            ranks = np.select([ranks < low_end, ranks >= high_start], tail_ranks, ranks)
             scaled = 2 * ranks / (n - 1) - 1
             scores, median = scaled[:-2], scaled[-2:].mean()
         return scores, median if fill else np.nan

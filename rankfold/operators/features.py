@@ -101,7 +101,10 @@ def names_of(frame: DataFrame, column: str) -> list[str]:
 
 
 def lagged_macro(macro: DataFrame, window: DateWindow, wanted: Sequence[str] = MACRO_SERIES) -> DataFrame:
-    """Each month's ``macro_<series>``: the value in the window's preceding row, so none looks ahead."""
+    """Each month's ``macro_<series>``: the value in the window's preceding row, so none looks ahead.
+
+    The macro table is a single series of at most twelve rows a year, so one task orders it.
+    """
     renamed = {name: f"macro_{name}" for name in present_columns(macro, wanted)[0]}
     return with_previous(within(macro, window), renamed).select("month_end", *renamed.values())
 

@@ -1,7 +1,7 @@
 """Rewrite many columns by where each value stands in its month, exactly, for months of any size.
 
 Unpivoting a wide table to rank it with windows moves and sorts one Spark row per value. Here values
-travel in arrays and are sorted by NumPy inside tasks, at a tenth of the cost.
+travel in arrays and are sorted by NumPy inside tasks, at a fraction of the cost.
 
 A month that fits a task is shuffled once. A larger one is dealt into *blocks* of stocks, and:
 
@@ -36,6 +36,7 @@ from rankfold.settings import max_broadcast_numbers, max_task_rows
 # A task that can hold so many wide rows can merge this many times as many single values.
 _VALUES_PER_ROW = 8
 _BLOCK = ["month_end", "_block"]
+_BORDERS = "month_end date, column_no long, borders array<double>"
 _ADDRESS = "month_end date, _block long, column_no long, slice long"
 _QUESTIONS = f"{_ADDRESS}, n_lower long, n long, values array<double>, counts array<long>"
 _ANSWERS = f"{_ADDRESS}, n long, ranks array<double>, landmarks array<double>"
@@ -123,7 +124,11 @@ def _in_one_task(rows: DataFrame, columns: Sequence[str], rewrite: Rewrite, shar
 
 
 def _in_blocks(
-    rows: DataFrame, columns: Sequence[str], rewrite: Rewrite, shares: Sequence[Fraction], month_rows: Mapping[date, int]
+    rows: DataFrame,
+    columns: Sequence[str],
+    rewrite: Rewrite,
+    shares: Sequence[Fraction],
+    month_rows: Mapping[date, int],
 ) -> DataFrame:
     spark = rows.sparkSession
     limit = max_task_rows(spark)
@@ -199,12 +204,11 @@ def _slice_borders(
         month = block["month_end"][0].as_py()
         stride = math.ceil(slice_size / n_blocks[month])
         picked = [np.unique(np.sort(_observed(block[name]))[stride - 1 :: stride]) for name in columns]
-        return pa.table(
-            {"month_end": [month] * len(columns), "column_no": range(len(columns)), "borders": pa.array(picked, pa.list_(pa.float64()))}
-        )
+        borders = pa.array(picked, pa.list_(pa.float64()))
+        return pa.table({"month_end": [month] * len(columns), "column_no": range(len(columns)), "borders": borders})
 
     first_blocks = blocks.where((F.col("_block") == 0) & F.col("month_end").isin(months))
-    found = first_blocks.groupBy("month_end").applyInArrow(pick, "month_end date, column_no long, borders array<double>")
+    found = first_blocks.groupBy("month_end").applyInArrow(pick, _BORDERS)
     return {
         (month.as_py(), column_no.as_py()): borders.values.to_numpy()
         for month, column_no, borders in zip(*found.toArrow().columns)
@@ -228,7 +232,10 @@ def _place(
 
 
 def _rewritten(
-    rows: pa.Table, columns: Sequence[str], rewrite: Rewrite, order_of: Callable[[int, np.ndarray, np.ndarray], ColumnOrder]
+    rows: pa.Table,
+    columns: Sequence[str],
+    rewrite: Rewrite,
+    order_of: Callable[[int, np.ndarray, np.ndarray], ColumnOrder],
 ) -> pa.Table:
     result = dict(zip(rows.column_names, rows.columns))
     for column_no, name in enumerate(columns):

@@ -57,7 +57,9 @@ def quantile_neighbours(
     upper = f"transform({marks}, k -> (k * (n - 1) + {whole - 1}) DIV {whole})"
     if sizes.largest <= max_task_rows(rows.sparkSession):
         groups = values.groupBy(*keys).agg(
-            F.expr("count(*) AS n_rows"), F.expr("count(value) AS n"), F.expr("sort_array(collect_list(value)) AS sorted")
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(value) AS n"),
+            F.expr("sort_array(collect_list(value)) AS sorted"),
         )
         lookup = "sorted[int(position)]"
     else:
@@ -114,10 +116,11 @@ def _values_at(values: DataFrame, keys: list[str], positions: str, sizes: GroupS
         .groupBy(*slice_key)
         .agg(F.expr("sort_array(collect_list(IF(value = cut, NULL, value))) AS sorted"))
     )
-    entries = "transform(positions, position -> (position, nvl(get(sorted, int(least(position - start, size(sorted)))), cut)))"
+    # Positions past the sorted values belong to the ties on the cut.
+    value = "IF(position - start < size(sorted), sorted[int(position - start)], cut)"
     return (
         wanted.join(below_cuts, slice_key, "left")
-        .selectExpr(*keys, "n", "n_rows", f"{entries} AS entries")
+        .selectExpr(*keys, "n", "n_rows", f"transform(positions, position -> (position, {value})) AS entries")
         .groupBy(*keys, "n", "n_rows")
         .agg(F.expr("map_from_entries(flatten(collect_list(entries))) AS found"))
     )

@@ -6,15 +6,16 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankfold.concurrency import together
 from rankfold.functions.dates import month_end_of_number, month_end_of_text, within
 from rankfold.functions.names import present_columns, quote
-from rankfold.functions.numbers import decimal_number
+from rankfold.functions.numbers import decimal_numbers
 from rankfold.operators.cross_section import KEYS, rank_scale
 from rankfold.operators.features import coverage, names_of
 from rankfold.operators.versions import keep_last
-from rankfold.plans.signals import needed_signals, read_crosswalk, side_by_side, store_merged_signals, undelivered_signals
+from rankfold.plans import signals
 from rankfold.settings import CHARACTERISTICS, SIGNAL_WINDOW, DateWindow
 from rankfold.sources import DerivedSource, RawTables, Source
 from rankfold.sources.csv_files import split_by_header
@@ -33,27 +34,24 @@ def parse_lines(lines: DataFrame, characteristics: Sequence[str] = CHARACTERISTI
     The period is the ``date`` field if the file has one, else ``yyyymm``. An unreadable number is only
     a gap. Rejected lines keep their text, and accepted ones do not.
     """
-    numbers = [*characteristics, "sic2"]
-    return (
-        split_by_header(lines, ["permno", "date", "yyyymm", *numbers])
-        .selectExpr("*", "nvl(`date`, yyyymm || '01') AS day")
-        .selectExpr(
-            "file_id",
-            "line_no",
-            r"IF(permno RLIKE r'\A[0-9]{1,18}\z', try_cast(permno AS bigint), NULL) AS permno",
-            f"{month_end_of_text('day')} AS month_end",
-            *(f"{decimal_number(name)} AS {name}" for name in map(quote, numbers)),
-            "shape_problem",
-            "line_text",
-        )
-        .selectExpr(
-            "* EXCEPT (shape_problem)",
-            """CASE WHEN shape_problem IS NOT NULL THEN shape_problem
-                    WHEN permno IS NULL THEN 'bad stock id'
-                    WHEN month_end IS NULL THEN 'bad period'
-               END AS reason""",
-        )
-        .selectExpr("* EXCEPT (line_text)", "IF(reason IS NULL, NULL, line_text) AS line_text")
+    names = [*characteristics, "sic2"]
+    typed = split_by_header(lines, ["permno", "date", "yyyymm", *names]).withColumns(
+        {
+            "permno": F.expr(r"IF(permno RLIKE r'\A[0-9]{1,18}\z', try_cast(permno AS bigint), NULL)"),
+            "month_end": F.expr(month_end_of_text("nvl(`date`, yyyymm || '01')")),
+            "numbers": F.expr(decimal_numbers(f"array({', '.join(map(quote, names))})")),
+        }
+    )
+    reason = """CASE WHEN shape_problem IS NOT NULL THEN shape_problem
+                     WHEN permno IS NULL THEN 'bad stock id'
+                     WHEN month_end IS NULL THEN 'bad period' END"""
+    return typed.withColumn("reason", F.expr(reason)).selectExpr(
+        "file_id",
+        "line_no",
+        *KEYS,
+        *(f"numbers[{i}] AS {quote(name)}" for i, name in enumerate(names)),
+        "reason",
+        "IF(reason IS NULL, NULL, line_text) AS line_text",
     )
 
 
@@ -65,12 +63,11 @@ def store_csv_delivery(
     table, rejected = workspace.table("characteristics"), workspace.table("characteristics_rejected")
     if table.was_made_by(recipe) and rejected.was_made_by(recipe):
         return table
-    parsed = parse_lines(lines.read(), characteristics).persist()
-    try:
-        rejected.write(parsed.where("reason IS NOT NULL").select("file_id", "line_no", "line_text", "reason"), recipe=recipe)
-        return table.write(parsed.where("reason IS NULL").drop("reason", "line_text"), recipe=recipe)
-    finally:
-        parsed.unpersist()
+    parsed = parse_lines(lines.read(), characteristics)
+    good = parsed.where("reason IS NULL").drop("reason", "line_text")
+    bad = parsed.where("reason IS NOT NULL").select("file_id", "line_no", "line_text", "reason")
+    together(workspace.spark, lambda: table.write(good, recipe=recipe), lambda: rejected.write(bad, recipe=recipe))
+    return table
 
 
 def first_vendor(rows: DataFrame) -> DataFrame:
@@ -131,11 +128,11 @@ def second_vendor(
     raw: RawTables, workspace: Workspace, window: DateWindow = SIGNAL_WINDOW, lag_months: int = 0
 ) -> DataFrame:
     """:func:`map_signals` of the merged signals, which are stored on the way and reused after a stop."""
-    crosswalk = read_crosswalk(raw)
+    crosswalk = signals.read_crosswalk(raw)
     merged, undelivered, base = together(
         raw.spark,
-        lambda: store_merged_signals(raw, workspace, window),
-        lambda: undelivered_signals(raw.signals.read(), needed_signals(crosswalk)),
+        lambda: signals.store_merged_signals(raw, workspace, window),
+        lambda: signals.undelivered_signals(raw.signals.read(), signals.needed_signals(crosswalk)),
         lambda: first_vendor(raw.characteristics.read()),
     )
     return map_signals(merged.read(), characteristic_columns(base), crosswalk, undelivered, lag_months)
@@ -159,7 +156,7 @@ def spliced_source(raw: RawTables, workspace: Workspace) -> Source:
 
 def spliced_keys(raw: RawTables) -> DataFrame:
     """Only the stock-months that either vendor describes, for which no value has to be read."""
-    later = side_by_side(raw.signals.read(), needed_signals(read_crosswalk(raw)))
+    later = signals.side_by_side(raw.signals.read(), signals.needed_signals(signals.read_crosswalk(raw)))
     return splice(first_vendor(raw.characteristics.read()), later.select(*KEYS)).select(*KEYS)
 
 

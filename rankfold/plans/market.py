@@ -13,11 +13,11 @@ from rankfold.functions.names import normalize_columns, present_columns
 from rankfold.operators.portfolios import benchmark_returns
 from rankfold.settings import MACRO_SERIES, MACRO_WINDOW, STUDY_WINDOW, THREE_FACTORS, DateWindow
 from rankfold.sources import RawTables
-from rankfold.sources.schemas import MACRO_KEYS
 from rankfold.storage import StoredTable, Workspace
 
 log = logging.getLogger(__name__)
 
+_DATE_COLUMNS = ("month_start", "month", "date")
 # Term spread: long less short government yield. Default spread: lower- less top-rated corporate yield.
 _SPREADS = {"tms": ("lty", "tbl"), "dfy": ("baa", "aaa")}
 
@@ -26,9 +26,9 @@ def macro_predictors(series: DataFrame, window: DateWindow = MACRO_WINDOW) -> Da
     """The macro predictors by ``month_end``. A spread is derived only if the source lacks it."""
     series = normalize_columns(series)
     columns = set(series.columns)
-    dated_by = next((name for name in MACRO_KEYS if name in columns), None)
+    dated_by = next((name for name in _DATE_COLUMNS if name in columns), None)
     if dated_by is None:
-        raise ValueError(f"The macro series need one of these date columns: {', '.join(MACRO_KEYS)}")
+        raise ValueError(f"The macro series need one of these date columns: {', '.join(_DATE_COLUMNS)}")
     derived = (
         f"{high} - {low} AS {name}"
         for name, (high, low) in _SPREADS.items()

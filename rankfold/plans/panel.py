@@ -82,10 +82,9 @@ class Panel:
 
     def design_matrix(self, fold: Fold) -> DataFrame:
         """The fold's rows with their role, features ``x``, target ``y`` and weight ``w``, free of gaps."""
-        filled = {name: F.expr(f"nvl({quote(name)}, 0D)") for name in (*self.layout.characteristics, *self.layout.macro)}
         rows = (
             self.rows.where(f"year <= {fold.test_year}")
-            .withColumns(filled)
+            .fillna(0.0, [quote(name) for name in (*self.layout.characteristics, *self.layout.macro)])
             .selectExpr(
                 *KEYS,
                 f"{fold.test_year} AS test_year",
@@ -173,7 +172,8 @@ def load_panel(table: StoredTable) -> Panel:
     """A stored panel, from storage alone."""
     notes = table.notes
     month_rows = {date.fromisoformat(month): count for month, count in notes["month_rows"].items()}
-    return Panel(table.read(), FeatureLayout(**notes["layout"]), month_rows, notes["absent_characteristics"], table.stamp)
+    layout = FeatureLayout(**notes["layout"])
+    return Panel(table.read(), layout, month_rows, notes["absent_characteristics"], table.stamp)
 
 
 def store_panel(inputs: PanelInputs, table: StoredTable, options: PanelOptions = PanelOptions()) -> Panel:

@@ -80,13 +80,15 @@ def upsert_by_arrival_year(raw: RawTables, table: StoredTable, first_load_year:
     """
     prices = raw.prices.read().selectExpr("*", f"greatest(year(loaded_at), {first_load_year}) AS batch_year")
     origin = [raw.prices.stamp, raw.listings.stamp]
-    for year in sorted({first_load_year, *(row.batch_year for row in prices.select("batch_year").distinct().collect())}):
+    years = {row.batch_year for row in prices.select("batch_year").distinct().collect()}
+    for year in sorted(years | {first_load_year}):
         if table.is_complete() and table.notes.get(f"batch {year}") == origin:
             continue
         batch = prices.where(f"loaded_at < make_timestamp_ntz({year + 1}, 1, 1, 0, 0, 0)")
         if year > first_load_year:
             batch = batch.where(f"loaded_at >= make_timestamp_ntz({year}, 1, 1, 0, 0, 0)")
-        upsert_returns(table, extract_returns(batch, raw.listings.read(), carry=["batch_year"]), {f"batch {year}": origin})
+        arrivals = extract_returns(batch, raw.listings.read(), carry=["batch_year"])
+        upsert_returns(table, arrivals, {f"batch {year}": origin})
     return table
 
 
@@ -120,7 +122,8 @@ def attrition(
 
     The feed is read once. Each quote carries a flag per step instead of being filtered by it.
     """
-    usable_version = f"IF({PRICED} AND trade_date BETWEEN DATE '{window.start}' AND DATE '{window.end}', record_id, NULL)"
+    in_window = f"trade_date BETWEEN DATE '{window.start}' AND DATE '{window.end}'"
+    usable_version = f"IF({PRICED} AND {in_window}, record_id, NULL)"
     quotes = (
         with_market_equity(prices)
         .groupBy(*QUOTE_KEY)

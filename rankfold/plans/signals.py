@@ -75,7 +75,11 @@ def side_by_side(deliveries: DataFrame, names: Sequence[str], window: DateWindow
     candidates = [("signal_value", f"IF(place = {i + 1}, record_id, NULL)") for i in range(len(names))]
     merged = versions.groupBy("permno", "yyyymm").agg(*_newest_entries(candidates))
     return with_names(merged, "signals", names).selectExpr(
-        "permno", f"{month_end_of_number('yyyymm')} AS month_end", "signals", "record_ids", "int(yyyymm DIV 100) AS year"
+        "permno",
+        f"{month_end_of_number('yyyymm')} AS month_end",
+        "signals",
+        "record_ids",
+        "int(yyyymm DIV 100) AS year",
     )
 
 
@@ -157,7 +161,7 @@ def lookahead_correlations(signals: DataFrame, targets: DataFrame, offsets: Sequ
     shifted = (
         targets.where("ret_excess IS NOT NULL")
         .selectExpr("*", f"explode(array({', '.join(map(str, offsets))})) AS month_offset")
-        .selectExpr("permno", "last_day(add_months(month_end, -month_offset)) AS month_end", "month_offset", "ret_excess")
+        .withColumn("month_end", F.expr("last_day(add_months(month_end, -month_offset))"))
     )
     varies = "min(signal_value) < max(signal_value) AND min(ret_excess) < max(ret_excess)"
     pearson = "try_divide(covar_pop(signal_value, ret_excess), stddev_pop(signal_value) * stddev_pop(ret_excess))"

@@ -58,7 +58,8 @@ class _Latest:
         )
         return (
             with_predictions(self.panel.rows, self.panel.layout, predictors)
-            .select("permno", "month_end", "y_true", F.expr(f"{self.fold.role()} AS fold_role"), F.inline(F.array(*entries)))
+            .withColumn("fold_role", F.expr(self.fold.role()))
+            .select("permno", "month_end", "fold_role", "y_true", F.inline(F.array(*entries)))
             .selectExpr("*", f"({' + '.join(f'outputs[{i}]' for i in range(outputs))}) / {outputs} AS y_pred")
         )
 
@@ -83,8 +84,7 @@ def _on_latest_fold(
         result = compute(_Latest(panel, folds, training))
         if not isinstance(result, DataFrame):
             return small_frame(spark, result, schema)
-    fields = StructType.fromDDL(schema)
-    return result.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields))
+    return result.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
 
 
 def huber_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,7 +96,10 @@ def huber_regression(spark: SparkSession, data_dir: str, out_dir: str | None = N
         for number, (name, value) in enumerate(terms):
             yield number, name, fold.test_year, fold.n_train, model.objective, value, model.scale
 
-    schema = "feature_no int, feature string, test_year int, n_train bigint, objective double, coefficient double, huber_scale double"
+    schema = (
+        "feature_no int, feature string, test_year int, n_train bigint, objective double, coefficient double, "
+        "huber_scale double"
+    )
     return _on_latest_fold(spark, data_dir, out_dir, coefficients, schema)
 
 
@@ -109,7 +112,10 @@ def huber_subset(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             slopes = map(model.named_coefficients(latest.names).get, learner.features)
             yield fold.test_year, fold.n_train, model.raw_intercept, *slopes, model.scale
 
-    schema = "test_year int, n_train bigint, intercept double, coef_mvel1 double, coef_bm double, coef_mom12m double, huber_scale double"
+    schema = (
+        "test_year int, n_train bigint, intercept double, coef_mvel1 double, coef_bm double, coef_mom12m double, "
+        "huber_scale double"
+    )
     return _on_latest_fold(spark, data_dir, out_dir, coefficients, schema)
 
 
@@ -128,6 +134,20 @@ def principal_components(spark: SparkSession, data_dir: str, out_dir: str | None
     return _on_latest_fold(spark, data_dir, out_dir, loadings, schema)
 
 
+def component_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every row's coordinates along the leading principal components of the training rows."""
+
+    def scores(latest: _Latest) -> DataFrame:
+        moments = latest.training.moments([latest.fold])[latest.fold]
+        weights = moments.components(max(LEARNERS["PCR"].component_counts)).directions / moments.divisor
+        center = moments.center[:, None]
+        rows = with_predictions(latest.panel.rows, latest.panel.layout, [lambda x: weights @ (x - center)])
+        return rows.selectExpr("*", f"{latest.fold.role()} AS fold_role", "predictions AS scores")
+
+    schema = "permno bigint, month_end date, fold_role string, scores array<double>"
+    return _on_latest_fold(spark, data_dir, out_dir, scores, schema)
+
+
 def component_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validation and test predictions from 10 and from 30 principal components, and which is chosen."""
 
@@ -203,8 +223,9 @@ def forest_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None
         candidates = LEARNERS["RF"].candidates(latest.training, fold)
         errors = training_errors(latest.training, fold, [each.model for each in candidates])
         for position, (each, error) in enumerate(zip(candidates, errors), 1):
+            settings = each.settings["max_features"], each.settings["min_leaf"]
             sizes = fold.n_train, fold.n_validation, each.model.n_leaves
-            yield position, each.settings["max_features"], each.settings["min_leaf"], *sizes, error, each.val_r2, each.chosen
+            yield position, *settings, *sizes, error, each.val_r2, each.chosen
 
     schema = (
         "grid_position int, max_features int, min_leaf int, n_train bigint, n_validation bigint, "
@@ -219,7 +240,9 @@ def random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     def predictions(latest: _Latest) -> DataFrame:
         return latest.score_candidates([LEARNERS["RF"].tuned(latest.training, latest.fold)])
 
-    schema = "permno bigint, month_end date, fold_role string, y_true double, max_features int, min_leaf int, y_pred double"
+    schema = (
+        "permno bigint, month_end date, fold_role string, y_true double, max_features int, min_leaf int, y_pred double"
+    )
     return _on_latest_fold(spark, data_dir, out_dir, predictions, schema)
 
 

@@ -77,8 +77,8 @@ def panel_members(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _exported_panel(data_dir: str, workspace: Workspace) -> DataFrame:
-    panel = full_panel(data_dir, workspace)
-    return export_features(panel.rows, panel.layout, TARGET_COLUMNS, workspace.table("panel_wide"), {"panel": panel.stamp})
+    panel, table = full_panel(data_dir, workspace), workspace.table("panel_wide")
+    return export_features(panel.rows, panel.layout, TARGET_COLUMNS, table, {"panel": panel.stamp})
 
 
 def panel_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -176,4 +176,5 @@ def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with TrainingSet(panel.rows, panel.layout, folds[-1]) as training:
         moments = training.moments(folds[-1:])[folds[-1]]
     z = standardized("x", moments.center, moments.divisor)
-    return with_names(panel.design_matrix(folds[-1]).selectExpr(*KEYS, "fold_role", f"{z} AS z"), "z", panel.layout.names)
+    rows = panel.design_matrix(folds[-1]).selectExpr(*KEYS, "fold_role", f"{z} AS z")
+    return with_names(rows, "z", panel.layout.names)

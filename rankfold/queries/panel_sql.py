@@ -28,7 +28,8 @@ def _matched(described: str) -> str:
         SELECT coalesce(list(DISTINCT industry ORDER BY industry) FILTER (industry IS NOT NULL), []) AS levels
         FROM matched)
     SELECT *, [coalesce(level = industry, false)::DOUBLE FOR level IN levels] AS industries
-    FROM (SELECT *, (SELECT levels FROM seen) AS levels FROM matched QUALIFY count(*) OVER (PARTITION BY month_end) >= 5)
+    FROM (SELECT *, (SELECT levels FROM seen) AS levels FROM matched
+          QUALIFY count(*) OVER (PARTITION BY month_end) >= 5)
     """
 
 
@@ -70,7 +71,8 @@ PANEL_MEMBERS = f"SELECT {_TARGETS} FROM ({_matched(SPLICE_SOURCES)})"
 ORDERED_PANEL = f"SELECT {_TARGETS}, {_OWN}, {_MACRO}, industry FROM ({_NARROW}) ORDER BY month_end, permno"
 
 _CELLS = f"""
-SELECT permno, month_end, generate_subscripts(features, 1)::INT AS feature_no, unnest(features) AS v FROM ({BUILD_PANEL})
+SELECT permno, month_end, generate_subscripts(features, 1)::INT AS feature_no, unnest(features) AS v
+FROM ({BUILD_PANEL})
 """
 
 PANEL_STORE = f"""
@@ -90,7 +92,8 @@ FROM ({_CELLS}) GROUP BY ALL
 _YEAR_ROLES = f"""
 WITH years AS (SELECT year(month_end)::INT AS row_year, count(*) AS n FROM ({PANEL_MEMBERS}) GROUP BY ALL)
 SELECT t.row_year AS test_year, y.row_year,
-       CASE t.row_year - y.row_year WHEN 0 THEN 'test' WHEN 1 THEN 'validation' WHEN 2 THEN 'validation' ELSE 'train' END AS fold_role
+       CASE WHEN y.row_year = t.row_year THEN 'test' WHEN y.row_year >= t.row_year - 2 THEN 'validation'
+            ELSE 'train' END AS fold_role
 FROM years t JOIN years y ON y.row_year <= t.row_year
 WHERE t.row_year >= (SELECT min(row_year) + 7 FROM years)
 QUALIFY sum(y.n) FILTER (y.row_year <= t.row_year - 3) OVER (PARTITION BY t.row_year) >= 12

@@ -122,9 +122,9 @@ def _decile_regressions(spark: SparkSession, data_dir: str) -> regression.Bucket
 
 def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-factor alphas, betas and the alphas' t-statistics of each model's decile portfolios."""
-    return _decile_regressions(spark, data_dir).fits().selectExpr(
-        "model_name", "bucket", "n_months", "alpha", "beta_mkt_rf AS beta_mkt", "beta_smb", "beta_hml", "resid_var", "t_alpha"
-    )
+    fits = _decile_regressions(spark, data_dir).fits()
+    betas = "beta_mkt_rf AS beta_mkt", "beta_smb", "beta_hml"
+    return fits.selectExpr("model_name", "bucket", "n_months", "alpha", *betas, "resid_var", "t_alpha")
 
 
 def residual_covariance(spark: SparkSession, data_dir: str) -> DataFrame:

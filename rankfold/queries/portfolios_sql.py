@@ -21,11 +21,11 @@ def forecasts(table: str = "forecasts") -> str:
 def _bucketed(rows: str, q: int = 10) -> str:
     """The rows with their ``bucket``: the number of distinct interpolated edges below ``y_pred``."""
     low, high = (f"ordered[1 + (k * (n - 1) + {up}) // {q}]" for up in (0, q - 1))
+    edge = f"{low} + (k * (n - 1) % {q}) / {q} * ({high} - {low}) + 0"
     return f"""
     WITH scored AS ({rows}),
     sorts AS (
-        SELECT model_name, month_end,
-               list_distinct([{low} + (k * (n - 1) % {q}) / {q} * ({high} - {low}) + 0 FOR k IN range({q + 1})]) AS edges
+        SELECT model_name, month_end, list_distinct([{edge} FOR k IN range({q + 1})]) AS edges
         FROM (SELECT model_name, month_end, count(y_pred) AS n, list_sort(list(y_pred), 'ASC', 'NULLS LAST') AS ordered
               FROM scored GROUP BY model_name, month_end HAVING count(*) >= {q} AND min(y_pred) < max(y_pred)))
     SELECT scored.*, CASE WHEN edges IS NOT NULL AND y_pred IS NOT NULL

@@ -30,7 +30,9 @@ def returns_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def stored_returns_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the stored returns table back with every trading date rolled to its month end."""
     table = returns.store_returns(RawTables(spark, data_dir), Workspace(spark, out_dir))
-    return table.read().selectExpr("permno", "trade_date", "last_day(trade_date) AS month_end", "year AS trade_year", "ret", "me")
+    return table.read().selectExpr(
+        "permno", "trade_date", "last_day(trade_date) AS month_end", "year AS trade_year", "ret", "me"
+    )
 
 
 def returns_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +87,8 @@ def prices_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the returns table that have a return and a positive market equity."""
-    return returns.clean_returns(returns.extracted(RawTables(spark, data_dir))).select("permno", "trade_date", "ret", "me")
+    rows = returns.clean_returns(returns.extracted(RawTables(spark, data_dir)))
+    return rows.select("permno", "trade_date", "ret", "me")
 
 
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,8 @@ def industry_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = returns.extracted(RawTables(spark, data_dir))
     rows = materialize(extract.selectExpr("permno", "trade_date", f"{INDUSTRY} AS industry"))
     layout = FeatureLayout(industries=industry_levels(rows))
-    return with_names(rows.selectExpr("*", f"{layout.indicators()} AS indicators"), "indicators", layout.indicator_names)
+    encoded = rows.selectExpr("*", f"{layout.indicators()} AS indicators")
+    return with_names(encoded, "indicators", layout.indicator_names)
 
 
 def _known_targets(raw: RawTables) -> DataFrame:
@@ -132,4 +136,5 @@ def stock_alphas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-factor alpha regression of every stock."""
     raw = RawTables(spark, data_dir)
     fits = regress(returns.targets(raw), ["permno"], factor_returns(raw.factors.read()), THREE_FACTORS, "ret_excess")
-    return fits.selectExpr("permno", "n_months", "alpha_pct", "t_stat", "beta_mkt_rf AS beta_mkt", "beta_smb", "beta_hml")
+    betas = "beta_mkt_rf AS beta_mkt", "beta_smb", "beta_hml"
+    return fits.selectExpr("permno", "n_months", "alpha_pct", "t_stat", *betas)

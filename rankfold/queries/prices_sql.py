@@ -78,7 +78,8 @@ FROM ({EXCESS_RETURNS}) WINDOW stock AS (PARTITION BY permno ORDER BY month_end)
 
 INDUSTRY_DUMMIES = f"""
 WITH coded AS (SELECT permno, trade_date, floor(siccd / 100)::INT AS industry FROM ({RETURNS_EXTRACT})),
-seen AS (SELECT coalesce(list(DISTINCT industry ORDER BY industry) FILTER (industry IS NOT NULL), []) AS levels FROM coded)
+seen AS (SELECT coalesce(list(DISTINCT industry ORDER BY industry) FILTER (industry IS NOT NULL), []) AS levels
+         FROM coded)
 SELECT permno, trade_date, industry, [coalesce(level = industry, false)::DOUBLE FOR level IN levels] AS indicators
 FROM (SELECT *, (SELECT levels FROM seen) AS levels FROM coded)
 """

@@ -66,7 +66,8 @@ EVALUATION_SPAN = f"SELECT min(month_end) AS span_start, max(month_end) AS span_
 
 _SERIES_IN_SPAN = f"""
 SELECT series_name, is_benchmark, month_end, ret AS r FROM ({PORTFOLIO_RETURNS})
-QUALIFY month_end BETWEEN min(month_end) FILTER (NOT is_benchmark) OVER () AND max(month_end) FILTER (NOT is_benchmark) OVER ()
+QUALIFY month_end BETWEEN min(month_end) FILTER (NOT is_benchmark) OVER ()
+                      AND max(month_end) FILTER (NOT is_benchmark) OVER ()
 """
 
 CUMULATIVE_CURVES = f"""

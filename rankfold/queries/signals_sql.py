@@ -30,13 +30,14 @@ FROM (SELECT *, (SELECT list(DISTINCT signal_name ORDER BY signal_name) FROM sig
       FROM ({_BY_NAME}))
 """
 
+_MAPPED = "CASE WHEN signal_of['{c}'] IS NULL THEN 0 ELSE by_name[signal_of['{c}']] END AS {c}"
+
 MAPPED_SIGNALS = f"""
 WITH delivered AS (
     SELECT map_from_entries(list((feature, signal_name))) AS signal_of
     FROM signal_crosswalk SEMI JOIN signal_values USING (signal_name))
 SELECT * REPLACE (abs(absacc) AS absacc, betasq * betasq AS betasq)
-FROM (SELECT permno, month_end,
-             {each_characteristic("CASE WHEN signal_of['{c}'] IS NULL THEN 0 ELSE by_name[signal_of['{c}']] END AS {c}")}
+FROM (SELECT permno, month_end, {each_characteristic(_MAPPED)}
       FROM (SELECT *, (SELECT signal_of FROM delivered) AS signal_of FROM ({_BY_NAME})))
 """
 

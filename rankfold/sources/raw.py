@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from rankfold.functions.names import normal_name, normalize_columns, quote
 from rankfold.functions.numbers import nan_to_null
@@ -54,11 +55,11 @@ def stamp_of_files(spark: SparkSession, path: str) -> str:
 
 
 class ParquetSource:
-    """``<folder>/<name>.parquet``, a file or a folder of files, with a fixed schema."""
+    """A Parquet file, or a folder of them, with a declared schema."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.path = f"{str(folder).rstrip('/')}/{name}.parquet"
+        self.path = path
         self.schema = schema
 
     @cached_property
@@ -73,43 +74,41 @@ class ParquetSource:
         return nan_to_null(self.spark.read.schema(self.schema).parquet(self.path))
 
 
-class MeasurementSource(ParquetSource):
-    """A table of known key columns and any number of measurements, named in any case or padding."""
-
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Mapping[str, str]):
-        super().__init__(spark, folder, name, ", ".join(f"{key} {kind}" for key, kind in keys.items()))
-        self.keys = keys
+class VendorSource(ParquetSource):
+    """A table that may lack declared columns, spell them in any case or padding, or have further numbers."""
 
     @cached_property
     def _rows(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.path)
-        declared = {
-            normal_name(field.name): self.keys.get(normal_name(field.name), "double")
-            for field in stored.schema
-            if normal_name(field.name) in self.keys or isinstance(field.dataType, NumericType)
-        }
-        typed = (f"CAST({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in declared.items())
-        return nan_to_null(normalize_columns(stored).selectExpr(*typed))
+        declared = {field.name: field.dataType for field in StructType.fromDDL(self.schema)}
+        fields, further = [], {}
+        for field in self.spark.read.parquet(self.path).schema:
+            name = normal_name(field.name)
+            if name in declared:
+                fields.append(StructField(field.name, declared[name]))
+            elif isinstance(field.dataType, NumericType):
+                fields.append(field)
+                further[name] = F.expr(f"double({quote(name)})")
+        rows = normalize_columns(self.spark.read.schema(StructType(fields)).parquet(self.path))
+        return nan_to_null(rows.withColumns(further))
 
 
 class RawTables:
     """The inputs in one folder. Assign any :class:`Source` to an attribute to read it from elsewhere."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        def source(name: str, schema: str, kind: type[ParquetSource] = ParquetSource) -> Source:
+            return kind(spark, f"{str(folder).rstrip('/')}/{name}.parquet", schema)
+
         self.spark = spark
-        self.prices = ParquetSource(spark, folder, "monthly_prices", schemas.MONTHLY_PRICES)
-        self.listings = ParquetSource(spark, folder, "listing_history", schemas.LISTING_HISTORY)
-        self.characteristics = MeasurementSource(
-            spark, folder, "stock_characteristics", schemas.CHARACTERISTIC_KEYS
-        )
-        self.characteristic_lines = ParquetSource(
-            spark, folder, "characteristic_lines", schemas.CHARACTERISTIC_LINES
-        )
-        self.signals = ParquetSource(spark, folder, "signal_values", schemas.SIGNAL_VALUES)
-        self.crosswalk = ParquetSource(spark, folder, "signal_crosswalk", schemas.SIGNAL_CROSSWALK)
-        self.macro = MeasurementSource(spark, folder, "macro_series", schemas.MACRO_KEYS)
-        self.factors = ParquetSource(spark, folder, "market_factors", schemas.MARKET_FACTORS)
-        self.recessions = ParquetSource(spark, folder, "recessions", schemas.RECESSIONS)
-        self.forecasts = ParquetSource(spark, folder, "forecasts", schemas.FORECASTS)
-        self.forecast_reruns = ParquetSource(spark, folder, "forecast_reruns", schemas.FORECASTS)
-        self.importances = ParquetSource(spark, folder, "fold_importances", schemas.FOLD_IMPORTANCES)
+        self.prices = source("monthly_prices", schemas.MONTHLY_PRICES)
+        self.listings = source("listing_history", schemas.LISTING_HISTORY)
+        self.characteristics = source("stock_characteristics", schemas.STOCK_CHARACTERISTICS, VendorSource)
+        self.characteristic_lines = source("characteristic_lines", schemas.CHARACTERISTIC_LINES)
+        self.signals = source("signal_values", schemas.SIGNAL_VALUES)
+        self.crosswalk = source("signal_crosswalk", schemas.SIGNAL_CROSSWALK)
+        self.macro = source("macro_series", schemas.MACRO_SERIES, VendorSource)
+        self.factors = source("market_factors", schemas.MARKET_FACTORS)
+        self.recessions = source("recessions", schemas.RECESSIONS)
+        self.forecasts = source("forecasts", schemas.FORECASTS)
+        self.forecast_reruns = source("forecast_reruns", schemas.FORECASTS)
+        self.importances = source("fold_importances", schemas.FOLD_IMPORTANCES)

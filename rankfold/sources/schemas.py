@@ -1,12 +1,12 @@
 """Declared schemas of the raw inputs. ``permno`` identifies a stock."""
 
+from rankfold.settings import CHARACTERISTICS
+
 MONTHLY_PRICES = (
     "record_id bigint, permno bigint, trade_date date, ret double, retx double, prc double, "
     "shrout double, vol double, loaded_at timestamp_ntz"
 )
-LISTING_HISTORY = (
-    "permno bigint, namedt date, nameendt date, shrcd int, exchcd int, siccd int, comnam string"
-)
+LISTING_HISTORY = "permno bigint, namedt date, nameendt date, shrcd int, exchcd int, siccd int, comnam string"
 CHARACTERISTIC_LINES = "file_id bigint, line_no bigint, line_text string"
 SIGNAL_VALUES = (
     "record_id bigint, signal_name string, permno bigint, yyyymm int, raw_value string, "
@@ -18,7 +18,11 @@ FOLD_IMPORTANCES = "model_name string, test_year int, feature string, importance
 MARKET_FACTORS = "yyyymm int, mkt_rf double, smb double, hml double, rf double"
 RECESSIONS = "start_date date, end_date date"
 
-# Vendors decide which characteristics and macro series they deliver, so for these two tables only
-# the columns that are not measurements are named. Every other numeric column is a double.
-CHARACTERISTIC_KEYS = {"permno": "bigint", "yyyymm": "int", "sic2": "int"}
-MACRO_KEYS = {"month_start": "date", "month": "date", "date": "date"}
+# Vendors differ in which of these columns they deliver, and in their case and padding.
+STOCK_CHARACTERISTICS = ", ".join(
+    ["permno bigint", "yyyymm int", *(f"{name} double" for name in CHARACTERISTICS), "sic2 int"]
+)
+MACRO_SERIES = (
+    "month_start date, month date, date date, dp double, ep double, bm double, ntis double, tbl double, "
+    "lty double, aaa double, baa double, tms double, dfy double, svar double"
+)

@@ -15,7 +15,11 @@ from rankfold.streaming.deliveries import feed_table
 
 
 def maintain_returns(
-    prices: DataFrame, listings: DataFrame, table: StoredTable, window: DateWindow = STUDY_WINDOW, every: str | None = None
+    prices: DataFrame,
+    listings: DataFrame,
+    table: StoredTable,
+    window: DateWindow = STUDY_WINDOW,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Upsert a stream of price deliveries into the returns table, under a static listing history."""
 
@@ -26,7 +30,11 @@ def maintain_returns(
 
 
 def maintain_signals(
-    deliveries: DataFrame, names: Sequence[str], table: StoredTable, window: DateWindow = SIGNAL_WINDOW, every: str | None = None
+    deliveries: DataFrame,
+    names: Sequence[str],
+    table: StoredTable,
+    window: DateWindow = SIGNAL_WINDOW,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Upsert a stream of single signal values into the side-by-side table of the named signals."""
 

@@ -13,6 +13,8 @@ from rankfold.storage import StoredTable, materialize
 from rankfold.streaming.deliveries import feed_table
 
 _GROUP = ["model_name", "month_end"]
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 8
 
 
 def maintain_r2(predictions: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
@@ -25,7 +27,14 @@ def maintain_r2(predictions: DataFrame, table: StoredTable, every: str | None =
     def apply(sums: DataFrame, _: int) -> None:
         table.write(r2_to_date(sums))
 
-    return feed_table(error_sums(predictions, _GROUP), table, apply, every, output_mode="complete")
+    # A query keeps the number of state partitions that it starts with, and writes each in every batch.
+    settings = predictions.sparkSession.conf
+    usual = settings.get(_PARTITIONS_SETTING)
+    settings.set(_PARTITIONS_SETTING, min(int(usual), _STATE_PARTITIONS))
+    try:
+        return feed_table(error_sums(predictions, _GROUP), table, apply, every, output_mode="complete")
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual)
 
 
 def maintain_long_short(

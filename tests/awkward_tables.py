@@ -35,7 +35,8 @@ _ARROW_TYPES = {
 def write_table(folder: Path, name: str, schema: str, rows: list[tuple]) -> None:
     fields = pa.schema((field.split()[0], _ARROW_TYPES[field.split()[1]]) for field in schema.split(","))
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), f"{folder}/{name}.parquet")
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    pq.write_table(table, f"{folder}/{name}.parquet")
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
@@ -93,7 +94,8 @@ def _prices(dice: random.Random) -> list[tuple]:
 
 
 def _listings() -> list[tuple]:
-    rows = [(stock, date(1960, 1, 1), date(9999, 12, 31), 10, 1, 1000 + stock % 3 * 950, " Ünï ") for stock in STOCKS[2:]]
+    always = date(1960, 1, 1), date(9999, 12, 31)
+    rows = [(stock, *always, 10, 1, 1000 + stock % 3 * 950, " Ünï ") for stock in STOCKS[2:]]
     rows += [
         (2, date(2010, 3, 31), date(2012, 5, 31), 11, 1, None, None),
         (2, date(2013, 1, 1), None, 11, 1, 500, "open"),
@@ -111,7 +113,7 @@ def _characteristics(dice: random.Random) -> list[tuple]:
     rows = []
     for day in [*MONTHS[:98], date(1970, 12, 31), date(1971, 1, 31)]:
         stocks = [7, 8, 9] if day == date(2010, 2, 28) else [*dice.sample(STOCKS, 21), 900, 901]
-        kinds = dice.choices(["spread", "tied", "constant", "empty", "single"], [12, 5, 1, 1, 1], k=len(CHARACTERISTICS))
+        kinds = dice.choices(["spread"] * 12 + ["tied"] * 5 + ["constant", "empty", "single"], k=len(CHARACTERISTICS))
         for stock in stocks:
             options = {
                 "spread": lambda: _gappy(dice, dice.gauss(0, 1) ** 3, 0.1),
@@ -127,9 +129,11 @@ def _characteristics(dice: random.Random) -> list[tuple]:
 def _lines() -> list[tuple]:
     keys = ["1,20070131", " 007 , 20080229 ", "1,20070229", "1,2007013", "1,00000131", "-1,20070131", "1.0,20070131"]
     keys += [",20070131", "1,", "9" * 18 + ",20070131", "9" * 19 + ",20070131", "1,2007-1-31"]
+    misshapen = [None, "", "  ", "1,20070131", "1,20070131,1,2,3,4"]
+    numbers = [f"{text or ''},{text or ''},200702,5" for text in NUMBER_TEXTS]
     files = {
-        1: [" PermNo ,DATE,bm,BM,unknown", *(f"{key},1,2,x" for key in keys), None, "", "  ", "1,20070131", "1,20070131,1,2,3,4"],
-        2: ["sic2,beta,yyyymm,permno", *(f"{text or ''},{text or ''},200702,5" for text in NUMBER_TEXTS), "1,1,200713,5"],
+        1: [" PermNo ,DATE,bm,BM,unknown", *(f"{key},1,2,x" for key in keys), *misshapen],
+        2: ["sic2,beta,yyyymm,permno", *numbers, "1,1,200713,5"],
         3: ["yyyymm,date,permno", "200701,20070315,5", "200701,,5", "yyyymm,date,permno", "200701,20070315,5"],
         4: [None, "1,20070131"],
         5: ["permno,bm", "1,2"],
@@ -179,10 +183,8 @@ def _macro(dice: random.Random) -> list[tuple]:
 
 def _factors(dice: random.Random) -> list[tuple]:
     days = [date(1970, 12, 31), *MONTHS[:7], *MONTHS[8:], date(2026, 1, 31)]
-    return [
-        (_yyyymm(day), *(_gappy(dice, dice.gauss(0.5, 3), 0.02) for _ in range(3)), _gappy(dice, dice.choice([0.0, 0.2]), 0.02))
-        for day in days
-    ]
+    rows = [(day, [dice.gauss(0.5, 3) for _ in range(3)] + [dice.choice([0.0, 0.2])]) for day in days]
+    return [(_yyyymm(day), *(_gappy(dice, value, 0.02) for value in values)) for day, values in rows]
 
 
 _RECESSIONS = (

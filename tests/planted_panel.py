@@ -40,8 +40,8 @@ class PlantedPanel:
         target[::97] = np.nan
         target = alter_target(target, self.years)
 
-        filled = np.nan_to_num(macro)
-        self.x = np.column_stack([own, filled, own * filled[:, :1], own * filled[:, 1:], industry[:, None] == [1, 2, 3]])
+        filled, indicators = np.nan_to_num(macro), industry[:, None] == [1, 2, 3]
+        self.x = np.column_stack([own, filled, own * filled[:, :1], own * filled[:, 1:], indicators])
         self.y = np.nan_to_num(target)
         numbers = np.column_stack([dice.lognormal(size=n), target, own, macro]).tolist()
         rows = [

@@ -53,7 +53,8 @@ def test_ranks(spark, rows, broadcast_rows):
 
 
 def test_buckets(rows):
-    for _, month in approximate.approx_buckets(rows, ["month_end"], "x").toPandas().sort_values("x").groupby("month_end"):
+    bucketed = approximate.approx_buckets(rows, ["month_end"], "x").toPandas()
+    for _, month in bucketed.sort_values("x").groupby("month_end"):
         if len(month) < 10 or month["x"].nunique() < 2:
             assert month["bucket"].isna().all()
             continue
@@ -66,7 +67,8 @@ def test_buckets(rows):
 
 def test_signal_coverage(spark, medium_data):
     sql = """
-    SELECT signal_name, yyyymm // 100 AS y, count(*) AS n, count(DISTINCT permno) AS a, count(DISTINCT (permno, yyyymm)) AS b
+    SELECT signal_name, yyyymm // 100 AS y, count(*) AS n,
+           count(DISTINCT permno) AS a, count(DISTINCT (permno, yyyymm)) AS b
     FROM signal_values WHERE regexp_full_match(yyyymm::VARCHAR, '[0-9]{4}(0[1-9]|1[0-2])') GROUP BY ALL
     """
     expected = {

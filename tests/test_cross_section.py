@@ -59,8 +59,14 @@ def test_winsorize_interpolates_bounds_and_keeps_gaps(spark):
 
 
 def test_rank_scale_worked_cases(spark):
-    months = [[1, 2, 2, 4, None, 100], [0, 0, 0, 1, None], [7, *[None] * 20], [None] * 20, [5] * 20, [1, math.inf, None]]
-    expected = [[-1, -0.25, -0.25, 0.5, -0.25, 1], [-1 / 3] * 3 + [1, -1 / 3], [7] * 21, [0] * 20, [0] * 20, [-1, 1, 0]]
+    months, expected = zip(
+        ([1, 2, 2, 4, None, 100], [-1, -0.25, -0.25, 0.5, -0.25, 1]),
+        ([0, 0, 0, 1, None], [-1 / 3, -1 / 3, -1 / 3, 1, -1 / 3]),
+        ([7, *[None] * 20], [7] * 21),
+        ([None] * 20, [0] * 20),
+        ([5] * 20, [0] * 20),
+        ([1, math.inf, None], [-1, 1, 0]),
+    )
     assert by_month(rank_scale(as_months(spark, months), ["x"])) == close_to(expected)
 
 
@@ -68,7 +74,7 @@ def test_operators_agree_with_pandas(spark, varied_months):
     rows = as_months(spark, varied_months)
     series = [pd.Series(values, dtype=float) for values in varied_months]
     clipped = [values.clip(values.quantile(0.01), values.quantile(0.99)) for values in series]
-    scaled = [2 * (values.rank() - 1) / (values.count() - 1) - 1 if values.count() > 1 else values for values in clipped]
+    scaled = [2 * (x.rank() - 1) / (x.count() - 1) - 1 if x.count() > 1 else x for x in clipped]
 
     def lists(months):
         return close_to([[None if math.isnan(value) else value for value in values] for values in months])
@@ -84,15 +90,15 @@ def test_operators_agree_with_pandas(spark, varied_months):
 
 
 def test_bucket_worked_cases(spark):
-    months = [range(12), [0] * 6 + [1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 5, 6] + [7] * 6, [3] * 12, range(9), [1, 2, *[None] * 8]]
-    assert by_month(with_buckets(as_months(spark, months), ["month_end"], "x"), "bucket") == [
-        [1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 10],
-        [1] * 6 + [2, 3, 4, 5, 6, 6],
-        [1, 1, 2, 3, 4, 5] + [6] * 6,
-        [None] * 12,
-        [None] * 9,
-        [1, 10, *[None] * 8],
-    ]
+    months, expected = zip(
+        (range(12), [1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 10]),
+        ([0] * 6 + [1, 2, 3, 4, 5, 6], [1] * 6 + [2, 3, 4, 5, 6, 6]),
+        ([1, 2, 3, 4, 5, 6] + [7] * 6, [1, 1, 2, 3, 4, 5] + [6] * 6),
+        ([3] * 12, [None] * 12),
+        (range(9), [None] * 9),
+        ([1, 2, *[None] * 8], [1, 10, *[None] * 8]),
+    )
+    assert by_month(with_buckets(as_months(spark, months), ["month_end"], "x"), "bucket") == list(expected)
 
 
 def exact_buckets(values: list, count: int) -> list:

@@ -62,8 +62,8 @@ def test_csv_files_are_typed_by_their_own_headers(spark, tmp_path, workspace):
 
 
 def test_macro_spreads_are_derived_only_where_needed_and_possible(spark, tmp_path, workspace):
-    rows = small_frame(spark, [(date(2000, 1, 1), 9.0, 5.0, 1.0, 7.0)], "a date, b double, c double, d double, e double")
-    rows = rows.toDF("Month", " TMS ", "lty", "Tbl", "baa")
+    schema = "Month date, ` TMS ` double, lty double, Tbl double, baa double"
+    rows = small_frame(spark, [(date(2000, 1, 1), 9.0, 5.0, 1.0, 7.0)], schema)
     expected = [{"month_end": date(2000, 1, 31), "tbl": 1.0, "tms": 9.0}]
     assert macro_predictors(rows).toArrow().to_pylist() == expected
     rows.write.parquet(str(tmp_path / "macro_series.parquet"))

@@ -25,7 +25,8 @@ def brute_force_huber(x, y, sweeps: int = 300):
         residuals = np.abs(y - design @ solution)
         scale = max(np.sqrt(np.mean(np.minimum(residuals, 1.345 * scale) ** 2)), 1e-12)
         roots = np.sqrt(1.345 / np.maximum(residuals, 1.345 * scale))
-        solution = np.linalg.lstsq(np.vstack([design * roots[:, None], ridge]), np.r_[y * roots, np.zeros(len(ridge))])[0]
+        weighted = np.vstack([design * roots[:, None], ridge])
+        solution = np.linalg.lstsq(weighted, np.r_[y * roots, np.zeros(len(ridge))])[0]
     return solution[0], solution[1:], scale
 
 
@@ -118,7 +119,8 @@ def test_component_regression_equals_a_robust_fit_on_the_scores(planted, trainin
     for candidate in candidates:
         leading = directions[: candidate.settings["n_components"]].T
         intercept, slopes, _ = brute_force_huber(standardize(x, x) @ leading, y)
-        assert_allclose(candidate.model.predict(planted.x.T), intercept + standardize(planted.x, x) @ leading @ slopes, atol=1e-6)
+        expected = intercept + standardize(planted.x, x) @ leading @ slopes
+        assert_allclose(candidate.model.predict(planted.x.T), expected, atol=1e-6)
         assert_allclose(list(candidate.model.importances(LAYOUT.names).values()), np.abs(leading @ slopes), atol=1e-7)
         assert candidate.val_r2 == pytest.approx(r2(candidate.model, *planted.validation()))
     best = max(candidate.val_r2 for candidate in candidates)

@@ -100,7 +100,7 @@ def test_an_unknown_weighting_is_rejected(spark):
 
 
 def test_alpha_tests_on_two_portfolios(spark):
-    rows = [("m", b, month_end(2000, n), value) for b, own in enumerate(PORTFOLIOS, 1) for n, value in enumerate(own, 1)]
+    rows = [("m", b, month_end(2000, n), ret) for b, own in enumerate(PORTFOLIOS, 1) for n, ret in enumerate(own, 1)]
     buckets = small_frame(spark, rows, "model_name string, bucket int, month_end date, port_ret double")
     regressions = BucketRegressions(buckets, 2, factor_table(spark), ["f"])
     fits = regressions.fits().orderBy("bucket").select("alpha", "beta_f", "t_alpha", "t_stat").collect()
@@ -130,9 +130,11 @@ def test_joint_alpha_test_against_matrix_algebra(spark, medium_data):
         fit = np.linalg.lstsq(design, returns)[0]
         residuals, mean = returns - design @ fit, factors.mean(axis=0)
         h = mean @ np.linalg.solve(np.cov(factors.T), mean)
-        statistic = (months - 13) / 10 * fit[0] @ np.linalg.solve(residuals.T @ residuals / (months - 4), fit[0]) / (1 + h)
+        covariance = residuals.T @ residuals / (months - 4)
+        statistic = (months - 13) / 10 * fit[0] @ np.linalg.solve(covariance, fit[0]) / (1 + h)
         # With ten degrees of freedom on top, the F tail is a sum of five terms.
         x, half = (months - 13) / (months - 13 + 10 * statistic), (months - 13) / 2
-        tail = x**half * sum(math.gamma(half + j) / math.gamma(half) / math.factorial(j) * (1 - x) ** j for j in range(5))
-        expected[name] = pytest.approx((months, h, statistic, tail), rel=1e-10)
-    assert expected and {row[0]: row[1:] for row in portfolios.joint_alpha_test(spark, medium_data).collect()} == expected
+        terms = [math.gamma(half + j) / math.gamma(half) / math.factorial(j) * (1 - x) ** j for j in range(5)]
+        expected[name] = pytest.approx((months, h, statistic, x**half * sum(terms)), rel=1e-10)
+    assert expected
+    assert {row[0]: row[1:] for row in portfolios.joint_alpha_test(spark, medium_data).collect()} == expected
