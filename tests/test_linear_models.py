@@ -8,32 +8,10 @@ from numpy.testing import assert_allclose
 
 from rankfold.models import with_predictions
 from rankfold.models.linear import ComponentRegression, ElasticNetHuber, HuberRegression
+from tests.brute_force import brute_force_huber, huber_objective, standardize
 from tests.planted_panel import LAYOUT, PlantedPanel, r2
 
 
-def huber_objective(x, y, intercept, slopes, scale) -> float:
-    z = np.abs(y - intercept - x @ slopes) / scale
-    return (scale + scale * np.where(z <= 1.345, z**2, 2 * 1.345 * z - 1.345**2)).sum() + 1e-4 * slopes @ slopes
-
-
-def brute_force_huber(x, y, sweeps: int = 300):
-    """Alternate reweighted least squares with the fixed-point update of the scale."""
-    design = np.column_stack([np.ones(len(y)), x])
-    ridge = np.diag(np.r_[0, np.full(x.shape[1], 1e-2)])
-    solution, scale = np.zeros(design.shape[1]), np.abs(y).mean()
-    for _ in range(sweeps):
-        residuals = np.abs(y - design @ solution)
-        scale = max(np.sqrt(np.mean(np.minimum(residuals, 1.345 * scale) ** 2)), 1e-12)
-        roots = np.sqrt(1.345 / np.maximum(residuals, 1.345 * scale))
-        weighted = np.vstack([design * roots[:, None], ridge])
-        solution = np.linalg.lstsq(weighted, np.r_[y * roots, np.zeros(len(ridge))])[0]
-    return solution[0], solution[1:], scale
-
-
-def standardize(x, train):
-    return (x - train.mean(axis=0)) / np.where(np.ptp(train, axis=0) > 0, train.std(axis=0), 1)
-
-
 def test_spark_and_tasks_widen_rows_alike(planted):
     design = planted.panel.design_matrix(planted.fold).orderBy("month_end", "permno").toArrow()
     assert_allclose(design["x"].to_pylist(), planted.x)
