@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -48,6 +49,10 @@ def matrix_of(arrays: pa.ListArray) -> np.ndarray:
 
 def unpack_shards(batches: Iterable[pa.RecordBatch], layout: FeatureLayout) -> Iterator[Shard]:
     """Reassemble the shards of a task, one at a time, from ``(shard, n_rows, block)`` rows."""
+    # A worker collects garbage after every task, and walking its imported libraries takes longer than a
+    # short pass does. Fits make hundreds of passes, so those objects are exempted, once per worker.
+    if not gc.get_freeze_count():
+        gc.freeze()
     blocks = (
         (shard.as_py(), np.frombuffer(block.as_buffer()).reshape(-1, n_rows.as_py()))
         for batch in batches
