@@ -24,7 +24,8 @@ def winsorize(rows: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPED_
     """Clip each column to its monthly ``tail`` and ``1 - tail`` quantiles. Gaps stay gaps."""
 
     def clip(order: ColumnOrder) -> tuple[np.ndarray, float]:
-        return order.values.clip(order.quantile(tail), order.quantile(1 - tail)), np.nan
+        lower, upper = order.quantiles
+        return order.values.clip(lower.value, upper.value), np.nan
 
     return rewrite_by_month(rows, columns, clip, [tail, 1 - tail])
 
@@ -33,7 +34,7 @@ def fill_with_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill each gap with the column's median in that month, or with 0 if it has no value there."""
 
     def fill(order: ColumnOrder) -> tuple[np.ndarray, float]:
-        return order.values, order.quantile(_HALF) if order.n else 0.0
+        return order.values, order.quantiles[0].value
 
     return rewrite_by_month(rows, columns, fill, [_HALF])
 
@@ -55,19 +56,20 @@ def rank_scale(
     """
 
     def scale(order: ColumnOrder) -> tuple[np.ndarray, float]:
-        n = order.n
-        if n < 2:
-            scores, median = order.values, order.quantile(_HALF) if n else 0.0
-        else:
-            low_end, high_start = order.neighbours(tail)[0].upto, order.neighbours(1 - tail)[1].below
-            if low_end > high_start:
-                low_end, high_start = n, 0
-            middle = [(run.below + run.upto - 1) / 2 for run in order.neighbours(_HALF)]
-            ranks = np.append(order.ranks, middle)
-            tail_ranks = [(low_end - 1) / 2, (high_start + n - 1) / 2]
-            ranks = np.select([ranks < low_end, ranks >= high_start], tail_ranks, ranks)
-            scaled = 2 * ranks / (n - 1) - 1
-            scores, median = scaled[:-2], scaled[-2:].mean()
+        scores, median = _clipped_scores(order) if order.n > 1 else (order.values, order.quantiles[1].value)
         return scores, median if fill else np.nan
 
     return rewrite_by_month(rows, columns, scale, [tail, _HALF, 1 - tail], month_rows)
+
+
+def _clipped_scores(order: ColumnOrder) -> tuple[np.ndarray, float]:
+    """The scaled ranks, and their median, once each tail ties with the observation at its bound."""
+    n, (lower, middle, upper) = order.n, order.quantiles
+    low_end, high_start = lower.low.upto, upper.high.below
+    if low_end > high_start:
+        return np.zeros(len(order.values)), 0.0
+    ranks = np.append(order.ranks, [(run.below + run.upto - 1) / 2 for run in (middle.low, middle.high)])
+    ranks[ranks < low_end] = (low_end - 1) / 2
+    ranks[ranks >= high_start] = (high_start + n - 1) / 2
+    scores = 2 * ranks / (n - 1) - 1
+    return scores[:-2], (scores[-2] + scores[-1]) / 2

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
 from typing import NamedTuple
@@ -50,28 +49,30 @@ class Run(NamedTuple):
     upto: float
 
 
-@dataclass(frozen=True)
-class ColumnOrder:
+class Quantile(NamedTuple):
+    """The runs on either side of zero-based position ``share * (n - 1)``, and the higher one's weight."""
+
+    low: Run
+    high: Run
+    weight: float
+
+    @property
+    def value(self) -> float:
+        low, high = self.low.value, self.high.value
+        return low if low == high else low + self.weight * (high - low)
+
+
+class ColumnOrder(NamedTuple):
     """Where one task's values of a column stand among the month's ``n`` observed values.
 
-    ``values`` are distinct and ascending, and ``ranks`` are their average ranks, counted from 0.
+    ``values`` are distinct and ascending, and ``ranks`` are their average ranks, counted from 0. There is
+    one of the month's ``quantiles`` for each share that was asked for; all are 0 if n is.
     """
 
     n: int
     values: np.ndarray
     ranks: np.ndarray
-    shares: Sequence[Fraction]
-    landmarks: np.ndarray
-
-    def neighbours(self, share: Fraction) -> tuple[Run, Run]:
-        """The runs on either side of the zero-based position ``share * (n - 1)``."""
-        low, high = self.landmarks.reshape(-1, 2, 3)[self.shares.index(share)]
-        return Run(*low), Run(*high)
-
-    def quantile(self, share: Fraction) -> float:
-        """The linearly interpolated quantile."""
-        low, high = (run.value for run in self.neighbours(share))
-        return low if low == high else low + float(share * (self.n - 1) % 1) * (high - low)
+    quantiles: list[Quantile]
 
 
 # Gives the replacements of a column's distinct values, and of its gaps (NaN leaves them open).
@@ -115,7 +116,7 @@ def _in_one_task(rows: DataFrame, columns: Sequence[str], rewrite: Rewrite, shar
     def order_of(_: int, values: np.ndarray, counts: np.ndarray) -> ColumnOrder:
         n = int(counts.sum())
         ranks, landmarks = _place(values, counts, 0, n, shares)
-        return ColumnOrder(n, values, ranks, shares, landmarks)
+        return ColumnOrder(n, values, ranks, _quantiles(landmarks, n, shares))
 
     def treat(month: pa.Table) -> pa.Table:
         return _rewritten(month, columns, rewrite, order_of)
@@ -165,7 +166,7 @@ def _in_blocks(
         n_lower, n = (pc.sum(asked[name]).as_py() for name in ("n_lower", "n"))
         ranks, landmarks = _place(values, counts, n_lower, n, shares)
         starts = np.r_[0, pc.list_value_length(asked["values"]).to_numpy().cumsum()].astype(np.int32)
-        found = pa.scalar(landmarks if landmarks.any() else None, pa.list_(pa.float64()))
+        found = pa.scalar(landmarks if landmarks.any() or n == 0 else None, pa.list_(pa.float64()))
         return (
             asked.select([*_BLOCK, "column_no", "slice"])
             .append_column("n", pa.repeat(n, len(asked)))
@@ -176,8 +177,8 @@ def _in_blocks(
     def treat(block: pa.Table, answers: pa.Table) -> pa.Table:
         def order_of(column_no: int, values: np.ndarray, _: np.ndarray) -> ColumnOrder:
             own = answers.filter(answers["column_no"].to_numpy() == column_no).sort_by("slice")
-            landmarks = _flat(own["landmarks"]).reshape(-1, 6 * len(shares)).sum(axis=0)
-            return ColumnOrder(own["n"][0].as_py(), values, _flat(own["ranks"]), shares, landmarks)
+            n, landmarks = own["n"][0].as_py(), np.sum(own["landmarks"].drop_null().to_pylist(), axis=0)
+            return ColumnOrder(n, values, _flat(own["ranks"]), _quantiles(landmarks, n, shares))
 
         return _rewritten(block.drop_columns("_block"), columns, rewrite, order_of)
 
@@ -222,13 +223,21 @@ def _place(
 
     Landmarks are each share's two neighbouring runs, flattened, with zeros for any that lie elsewhere.
     """
-    borders = n_lower + np.r_[0, counts.cumsum()]
-    positions = np.array([side(share * (n - 1)) for share in shares for side in (math.floor, math.ceil)])
-    is_here = (positions >= borders[0]) & (positions < borders[-1])
-    runs = borders.searchsorted(positions[is_here], "right") - 1
-    landmarks = np.zeros((len(positions), 3))
-    landmarks[is_here] = np.column_stack([values[runs], borders[runs], borders[runs + 1]])
-    return (borders[:-1] + borders[1:] - 1) / 2, landmarks.ravel()
+    borders = n_lower + np.cumulative_sum(counts, include_initial=True)
+    landmarks = []
+    for share in shares:
+        low, remainder = divmod(share.numerator * (n - 1), share.denominator)
+        for position in (low, low + (remainder > 0)):
+            run = borders.searchsorted(position, "right") - 1
+            landmarks += (values[run], borders[run], borders[run + 1]) if 0 <= run < len(values) else (0, 0, 0)
+    return (borders[:-1] + borders[1:] - 1) / 2, np.array(landmarks, float)
+
+
+def _quantiles(landmarks: np.ndarray, n: int, shares: Sequence[Fraction]) -> list[Quantile]:
+    return [
+        Quantile(Run(*low), Run(*high), share.numerator * (n - 1) % share.denominator / share.denominator)
+        for share, (low, high) in zip(shares, landmarks.reshape(-1, 2, 3).tolist())
+    ]
 
 
 def _rewritten(

@@ -106,14 +106,19 @@ class PanelBuilder:
 
     def __init__(self, inputs: PanelInputs, options: PanelOptions = PanelOptions(), first_day: date | None = None):
         months = DateWindow(first_day or options.window.start, options.window.end)
-        returns = within(inputs.returns.read(), DateWindow(months.start.replace(day=1), months.end), "trade_date")
-        targets = within(excess_returns(returns, inputs.risk_free.read()), months)
-        self._targets, self._described = together(
-            returns.sparkSession,
-            lambda: materialize(targets.selectExpr(*TARGET_COLUMNS, f"{INDUSTRY} AS industry")),
+        rates = inputs.risk_free.read()
+
+        def targets() -> DataFrame:
+            returns = within(inputs.returns.read(), DateWindow(months.start.replace(day=1), months.end), "trade_date")
+            rows = within(excess_returns(returns, rates), months)
+            return materialize(rows.selectExpr(*TARGET_COLUMNS, f"{INDUSTRY} AS industry"))
+
+        self._targets, self._described, self._macro = together(
+            rates.sparkSession,
+            targets,
             lambda: within(inputs.characteristics.read(), months),
+            lambda: lagged_macro(inputs.macro.read(), options.window) if options.interactions else None,
         )
-        self._macro = lagged_macro(inputs.macro.read(), options.window) if options.interactions else None
 
         census = (
             self._described.join(self._targets, list(KEYS), "left")
