@@ -5,7 +5,7 @@ Every row is read, but only fixed-size sketches are shuffled, and no row is ever
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -22,34 +22,48 @@ from rankfold.operators.month_order import count_months
 from rankfold.settings import DECILES, max_broadcast_numbers
 from rankfold.storage import materialize
 
-# A quantile sketch misplaces a value by at most n / _ACCURACY positions.
-_ACCURACY = 2000
+# A KLL sketch of this size is exact up to that many values. Beyond, it is randomized, and its worst
+# rank is off by under 0.0007 * n in 99 of 100 cases (Karnin, Lang and Liberty, 2016).
+_SKETCH_SIZE = 4096
 # With this many evenly spaced quantiles, a scaled rank is off by at most 0.007.
 _KNOTS = 400
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
 
-def approx_bounds(rows: DataFrame, columns: Sequence[str], tail: float = 0.01) -> DataFrame:
-    """Per month and column with values: their exact count, and estimated clipping bounds and median."""
-    sketches = ", ".join(
-        f"struct(count({name}) AS n, percentile_approx({name}, array({tail}, 0.5, {1 - tail}), {_ACCURACY}) AS at)"
-        for name in map(quote, columns)
+def _estimated_quantiles(column: str, shares: Iterable[float]) -> str:
+    """SQL aggregate for an array of a column's quantiles; null if it has no values."""
+    # One string, because an array of hundreds of literals for each column is slow to plan.
+    ranks = f"CAST(split('{','.join(map(str, shares))}', ',') AS array<double>)"
+    sketch = f"kll_sketch_agg_double(double({quote(column)}), {_SKETCH_SIZE})"
+    return f"IF(count({quote(column)}) > 0, kll_sketch_get_quantile_double({sketch}, {ranks}), NULL)"
+
+
+def _monthly_sketches(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per month and ``feature`` with values: ``n_observed`` and the estimated ``quantiles``."""
+    entries = ", ".join(
+        f"struct(count({quote(name)}) AS n_observed, {_estimated_quantiles(name, shares)} AS quantiles)"
+        for name in columns
     )
     return (
         rows.groupBy("month_end")
-        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .agg(F.expr(f"array({entries}) AS sketches"))
         .withColumn("names", name_array(columns))
         .selectExpr("month_end", "inline(arrays_zip(names, sketches)) AS (feature, sketch)")
-        .where("sketch.n > 0")
-        .selectExpr(
-            "month_end",
-            "feature",
-            "sketch.n AS n_observed",
-            "sketch.at[0] AS lower_bound",
-            "sketch.at[1] AS median_value",
-            "sketch.at[2] AS upper_bound",
-        )
+        .select("month_end", "feature", "sketch.*")
+        .where("n_observed > 0")
+    )
+
+
+def approx_bounds(rows: DataFrame, columns: Sequence[str], tail: float = 0.01) -> DataFrame:
+    """Per month and column with values: their exact count, and estimated clipping bounds and median."""
+    return _monthly_sketches(rows, columns, [tail, 0.5, 1 - tail]).selectExpr(
+        "month_end",
+        "feature",
+        "n_observed",
+        "quantiles[0] AS lower_bound",
+        "quantiles[1] AS median_value",
+        "quantiles[2] AS upper_bound",
     )
 
 
@@ -61,56 +75,50 @@ def approx_rank_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     computed exactly instead.
     """
     spark = rows.sparkSession
-    rows = rows.select(*KEYS, *map(quote, columns))
+    rows = rows.selectExpr(*KEYS, *(f"double({name}) AS {name}" for name in map(quote, columns)))
     month_rows = count_months(rows)
     if len(month_rows) * len(columns) * _KNOTS > max_broadcast_numbers(spark):
         return rank_scale(rows, columns, tail=Fraction(0), fill=False, month_rows=month_rows)
 
-    shares = F.expr(f"CAST(split('{','.join(str((k + 0.5) / _KNOTS) for k in range(_KNOTS))}', ',') AS array<double>)")
-    sketches = (
-        rows.groupBy("month_end")
-        .agg(
-            *(F.percentile_approx(quote(name), shares, _ACCURACY) for name in columns),
-            *(F.count(quote(name)) for name in columns),
-        )
-        .toArrow()
-    )
-    knots_by_month = spark.sparkContext.broadcast(
+    sketches = _monthly_sketches(rows, columns, [(k + 0.5) / _KNOTS for k in range(_KNOTS)]).toArrow()
+    all_knots = spark.sparkContext.broadcast(
         {
-            month: [
-                (np.array(sketches[1 + i][row].values or []), sketches[1 + len(columns) + i][row].as_py())
-                for i in range(len(columns))
-            ]
-            for row, month in enumerate(sketches["month_end"].to_numpy())
+            (month.as_py(), feature.as_py()): (n.as_py(), knots.values.to_numpy())
+            for month, feature, n, knots in zip(*sketches.columns)
         }
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             months = batch["month_end"].to_numpy(zero_copy_only=False)
-            values = np.array([batch[name].to_numpy(zero_copy_only=False) for name in columns])
-            gaps = np.isnan(values)
-            for month in np.unique(months):
-                members = np.flatnonzero(months == month)
-                for column, (knots, n) in zip(values, knots_by_month.value[month]):
-                    if n > 1:
-                        own = column[members]
-                        share = (knots.searchsorted(own, "left") + knots.searchsorted(own, "right")) / (2 * _KNOTS)
-                        column[members] = np.clip((2 * n * share - 1) / (n - 1) - 1, -1, 1)
-            scores = {name: pa.array(column, mask=gap) for name, column, gap in zip(columns, values, gaps)}
-            yield pa.record_batch({key: batch[key] for key in KEYS} | scores)
+            members = {month.item(): np.flatnonzero(months == month) for month in np.unique(months)}
+            scored = {key: batch[key] for key in KEYS}
+            for name in columns:
+                values = batch[name].to_numpy(zero_copy_only=False, writable=True)
+                gaps = np.isnan(values)
+                for month, own in members.items():
+                    values[own] = _scores(values[own], *all_knots.value.get((month, name), (0, None)))
+                scored[name] = pa.array(values, mask=gaps)
+            yield pa.record_batch(scored)
 
     return rows.mapInArrow(score, rows.schema.toNullable())
 
 
+def _scores(values: np.ndarray, n: int, knots: np.ndarray | None) -> np.ndarray:
+    if n < 2:
+        return values
+    halves_below = knots.searchsorted(values, "left") + knots.searchsorted(values, "right")
+    return ((halves_below - _KNOTS) * (n / (n - 1) / _KNOTS)).clip(-1, 1)
+
+
 def approx_buckets(rows: DataFrame, keys: Sequence[str], score: str, n_buckets: int = DECILES) -> DataFrame:
     """Add ``bucket`` by estimated cut points. Buckets that ties leave empty keep their numbers."""
     value = quote(score)
-    shares = ", ".join(f"{k} / {n_buckets}" for k in range(1, n_buckets))
+    shares = [k / n_buckets for k in range(1, n_buckets)]
     cuts = materialize(
         rows.groupBy(*keys)
         .agg(
-            F.expr(f"percentile_approx({value}, array({shares}), {_ACCURACY}) AS cuts"),
+            F.expr(f"{_estimated_quantiles(score, shares)} AS cuts"),
             F.expr(f"count(*) >= {n_buckets} AND min({value}) < max({value}) AS sortable"),
         )
         .where("sortable")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankfold.operators import accuracy, importance
 from rankfold.operators.portfolios import spread_returns
 from rankfold.operators.series import clip_intervals, span_of
 from rankfold.plans import reports
 from rankfold.plans.market import market_benchmark
-from rankfold.plans.predictions import apply_rerun, store_forecasts
+from rankfold.plans.predictions import apply_rerun, store_forecasts, summarize_units
 from rankfold.sources import RawTables
 from rankfold.storage import Workspace, materialize
 
@@ -18,30 +19,10 @@ _ALL_YEARS = "all"
 
 
 def prediction_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store all forecasts by model and year, and summarize each of those units as read back."""
+    """Store all forecasts in one table, read each model back by itself, and summarize its years."""
     store = store_forecasts(RawTables(spark, data_dir).forecasts, Workspace(spark, out_dir).table("forecasts"))
-    return (
-        store.read()
-        .groupBy("model_name", "test_year", "permno")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("bit_or(shiftleft(1, month(month_end))) AS months"),
-            F.expr("count(y_pred) AS n_scored"),
-            F.expr("sum(me) AS total_me"),
-            F.expr("min(y_pred) AS min_pred"),
-            F.expr("max(y_pred) AS max_pred"),
-        )
-        .groupBy("model_name", "test_year")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(*) AS n_stocks"),
-            F.expr("bigint(bit_count(bit_or(months))) AS n_months"),
-            F.expr("sum(n_scored) AS n_scored"),
-            F.expr("sum(total_me) AS total_me"),
-            F.expr("min(min_pred) AS min_pred"),
-            F.expr("max(max_pred) AS max_pred"),
-        )
-    )
+    one_by_one = [store.read([name]) for name in store.models()] or [store.read()]
+    return summarize_units(reduce(DataFrame.unionByName, one_by_one))
 
 
 def _revised_forecasts(raw: RawTables, workspace: Workspace) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where jobs keep their results: Parquet and CSV folders on storage that all executors share."""
 
-from rankfold.storage.scratch import materialize, scratch_folder
+from rankfold.storage.scratch import materialize, scratch_folder, scratch_scope
 from rankfold.storage.table import StoredTable, Workspace
 
-__all__ = ["StoredTable", "Workspace", "materialize", "scratch_folder"]
+__all__ = ["StoredTable", "Workspace", "materialize", "scratch_folder", "scratch_scope"]

@@ -52,9 +52,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Another job has written {self.path}/{name}")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a new, uniquely named folder that is removed when this application exits."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside another. It is removed when the application exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/rankfold-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._at(""))
+        self._fs.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))

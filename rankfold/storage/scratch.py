@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankfold.storage.files import Folder
+from rankfold.storage.files import TemporaryFolder
+
+_scoped: ContextVar[list[TemporaryFolder]] = ContextVar("scoped scratch folders")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -22,7 +27,22 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).temporary_subfolder("rankfold")
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _scoped.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as the block ends."""
+    token = _scoped.set([])
+    try:
+        yield
+    finally:
+        folders = _scoped.get()
+        _scoped.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

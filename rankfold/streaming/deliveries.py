@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rankfold.functions.numbers import nan_to_null
-from rankfold.storage import StoredTable
+from rankfold.storage import StoredTable, scratch_scope
 
 
 def read_deliveries(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,10 +32,15 @@ def feed_table(
     one it ends when it has taken in what has arrived. After a failure Spark repeats the last batch, so
     ``apply`` must be safe to repeat.
     """
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply)
+        .foreachBatch(apply_and_tidy)
         .option("checkpointLocation", f"{table.path}/progress")
         .trigger(**trigger)
         .start()

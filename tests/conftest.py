@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from rankfold.session import start_session
 from rankfold.settings import TASK_ROWS_SETTING
 from rankfold.storage import Workspace
 from tests.awkward_tables import write_awkward_tables
@@ -16,13 +16,14 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
