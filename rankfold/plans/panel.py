@@ -119,24 +119,26 @@ class PanelBuilder:
             lambda: within(inputs.characteristics.read(), months),
             lambda: lagged_macro(inputs.macro.read(), options.window) if options.interactions else None,
         )
+        self._described_rows, matched_rows, industries = self._take_census(months)
+        present, self.absent = present_columns(self._described, options.characteristics)
+        self.layout = FeatureLayout(present, self._macro.columns[1:] if options.interactions else [], industries)
+        self.month_rows = {month: n for month, n in matched_rows.items() if n >= max(options.min_stocks, 1)}
+        self._is_thick = ~F.col("month_end").isin([month for month in matched_rows if month not in self.month_rows])
 
+    def _take_census(self, months: DateWindow) -> tuple[Counter[date], Counter[date], list[int]]:
+        """Per month the rows with characteristics and those with a return too, and the latter's industries."""
         census = (
             self._described.join(self._targets, list(KEYS), "left")
             .groupBy("month_end", "industry")
-            .agg(F.expr("count(*) AS n_described"), F.expr("count(ret) AS n_matched"))
+            .agg(F.count("*"), F.count("ret"))
         )
         most = (months.end.year - months.start.year + 1) * MONTHS_PER_YEAR * MAX_INDUSTRIES
-        self._described_rows, matched_rows, industries = Counter(), Counter(), set()
-        for row in collect_at_most(census, most, "pairs of month and industry"):
-            self._described_rows[row.month_end] += row.n_described
-            matched_rows[row.month_end] += row.n_matched
-            industries.add(row.industry)
-
-        present, self.absent = present_columns(self._described, options.characteristics)
-        macro_columns = self._macro.columns[1:] if options.interactions else []
-        self.layout = FeatureLayout(present, macro_columns, sorted(industries - {None}))
-        self.month_rows = {month: n for month, n in matched_rows.items() if n >= max(options.min_stocks, 1)}
-        self._is_thick = ~F.col("month_end").isin([month for month in matched_rows if month not in self.month_rows])
+        described, matched, industries = Counter(), Counter(), set()
+        for month, industry, n_described, n_matched in collect_at_most(census, most, "pairs of month and industry"):
+            described[month] += n_described
+            matched[month] += n_matched
+            industries.add(industry)
+        return described, matched, sorted(industries - {None})
 
     def members(self) -> DataFrame:
         """The panel's rows without their features, for work that needs no ranking."""
@@ -181,17 +183,22 @@ def load_panel(table: StoredTable) -> Panel:
     return Panel(table.read(), layout, month_rows, notes["absent_characteristics"], table.stamp)
 
 
-def store_panel(inputs: PanelInputs, table: StoredTable, options: PanelOptions = PanelOptions()) -> Panel:
+def store_panel(
+    inputs: PanelInputs, table: StoredTable, options: PanelOptions = PanelOptions(), trust_history: bool = False
+) -> Panel:
     """Bring the stored panel up to these inputs and options, doing no more work than that takes.
 
     It is reused if it already matches, extended if only its end date is earlier, and otherwise built.
+    ``trust_history`` vouches that the inputs have only gained later months, so it is extended even then.
     """
     if table.was_made_by(_recipe(inputs, options)):
         return load_panel(table)
     stored_end = _stored_end(table)
     if stored_end and options.window.start <= stored_end < options.window.end:
-        shorter = replace(options, window=DateWindow(options.window.start, stored_end))
-        if table.was_made_by(_recipe(inputs, shorter)):
+        shorter = _recipe(inputs, replace(options, window=DateWindow(options.window.start, stored_end)))
+        if trust_history:
+            shorter["inputs"] = table.recipe["inputs"]
+        if table.was_made_by(shorter):
             return _extend(inputs, table, options, stored_end)
     panel = PanelBuilder(inputs, options).panel()
     table.write(

@@ -82,7 +82,7 @@ def upsert_by_arrival_year(raw: RawTables, table: StoredTable, first_load_year:
     origin = [raw.prices.stamp, raw.listings.stamp]
     years = {row.batch_year for row in prices.select("batch_year").distinct().collect()}
     for year in sorted(years | {first_load_year}):
-        if table.is_complete() and table.notes.get(f"batch {year}") == origin:
+        if table.exists() and table.notes.get(f"batch {year}") == origin:
             continue
         batch = prices.where(f"loaded_at < make_timestamp_ntz({year + 1}, 1, 1, 0, 0, 0)")
         if year > first_load_year:

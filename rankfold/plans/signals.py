@@ -101,7 +101,7 @@ def count_observed(merged: DataFrame) -> DataFrame:
 def upsert_signals(table: StoredTable, arrivals: DataFrame) -> StoredTable:
     """Merge rows of :func:`side_by_side` into a stored table, entry by entry; the higher id wins."""
     names = names_of(arrivals, "signals")
-    if table.is_complete() and names_of(table.read(), "signals") != names:
+    if table.exists() and names_of(table.read(), "signals") != names:
         raise ValueError(f"{table.path} holds other signals than the arriving rows")
     candidates = [(f"signals[{i}]", f"record_ids[{i}]") for i in range(len(names))]
     return merge_by_year(

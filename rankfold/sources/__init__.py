@@ -1,5 +1,7 @@
 """Readers for the raw inputs."""
 
+from rankfold.sources.csv_files import CsvLines
 from rankfold.sources.raw import DerivedSource, FrameSource, RawTables, Source
+from rankfold.sources.signal_files import SignalFiles
 
-__all__ = ["DerivedSource", "FrameSource", "RawTables", "Source"]
+__all__ = ["CsvLines", "DerivedSource", "FrameSource", "RawTables", "SignalFiles", "Source"]

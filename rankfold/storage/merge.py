@@ -23,7 +23,7 @@ def merge_by_year(
     ``arrivals`` has one row per key; ``resolve`` restores that for the union. The rows and ``notes``
     become visible in one step. A table that does not exist yet is created.
     """
-    if not table.is_complete():
+    if not table.exists():
         return table.write(arrivals, partition_by=["year"], notes=notes)
     arrivals = materialize(arrivals)
     years = [row.year for row in arrivals.select("year").distinct().collect()]

@@ -16,6 +16,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, is_dataclass, replace
+from pathlib import PurePath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._format = file_format
         self._lock = threading.RLock()
-        self._version = len(self._folder.matching("manifests/*.json"))
+        self._version = max((int(PurePath(name).stem) for name in self._folder.matching("manifests/*.json")), default=0)
         self._loaded: tuple[int, Manifest | None] = (0, None)
 
     @property
@@ -88,7 +89,12 @@ class StoredTable:
     def notes(self) -> dict:
         return self._require().notes
 
+    def exists(self) -> bool:
+        """Whether any write to the table has ever finished."""
+        return self._newest() is not None
+
     def is_complete(self) -> bool:
+        """Whether it exists and its folders are all still there."""
         manifest = self._newest()
         return manifest is not None and all(
             self._folder.exists(f"data/{write}") for write in set(manifest.partitions.values())

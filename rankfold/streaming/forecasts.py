@@ -49,7 +49,7 @@ def maintain_long_short(
 
     def apply(batch: DataFrame, number: int) -> None:
         rows = batch.selectExpr("*", "year(month_end) AS year", f"{number}L AS batch")
-        if not history.is_complete():
+        if not history.exists():
             history.start_empty(rows.schema, ["year", "batch"])
         filed = history.replace_partitions(rows).read()
         touched = materialize(filed.where(f"batch = {number}").select(*_GROUP, "year").distinct())
@@ -57,7 +57,7 @@ def maintain_long_short(
         touched = broadcast_if_small(touched.drop("year"), sum(groups_by_year.values()))
         members = filed.where(F.col("year").isin(list(groups_by_year))).join(touched, _GROUP, "left_semi")
         current = long_short(bucket_returns(members))
-        if table.is_complete():
+        if table.exists():
             current = current.unionByName(table.read().join(touched, _GROUP, "left_anti"))
         table.write(current)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import math
 from datetime import date
 
 import pytest
@@ -16,6 +17,7 @@ from rankfold.plans.market import macro_predictors, store_macro, store_risk_free
 from rankfold.settings import DateWindow
 from rankfold.sources import FrameSource, RawTables
 from rankfold.sources.csv_files import CsvLines, read_numbered_lines
+from rankfold.sources.signal_files import SignalFiles
 from tests.awkward_tables import write_table
 from tests.support import assert_same_rows, data_files, session_settings
 
@@ -105,6 +107,17 @@ def test_signals_report_what_is_missing_or_impossible(raw, workspace):
     assert alone.selectExpr("input_file_name()").distinct().count() == 1
 
 
+def test_signals_may_arrive_as_one_table_each(spark, raw, workspace, tmp_path):
+    folder = tmp_path / "signals"
+    write_table(folder, "Size", "permno int, yyyymm bigint, Size double", [(1, 201701, 1e-7), (2, 201701, math.nan)])
+    write_table(folder, "Beta", "permno bigint, yyyymm int, Beta string", [(1, 201701, " 1.5"), (1, 201612, "2")])
+    raw.signals = SignalFiles(spark, folder, ["Size", "Beta", "size"])
+    table = signals.store_signals(raw, workspace)
+    values = {(row.signal_name, row.permno): row.signal_value for row in table.read().collect()}
+    assert values == {("Size", 1): 1e-7, ("Size", 2): None, ("Beta", 1): 1.5}
+    assert "size" in table.notes["undelivered"]
+
+
 def test_splice_reuses_merged_signals_and_reports_coverage(raw, workspace):
     merged = signals.store_merged_signals(raw, workspace)
     merged_stamp = merged.stamp

@@ -13,7 +13,7 @@ from rankfold.operators.folds import Fold, FoldRule
 from rankfold.plans.characteristics import best_available, spliced_source, store_spliced
 from rankfold.plans.panel import PanelInputs, PanelOptions, export_features, load_panel, report_size, store_panel
 from rankfold.settings import DateWindow
-from rankfold.sources import RawTables
+from rankfold.sources import FrameSource, RawTables
 from rankfold.storage import Workspace
 from tests.support import assert_same_rows, data_files
 
@@ -66,6 +66,16 @@ def test_an_extended_panel_equals_one_built_at_once(inputs, whole, workspace, fi
     assert store_panel(inputs, table, NARROW).stamp == extended.stamp
 
 
+@pytest.mark.parametrize("trust_history", [False, True])
+def test_changed_inputs_keep_stored_months_only_if_they_are_trusted(inputs, workspace, trust_history):
+    table = workspace.table("panel")
+    store_panel(inputs, table, ending("2009-12-31"))
+    [first_year] = table.folders()
+    grown = replace(inputs, returns=FrameSource(inputs.returns.read(), stamp="with later months"))
+    store_panel(grown, table, ending("2010-12-31"), trust_history)
+    assert (first_year in table.folders()) == trust_history
+
+
 def test_the_first_month_of_a_window_has_no_macro_values(inputs, workspace):
     options = replace(NARROW, window=DateWindow.parse("2011-01-15", "2011-03-31"))
     rows = store_panel(inputs, workspace.table("panel"), options).rows
