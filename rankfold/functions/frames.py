@@ -1,4 +1,4 @@
-"""Fitted parameters as DataFrames."""
+"""Small local tables, such as fitted parameters, described by a schema in text."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def field_names(schema: str) -> list[str]:
+    """The names in a flat schema. Unlike Spark's own parser, this also works inside a task."""
+    return [field.split()[0] for field in schema.split(",")]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. They go through Arrow, so reading them starts no Python task."""
     fields = StructType.fromDDL(schema)

@@ -15,6 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from rankfold.functions.frames import field_names
+
 BINNED = "shard long, piece long, bins binary, target binary"
 HISTOGRAMS = "tree long, place long, part long, counts binary"
 CHOICES = (
@@ -57,8 +59,7 @@ class Level:
 
 
 def as_batch(rows: Sequence[tuple], schema: str) -> pa.RecordBatch:
-    names = [field.split()[0] for field in schema.split(",")]
-    return pa.record_batch([list(values) for values in zip(*rows)], names=names)
+    return pa.record_batch([list(values) for values in zip(*rows)], names=field_names(schema))
 
 
 def bin_numbers(features: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -23,7 +23,9 @@ from rankfold.operators.folds import Fold
 from rankfold.settings import max_task_rows
 
 _MIN_SHARD_ROWS = 4096
+# A task takes several shards, whose results it merges, once there are this many tasks for each core.
 _TASKS_PER_CORE = 4
+_MAX_SHARDS_PER_TASK = 32
 # The most partial results that one task, or the coordinating process, has to merge.
 _MERGE_FAN_IN = 16
 _PARTIAL = "part int, sums binary"
@@ -42,10 +44,9 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, layout: FeatureLayout, last_fold: Fold, n_shards: int | None = None):
         self.spark = rows.sparkSession
         self.layout = layout
-        self.cores = self.spark.sparkContext.defaultParallelism
         self.n_shards = n_shards or max(
             math.ceil((last_fold.n_train + last_fold.n_validation) / max_task_rows(self.spark)),
-            min(self.cores, last_fold.n_train // _MIN_SHARD_ROWS),
+            min(self.spark.sparkContext.defaultParallelism, last_fold.n_train // _MIN_SHARD_ROWS),
         )
         self._rows = rows.where(f"year < {last_fold.test_year}").selectExpr(
             "month_end",
@@ -61,6 +62,9 @@ class TrainingSet:
             .persist()
         )
         self._blocks.count()
+        # Read only now, when a cluster that grows on demand has had a reason to grow.
+        self.cores = self.spark.sparkContext.defaultParallelism
+        self._n_tasks = min(self.n_shards, max(_TASKS_PER_CORE * self.cores, self.n_shards // _MAX_SHARDS_PER_TASK))
         self._moments: dict[Fold, Moments] = {}
         self._moments_lock = threading.Lock()
 
@@ -73,8 +77,8 @@ class TrainingSet:
     def map_shards(self, convert: Callable[[Iterator[Shard]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that ``convert`` makes of each task's shards."""
         layout, blocks = self.layout, self._blocks
-        if self.n_shards > _TASKS_PER_CORE * self.cores:
-            blocks = blocks.coalesce(_TASKS_PER_CORE * self.cores)
+        if self._n_tasks < self.n_shards:
+            blocks = blocks.coalesce(self._n_tasks)
         return blocks.mapInArrow(lambda batches: convert(unpack_shards(batches, layout)), schema)
 
     def total(
@@ -91,8 +95,7 @@ class TrainingSet:
                 value = current()
                 yield _as_partial(_merged((pair for shard in shards for pair in summarize(shard, value)), merge))
 
-            partials = self.map_shards(summarize_all, _PARTIAL)
-            n_partials = min(self.n_shards, _TASKS_PER_CORE * self.cores)
+            partials, n_partials = self.map_shards(summarize_all, _PARTIAL), self._n_tasks
             while n_partials > _MERGE_FAN_IN:
                 n_partials = math.ceil(n_partials / _MERGE_FAN_IN)
                 partials = (

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfold.functions.frames import small_frame
+from rankfold.functions.frames import field_names, small_frame
 from rankfold.functions.names import quote
 from rankfold.operators.joins import join_monthly
 from rankfold.settings import max_broadcast_numbers, max_task_rows
@@ -141,38 +141,10 @@ def _in_blocks(
     borders = spark.sparkContext.broadcast(_slice_borders(blocks, columns, month_rows, n_blocks))
 
     def ask(block: pa.Table) -> pa.Table:
-        month, parts = block["month_end"][0].as_py(), []
-        for column_no, name in enumerate(columns):
-            values, counts = np.unique(_observed(block[name]), return_counts=True)
-            cuts = values.searchsorted(borders.value.get((month, column_no), []), "right")
-            starts, n_lower = np.r_[0, cuts, len(values)].astype(np.int32), np.r_[0, counts.cumsum()]
-            slices = np.arange(len(cuts) + 1)
-            parts.append(
-                {key: pa.repeat(block[key][0], len(slices)) for key in _BLOCK}
-                | {
-                    "column_no": np.full_like(slices, column_no),
-                    "slice": slices,
-                    "n_lower": n_lower[starts[:-1]],
-                    "n": np.full_like(slices, n_lower[-1]),
-                    "values": pa.ListArray.from_arrays(starts, values),
-                    "counts": pa.ListArray.from_arrays(starts, counts),
-                }
-            )
-        return pa.concat_tables(map(pa.table, parts))
-
-    def answer(asked: pa.Table) -> pa.Table:
-        values, inverse = np.unique(_flat(asked["values"]), return_inverse=True)
-        counts = np.bincount(inverse, _flat(asked["counts"]))
-        n_lower, n = (pc.sum(asked[name]).as_py() for name in ("n_lower", "n"))
-        ranks, landmarks = _place(values, counts, n_lower, n, shares)
-        starts = np.r_[0, pc.list_value_length(asked["values"]).to_numpy().cumsum()].astype(np.int32)
-        found = pa.scalar(landmarks if landmarks.any() or n == 0 else None, pa.list_(pa.float64()))
-        return (
-            asked.select([*_BLOCK, "column_no", "slice"])
-            .append_column("n", pa.repeat(n, len(asked)))
-            .append_column("ranks", pa.ListArray.from_arrays(starts, ranks[inverse]))
-            .append_column("landmarks", pa.repeat(found, len(asked)))
-        )
+        return _questions(block, columns, borders.value)
+
+    def answer(questions: pa.Table) -> pa.Table:
+        return _answers(questions, shares)
 
     def treat(block: pa.Table, answers: pa.Table) -> pa.Table:
         def order_of(column_no: int, values: np.ndarray, _: np.ndarray) -> ColumnOrder:
@@ -187,6 +159,34 @@ def _in_blocks(
     return blocks.groupBy(*_BLOCK).cogroup(answers.groupBy(*_BLOCK)).applyInArrow(treat, rows.schema.toNullable())
 
 
+def _questions(block: pa.Table, columns: Sequence[str], borders: Mapping[tuple[date, int], np.ndarray]) -> pa.Table:
+    """One row per column and slice: the block's distinct values there, and how many it has lower and in all."""
+    month, parts = block["month_end"][0].as_py(), []
+    for column_no, name in enumerate(columns):
+        values, counts = np.unique(_observed(block[name]), return_counts=True)
+        starts = np.append(0, values.searchsorted(borders.get((month, column_no), []), "right"))
+        n_before, slices = np.cumulative_sum(counts, include_initial=True), np.arange(len(starts))
+        numbers = np.full_like(slices, column_no), slices, n_before[starts], np.full_like(slices, n_before[-1])
+        parts.append((*numbers, np.diff(starts, append=len(values)), values, counts))
+    *numbers, lengths, values, counts = map(np.concatenate, zip(*parts))
+    address = [pa.repeat(block[key][0], len(lengths)) for key in _BLOCK]
+    return pa.table([*address, *numbers, _lists(values, lengths), _lists(counts, lengths)], field_names(_QUESTIONS))
+
+
+def _answers(questions: pa.Table, shares: Sequence[Fraction]) -> pa.Table:
+    """One slice's reply to each block: its values' ranks in the month, and any landmarks in the slice."""
+    values, inverse = np.unique(_flat(questions["values"]), return_inverse=True)
+    n_lower, n = (pc.sum(questions[name]).as_py() for name in ("n_lower", "n"))
+    ranks, landmarks = _place(values, np.bincount(inverse, _flat(questions["counts"])), n_lower, n, shares)
+    found = pa.scalar(landmarks if landmarks.any() or n == 0 else None, pa.list_(pa.float64()))
+    replies = [
+        pa.repeat(n, len(questions)),
+        _lists(ranks[inverse], pc.list_value_length(questions["values"]).to_numpy()),
+        pa.repeat(found, len(questions)),
+    ]
+    return pa.table([*questions.select(field_names(_ADDRESS)).columns, *replies], field_names(_ANSWERS))
+
+
 def _slice_borders(
     blocks: DataFrame, columns: Sequence[str], month_rows: Mapping[date, int], n_blocks: Mapping[date, int]
 ) -> dict[tuple[date, int], np.ndarray]:
@@ -265,3 +265,7 @@ def _observed(column: pa.ChunkedArray) -> np.ndarray:
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
+
+
+def _lists(flat: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumulative_sum(lengths, include_initial=True, dtype=np.int32), flat)
