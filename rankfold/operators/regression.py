@@ -39,46 +39,51 @@ def with_fit(aligned: DataFrame, keys: Sequence[str], names: Sequence[str], ret:
     or with linearly dependent factors, are dropped.
     """
     k = len(names)
-    variables = [*names, ret]
+    rows = _with_slopes(_with_moments(aligned, keys, [*names, ret]), names)
+    independent = " AND ".join(f"_upper{i}_{i} > {_REDUNDANT_SHARE} * _cov{i}_{i}" for i in range(k))
+    explained_mean = " + ".join(f"beta_{name} * _mean{i}" for i, name in enumerate(names))
+    explained_move = " + ".join(f"beta_{name} * ({name} - _mean{i})" for i, name in enumerate(names))
+    distance = " + ".join(f"try_divide(pow(_upper{i}_{k + 1}, 2), _upper{i}_{i})" for i in range(k))
+    return rows.where(f"n_months > {k + 1} AND {independent}").selectExpr(
+        *aligned.columns,
+        "n_months",
+        f"_mean{k} - ({explained_mean}) AS alpha",
+        *(f"beta_{name}" for name in names),
+        f"{distance} AS mean_distance",
+        f"{ret} - _mean{k} - ({explained_move}) AS residual",
+    )
+
+
+def _with_moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Add each series' ``n_months``, and ``_mean<i>`` and ``_cov<i>_<j>`` of the numbered variables."""
     group = f"OVER (PARTITION BY {', '.join(keys)})"
-    rows = aligned.selectExpr(
+    pairs = combinations_with_replacement(enumerate(variables), 2)
+    return rows.selectExpr(
         "*",
         f"count(*) {group} AS n_months",
         *(f"avg({name}) {group} AS _mean{i}" for i, name in enumerate(variables)),
-        *(
-            f"covar_pop({variables[i]}, {variables[j]}) {group} AS _cov{i}_{j}"
-            for i, j in combinations_with_replacement(range(k + 1), 2)
-            if i < k
-        ),
+        *(f"covar_pop({first}, {second}) {group} AS _cov{i}_{j}" for (i, first), (j, second) in pairs),
     )
-    # Row i of the triangular system, for two right-hand sides: the returns (k) and the means (k + 1).
-    for i in range(k):
-        entries = {j: f"_cov{i}_{j}" for j in range(i, k + 1)} | {k + 1: f"_mean{i}"}
-        rows = rows.selectExpr(
-            "*",
-            *(
-                entry + "".join(f" - try_divide(_u{p}_{i} * _u{p}_{j}, _u{p}_{p})" for p in range(i)) + f" AS _u{i}_{j}"
-                for j, entry in entries.items()
-            ),
-        )
-    for i in reversed(range(k)):
-        known = "".join(f" - _u{i}_{j} * beta_{names[j]}" for j in range(i + 1, k))
-        rows = rows.selectExpr("*", f"try_divide(_u{i}_{k}{known}, _u{i}_{i}) AS beta_{names[i]}")
 
-    def less_factors(start: str, values: Sequence[str]) -> str:
-        return start + "".join(f" - beta_{name} * {value}" for name, value in zip(names, values))
 
-    means = [f"_mean{i}" for i in range(k)]
-    independent = " AND ".join(f"_u{i}_{i} > {_REDUNDANT_SHARE} * _cov{i}_{i}" for i in range(k))
-    return rows.where(f"n_months > {k + 1} AND {independent}").selectExpr(
-        *aligned.columns,
-        "n_months",
-        f"{less_factors(f'_mean{k}', means)} AS alpha",
-        *(f"beta_{name}" for name in names),
-        " + ".join(f"try_divide(_u{i}_{k + 1} * _u{i}_{k + 1}, _u{i}_{i})" for i in range(k)) + " AS mean_distance",
-        less_factors(f"{ret} - _mean{k}", [f"({name} - {mean})" for name, mean in zip(names, means)])
-        + " AS residual",
-    )
+def _with_slopes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Solve the normal equations of k factors by Gaussian elimination, adding ``beta_<factor>``.
+
+    ``_upper<i>_<j>`` is the resulting triangular system. It has two right-hand sides: column k from the
+    factors' covariances with the return, and column k + 1 from their means.
+    """
+    k = len(names)
+    for i in range(k):
+        reduced = []
+        for j in range(i, k + 2):
+            start = f"_cov{i}_{j}" if j <= k else f"_mean{i}"
+            eliminated = (f"try_divide(_upper{p}_{i} * _upper{p}_{j}, _upper{p}_{p})" for p in range(i))
+            reduced.append(f"{' - '.join([start, *eliminated])} AS _upper{i}_{j}")
+        rows = rows.selectExpr("*", *reduced)
+    for i in reversed(range(k)):
+        solved = "".join(f" - _upper{i}_{j} * beta_{names[j]}" for j in range(i + 1, k))
+        rows = rows.selectExpr("*", f"try_divide(_upper{i}_{k}{solved}, _upper{i}_{i}) AS beta_{names[i]}")
+    return rows
 
 
 def summarize_fits(fitted: DataFrame, keys: Sequence[str], names: Sequence[str], ret: str) -> DataFrame:
@@ -133,9 +138,8 @@ class BucketRegressions:
 
     def residual_covariance(self) -> DataFrame:
         """One row per model and ordered pair of its buckets."""
-        return self._matrix_rows().selectExpr(
-            "model_name", "bucket AS bucket_a", "n_months", "posexplode(covariances) AS (place, covariance)"
-        ).selectExpr("model_name", "bucket_a", "place + 1 AS bucket_b", "n_months", "covariance")
+        entries = self._matrix_rows().selectExpr("*", "posexplode(covariances) AS (place, covariance)")
+        return entries.selectExpr("model_name", "bucket AS bucket_a", "place + 1 AS bucket_b", "n_months", "covariance")
 
     def joint_alpha_test(self) -> DataFrame:
         """The F test that all of a model's alphas are zero (Gibbons, Ross and Shanken, 1989)."""
