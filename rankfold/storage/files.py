@@ -39,6 +39,10 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Cannot rename {self.path}/{name} to {new_name}")
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces an existing one."""
         draft = self._at(f"_draft-{uuid.uuid4().hex}")
