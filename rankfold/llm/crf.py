@@ -80,25 +80,30 @@ class Tagger:
         return forward_backward(scores, self.coupling * words.continues)
 
 
-def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.3, passes: int = 20) -> Tagger:
+def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.3, passes: int = 16) -> Tagger:
     """Raise the L2-penalized likelihood of the boolean ``tags`` by damped diagonal Newton steps."""
-    slots, continues, size = list(feature_slots(words)), words.continues, 1 << FEATURE_BITS
+    slots, continues = np.array(list(feature_slots(words))), words.continues
+    in_use = np.zeros(1 << FEATURE_BITS, bool)
+    in_use[slots] = True
+    slots = np.cumsum(in_use, dtype=np.int32)[slots] - 1
     pairs = np.count_nonzero(tags & np.roll(tags, 1) & continues)
-    weights, bias, coupling = np.zeros(size), np.log((tags.sum() + 0.5) / (len(tags) + 1)), 0.0
+    weights, bias, coupling = np.zeros(in_use.sum()), np.log((tags.sum() + 0.5) / (len(tags) + 1)), 0.0
 
     def step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         # All of a word's weights move at once and would overshoot together.
         return np.clip(gradient / (0.6 * len(slots) * curvature + penalty), -0.5, 0.5)
 
     for _ in range(passes):
-        expected = forward_backward(bias + sum(weights[some] for some in slots), coupling * continues)
+        expected = forward_backward(bias + sum(weights.take(some) for some in slots), coupling * continues)
         errors, spreads = tags - expected.tagged, expected.tagged * (1 - expected.tagged)
-        gradient, curvature = -penalty * weights, np.zeros(size)
+        gradient, curvature = -penalty * weights, np.zeros(len(weights))
         for some in slots:
-            np.add.at(gradient, some, errors)
-            np.add.at(curvature, some, spreads)
+            gradient += np.bincount(some, errors, len(weights))
+            curvature += np.bincount(some, spreads, len(weights))
         weights += step(gradient, curvature)
         bias += step(errors.sum(), spreads.sum())
         both = expected.both[continues]
         coupling += step(pairs - both.sum() - penalty * coupling, (both * (1 - both)).sum())
-    return Tagger(weights.astype(np.float32), float(bias), float(coupling))
+    table = np.zeros(len(in_use), np.float32)
+    table[in_use] = weights
+    return Tagger(table, float(bias), float(coupling))

@@ -19,7 +19,8 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
 _PREDICTION = pa.struct({"lang": pa.string(), "margin": pa.float64(), "rejected": pa.bool_()})
-_LEVEL = 3
+# The lowest level that compares several candidate matches. Faster ones leave much narrower margins.
+_LEVEL = 5
 _SAMPLE_SLOTS = 512
 # A long frame would soon find its matches in itself rather than in the dictionary.
 _FRAME_BYTES = 2048
@@ -38,8 +39,8 @@ class LanguageModel:
     def predict(self, text: Column | str, min_margin: float = MIN_MARGIN) -> Column:
         """A struct of each whole text's ``lang``, its ``margin`` and whether it is ``rejected``.
 
-        The margin, from 0 to 1, is the share of bytes that the best language saves over the next best
-        choice, which may be no dictionary at all. Below ``min_margin`` the text keeps its best language
+        The margin, from 0 to 1, is the share of bytes that the best language saves over the second best,
+        or, if it is the only one, over no dictionary. Below ``min_margin`` the text keeps its best language
         but is rejected. A null, empty or letterless text is ``und`` with margin 0 and rejected, as is every
         text if no language was learned. Equal texts get equal answers.
         """
@@ -52,7 +53,7 @@ class LanguageModel:
         return docs.where(~self.predict("text", min_margin)["rejected"])
 
 
-def fit_language_model(docs: DataFrame, dictionary_bytes: int = 1 << 17, max_languages: int = 256) -> LanguageModel:
+def fit_language_model(docs: DataFrame, dictionary_bytes: int = 1 << 16, max_languages: int = 256) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows without a language or without a letter.
 
     The sample is bounded by ``dictionary_bytes`` of distinct texts per language, chosen by hash, so copies
@@ -93,9 +94,9 @@ def _letters(texts: pa.Array) -> list[bytes]:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=_FRAME_BYTES, dict_size=len(content), min_match=4
+        _LEVEL, source_size=_FRAME_BYTES, dict_size=len(content), min_match=4, search_log=2
     )
-    dictionary = zstandard.ZstdCompressionDict(content.center(len(content) + 8), zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(b"    " + content + b"    ", zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -103,7 +104,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 class _Compressors:
     def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
         self._languages = list(dictionaries)
-        self._compressors = [_compressor(content) for content in (*dictionaries.values(), b"")]
+        self._compressors = [_compressor(content) for content in dictionaries.values()]
+        if len(dictionaries) == 1:
+            self._compressors.append(_compressor(b""))
         self._min_margin = min_margin
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -118,7 +121,7 @@ class _Compressors:
         words = b" " + words + b" "
         frames = [words[start : start + _FRAME_BYTES] + _PADDING for start in range(0, len(words), _FRAME_BYTES)]
         sizes = [sum(map(len, map(compressor.compress, frames))) for compressor in self._compressors]
-        best = sizes.index(min(sizes[:-1]))
+        best = sizes.index(min(sizes[: len(self._languages)]))
         smallest = sizes.pop(best)
         margin = max(0.0, 1 - smallest / min(sizes))
         return self._languages[best], margin, margin < self._min_margin

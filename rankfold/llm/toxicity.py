@@ -40,7 +40,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 2500, sample_chars: int = 5_000_000
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 2500, sample_chars: int = 4_000_000
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 

@@ -7,7 +7,8 @@ import numpy as np
 from rankfold.llm.words import Words, mix
 
 # How many times more often, word for word, a cue has to appear in marked texts than in the others.
-MIN_LIFT = 12.0
+MIN_LIFT = 20.0
+MIN_TEXTS = 3
 
 _SKETCH_SIZE = 16
 
@@ -34,18 +35,21 @@ def tag_cues(words: Words, marked: np.ndarray) -> np.ndarray:
     in_marked = marked[words.owners]
     if in_marked.all() or not in_marked.any():
         return np.zeros(len(in_marked), bool)
-    share = in_marked.mean()
-    cues = [_are_cues(hashes, words.owners, marked, share) for hashes in (words.whole, *words.prefixes)]
+    # A word counts once per text, so a prefix gains weight from its different endings but not from repetition.
+    once = np.unique(mix(words.whole, 0) + words.owners.astype(np.uint64), return_index=True)[1]
+    cues = [_are_cues(hashes, once, words.owners[once], marked) for hashes in (words.whole, *words.prefixes)]
     return np.any(cues, axis=0) & in_marked
 
 
-def _are_cues(hashes: np.ndarray, owners: np.ndarray, marked: np.ndarray, share: float) -> np.ndarray:
+def _are_cues(hashes: np.ndarray, once: np.ndarray, owners: np.ndarray, marked: np.ndarray) -> np.ndarray:
     kinds = np.unique(hashes, return_inverse=True)[1]
-    kind, text = np.divmod(np.unique_counts(kinds * len(marked) + owners).values, len(marked))
-    n_texts, hits = np.bincount(kind), np.bincount(kind, marked[text])
-    misses = n_texts - hits
+    counted, is_hit = kinds[once], marked[owners]
+    share, seen, hits = is_hit.mean(), np.bincount(counted), np.bincount(counted, is_hit)
+    misses = seen - hits
     log_likelihood_ratio = sum(
-        seen * np.log(np.maximum(seen, 1) / (n_texts * chance)) for seen, chance in ((hits, share), (misses, 1 - share))
+        part * np.log(np.maximum(part, 1) / (seen * chance)) for part, chance in ((hits, share), (misses, 1 - share))
     )
-    significant = log_likelihood_ratio > np.log(1 + np.count_nonzero(n_texts > 2))
-    return (significant & (n_texts > 2) & (hits * (1 - share) >= MIN_LIFT * misses * share))[kinds]
+    in_texts = np.unique_counts((counted * len(marked) + owners)[is_hit]).values // len(marked)
+    widespread = np.bincount(in_texts, minlength=len(seen)) >= MIN_TEXTS
+    significant = log_likelihood_ratio > np.log(1 + np.count_nonzero(seen >= MIN_TEXTS))
+    return (widespread & significant & (hits * (1 - share) >= MIN_LIFT * misses * share))[kinds]
