@@ -16,22 +16,24 @@ Kernel = Callable[[pa.Array], pa.Array]
 _SLICE_BYTES = 1 << 20
 
 
-def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], returns: str) -> Column:
+def map_texts(
+    text: Column | str, make_kernel: Callable[[], Kernel], returns: str, slice_bytes: int = _SLICE_BYTES
+) -> Column:
     """Apply a kernel, made once per task, to every whole text. A null text reaches it as an empty one."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
-            for texts in slices(batch, pc.binary_length(batch)):
+            for texts in slices(batch, pc.binary_length(batch), slice_bytes):
                 yield kernel(texts.fill_null("").cast(pa.string()))
 
     return F.arrow_udf(over_slices, returns)(text)
 
 
-def slices(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of rows whose sizes add up to about a megabyte, or to one larger row."""
+def slices(rows: pa.Array, sizes: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of rows whose sizes exceed the limit by at most their last row."""
     sizes = sizes.fill_null(0).to_numpy()
-    slots = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
+    slots = (np.cumsum(sizes) - sizes) // limit
     edges = [*np.flatnonzero(np.diff(slots, prepend=-1)), len(rows)]
     for start, end in zip(edges, edges[1:]):
         yield rows[start:end]
@@ -70,7 +72,10 @@ def cut_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[
 class WordMemo:
     """Calls a costly function once for each distinct word, remembering up to ``max_bytes`` of answers."""
 
-    def __init__(self, compute: Kernel, max_bytes: int = 8 << 20):
+    # Every call hashes the known words again, which only pays for slices of about this size.
+    SLICE_BYTES = 3 << 20
+
+    def __init__(self, compute: Kernel, max_bytes: int = 12 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._words = pa.array([], pa.string())
         self._answers = compute(self._words)

@@ -21,11 +21,10 @@ _CERTAIN = 50.0
 
 
 class Marginals(NamedTuple):
-    """Per word: the chance that it is tagged, that the word before is too, and its part of log Z."""
+    """Per word: the chance that it is tagged, and that both it and the word before it are."""
 
     tagged: np.ndarray
     both: np.ndarray
-    log_partition: np.ndarray
 
 
 def forward_backward(scores: np.ndarray, couplings: np.ndarray) -> Marginals:
@@ -35,7 +34,7 @@ def forward_backward(scores: np.ndarray, couplings: np.ndarray) -> Marginals:
     both_ways = forward * _incoming(odds[::-1], links[:0:-1])[::-1]
     tagged = both_ways / (1 + both_ways)
     previous = np.roll(forward, 1) * links
-    return Marginals(tagged, tagged * previous / (1 + previous), np.log1p(forward))
+    return Marginals(tagged, tagged * previous / (1 + previous))
 
 
 def _incoming(odds: np.ndarray, links: np.ndarray) -> np.ndarray:

@@ -53,7 +53,7 @@ _COMMONS_KINDS = {
 
 def _version(number: str) -> str:
     major, minor = number.split(".")
-    return f" ?(?:version |v ?)?{major}" + (r"(?: 0)?(?! \d\b)" if minor == "0" else f" {minor}")
+    return f" ?(?:version |v ?)?{major}" + (r"(?: 0|(?! \d\b))" if minor == "0" else f" {minor}")
 
 
 def _named_licenses() -> list[tuple[str, str, str]]:

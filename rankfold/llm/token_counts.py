@@ -7,8 +7,7 @@ backtracking.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import ahocorasick
@@ -55,7 +54,9 @@ class UnigramVocabulary:
         two paths to a position score alike, the one with the longer last piece wins, as in the tokenizers
         themselves. Rows are counted one by one, so repeats count alike and no rows give no counts.
         """
-        return map_texts(text, lambda: _Counter(self._scores.value, self._byte_fallback).count_texts, "long")
+        return map_texts(
+            text, lambda: _Counter(self._scores.value, self._byte_fallback).count_texts, "long", WordMemo.SLICE_BYTES
+        )
 
 
 class _Counter:
@@ -68,17 +69,27 @@ class _Counter:
         self._alphabet = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
-        self._spans_words = any(map(re.compile("[^ ] ").search, scores))
+        self._separates = self._separating_pairs(scores)
         self._memo = WordMemo(lambda words: pa.array(map(self._count, words.to_pylist()), pa.int64()))
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE_MARK, " "), " ")
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
-        # Every path passes through the end of a word unless some piece reaches across it.
-        word_ends = np.flatnonzero((data[:-1] != 32) & (data[1:] == 32)) + 1
-        words, first_words = cut_words(data, offsets, word_ends[:0] if self._spans_words else word_ends)
+        cuts = np.flatnonzero(self._separates.take(data[:-1].astype(np.uint16) << 8 | data[1:])) + 1
+        words, first_words = cut_words(data, offsets, cuts)
         return pa.array(np.diff(offsets_of(self._memo(words).to_numpy())[first_words]))
 
+    def _separating_pairs(self, pieces: Iterable[str]) -> np.ndarray:
+        """For every two bytes, whether all paths pass between them, so that both sides can be counted apart."""
+        separates = np.ones((256, 256), bool)
+        if not self._byte_fallback:
+            known = np.array([byte < 128 and chr(byte) in self._alphabet for byte in range(256)])
+            separates &= known[:, None] | known
+        # The byte 0xFF occurs in no text, and those from 0x80 to 0xBF continue a character.
+        spelled = np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8)
+        separates[spelled[:-1], spelled[1:]] = separates[:, 0x80:0xC0] = False
+        return separates
+
     def _count(self, word: str) -> int:
         matches = self._automaton.iter(word)
         if not self._alphabet.issuperset(word):
