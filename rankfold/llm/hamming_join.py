@@ -58,9 +58,10 @@ def manhattan(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def spanning_links(points: DataFrame, max_distance: int, tile_rows: int = 2048) -> DataFrame:
     """Links (``a``, ``b``) between ids that connect exactly what the pairs within the bit distance connect.
 
-    ``points`` has one row per ``fingerprint``, with an ``id``. A cell yields a spanning forest rather than
-    its pairs. One with more than about ``tile_rows`` points is cut into blocks, and each pair of blocks
-    becomes a tile of its own. A sample decides the cutting only; every point is compared.
+    ``points`` has one row per ``fingerprint``, with an ``id``. Rather than its close pairs, a cell yields
+    one link from each point to the first point that a chain of them reaches. A cell of more than about
+    ``tile_rows`` points is cut into blocks, and each pair of blocks becomes a tile of its own. A sample
+    decides the cutting only; every point is compared.
     """
     cells = _cells(points, max_distance).join(_crowded_cells(points, max_distance, tile_rows), "cell", "left")
     blocks = F.coalesce("blocks", F.lit(1))

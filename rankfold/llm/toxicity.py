@@ -14,6 +14,8 @@ from rankfold.llm.words import Words, WordSplitter
 
 THRESHOLD = 0.5
 
+# Every word has some small marginal. Summed up, those would make any long text look toxic.
+_BACKGROUND = 0.1
 _ASSESSMENT = "score double, toxic_words double, spans array<struct<start: int, end: int, probability: double>>"
 
 
@@ -85,9 +87,12 @@ def _tag_spans(words: Words, rows: list[Row]) -> np.ndarray:
 
 
 def _evidence(words: Words, marginals: Marginals) -> np.ndarray:
-    """Per text: a constant, the expected toxic words, and the same counting mainly the confident ones."""
-    expected, confident = (np.log1p(words.sum_by_text(marginals.tagged**power)) for power in (1, 2))
-    return np.column_stack([np.ones(len(expected)), expected, confident])
+    """Per text: a constant, its highest marginal, and the expected number and percentage of its toxic words."""
+    peaks = np.zeros(len(words.counts))
+    np.maximum.at(peaks, words.owners, marginals.tagged)
+    excess = words.sum_by_text((marginals.tagged - _BACKGROUND).clip(0))
+    percentage = 100 * excess / words.counts.clip(1)
+    return np.column_stack([np.ones(len(peaks)), peaks, np.log1p(excess), np.log1p(percentage)])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -75,7 +75,7 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance, tile_rows
     prints = dict(enumerate(dice.sample(sorted(set(found)), len(set(found)))))
     links = {tuple(sorted(link)) for link in spanning_links(as_points(spark, prints), distance, tile_rows).collect()}
     expected = close_pairs(prints, distance)
-    assert links <= expected and plain_components(prints, links) == plain_components(prints, expected)
+    assert plain_components(prints, links) == plain_components(prints, expected)
 
 
 def test_components_of_a_long_path_a_hub_and_odd_links(spark):
