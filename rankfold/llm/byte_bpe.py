@@ -8,6 +8,7 @@ whole, and there are no special tokens: their spellings are ordinary text.
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
@@ -23,7 +24,8 @@ from rankfold.llm.batches import WordMemo, cut_bytes, cut_words, flat_bytes, lis
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
-_WORDS_PER_CALL = 256
+_WORDS_PER_SEQUENCE = 64
+_SEQUENCES_PER_CALL = 128
 
 
 def byte_characters() -> list[str]:
@@ -54,7 +56,7 @@ class ByteBpe:
         Tokens that share the bytes of one character each cover that whole character.
         """
         returns = "ids array<int>, starts array<int>, ends array<int>"
-        return map_texts(text, lambda: _Encoder(self._tokens.value).with_offsets, returns)
+        return map_texts(text, lambda: _Encoder(self._tokens.value).with_offsets, returns, WordMemo.SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """A struct of the ids' exact ``bytes`` and of their ``text``.
@@ -77,7 +79,7 @@ class ByteBpe:
         training loaders read them) and the ``decoded`` bytes.
         """
         returns = "ids array<int>, packed_ids binary, decoded binary"
-        return map_texts(text, lambda: _Encoder(self._tokens.value).round_trip, returns)
+        return map_texts(text, lambda: _Encoder(self._tokens.value).round_trip, returns, WordMemo.SLICE_BYTES)
 
 
 class _Decoder:
@@ -90,7 +92,7 @@ class _Decoder:
 
     def to_bytes(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
-        data, token_offsets = flat_bytes(self._bytes.take(np.where(flat < 0, self._unknown, flat.clip(max=self._unknown))))
+        data, token_offsets = flat_bytes(self._bytes.take(flat.clip(-1, self._unknown) % len(self._bytes)))
         first_tokens = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         return cut_bytes(data, token_offsets[first_tokens], pa.binary())
 
@@ -100,8 +102,25 @@ class _Decoder:
         return pa.StructArray.from_arrays([data, texts], ["bytes", "text"])
 
 
+def _leading_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks each space that comes before anything but white space. The split pattern always cuts there."""
+    marks = np.append((data[:-1] == 32) & ~np.isin(data[1:], np.frombuffer(_SPACE_LEADS, np.uint8)), [False, False])
+    marks[offsets - 1] = False
+    return marks
+
+
+def _letter_run_ends(data: np.ndarray) -> np.ndarray:
+    """The places between an ASCII letter and an ASCII non-letter, where the pattern always cuts as well."""
+    is_letter = (data | 32) - 97 < 26
+    return np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)) + 1
+
+
 class _Encoder:
+    """Cuts texts into words that encode alike wherever they stand, and encodes each distinct word once."""
+
     def __init__(self, tokens: list[str]):
+        # A task has one core, whereas the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ranks = {token: rank for rank, token in enumerate(tokens)}
         splits = ((token[:cut], token[cut:]) for token in tokens for cut in range(1, len(token)))
         merges = [(left, right) for left, right in splits if left in ranks and right in ranks]
@@ -111,18 +130,19 @@ class _Encoder:
         self._memo = WordMemo(self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        groups = batched(words.to_pylist(), _WORDS_PER_CALL)
-        encoded = (self._tokenizer.encode(group, is_pretokenized=True).ids for group in groups)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        return lists_of(np.searchsorted(offsets_of(self._decoder.sizes[ids]), flat_bytes(words)[1]), ids)
+        # Sequences cost more than words, so words that the pattern will part again are passed joined.
+        data, offsets = flat_bytes(words)
+        apart = ~_leading_spaces(data, offsets)[offsets]
+        apart[::_WORDS_PER_SEQUENCE] = True
+        groups = batched(cut_bytes(data, offsets[apart], pa.string()).to_pylist(), _SEQUENCES_PER_CALL)
+        encodings = chain.from_iterable(map(self._tokenizer.encode_batch_fast, groups))
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return lists_of(np.searchsorted(offsets_of(self._decoder.sizes[ids]), offsets), ids)
 
     def to_ids(self, texts: pa.Array) -> pa.ListArray:
-        # The split pattern always starts a match at a space that comes before anything but white space,
-        # so the words between such spaces encode alike wherever they stand.
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 32)
-        inside_run = np.isin(data[spaces + 1], list(_SPACE_LEADS)) | np.isin(spaces + 1, offsets)
-        words, first_words = cut_words(data, offsets, spaces[~inside_run])
+        cuts = np.append(np.flatnonzero(_leading_spaces(data, offsets)), _letter_run_ends(data))
+        words, first_words = cut_words(data, offsets, cuts)
         by_word = self._memo(words)
         return lists_of(by_word.offsets.to_numpy()[first_words], by_word.values)
 
