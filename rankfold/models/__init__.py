@@ -4,7 +4,7 @@ A pass reduces every shard to sums whose size depends on the model, not on the n
 pass serves all candidates of a grid, all members of an ensemble and several folds at once.
 """
 
-from rankfold.models.registry import LEARNERS, Learner, Model, learners_named
+from rankfold.models.registry import LEARNERS, Learner, Model, learners_named, score
 from rankfold.models.training_set import TrainingSet, with_predictions
 
-__all__ = ["LEARNERS", "Learner", "Model", "TrainingSet", "learners_named", "with_predictions"]
+__all__ = ["LEARNERS", "Learner", "Model", "TrainingSet", "learners_named", "score", "with_predictions"]

@@ -1,98 +1,62 @@
-"""Random forests grown level by level from distributed histograms.
+"""Random forests grown from distributed histograms.
 
-Features are cut into quantile bins once. For each level, tasks count their rows into the bins of every
-open node, Spark shuffles those histograms by tree, and the best splits are picked where they meet;
-only the splits are collected (Panda et al., 2009). All forests of a tuning grid share the binned rows,
-the bootstrap samples and the passes. One MLlib fit per candidate repeats them and takes ten times as long.
+Features are cut into quantile bins once. In a pass, tasks count their rows into the bins of the open
+nodes, Spark shuffles those histograms by node, and the best splits are picked where they meet. A node
+whose rows are few is finished in one task instead (Panda et al., 2009). Nodes are written straight to a
+table. All forests of a tuning grid share the binned rows, the bootstrap samples and the passes.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import product
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.concurrency import map_concurrently
-from rankfold.models import histograms
-from rankfold.models.histograms import Level, Request, as_batch, bin_numbers, choose_splits, count_rows
+from rankfold.models.histograms import (
+    BINNED,
+    EVIDENCE,
+    NODES,
+    Growth,
+    OpenNode,
+    Work,
+    as_batches,
+    bin_numbers,
+    gather_evidence,
+    grow_whole,
+    weigh_evidence,
+)
 from rankfold.models.shard import Shard
 from rankfold.models.training_set import Summaries, TrainingSet, shared
-from rankfold.models.tuning import Candidate, chosen, validate
+from rankfold.models.trees import Forests
+from rankfold.models.tuning import Candidate, chosen, mark_best
 from rankfold.operators.folds import Fold
-from rankfold.settings import max_task_rows
-
-log = logging.getLogger(__name__)
+from rankfold.settings import max_broadcast_rows, max_task_rows
+from rankfold.storage import scratch_folder
 
 _CONCURRENT_FOLDS = 2
 _QUANTILE_SUBSET_ROWS = 8192
 # A bin number takes one byte, so a task can hold this many for each full row that it could hold.
 _BINS_PER_TASK_ROW = 1024
-
-# Node, feature, the highest value that goes left, and the left child. The right child follows it.
-Split = tuple[int, int, float, int]
-
-
-@dataclass
-class Tree:
-    """Splits in the order in which they were made, each one's decrease in squared error, and node means."""
-
-    splits: list[Split] = field(default_factory=list)
-    gains: list[float] = field(default_factory=list)
-    means: list[float] = field(default_factory=lambda: [0.0])
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        members, predictions = {0: np.arange(features.shape[1])}, np.empty(features.shape[1])
-        for node, feature, cut, left in self.splits:
-            rows = members.pop(node)
-            goes_left = features[feature].take(rows, mode="clip") <= cut
-            members[left], members[left + 1] = rows.compress(goes_left), rows.compress(~goes_left)
-        for leaf, rows in members.items():
-            predictions[rows] = self.means[leaf]
-        return predictions
-
-    def split_features(self) -> list[int]:
-        return [feature for _, feature, _, _ in self.splits]
-
-
-@dataclass(frozen=True)
-class Forest:
-    trees: Sequence[Tree]
-
-    @property
-    def n_leaves(self) -> int:
-        return sum(len(tree.splits) + 1 for tree in self.trees)
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        return sum(tree.predict(features) for tree in self.trees) / len(self.trees)
-
-    def split_counts(self) -> Counter[int]:
-        """How often each feature, by its place, is split on in all trees."""
-        return Counter(feature for tree in self.trees for feature in tree.split_features())
-
-    def importances(self, names: Sequence[str]) -> dict[str, float | None]:
-        """Each feature's mean share of a tree's decrease in squared error; null if no tree splits."""
-        shares = [
-            np.bincount(tree.split_features(), tree.gains, len(names)) / sum(tree.gains)
-            for tree in self.trees
-            if tree.splits
-        ]
-        return dict(zip(names, np.mean(shares, axis=0).tolist())) if shares else dict.fromkeys(names)
+# An open node, with its path, takes the space of about this many broadcast rows.
+_ROWS_PER_OPEN_NODE = 20
+# Once a part holds fewer bytes of a node's rows than this, they are cheaper to send than its histograms.
+_GATHERED_BYTES_PER_PART = 200_000
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """Tunes features per split and leaf size with small forests, then grows a large one with the best.
 
-    Forests are broadcast, and at a fixed leaf size they would grow with the data. If those grown together
-    could exceed ``max_leaves``, which by default takes 22 million training rows, all leaf sizes are raised
-    by the factor that prevents it. Every row is still used, and the reported settings show the new sizes.
+    The forests follow from the rows and these settings alone. Cores and memory limits only change how
+    the work is divided.
     """
 
     n_trees: int = 300
@@ -101,39 +65,36 @@ class RandomForest:
     min_leaf: Sequence[int] = (5000, 10_000)
     n_bins: int = 32
     seed: int = 42
-    max_leaves: int = 2_000_000
 
-    def candidates(self, training: TrainingSet, fold: Fold) -> list[Candidate]:
-        """The validated small forest of every grid point."""
+    def __post_init__(self) -> None:
+        if not 2 <= self.n_bins <= 256 or min(*self.max_features, *self.min_leaf) < 1:
+            raise ValueError("A forest needs between 2 and 256 bins, and at least one feature and row per split")
+
+    def candidates(self, training: TrainingSet, fold: Fold) -> tuple[list[Candidate], Forests]:
+        """The validated small forest of every grid point, and the same forests as one table."""
         with _Grower(training, fold, self.n_bins, self.seed) as grower:
             return self._tune(grower)
 
     def tuned(self, training: TrainingSet, fold: Fold) -> Candidate:
         """The winning settings with their full-size forest, again from the training rows only."""
         with _Grower(training, fold, self.n_bins, self.seed) as grower:
-            settings = chosen(self._tune(grower), fold).settings
-            return Candidate(fold, settings, grower.grow([settings], self.n_trees)[0], chosen=True)
+            settings = chosen(self._tune(grower)[0], fold).settings
+            return Candidate(fold, settings, grower.grow([tuple(settings.values())], self.n_trees), chosen=True)
 
-    def fit(self, training: TrainingSet, folds: Sequence[Fold]) -> Iterable[tuple[Fold, Forest]]:
+    def fit(self, training: TrainingSet, folds: Sequence[Fold]) -> Iterable[tuple[Fold, Forests]]:
         return map_concurrently(
             training.spark, lambda fold: (fold, self.tuned(training, fold).model), folds, _CONCURRENT_FOLDS
         )
 
-    def grid(self, n_train: int) -> list[dict[str, int]]:
-        """The settings to try on that many training rows."""
-        tuning = self.n_tuning_trees * len(self.max_features) * sum(n_train / size for size in self.min_leaf)
-        factor = max(max(tuning, self.n_trees * n_train / min(self.min_leaf)) / self.max_leaves, 1)
-        if factor > 1:
-            log.warning("Leaf sizes are raised %.1f-fold to stay within %d leaves", factor, self.max_leaves)
-        return [
-            {"max_features": count, "min_leaf": math.ceil(size * factor)}
-            for count, size in product(self.max_features, self.min_leaf)
-        ]
-
-    def _tune(self, grower: _Grower) -> list[Candidate]:
-        grid = self.grid(grower.fold.n_train)
+    def _tune(self, grower: _Grower) -> tuple[list[Candidate], Forests]:
+        training, fold, grid = grower.training, grower.fold, list(product(self.max_features, self.min_leaf))
         forests = grower.grow(grid, self.n_tuning_trees)
-        return validate(grower.training, [Candidate(grower.fold, *fitted) for fitted in zip(grid, forests)])
+        candidates = [
+            Candidate(fold, {"max_features": count, "min_leaf": size}, forests.only(number))
+            for number, (count, size) in enumerate(grid)
+        ]
+        validation = training.rows.where(f"year > {fold.last_train_year} AND year < {fold.test_year}")
+        return mark_best(candidates, forests.squared_errors(validation, training.layout)), forests
 
 
 class _Grower:
@@ -144,27 +105,28 @@ class _Grower:
     """
 
     def __init__(self, training: TrainingSet, fold: Fold, n_bins: int, seed: int):
-        if not 2 <= n_bins <= 256:
-            raise ValueError("A forest needs between 2 and 256 bins")
-        self.training, self.fold, self._n_bins, self._seed = training, fold, n_bins, seed
+        self.training, self.fold, self._seed = training, fold, seed
         edges = training.total(_quantile_sums, (fold, n_bins))["edges"] / fold.n_train
         # Averaging must not leave an edge a hair below the tied value that it stands for.
         self._edges = edges = edges + 1e-12 * np.abs(edges)
-        needed = math.ceil(fold.n_train * len(edges) / (max_task_rows(training.spark) * _BINS_PER_TASK_ROW))
-        n_parts = min(max(needed, math.isqrt(training.cores)), training.n_shards)
-        self._n_teams = max(training.cores // n_parts, 1)
+        part_rows = max_task_rows(training.spark) * _BINS_PER_TASK_ROW // max(len(edges), 256)
+        self._n_parts = n_parts = min(math.ceil(fold.n_train / part_rows), training.n_shards)
+        self._n_teams = max(min(training.cores, 2 * training.n_shards) // n_parts, 1)
+        self._gathered_rows = min(part_rows, n_parts * _GATHERED_BYTES_PER_PART // len(edges))
+
+        def binned(shard: Shard) -> tuple[int, bytes, bytes]:
+            rows = shard.training(fold)
+            bins = np.hstack([bin_numbers(features, edges) for features, _ in shard.pieces(rows)])
+            return shard.number, bins.tobytes(), shard.target[rows].tobytes()
 
         def to_bins(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
-            for shard in shards:
-                for piece, (features, target) in enumerate(shard.pieces(shard.training(fold))):
-                    row = shard.number, piece, bin_numbers(features, edges).tobytes(), target.tobytes()
-                    yield as_batch([row], histograms.BINNED)
+            return as_batches((binned(shard) for shard in shards if shard.training(fold).stop), BINNED, 1)
 
         self._binned = (
-            training.map_shards(to_bins, histograms.BINNED)
+            training.map_shards(to_bins, BINNED)
             .selectExpr("*", f"shard % {n_parts} AS part", f"explode(sequence(0, {self._n_teams - 1})) AS team")
             .repartitionById(n_parts * self._n_teams, F.expr(f"int(part * {self._n_teams} + team)"))
-            .sortWithinPartitions("shard", "piece")
+            .sortWithinPartitions("shard")
             .persist()
         )
 
@@ -174,41 +136,40 @@ class _Grower:
     def __exit__(self, *_: object) -> None:
         self._binned.unpersist()
 
-    def grow(self, grid: Sequence[Mapping[str, int]], n_trees: int) -> list[Forest]:
-        """One forest per setting of ``max_features`` and ``min_leaf``, without a limit on depth."""
-        forests = [Forest([Tree() for _ in range(n_trees)]) for _ in grid]
-        # A root that cannot split is still counted over one feature, which yields its mean.
-        roots = [Request(forest, 0, **settings) for forest, settings in enumerate(grid)]
-        roots = [root if self.fold.n_train >= 2 * root.min_leaf else root._replace(max_features=1) for root in roots]
-        open_nodes = {number: {(): roots} for number in range(n_trees)}
-        while open_nodes:
-            nodes = {number: sorted(by_path.items()) for number, by_path in open_nodes.items()}
-            open_nodes = defaultdict(lambda: defaultdict(list))
-            for number, place, forest, node, n, total, feature, cut, n_left, total_left, gain in self._choices(nodes):
-                tree, settings = forests[forest].trees[number], grid[forest]
-                tree.means[node] = total / n
-                if gain == 0:
-                    continue
-                tree.splits.append((node, feature, float(self._edges[feature, cut]), len(tree.means)))
-                tree.gains.append(gain)
-                for goes_right, size, amount in ((False, n_left, total_left), (True, n - n_left, total - total_left)):
-                    if size >= 2 * settings["min_leaf"]:
-                        path = (*nodes[number][place][0], (feature, cut, goes_right))
-                        open_nodes[number][path].append(Request(forest, len(tree.means), **settings))
-                    tree.means.append(amount / size)
-        return forests
-
-    def _choices(self, nodes: Mapping[int, Sequence]) -> list[tuple]:
-        """One pass over the rows, giving each request for an open node its best split."""
-        level = Level(nodes, len(self._edges), self._n_bins, self._n_teams, self._seed)
-        with shared(self.training.spark, level) as current:
-            choices = (
-                self._binned.mapInArrow(lambda batches: count_rows(batches, current()), histograms.HISTOGRAMS)
-                .repartition(self.training.cores, "tree", "place")
-                .sortWithinPartitions("tree", "place", "part")
-                .mapInArrow(lambda batches: choose_splits(batches, current()), histograms.CHOICES)
-            )
-            return sorted(zip(*choices.toArrow().to_pydict().values()))
+    def grow(self, grid: Sequence[tuple[int, int]], n_trees: int) -> Forests:
+        """One forest per pair of features per split and leaf size.
+
+        A pass takes as many open nodes as may be broadcast, newest first, and collects only their splits.
+        The stack of waiting nodes is thus bounded by that number times the depth, however large the trees.
+        """
+        spark = self.training.spark
+        growth = Growth(grid, self._edges, self._seed, self._n_teams, self._gathered_rows)
+        per_pass = max(max_broadcast_rows(spark) // _ROWS_PER_OPEN_NODE, 1)
+        root = OpenNode((), 1, self.fold.n_train, tuple(range(len(grid))))
+        waiting, folder, written = [(tree, root) for tree in range(n_trees)], scratch_folder(spark), []
+        while waiting:
+            nodes = defaultdict(list)
+            for tree, node in sorted(waiting[-per_pass:]):
+                nodes[tree].append(node)
+            del waiting[-per_pass:]
+            written.append(f"{folder}/pass{len(written)}")
+            with shared(spark, (growth, nodes)) as work:
+                self._advance(work).write.parquet(written[-1])
+            splits = spark.read.schema(NODES).parquet(written[-1]).where("place >= 0").collect()
+            splits.sort(key=lambda row: (row.tree, row.place, row.forest))
+            for (tree, place), made in groupby(splits, key=lambda row: (row.tree, row.place)):
+                waiting += [(tree, child) for child in growth.children(nodes[tree][place], made)]
+        return Forests(spark.read.schema(NODES).parquet(*written), len(grid), n_trees)
+
+    def _advance(self, work: Callable[[], Work]) -> DataFrame:
+        if self._n_parts == 1:
+            return self._binned.mapInArrow(lambda batches: grow_whole(batches, work()), NODES)
+        return (
+            self._binned.mapInArrow(lambda batches: gather_evidence(batches, work()), EVIDENCE)
+            .repartition(self._n_parts * self._n_teams, "tree", "place")
+            .sortWithinPartitions("tree", "place", "part")
+            .mapInArrow(lambda batches: weigh_evidence(batches, work()), NODES)
+        )
 
 
 def _quantile_sums(shard: Shard, request: tuple[Fold, int]) -> Summaries:

@@ -1,15 +1,19 @@
-"""The two kinds of task in a forest's pass: counting rows into histograms, and choosing splits.
+"""What tasks do to grow trees: count rows into histograms, choose splits, and finish small subtrees.
 
 A tree's bootstrap sample follows from its number, and a node's random order of features from its place
 in the tree. Equally numbered trees of different forests therefore coincide until their settings make
 them split differently, and the nodes that they have in common are counted only once.
+
+The root is node 1, and the children of node n are 2n and 2n + 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,49 +21,133 @@ import pyarrow as pa
 
 from rankfold.functions.frames import field_names
 
-BINNED = "shard long, piece long, bins binary, target binary"
-HISTOGRAMS = "tree long, place long, part long, counts binary"
-CHOICES = (
-    "tree long, place long, forest long, node long, n double, total double, "
-    "feature long, bin long, n_left double, total_left double, gain double"
+BINNED = "shard long, bins binary, target binary"
+EVIDENCE = "tree long, place long, part long, evidence binary"
+# ``cut`` is the highest value that goes left. A leaf has feature -1. ``place`` is that of an open node
+# whose children may still have to be split, and otherwise -1.
+NODES = (
+    "forest long, tree long, node long, mean double, feature long, cut double, gain double, "
+    "place long, bin long, n_left double, n_right double"
 )
+MAX_DEPTH = 60
 
 # A gain below this share of a node's squared mean is arithmetic noise.
 _NOISE = 1e-20
+# Gains this close are tied, so that the order in which sums were added picks no split.
+_TIE = 1e-9
 _CACHED_ROWS = 16_384
+_LEAF = (-1, 0.0, 0.0, -1, 0, 0.0, 0.0)
 
 # The way from the root to a node: each split's feature and highest left bin, and whether it goes right.
 Path = tuple[tuple[int, int, bool], ...]
 
 
-class Request(NamedTuple):
-    """A forest's wish to split its node with this number, and the settings to do it by."""
+class OpenNode(NamedTuple):
+    """A node with ``n`` sampled rows that these forests share and have yet to split."""
+
+    path: Path
+    number: int
+    n: float
+    forests: tuple[int, ...]
+
+
+class Sample(NamedTuple):
+    """Rows as a feature-by-row matrix of bins. ``amounts`` has each one's repeats and, as the imaginary
+    part, its target times those, so that one addition accumulates both."""
+
+    bins: np.ndarray
+    amounts: np.ndarray
 
-    forest: int
-    node: int
-    max_features: int
-    min_leaf: int
+    def histogram(self, features: np.ndarray, rows: np.ndarray, n_bins: int) -> np.ndarray:
+        counts = np.zeros((len(features), n_bins), complex)
+        for start in range(0, len(rows), _CACHED_ROWS):
+            some = rows[start : start + _CACHED_ROWS]
+            amounts = self.amounts.take(some, mode="clip")
+            for own, feature in zip(counts, features):
+                np.add.at(own, self.bins[feature].take(some, mode="clip").astype(np.intp), amounts)
+        return counts
+
+    def follow(self, rows: np.ndarray, step: tuple[int, int, bool]) -> np.ndarray:
+        feature, cut, goes_right = step
+        bins = self.bins[feature].take(rows, mode="clip")
+        return rows.compress(bins > cut if goes_right else bins <= cut)
 
 
 @dataclass(frozen=True)
-class Level:
-    """Per tree number, the open nodes of one depth in order of their paths, with who wants each."""
+class Growth:
+    """The rules: each forest's (features per split, leaf size), and each feature's bin edges.
 
-    nodes: Mapping[int, Sequence[tuple[Path, Sequence[Request]]]]
-    n_features: int
-    n_bins: int
-    n_teams: int
+    A node of at most ``gathered_rows`` has its rows sent to one task, which finishes its subtree.
+    """
+
+    settings: Sequence[tuple[int, int]]
+    edges: np.ndarray
     seed: int
+    n_teams: int
+    gathered_rows: int
+
+    def can_split(self, forest: int, n: float, depth: int) -> bool:
+        return n >= 2 * self.settings[forest][1] and depth < MAX_DEPTH
+
+    def features(self, tree: int, node: OpenNode) -> np.ndarray:
+        """A node's drawn features, of which each forest uses its first few. One suffices for a root's mean."""
+        wanted = (self.settings[forest][0] for forest in node.forests if self.can_split(forest, node.n, len(node.path)))
+        order = np.random.default_rng([self.seed, tree, 0, node.number]).permutation(len(self.edges))
+        return order[: max(wanted, default=1)]
 
-    def features(self, tree: int, place: int) -> np.ndarray:
-        """A node's drawn features; each forest uses the first ``max_features`` of them."""
-        path, requests = self.nodes[tree][place]
-        dice = np.random.default_rng([self.seed, tree, 0, *(1 + goes_right for _, _, goes_right in path)])
-        return dice.permutation(self.n_features)[: max(request.max_features for request in requests)]
+    def count(self, tree: int, node: OpenNode, sample: Sample, rows: np.ndarray) -> np.ndarray:
+        return sample.histogram(self.features(tree, node), rows, self.edges.shape[1] + 1)
 
+    def split(self, tree: int, node: OpenNode, counts: np.ndarray, place: int = -1) -> list[tuple]:
+        """Per forest, the ``NODES`` rows of the node with its best allowed split, and of its final children.
 
-def as_batch(rows: Sequence[tuple], schema: str) -> pa.RecordBatch:
-    return pa.record_batch([list(values) for values in zip(*rows)], names=field_names(schema))
+        ``gain`` is the decrease in the sum of squared errors. Without any, the node is a leaf.
+        """
+        features, left, made = self.features(tree, node), counts.cumsum(axis=1), []
+        n_left, total_left = left.real, left.imag
+        n, total = n_left[0, -1], total_left[0, -1]
+        gains = (total_left - n_left * (total / n)) ** 2 * n / np.maximum(n_left * (n - n_left), 1)
+        gains *= gains > _NOISE * total**2 / n
+        smaller_side = np.minimum(n_left, n - n_left)
+        for forest in node.forests:
+            max_features, min_leaf = self.settings[forest]
+            allowed = gains[:max_features] * (smaller_side[:max_features] >= min_leaf)
+            drawn, cut = best = divmod(int((allowed >= (1 - _TIE) * allowed.max()).argmax()), counts.shape[1])
+            if not allowed[best]:
+                made.append((forest, tree, node.number, total / n, *_LEAF))
+                continue
+            feature, sides = int(features[drawn]), (left[best], left[drawn, -1] - left[best])
+            choice = feature, self.edges[feature, cut], allowed[best], place, cut, sides[0].real, sides[1].real
+            made.append((forest, tree, node.number, total / n, *choice))
+            for goes_right, side in enumerate(sides):
+                if not self.can_split(forest, side.real, len(node.path) + 1):
+                    made.append((forest, tree, 2 * node.number + goes_right, side.imag / side.real, *_LEAF))
+        return made
+
+    def children(self, node: OpenNode, made: Iterable[Sequence]) -> list[OpenNode]:
+        """The nodes that the rows made by :meth:`split` leave open."""
+        sharing = defaultdict(list)
+        for forest, _, _, _, feature, _, _, _, cut, *sizes in made:
+            for goes_right, n in zip((False, True), sizes):
+                if self.can_split(forest, n, len(node.path) + 1):
+                    sharing[(*node.path, (feature, cut, goes_right)), 2 * node.number + goes_right, n].append(forest)
+        return [OpenNode(*child, tuple(forests)) for child, forests in sharing.items()]
+
+    def finish(self, tree: int, node: OpenNode, sample: Sample, rows: np.ndarray) -> Iterator[tuple]:
+        """All ``NODES`` rows of the subtrees below a node, given all of its rows."""
+        made = self.split(tree, node, self.count(tree, node, sample, rows))
+        yield from made
+        for child in self.children(node, made):
+            yield from self.finish(tree, child, sample, sample.follow(rows, child.path[-1]))
+
+
+# The rules, and per tree number the nodes of one pass, in order of their paths.
+Work = tuple[Growth, Mapping[int, Sequence[OpenNode]]]
+
+
+def as_batches(rows: Iterable[tuple], schema: str, size: int) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, size):
+        yield pa.record_batch([list(values) for values in zip(*some)], names=field_names(schema))
 
 
 def bin_numbers(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -70,75 +158,72 @@ def bin_numbers(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return bins
 
 
-def count_rows(batches: Iterator[pa.RecordBatch], level: Level) -> Iterator[pa.RecordBatch]:
-    """For one part and team: sampled rows and their summed target by tree, node, feature and bin.
+def bootstrap(seed: int, tree: int, shard: int, size: int) -> np.ndarray:
+    """How often a tree draws each row of a shard. It is drawn again in every pass instead of being stored."""
+    return np.bincount(np.random.default_rng([seed, tree, shard + 1]).integers(size, size=size), minlength=size)
 
-    Bootstrap samples are drawn again from their seed in every pass instead of being stored. Each piece
-    of a few thousand rows is resampled to its own size.
-    """
-    pieces = [piece for batch in batches for piece in batch.to_pylist()]
-    if not pieces:
-        return
-    part, team = pieces[0]["part"], pieces[0]["team"]
-    bins = np.hstack([np.frombuffer(piece.pop("bins"), np.uint8).reshape(level.n_features, -1) for piece in pieces])
-    targets = [np.frombuffer(piece["target"]) for piece in pieces]
-    # A row's count and its target are accumulated together, as one complex number.
-    amounts = 1 + 1j * np.concatenate(targets)
-    for tree, nodes in level.nodes.items():
-        if tree % level.n_teams != team:
-            continue
-        dice = np.random.default_rng([level.seed, tree, part + 1])
-        draws = (np.bincount(dice.integers(size, size=size), minlength=size) for size in map(len, targets))
-        repeats = np.concatenate([drawn.astype(np.uint8) for drawn in draws])
-        counted = []
-        for place, rows in enumerate(_members([path for path, _ in nodes], bins, np.flatnonzero(repeats > 0))):
-            counts = _histogram(bins, level.features(tree, place), rows, amounts, repeats, level.n_bins)
-            counted.append((tree, place, part, counts.tobytes()))
-        yield as_batch(counted, HISTOGRAMS)
-
-
-def _members(paths: Sequence[Path], bins: np.ndarray, rows: np.ndarray, depth: int = 0) -> Iterator[np.ndarray]:
-    """The rows at the end of each of the sorted, equally long paths, following shared splits once."""
-    if depth == len(paths[0]):
-        yield rows
-        return
-    for (feature, cut), alike in groupby(paths, key=lambda path: path[depth][:2]):
-        is_right = bins[feature].take(rows, mode="clip") > cut
-        for goes_right, onward in groupby(alike, key=lambda path: path[depth][2]):
-            yield from _members(list(onward), bins, rows.compress(is_right if goes_right else ~is_right), depth + 1)
 
+def grow_whole(batches: Iterator[pa.RecordBatch], work: Work) -> Iterator[pa.RecordBatch]:
+    """For one team whose part holds all the rows: finish its trees' open nodes."""
+    made = (row for tree, _, *located in _locate(batches, work) for row in work[0].finish(tree, *located))
+    return as_batches(made, NODES, 10_000)
 
-def _histogram(
-    bins: np.ndarray, features: np.ndarray, rows: np.ndarray, amounts: np.ndarray, repeats: np.ndarray, n_bins: int
-) -> np.ndarray:
-    counts = np.zeros((len(features), n_bins), complex)
-    for start in range(0, len(rows), _CACHED_ROWS):
-        some = rows[start : start + _CACHED_ROWS]
-        weights = amounts.take(some, mode="clip") * repeats.take(some, mode="clip")
-        for own, feature in zip(counts, features):
-            np.add.at(own, bins[feature].take(some, mode="clip").astype(np.intp), weights)
-    return counts
 
+def gather_evidence(batches: Iterator[pa.RecordBatch], work: Work) -> Iterator[pa.RecordBatch]:
+    """For one part and team: each open node's histogram, or its rows if the node is small."""
+    growth, batches = work[0], list(batches)
 
-def choose_splits(batches: Iterator[pa.RecordBatch], level: Level) -> Iterator[pa.RecordBatch]:
-    """Add up each node's histograms over the parts, and find its best allowed split for each forest.
+    def evidence(tree: int, node: OpenNode, sample: Sample, rows: np.ndarray) -> object:
+        if node.n <= growth.gathered_rows:
+            return sample.bins.take(rows, axis=1), sample.amounts[rows]
+        return growth.count(tree, node, sample, rows)
 
-    ``gain`` is the decrease in the sum of squared errors, and 0 if no allowed split lowers it.
-    """
-    choices = []
-    parts = (row for batch in batches for row in batch.to_pylist())
-    for (tree, place), own in groupby(parts, key=lambda row: (row["tree"], row["place"])):
-        features = level.features(tree, place)
-        left = sum(np.frombuffer(row["counts"], complex) for row in own).reshape(len(features), -1).cumsum(axis=1)
-        n_left, total_left = left.real, left.imag
-        n, total = n_left[0, -1], total_left[0, -1]
-        gains = (total_left - n_left * (total / n)) ** 2 * n / np.maximum(n_left * (n - n_left), 1)
-        gains *= gains > _NOISE * total**2 / n
-        smaller_side = np.minimum(n_left, n - n_left)
-        for forest, node, max_features, min_leaf in level.nodes[tree][place][1]:
-            allowed = gains[:max_features] * (smaller_side[:max_features] >= min_leaf)
-            drawn, cut = best = divmod(int(allowed.argmax()), level.n_bins)
-            split = features[drawn], cut, n_left[best], total_left[best], allowed[best]
-            choices.append((tree, place, forest, node, n, total, *split))
-    if choices:
-        yield as_batch(choices, CHOICES)
+    found = (
+        (tree, place, batches[0]["part"][0].as_py(), pickle.dumps(evidence(tree, node, sample, rows)))
+        for tree, place, node, sample, rows in _locate(batches, work)
+    )
+    return as_batches(found, EVIDENCE, 64)
+
+
+def weigh_evidence(batches: Iterator[pa.RecordBatch], work: Work) -> Iterator[pa.RecordBatch]:
+    """Combine what the parts found for each node, and split it once or finish its subtree."""
+    growth, nodes = work
+
+    def made() -> Iterator[tuple]:
+        sent = (row for batch in batches for row in zip(*batch.columns))
+        for (tree, place), own in groupby(sent, key=lambda row: (row[0].as_py(), row[1].as_py())):
+            node, evidence = nodes[tree][place], (pickle.loads(row[-1].as_buffer()) for row in own)
+            if node.n <= growth.gathered_rows:
+                sample = Sample(*map(np.hstack, zip(*evidence)))
+                yield from growth.finish(tree, node, sample, np.arange(len(sample.amounts)))
+            else:
+                yield from growth.split(tree, node, sum(evidence), place)
+
+    return as_batches(made(), NODES, 10_000)
+
+
+def _locate(batches: Iterable[pa.RecordBatch], work: Work) -> Iterator[tuple[int, int, OpenNode, Sample, np.ndarray]]:
+    """Tree, place, node, the part's sample and the node's rows in it, for the team's open nodes that have any."""
+    growth, nodes = work
+    shards = [shard for batch in batches for shard in batch.to_pylist()]
+    if not shards:
+        return
+    bins = np.hstack([np.frombuffer(shard.pop("bins"), np.uint8).reshape(len(growth.edges), -1) for shard in shards])
+    targets = {shard["shard"]: np.frombuffer(shard["target"]) for shard in shards}
+    once = 1 + 1j * np.concatenate(list(targets.values()))
+    for tree in list(nodes)[shards[0]["team"] :: growth.n_teams]:
+        repeats = np.concatenate([bootstrap(growth.seed, tree, shard, len(own)) for shard, own in targets.items()])
+        sample = Sample(bins, once * repeats)
+        for place, rows in _members(list(enumerate(node.path for node in nodes[tree])), sample, np.flatnonzero(repeats > 0)):
+            yield tree, place, nodes[tree][place], sample, rows
+
+
+def _members(
+    paths: Sequence[tuple[int, Path]], sample: Sample, rows: np.ndarray, depth: int = 0
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows at the end of each of the numbered, sorted paths, following shared splits once."""
+    for step, alike in groupby(paths, key=lambda entry: entry[1][depth : depth + 1]):
+        if not step:
+            yield from ((place, rows) for place, _ in alike)
+        elif len(onward := sample.follow(rows, step[0])):
+            yield from _members(list(alike), sample, onward, depth + 1)

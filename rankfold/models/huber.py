@@ -8,7 +8,6 @@ pass also sums the curvature, and damped Newton steps converge in a handful.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,8 +18,6 @@ from rankfold.models.shard import Shard
 from rankfold.models.training_set import Summaries, TrainingSet
 from rankfold.operators.folds import Fold
 
-log = logging.getLogger(__name__)
-
 EPSILON = 1.345
 RIDGE = 1e-4
 
@@ -85,31 +82,39 @@ def solve(training: TrainingSet, problems: Sequence[HuberProblem]) -> list[Linea
         sums = training.total(_loss_sums, trials, lambda first, second: [a + b for a, b in zip(first, second)])
         for i in trials:
             searches[i].advance(*sums[i])
-    else:
-        log.warning("A robust fit was still improving after %d passes", _MAX_PASSES)
+    if any(search.trial is not None for search in searches):
+        raise ArithmeticError(f"A robust fit did not converge in {_MAX_PASSES} passes")
     return [search.model() for search in searches]
 
 
 def _loss_sums(shard: Shard, trials: Mapping[int, tuple[HuberProblem, np.ndarray]]) -> Summaries:
-    """At each trial point (intercept, slopes, scale): the loss, its gradient and two curvatures.
+    """The sums at every trial point. Folds share their earlier rows, so each piece is widened once for all."""
+    stops = {key: shard.training(problem.fold).stop for key, (problem, _) in trials.items()}
+    start = 0
+    for features, target in shard.pieces(slice(0, max(stops.values()))):
+        for key, (problem, point) in trials.items():
+            if (n_rows := stops[key] - start) > 0:
+                yield key, _sums_at(point, problem.regressors(features[:, :n_rows]), target[:n_rows], problem.epsilon)
+        start += len(target)
+
+
+def _sums_at(point: np.ndarray, regressors: np.ndarray, target: np.ndarray, epsilon: float) -> list:
+    """At a point (intercept, slopes, scale): the loss, its gradient and two curvatures.
 
     The loss is curved only by inliers. Outliers get the curvature of reweighted least squares, which
     the search mixes in as far as it needs to keep its steps safe.
     """
-    for key, (problem, point) in trials.items():
-        scale, epsilon = point[-1], problem.epsilon
-        for features, target in shard.pieces(shard.training(problem.fold)):
-            regressors = problem.regressors(features)
-            z = (target - point[0] - point[1:-1] @ regressors) / scale
-            pull = z.clip(-epsilon, epsilon)
-            terms = np.vstack([np.ones_like(z), regressors, pull])
-            gradient = -2 * (terms @ pull)
-            gradient[-1] = len(z) - pull @ pull
-            is_outlier = z != pull
-            inliers = terms.compress(~is_outlier, axis=1)
-            outliers = terms.compress(is_outlier, axis=1) * np.sqrt(epsilon / np.abs(z[is_outlier]))
-            loss = scale * (len(z) + pull @ (2 * z - pull))
-            yield key, [loss, gradient, 2 / scale * (inliers @ inliers.T), 2 / scale * (outliers @ outliers.T)]
+    scale = point[-1]
+    z = (target - point[0] - point[1:-1] @ regressors) / scale
+    pull = z.clip(-epsilon, epsilon)
+    terms = np.vstack([np.ones_like(z), regressors, pull])
+    gradient = -2 * (terms @ pull)
+    gradient[-1] = len(z) - pull @ pull
+    is_outlier = z != pull
+    inliers = terms.compress(~is_outlier, axis=1)
+    outliers = terms.compress(is_outlier, axis=1) * np.sqrt(epsilon / np.abs(z[is_outlier]))
+    loss = scale * (len(z) + pull @ (2 * z - pull))
+    return [loss, gradient, 2 / scale * (inliers @ inliers.T), 2 / scale * (outliers @ outliers.T)]
 
 
 class _NewtonSearch:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -26,14 +26,21 @@ class HuberRegression:
 
     def fit(self, training: TrainingSet, folds: Sequence[Fold]) -> Iterable[tuple[Fold, LinearModel]]:
         places = {name: i for i, name in enumerate(training.layout.names)}
-        wanted = places if self.features is None else self.features
-        columns = np.array([places[name] for name in wanted if name in places], int)
+        wanted = [name for name in (places if self.features is None else self.features) if name in places]
+        columns = np.array([places[name] for name in wanted], int)
+        if not set(wanted) < set(training.layout.characteristics):
+            return zip(folds, self._solve(training, folds, columns))
+        with training.only(wanted) as narrow:
+            models = self._solve(narrow, folds, np.arange(len(wanted)))
+        return zip(folds, (replace(model, columns=columns) for model in models))
+
+    def _solve(self, training: TrainingSet, folds: Sequence[Fold], columns: np.ndarray) -> list[LinearModel]:
         # Centering changes only the intercept, which is not penalized, and steadies the solver.
         problems = [
             HuberProblem(fold, columns, moments.center[columns], np.ones(len(columns)), epsilon=self.epsilon)
             for fold, moments in training.moments(folds).items()
         ]
-        return zip(folds, solve(training, problems))
+        return solve(training, problems)
 
 
 class _TunedLinear:

@@ -7,13 +7,10 @@ with one row and column per feature.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
 
-log = logging.getLogger(__name__)
-
 _NET_TOLERANCE = 1e-9
 _NET_MAX_STEPS = 200_000
 
@@ -88,7 +85,7 @@ class Moments:
         """
         l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio)
         curvature = self.correlation + l2 * np.eye(len(self.center))
-        step = 1 / max(np.abs(curvature).sum(axis=1).max(initial=0), 1)
+        step = 1 / np.linalg.eigvalsh(curvature).max(initial=1)
         tolerance = _NET_TOLERANCE * np.sqrt(self.target_variance) * step
         slopes = ahead = np.zeros(len(self.center))
         streak = 0
@@ -100,6 +97,6 @@ class Moments:
             streak = 0 if (ahead - slopes) @ (slopes - previous) > 0 else streak + 1
             ahead = slopes + streak / (streak + 3) * (slopes - previous)
         else:
-            log.warning("The elastic net with alpha %g stopped short of its tolerance", alpha)
+            raise ArithmeticError(f"The elastic net with alpha {alpha:g} did not converge in {_NET_MAX_STEPS} steps")
         penalty = l1 * np.abs(slopes).sum() + l2 * (slopes @ slopes) / 2
         return slopes, self.mean_squared_error(slopes) / 2 + float(penalty)

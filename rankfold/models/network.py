@@ -39,6 +39,11 @@ class Network:
         self.weights, self.scales, self.shifts = (values[kind] for kind in kinds)
         self.weight_slopes, self.scale_slopes, self.shift_slopes = (slopes[kind] for kind in kinds)
 
+    @property
+    def n_steps(self) -> float:
+        """How many Adam steps it has taken."""
+        return float(self._steps[0])
+
     def initialize(self, seed: int) -> Network:
         """Draw weights uniformly within one over the root of their layer's inputs."""
         random = np.random.default_rng(seed)
@@ -52,8 +57,8 @@ class Network:
     def backpropagate(self, first: np.ndarray, target: np.ndarray, dropout: float, random: np.random.Generator) -> None:
         """Fill ``gradient`` for the mean squared error of a batch, except for the first weights.
 
-        ``first`` holds the first linear layer's output and is overwritten with the gradient there. The
-        caller does that layer's two large products, for all members of an ensemble at once.
+        ``first`` holds the first linear layer's output and is overwritten with the gradient there, from
+        which the caller, who holds the features, gets that of the first weights.
         """
         n_rows, kept, blocks = len(target), 1 - dropout, []
         centered, active, ones = first, None, np.ones(n_rows, first.dtype)
@@ -98,7 +103,7 @@ class Network:
         first, second = _ADAM_DECAYS
         self._momentum += (1 - first) * (gradient - self._momentum)
         self._energy += (1 - second) * (gradient * gradient - self._energy)
-        steps = float(self._steps[0])
+        steps = self.n_steps
         spread = np.sqrt(self._energy / (1 - second**steps)) + _ADAM_EPSILON
         self._trained -= rate / (1 - first**steps) * self._momentum / spread
 

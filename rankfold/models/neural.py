@@ -1,8 +1,9 @@
 """Ensembles of feed-forward networks, trained with one Spark pass per epoch.
 
-In an epoch every shard takes the same number of Adam steps as a single machine would, each on its
-share of a batch, and the shards' results are averaged by their rows (McMahan et al., 2017). The same
-pass measures the validation loss of the epoch before, for all members of all folds still training.
+A fold's rows are divided into *parts* of a fixed size. In an epoch, each member takes Adam steps on
+full-size batches through every part, and its results from the parts are averaged by their rows (McMahan
+et al., 2017). With one part, that is plain sequential training. The same pass measures the validation
+loss of the epoch before. A member depends on its seed and the rows, not on the cluster or its company.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ import numpy as np
 
 from rankfold.models.network import Network
 from rankfold.models.shard import Shard
-from rankfold.models.training_set import Summaries, TrainingSet
+from rankfold.models.training_set import Shards, Summaries, TrainingSet
 from rankfold.operators.folds import Fold
 
-# On many shards a share of a batch would get too small to normalize, so batches grow instead.
-_MIN_BATCH_SHARE = 1024
+# Fewer rows than this, summed over its members, are not worth a task of their own.
+_MIN_TASK_ROWS = 65_536
 _STAND_IN_VALIDATION_ROWS = 100
 _PROBE_ROWS = 1000
 
@@ -105,6 +106,7 @@ class NeuralEnsemble:
     rate: float = 1e-3
     l1_penalty: float = 1e-5
     weight_decay: float = 1e-5
+    part_rows: int = 200_000
 
     def fit(self, training: TrainingSet, folds: Sequence[Fold]) -> Iterator[tuple[Fold, Ensemble]]:
         for fold, members in self.train(training, folds):
@@ -116,33 +118,51 @@ class NeuralEnsemble:
 
     def train(self, training: TrainingSet, folds: Sequence[Fold]) -> Iterator[tuple[Fold, list[Member]]]:
         """Yield each fold's members, in seed order, once the last of them has stopped."""
-        n_features = len(training.layout.names)
+        n_parts = {fold: min(math.ceil(fold.n_train / self.part_rows), training.n_shards) for fold in folds}
+        spare_cores = math.ceil(training.cores / sum(n_parts.values()))
+        crews, n_tasks = [], 0
+        for fold in folds:
+            n_teams = min(spare_cores, self.n_members, math.ceil(self.n_members * fold.n_train / _MIN_TASK_ROWS))
+            crews.append(_Crew(fold, n_tasks, n_parts[fold], n_teams))
+            n_tasks += n_parts[fold] * n_teams
+        unvalidated = [fold for fold in folds if not fold.n_validation]
+        stand_ins = {fold: training.first_rows(fold, _STAND_IN_VALIDATION_ROWS) for fold in unvalidated}
+
+        def route(shard: Shard) -> list[tuple[int, slice]]:
+            return [delivery for crew in crews for delivery in crew.route(shard)]
+
+        with training.regroup(n_tasks, route, np.float32) as parts:
+            yield from self._run_epochs(parts, crews, stand_ins)
+
+    def _run_epochs(
+        self, parts: Shards, crews: Sequence[_Crew], stand_ins: Mapping[Fold, Shard]
+    ) -> Iterator[tuple[Fold, list[Member]]]:
+        n_features = len(parts.layout.names)
         seeds = range(self.first_seed, self.first_seed + self.n_members)
         members = {
-            fold: [Member(seed, Network(n_features, self.widths).initialize(seed).state) for seed in seeds]
-            for fold in folds
+            crew: [Member(seed, Network(n_features, self.widths).initialize(seed).state) for seed in seeds]
+            for crew in crews
         }
-        unvalidated = [fold for fold in folds if not fold.n_validation]
-        stand_ins = {fold: training.first_rows(fold, _STAND_IN_VALIDATION_ROWS) for fold in unvalidated}
         running, epochs_done = dict(members), 0
         while running:
-            states = {fold: {member.seed: member.state for member in own} for fold, own in running.items()}
-            sums = training.total(_epoch, (self, epochs_done, states))
-            for fold in states:
+            states = {crew: {member.seed: member.state for member in own} for crew, own in running.items()}
+            sums = parts.total(_epoch, (self, epochs_done, states))
+            for crew in states:
+                fold = crew.fold
                 if epochs_done:
-                    losses = (
-                        _stand_in_losses(self, stand_ins[fold], states[fold])
-                        if fold in stand_ins
-                        else sums[fold.test_year, "errors"] / fold.n_validation
-                    )
-                    for member, loss in zip(running[fold], losses.tolist()):
+                    for member in running[crew]:
+                        loss = (
+                            _stand_in_loss(self, stand_ins[fold], member)
+                            if fold in stand_ins
+                            else sums[fold.test_year, member.seed, "errors"] / fold.n_validation
+                        )
                         member.record(loss, self.min_gain)
-                    running[fold] = [member for member in running[fold] if self._goes_on(member)]
-                for member in running[fold]:
-                    member.state = sums[fold.test_year, member.seed]
-                if not running[fold]:
-                    del running[fold]
-                    yield fold, members[fold]
+                    running[crew] = [member for member in running[crew] if self._goes_on(member)]
+                for member in running[crew]:
+                    member.state = sums[fold.test_year, member.seed, "state"]
+                if not running[crew]:
+                    del running[crew]
+                    yield fold, members[crew]
             epochs_done += 1
 
     def _goes_on(self, member: Member) -> bool:
@@ -150,49 +170,62 @@ class NeuralEnsemble:
         return epochs < self.max_epochs and epochs - member.improved_epochs[-1] < self.patience
 
 
-def _epoch(shard: Shard, request: tuple[NeuralEnsemble, int, Mapping[Fold, Mapping[int, np.ndarray]]]) -> Summaries:
-    """Per fold, the shard's part of each member's validation errors now, and of its next state."""
-    recipe, epochs_done, folds = request
-    for fold, states in folds.items():
-        if epochs_done:
-            yield (fold.test_year, "errors"), _squared_errors(recipe, shard, shard.validation(fold), states)
+@dataclass(frozen=True)
+class _Crew:
+    """A fold's tasks, numbered from ``first``: each part of its rows, once per *team* that shares out the members."""
+
+    fold: Fold
+    first: int
+    n_parts: int
+    n_teams: int
+
+    def route(self, shard: Shard) -> list[tuple[int, slice]]:
+        first, rows = self.first + shard.number % self.n_parts * self.n_teams, shard.rows_before(self.fold.test_year)
+        return [(first + team, slice(0, rows)) for team in range(self.n_teams)]
+
+
+def _epoch(shard: Shard, request: tuple[NeuralEnsemble, int, Mapping[_Crew, Mapping[int, np.ndarray]]]) -> Summaries:
+    """For one part and team: the part's share of each member's validation errors now, and of its next state."""
+    recipe, epochs_done, crews = request
+    for crew, states in crews.items():
+        fold, (part, team) = crew.fold, divmod(shard.number - crew.first, crew.n_teams)
+        if not 0 <= part < crew.n_parts:
+            continue
         n_rows = shard.training(fold).stop
-        if n_rows and epochs_done < recipe.max_epochs:
-            for seed, network in zip(states, _train_on(recipe, shard, fold, epochs_done + 1, states)):
-                yield (fold.test_year, seed), network.state * (n_rows / fold.n_train)
-
-
-def _squared_errors(recipe: NeuralEnsemble, shard: Shard, rows: slice, states: Mapping[int, np.ndarray]) -> np.ndarray:
-    n_features = len(shard.layout.names)
-    ensemble = Ensemble([Network(n_features, recipe.widths, state) for state in states.values()])
-    total = np.zeros(len(states))
-    for features, target in shard.pieces(rows, size=1024, dtype=np.float32):
-        total += np.square(ensemble.member_predictions(features) - target).sum(axis=1)
-    return total
-
-
-def _stand_in_losses(recipe: NeuralEnsemble, rows: Shard, states: Mapping[int, np.ndarray]) -> np.ndarray:
-    return _squared_errors(recipe, rows, slice(0, len(rows.target)), states) / len(rows.target)
-
-
-def _train_on(
-    recipe: NeuralEnsemble, shard: Shard, fold: Fold, epoch: int, states: Mapping[int, np.ndarray]
-) -> list[Network]:
-    """One epoch over the shard's training rows. Members see the same batches, which are widened once."""
-    n_features, n_rows = len(shard.layout.names), shard.training(fold).stop
-    networks = [Network(n_features, recipe.widths, state) for state in states.values()]
-    dice = [np.random.default_rng([seed, epoch, shard.number]) for seed in states]
-    order = np.random.default_rng([recipe.first_seed, epoch, shard.number, 1]).permutation(n_rows)
-    most_steps = max(n_rows // min(_MIN_BATCH_SHARE, recipe.batch_rows), 1)
-    n_steps = min(math.ceil(fold.n_train / recipe.batch_rows), most_steps)
-    inputs, target = shard.inputs[:, :n_rows].astype(np.float32), shard.target[:n_rows].astype(np.float32)
-    for batch in np.array_split(order, n_steps):
-        batch.sort()
-        features, wanted = shard.layout.expand(inputs.take(batch, axis=1)), target[batch]
-        first = np.vstack([network.weights[0] for network in networks]) @ features
-        for network, own, random in zip(networks, np.split(first, len(networks)), dice):
-            network.backpropagate(own, wanted, recipe.dropout, random)
-        for network, slopes in zip(networks, np.split(first @ features.T, len(networks))):
-            network.weight_slopes[0][:] = slopes
-            network.descend(recipe.rate, recipe.l1_penalty, recipe.weight_decay)
-    return networks
+        # One row per observation, because batches are drawn by observation.
+        observations = np.ascontiguousarray(shard.values[1:, :n_rows].T)
+        for seed in list(states)[team :: crew.n_teams]:
+            network = Network(len(shard.layout.names), recipe.widths, states[seed])
+            if epochs_done:
+                yield (fold.test_year, seed, "errors"), _squared_errors(network, shard, shard.validation(fold))
+            if epochs_done < recipe.max_epochs:
+                dice = np.random.default_rng([seed, epochs_done + 1, part])
+                for batch in shuffled_batches(n_rows, recipe.batch_rows, dice):
+                    rows = observations.take(batch, axis=0).T
+                    _take_step(recipe, network, shard.layout.expand(rows[1:]), rows[0], dice)
+                yield (fold.test_year, seed, "state"), network.state * (n_rows / fold.n_train)
+
+
+def shuffled_batches(n_rows: int, batch_rows: int, dice: np.random.Generator) -> list[np.ndarray]:
+    """All row numbers in full batches, and the rest in a last one."""
+    order = dice.permutation(n_rows)
+    return [order[start : start + batch_rows] for start in range(0, n_rows, batch_rows)]
+
+
+def _take_step(
+    recipe: NeuralEnsemble, network: Network, features: np.ndarray, target: np.ndarray, dice: np.random.Generator
+) -> None:
+    first = network.weights[0] @ features
+    network.backpropagate(first, target, recipe.dropout, dice)
+    network.weight_slopes[0][:] = first @ features.T
+    network.descend(recipe.rate, recipe.l1_penalty, recipe.weight_decay)
+
+
+def _squared_errors(network: Network, shard: Shard, rows: slice) -> float:
+    frozen, pieces = Ensemble([network]), shard.pieces(rows, size=1024, dtype=np.float32)
+    return sum(float(np.square(frozen.predict(features) - target).sum()) for features, target in pieces)
+
+
+def _stand_in_loss(recipe: NeuralEnsemble, rows: Shard, member: Member) -> float:
+    network = Network(len(rows.layout.names), recipe.widths, member.state)
+    return _squared_errors(network, rows, slice(0, len(rows.target))) / len(rows.target)

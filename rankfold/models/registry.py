@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from rankfold.models.forest import RandomForest
 from rankfold.models.linear import ComponentRegression, ElasticNetHuber, HuberRegression
 from rankfold.models.neural import NeuralEnsemble
-from rankfold.models.training_set import TrainingSet
+from rankfold.models.training_set import TrainingSet, with_predictions
+from rankfold.operators.features import FeatureLayout
 from rankfold.operators.folds import Fold
 
 
-class Model(Protocol):
+class SmallModel(Protocol):
+    """A model whose size does not grow with the rows, so that every task can have a copy."""
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """One prediction per column of a feature-by-row matrix. Runs inside tasks."""
 
@@ -22,6 +26,26 @@ class Model(Protocol):
         """The importance of each feature that the model uses, on the model's own scale."""
 
 
+@runtime_checkable
+class StoredModel(Protocol):
+    """A model that lives in a table, and brings its parts and the rows together itself."""
+
+    def score(self, rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+        """The panel rows with their ``y_true`` and a one-entry array ``predictions``."""
+
+    def importances(self, names: Sequence[str]) -> Mapping[str, float | None]: ...
+
+
+Model = SmallModel | StoredModel
+
+
+def score(model: Model, rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """The panel rows with their target ``y_true`` and the model's ``y_pred``."""
+    is_stored = isinstance(model, StoredModel)
+    scored = model.score(rows, layout) if is_stored else with_predictions(rows, layout, [model.predict])
+    return scored.selectExpr("* EXCEPT (predictions)", "predictions[0] AS y_pred")
+
+
 class Learner(Protocol):
     """A recipe for a model. Its ``repr`` must spell out its settings: stored folds are reused by it."""
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -14,6 +13,7 @@ from rankfold.operators.folds import Fold
 
 # Rows widened at a time; small enough for the result to stay in the processor's cache.
 PIECE_ROWS = 4096
+BLOCKS = "shard int, n_rows int, block binary"
 
 
 class Shard:
@@ -21,6 +21,7 @@ class Shard:
 
     def __init__(self, number: int, values: np.ndarray, layout: FeatureLayout):
         self.number = number
+        self.values = values
         self.layout = layout
         self.years, self.target, self.inputs = values[0], values[1], values[2:]
 
@@ -47,14 +48,16 @@ def matrix_of(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1).T
 
 
-def unpack_shards(batches: Iterable[pa.RecordBatch], layout: FeatureLayout) -> Iterator[Shard]:
-    """Reassemble the shards of a task, one at a time, from ``(shard, n_rows, block)`` rows."""
-    # A worker collects garbage after every task, and walking its imported libraries takes longer than a
-    # short pass does. Fits make hundreds of passes, so those objects are exempted, once per worker.
-    if not gc.get_freeze_count():
-        gc.freeze()
+def pack_block(shard: int, values: np.ndarray) -> pa.RecordBatch:
+    """Some of a shard's rows as one binary value, so that later passes need not convert rows one by one."""
+    schema = pa.schema({"shard": pa.int32(), "n_rows": pa.int32(), "block": pa.binary()})
+    return pa.record_batch([[shard], [values.shape[1]], [values.tobytes()]], schema=schema)
+
+
+def unpack_shards(batches: Iterable[pa.RecordBatch], layout: FeatureLayout, dtype: type) -> Iterator[Shard]:
+    """Reassemble the shards of a task, one at a time, from their blocks."""
     blocks = (
-        (shard.as_py(), np.frombuffer(block.as_buffer()).reshape(-1, n_rows.as_py()))
+        (shard.as_py(), np.frombuffer(block.as_buffer(), dtype).reshape(-1, n_rows.as_py()))
         for batch in batches
         for shard, n_rows, block in zip(*batch.columns)
     )

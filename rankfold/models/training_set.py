@@ -8,7 +8,7 @@ import pickle
 import threading
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfold.models.moments import Moments, merge_moments, moments_of
-from rankfold.models.shard import Shard, matrix_of, unpack_shards
+from rankfold.models.shard import BLOCKS, Shard, matrix_of, pack_block, unpack_shards
 from rankfold.operators.features import FeatureLayout
 from rankfold.operators.folds import Fold
-from rankfold.settings import max_task_rows
 
+# Random draws follow the shards, so their number depends on the number of rows and on nothing else.
+_SHARD_ROWS = 65_536
 _MIN_SHARD_ROWS = 4096
-# A task takes several shards, whose results it merges, once there are this many tasks for each core.
-_TASKS_PER_CORE = 4
+_SMALL_PANEL_SHARDS = 8
+# Past this many tasks, each takes several shards and merges their results.
+_SINGLE_SHARD_TASKS = 4096
 _MAX_SHARDS_PER_TASK = 32
 # The most partial results that one task, or the coordinating process, has to merge.
 _MERGE_FAN_IN = 16
@@ -33,53 +35,57 @@ _PARTIAL = "part int, sums binary"
 Summaries = Iterable[tuple[Hashable, Any]]
 
 
-class TrainingSet:
-    """The training and validation rows of a panel's folds, cached for repeated passes.
+class Shards:
+    """Numbered shards, cached by the first pass over them. As a context manager, it releases the cache."""
 
-    Rows go to shards by a hash of stock and month, so no crowded month, stock or industry can
-    unbalance them, and are sorted there, so a shard that is rebuilt after an executor is lost is
-    identical. Gaps count as 0. Use it as a context manager, which releases the cache.
-    """
-
-    def __init__(self, rows: DataFrame, layout: FeatureLayout, last_fold: Fold, n_shards: int | None = None):
-        self.spark = rows.sparkSession
+    def __init__(self, blocks: DataFrame, layout: FeatureLayout, n_shards: int, dtype: type = np.float64):
+        self.spark = blocks.sparkSession
         self.layout = layout
-        self.n_shards = n_shards or max(
-            math.ceil((last_fold.n_train + last_fold.n_validation) / max_task_rows(self.spark)),
-            min(self.spark.sparkContext.defaultParallelism, last_fold.n_train // _MIN_SHARD_ROWS),
-        )
-        self._rows = rows.where(f"year < {last_fold.test_year}").selectExpr(
-            "month_end",
-            "permno",
-            "year",
-            f"concat(array(double(year), nvl(ret_excess, 0D)), {layout.inputs()}) AS entries",
-        )
-        self._blocks = (
-            self._rows.repartition(self.n_shards, "permno", "month_end")
-            .sortWithinPartitions("month_end", "permno")
-            .select("entries")
-            .mapInArrow(_pack, "shard int, n_rows int, block binary")
-            .persist()
-        )
-        self._blocks.count()
-        # Read only now, when a cluster that grows on demand has had a reason to grow.
-        self.cores = self.spark.sparkContext.defaultParallelism
-        self._n_tasks = min(self.n_shards, max(_TASKS_PER_CORE * self.cores, self.n_shards // _MAX_SHARDS_PER_TASK))
-        self._moments: dict[Fold, Moments] = {}
-        self._moments_lock = threading.Lock()
+        self.n_shards = n_shards
+        self._blocks, self._dtype = blocks.persist(), dtype
+        self._n_tasks = min(n_shards, max(_SINGLE_SHARD_TASKS, n_shards // _MAX_SHARDS_PER_TASK))
+        self._is_cached, self._cache_lock = False, threading.Lock()
 
-    def __enter__(self) -> TrainingSet:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
+    @property
+    def cores(self) -> int:
+        """How widely work is worth spreading just now. No result depends on it."""
+        return self.spark.sparkContext.defaultParallelism
+
     def map_shards(self, convert: Callable[[Iterator[Shard]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that ``convert`` makes of each task's shards."""
-        layout, blocks = self.layout, self._blocks
+        layout, blocks, dtype = self.layout, self._blocks, self._dtype
+        with self._cache_lock:
+            if not self._is_cached:
+                blocks.count()
+                self._is_cached = True
         if self._n_tasks < self.n_shards:
             blocks = blocks.coalesce(self._n_tasks)
-        return blocks.mapInArrow(lambda batches: convert(unpack_shards(batches, layout)), schema)
+        return blocks.mapInArrow(lambda batches: convert(unpack_shards(batches, layout, dtype)), schema)
+
+    def regroup(self, n_shards: int, route: Callable[[Shard], Iterable[tuple[int, slice]]], dtype: type) -> Shards:
+        """New shards, made of the rows that ``route`` sends from each of these to each new number."""
+        layout = self.layout
+
+        def send(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
+            for shard in shards:
+                for number, rows in route(shard):
+                    if rows.start < rows.stop:
+                        block = pack_block(number, shard.values[:, rows].astype(dtype))
+                        yield block.append_column("origin", pa.array([shard.number]))
+
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in unpack_shards(batches, layout, dtype):
+                yield pack_block(shard.number, shard.values.take(shard.years.argsort(kind="stable"), axis=1))
+
+        sent = self.map_shards(send, f"{BLOCKS}, origin long").repartitionById(n_shards, F.col("shard"))
+        blocks = sent.sortWithinPartitions("shard", "origin").drop("origin").mapInArrow(join, BLOCKS)
+        return Shards(blocks, layout, n_shards, dtype)
 
     def total(
         self, summarize: Callable[[Shard, Any], Summaries], state: Any, merge: Callable[[Any, Any], Any] = operator.add
@@ -105,6 +111,36 @@ class TrainingSet:
                 )
             return _merged(_pairs_in(partials.toArrow().to_batches()), merge)
 
+
+class TrainingSet(Shards):
+    """The training and validation ``rows`` of a panel's folds, in shards for repeated passes.
+
+    Rows go to shards by a hash of stock and month, so no crowded month, stock or industry can
+    unbalance them, and are sorted there, so a shard that is rebuilt after an executor is lost is
+    identical. Gaps count as 0.
+    """
+
+    def __init__(self, rows: DataFrame, layout: FeatureLayout, last_fold: Fold, n_shards: int | None = None):
+        n_shards = n_shards or max(
+            math.ceil((last_fold.n_train + last_fold.n_validation) / _SHARD_ROWS),
+            min(_SMALL_PANEL_SHARDS, last_fold.n_train // _MIN_SHARD_ROWS),
+        )
+        self.rows, self._last_fold = rows.where(f"year < {last_fold.test_year}"), last_fold
+        self._entries = self.rows.selectExpr(
+            "month_end",
+            "permno",
+            "year",
+            f"concat(array(double(year), nvl(ret_excess, 0D)), {layout.inputs()}) AS entries",
+        )
+        in_order = self._entries.repartition(n_shards, "permno", "month_end").sortWithinPartitions("month_end", "permno")
+        super().__init__(in_order.select("entries").mapInArrow(_pack, BLOCKS), layout, n_shards)
+        self._moments: dict[Fold, Moments] = {}
+        self._moments_lock = threading.Lock()
+
+    def only(self, characteristics: Sequence[str]) -> TrainingSet:
+        """A new training set of the same rows, which reads no features but these."""
+        return TrainingSet(self.rows, FeatureLayout(characteristics), self._last_fold, self.n_shards)
+
     def moments(self, folds: Sequence[Fold]) -> dict[Fold, Moments]:
         """Means and covariances of each fold's training rows. Every row is read once for all folds."""
         with self._moments_lock:
@@ -121,7 +157,7 @@ class TrainingSet:
 
     def first_rows(self, fold: Fold, count: int) -> Shard:
         """The fold's earliest ``count`` training rows, by month and stock."""
-        rows = self._rows.where(f"year <= {fold.last_train_year}").orderBy("month_end", "permno").limit(count)
+        rows = self._entries.where(f"year <= {fold.last_train_year}").orderBy("month_end", "permno").limit(count)
         return Shard(0, np.array([row.entries for row in rows.collect()]).T, self.layout)
 
 
@@ -156,12 +192,8 @@ def with_predictions(
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One binary block per batch, so that later passes need not convert rows one by one."""
     shard = TaskContext.get().partitionId()
-    schema = pa.schema({"shard": pa.int32(), "n_rows": pa.int32(), "block": pa.binary()})
-    for batch in batches:
-        if batch.num_rows:
-            yield pa.record_batch([[shard], [batch.num_rows], [matrix_of(batch["entries"]).tobytes()]], schema=schema)
+    return (pack_block(shard, matrix_of(batch["entries"])) for batch in batches if batch.num_rows)
 
 
 def _added_moments(shard: Shard, folds: Sequence[Fold]) -> Summaries:

@@ -28,12 +28,17 @@ class Candidate:
 
 
 def validate(training: TrainingSet, candidates: Sequence[Candidate]) -> list[Candidate]:
-    """Score all candidates in one pass and mark each fold's best.
+    """Score all candidates in one pass and mark each fold's best. Nothing is refitted."""
+    sums = training.total(_validation_sums, candidates) if candidates else {}
+    return mark_best(candidates, [sums.get(i, (0, 0)) for i in range(len(candidates))])
+
 
-    The earliest wins ties, and also when there is nothing to score on. Nothing is refitted.
+def mark_best(candidates: Sequence[Candidate], sums: Sequence[tuple[float, float]]) -> list[Candidate]:
+    """Mark each fold's best, given each candidate's sums of squared validation errors and targets.
+
+    The earliest wins ties, and also when there is nothing to score on.
     """
-    sums = training.total(_validation_sums, candidates) if candidates else {}
-    scores = [float(1 - sums[i][0] / sums[i][1]) if i in sums and sums[i][1] else None for i in range(len(candidates))]
+    scores = [float(1 - errors / targets) if targets else None for errors, targets in sums]
     winners = set()
     for fold in {candidate.fold for candidate in candidates}:
         own = {i: scores[i] or 0.0 for i, candidate in enumerate(candidates) if candidate.fold == fold}
@@ -52,15 +57,3 @@ def _validation_sums(shard: Shard, candidates: Sequence[Candidate]) -> Summaries
                 if candidate.fold == fold:
                     errors = target - candidate.model.predict(features)
                     yield i, np.array([errors @ errors, target @ target])
-
-
-def training_errors(training: TrainingSet, fold: Fold, models: Sequence[Any]) -> list[float]:
-    """Each model's mean squared error on the fold's training rows, from one pass."""
-
-    def squared_errors(shard: Shard, fitted: Sequence[Any]) -> Summaries:
-        for features, target in shard.pieces(shard.training(fold), _SCORING_ROWS):
-            for i, model in enumerate(fitted):
-                yield i, float(np.square(target - model.predict(features)).sum())
-
-    sums = training.total(squared_errors, models)
-    return [sums[i] / fold.n_train for i in range(len(models))]

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from rankfold.concurrency import map_concurrently
 from rankfold.functions.frames import small_frame
-from rankfold.models import LEARNERS, Model, TrainingSet, with_predictions
+from rankfold.models import LEARNERS, Model, TrainingSet, score, with_predictions
 from rankfold.models.linear import SELECTION_THRESHOLD
 from rankfold.models.neural import observed_importances
-from rankfold.models.tuning import Candidate, chosen, training_errors
+from rankfold.models.tuning import Candidate, chosen
 from rankfold.operators.folds import Fold, FoldRule
 from rankfold.plans.panel import Panel
 from rankfold.queries.panel import full_panel
@@ -220,12 +220,12 @@ def forest_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def grid(latest: _Latest) -> Iterable[tuple]:
         fold = latest.fold
-        candidates = LEARNERS["RF"].candidates(latest.training, fold)
-        errors = training_errors(latest.training, fold, [each.model for each in candidates])
-        for position, (each, error) in enumerate(zip(candidates, errors), 1):
+        candidates, forests = LEARNERS["RF"].candidates(latest.training, fold)
+        sums = forests.squared_errors(latest.panel.rows.where(f"year <= {fold.last_train_year}"), latest.panel.layout)
+        for position, (each, n_leaves, (errors, _)) in enumerate(zip(candidates, forests.leaf_counts(), sums), 1):
             settings = each.settings["max_features"], each.settings["min_leaf"]
-            sizes = fold.n_train, fold.n_validation, each.model.n_leaves
-            yield position, *settings, *sizes, error, each.val_r2, each.chosen
+            sizes = fold.n_train, fold.n_validation, n_leaves
+            yield position, *settings, *sizes, errors / fold.n_train, each.val_r2, each.chosen
 
     schema = (
         "grid_position int, max_features int, min_leaf int, n_train bigint, n_validation bigint, "
@@ -238,7 +238,10 @@ def random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Every row's prediction from the full-size forest with the tuned settings."""
 
     def predictions(latest: _Latest) -> DataFrame:
-        return latest.score_candidates([LEARNERS["RF"].tuned(latest.training, latest.fold)])
+        best = LEARNERS["RF"].tuned(latest.training, latest.fold)
+        settings = (f"{value} AS {name}" for name, value in best.settings.items())
+        scored = score(best.model, latest.panel.rows, latest.panel.layout)
+        return scored.selectExpr("*", f"{latest.fold.role()} AS fold_role", *settings)
 
     schema = (
         "permno bigint, month_end date, fold_role string, y_true double, max_features int, min_leaf int, y_pred double"

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
-from rankfold.models import with_predictions
+from rankfold.models import TrainingSet, with_predictions
 from rankfold.models.linear import ComponentRegression, ElasticNetHuber, HuberRegression
 from tests.brute_force import brute_force_huber, huber_objective, standardize
 from tests.planted_panel import LAYOUT, PlantedPanel, r2
@@ -134,3 +135,19 @@ def test_first_candidate_wins_without_validation_rows(spark):
     with planted.training_set(2) as training:
         candidates = ComponentRegression(component_counts=(2, 8)).candidates(training, [planted.fold])
     assert [(candidate.val_r2, candidate.chosen) for candidate in candidates] == [(None, True), (None, False)]
+
+
+def test_a_subset_of_characteristics_needs_no_other_column(planted):
+    unreadable = planted.panel.rows.repartition(2).withColumn("noise", F.expr("double(raise_error('read'))"))
+    with TrainingSet(unreadable, LAYOUT, planted.fold) as training:
+        [(_, model)] = HuberRegression(features=("bm", "mvel1")).fit(training, [planted.fold])
+    assert r2(model, *planted.held_out()) > 0.15
+
+
+@pytest.mark.parametrize(
+    "limit, learner", [("huber._MAX_PASSES", HuberRegression()), ("moments._NET_MAX_STEPS", ElasticNetHuber())]
+)
+def test_a_fit_that_does_not_converge_fails(planted, training, monkeypatch, limit, learner):
+    monkeypatch.setattr(f"rankfold.models.{limit}", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        list(learner.fit(training, [planted.fold]))

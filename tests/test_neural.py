@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from rankfold.models.network import Network
-from rankfold.models.neural import Ensemble, NeuralEnsemble, observed_importances
+from rankfold.models.neural import Ensemble, NeuralEnsemble, observed_importances, shuffled_batches
+from rankfold.models.training_set import Shards
 from tests.planted_panel import LAYOUT, PlantedPanel, r2
 
 QUICK = NeuralEnsemble(widths=(8, 4), batch_rows=128, patience=2, n_members=3, max_epochs=25, rate=0.02, min_gain=2e-5)
@@ -95,9 +97,36 @@ def test_ensemble_finds_the_planted_signal(planted, training, members):
     assert_allclose(list(observed_importances(training, planted.fold, ensemble).values()), totals / totals.sum())
 
 
-def test_a_network_trains_alike_alone_and_in_company(planted, training, members):
-    alone = dict(replace(QUICK, n_members=1, max_epochs=2).train(training, planted.folds))[planted.fold][0]
-    assert_allclose(alone.losses, members[0].losses[:2], rtol=1e-3)
+@pytest.mark.parametrize("place", [0, 1])
+def test_a_network_trains_alike_alone_and_in_company(planted, training, members, place):
+    recipe = replace(QUICK, first_seed=members[place].seed, n_members=1, max_epochs=2)
+    [alone] = dict(recipe.train(training, planted.folds))[planted.fold]
+    assert alone.losses == members[place].losses[:2]
+
+
+def test_networks_are_the_same_on_any_cluster(planted, training, monkeypatch):
+    def losses(cores: int) -> list:
+        monkeypatch.setattr(Shards, "cores", cores)
+        [(_, trained)] = replace(QUICK, max_epochs=2, part_rows=2500).train(training, [planted.fold])
+        return [member.losses for member in trained]
+
+    monkeypatch.setattr("rankfold.models.neural._MIN_TASK_ROWS", 1)
+    assert losses(1) == losses(28)
+
+
+def test_batches_are_full_and_cover_every_row_once():
+    batches = shuffled_batches(45_000, 20_000, np.random.default_rng(0))
+    assert list(map(len, batches)) == [20_000, 20_000, 5000]
+    assert np.sort(np.concatenate(batches)).tolist() == list(range(45_000))
+
+
+@pytest.mark.parametrize("n_parts", [1, 4])
+def test_many_shards_leave_the_batch_size_alone(planted, n_parts):
+    recipe = replace(QUICK, n_members=1, max_epochs=1, part_rows=math.ceil(planted.fold.n_train / n_parts))
+    with planted.training_set(28) as training:
+        [(_, [member])] = recipe.train(training, [planted.fold])
+    full_batches = planted.fold.n_train / n_parts / recipe.batch_rows
+    assert full_batches <= Network(WIDTH, recipe.widths, member.kept_state).n_steps < full_batches + 1.1
 
 
 def test_first_training_rows_stand_in_for_missing_validation(spark):
