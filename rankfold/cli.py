@@ -10,12 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rankfold.models import LEARNERS
+from rankfold.operators.folds import FoldRule
+from rankfold.operators.portfolios import WEIGHTINGS, PortfolioRule
 from rankfold.plans.characteristics import store_csv_delivery, store_spliced
 from rankfold.plans.landing import describe, land_sources
 from rankfold.plans.panel import PanelOptions
-from rankfold.plans.study import report_period, run_study
+from rankfold.plans.study import lag_folder, report_period, run_study
 from rankfold.session import start_session
-from rankfold.settings import CHARACTERISTICS, EARLY_WINDOW, STUDY_WINDOW, DateWindow
+from rankfold.settings import EARLY_WINDOW, STUDY_WINDOW, DateWindow
 from rankfold.sources import RawTables
 from rankfold.sources.csv_files import CsvLines
 from rankfold.storage import Workspace
@@ -37,7 +39,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--start", type=date.fromisoformat, default=STUDY_WINDOW.start, help="first day of the sample")
     option("--end", type=date.fromisoformat, nargs="+", default=[EARLY_WINDOW.end, STUDY_WINDOW.end], help="last days")
     option("--models", nargs="+", choices=LEARNERS, default=list(LEARNERS))
-    option("--characteristics", nargs="+", default=CHARACTERISTICS, help="the characteristics to use, in order")
+    option("--characteristics", nargs="+", help="the characteristics to use, in order (default: every numeric column)")
+    option("--min-stocks", type=int, default=PanelOptions.min_stocks, help="months with fewer stocks are dropped")
+    option("--first-test-year", type=int, help="default: the year after the training and validation years")
+    option("--train-years", type=int, default=FoldRule.train_years, help="training years of the first fold")
+    option("--validation-years", type=int, default=FoldRule.validation_years)
+    option("--weighting", choices=WEIGHTINGS, default=PortfolioRule.weighting, help="of the stocks in a bucket")
+    option("--buckets", type=int, default=PortfolioRule.n_buckets, help="how many to sort the stocks into")
+    option("--long", type=int, help="the bucket to buy (default: the highest)")
+    option("--short", type=int, default=PortfolioRule.short, help="the bucket to sell")
     option("--csv", help="folder of the first vendor's CSV files, to use in place of its tables")
     option("--signal-lag", type=int, default=0, help="months by which to delay the second vendor's signals")
     option("--skip-landing", action="store_true", help="use the landed tables as they are")
@@ -49,24 +59,29 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> list[DataFrame]:
     """Carry out a command and return its summaries."""
     raw, workspace = RawTables(spark, arguments.data), Workspace(spark, arguments.out)
     windows = [DateWindow(arguments.start, end) for end in arguments.end]
+    portfolio = PortfolioRule(arguments.buckets, arguments.weighting, arguments.long, arguments.short)
     if arguments.csv:
         raw.characteristic_lines = CsvLines(spark, arguments.csv)
     if arguments.command == "land":
         window = DateWindow(arguments.start, max(arguments.end))
         return [describe(land_sources(raw, workspace, window, characteristics=arguments.characteristics))]
     if arguments.command == "report":
-        return [report_period(raw, workspace, window, arguments.models) for window in windows]
+        settings = arguments.models, portfolio, arguments.signal_lag
+        return [report_period(raw, workspace, window, *settings).summary for window in windows]
     if arguments.csv:
         raw.characteristics = store_csv_delivery(raw.characteristic_lines, workspace, arguments.characteristics)
     if arguments.command == "splice":
-        store_spliced(raw, workspace, lag_months=arguments.signal_lag)
-        return [workspace.table("splice_coverage").read()]
+        results = lag_folder(workspace, arguments.signal_lag)
+        store_spliced(raw, results, lag_months=arguments.signal_lag)
+        return [results.table("splice_coverage").read()]
     summary = run_study(
         raw,
         workspace,
         windows,
         arguments.models,
-        options=PanelOptions(characteristics=arguments.characteristics),
+        options=PanelOptions(characteristics=arguments.characteristics, min_stocks=arguments.min_stocks),
+        rule=FoldRule(arguments.train_years, arguments.validation_years, first_test_year=arguments.first_test_year),
+        portfolio=portfolio,
         signal_lag=arguments.signal_lag,
         skip_landing=arguments.skip_landing,
         recompute=arguments.recompute,

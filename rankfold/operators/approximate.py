@@ -5,8 +5,9 @@ Every row is read, but only fixed-size sketches are shuffled, and no row is ever
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from fractions import Fraction
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -16,48 +17,43 @@ from pyspark.sql import functions as F
 from rankfold.functions.dates import is_real_month
 from rankfold.functions.names import name_array, quote
 from rankfold.functions.numbers import count_below
-from rankfold.operators.cross_section import KEYS, rank_scale
+from rankfold.operators.cross_section import KEYS
 from rankfold.operators.joins import broadcast_if_small
-from rankfold.operators.month_order import count_months
-from rankfold.settings import DECILES, max_broadcast_numbers
+from rankfold.operators.quantiles import GroupSizes
+from rankfold.settings import DECILES, max_broadcast_numbers, max_task_rows
 from rankfold.storage import materialize
 
-# A KLL sketch of this size is exact up to that many values. Beyond, it is randomized, and its worst
-# rank is off by under 0.0007 * n in 99 of 100 cases (Karnin, Lang and Liberty, 2016).
-_SKETCH_SIZE = 4096
+# A Greenwald-Khanna sketch of accuracy a is never off by more than n / a ranks.
+_BOUND_ACCURACY = 2000
+_KNOT_ACCURACY = 1000
 # With this many evenly spaced quantiles, a scaled rank is off by at most 0.007.
 _KNOTS = 400
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
 
-def _estimated_quantiles(column: str, shares: Iterable[float]) -> str:
+def _estimated_quantiles(column: str, shares: Iterable[float], accuracy: int = _BOUND_ACCURACY) -> str:
     """SQL aggregate for an array of a column's quantiles; null if it has no values."""
     # One string, because an array of hundreds of literals for each column is slow to plan.
     ranks = f"CAST(split('{','.join(map(str, shares))}', ',') AS array<double>)"
-    sketch = f"kll_sketch_agg_double(double({quote(column)}), {_SKETCH_SIZE})"
-    return f"IF(count({quote(column)}) > 0, kll_sketch_get_quantile_double({sketch}, {ranks}), NULL)"
+    return f"percentile_approx(double({quote(column)}), {ranks}, {accuracy})"
 
 
-def _monthly_sketches(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def _monthly_sketches(rows: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int) -> DataFrame:
     """Per month and ``feature`` with values: ``n_observed`` and the estimated ``quantiles``."""
-    entries = ", ".join(
-        f"struct(count({quote(name)}) AS n_observed, {_estimated_quantiles(name, shares)} AS quantiles)"
-        for name in columns
-    )
+    entries = ", ".join(f"double({quote(name)})" for name in columns)
     return (
-        rows.groupBy("month_end")
-        .agg(F.expr(f"array({entries}) AS sketches"))
-        .withColumn("names", name_array(columns))
-        .selectExpr("month_end", "inline(arrays_zip(names, sketches)) AS (feature, sketch)")
-        .select("month_end", "feature", "sketch.*")
-        .where("n_observed > 0")
+        rows.selectExpr("month_end", f"posexplode(array({entries})) AS (place, value)")
+        .where("value IS NOT NULL")
+        .groupBy("month_end", "place")
+        .agg(F.expr("count(*) AS n_observed"), F.expr(f"{_estimated_quantiles('value', shares, accuracy)} AS quantiles"))
+        .select("month_end", F.get(name_array(columns), "place").alias("feature"), "n_observed", "quantiles")
     )
 
 
 def approx_bounds(rows: DataFrame, columns: Sequence[str], tail: float = 0.01) -> DataFrame:
     """Per month and column with values: their exact count, and estimated clipping bounds and median."""
-    return _monthly_sketches(rows, columns, [tail, 0.5, 1 - tail]).selectExpr(
+    return _monthly_sketches(rows, columns, [tail, 0.5, 1 - tail], _BOUND_ACCURACY).selectExpr(
         "month_end",
         "feature",
         "n_observed",
@@ -71,37 +67,39 @@ def approx_rank_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Map each column onto [-1, 1] by its estimated average rank in the month. Gaps stay gaps.
 
     A value's rank is read off the month's knots: those below it, plus half of those equal to it, which
-    keeps large groups of ties accurate. If all knots together are too many to broadcast, the ranks are
-    computed exactly instead.
+    keeps large groups of ties accurate. If all knots together are too many to broadcast, each month's
+    rows are dealt into blocks, and every block is joined with its month's knots.
     """
     spark = rows.sparkSession
     rows = rows.selectExpr(*KEYS, *(f"double({name}) AS {name}" for name in map(quote, columns)))
-    month_rows = count_months(rows)
-    if len(month_rows) * len(columns) * _KNOTS > max_broadcast_numbers(spark):
-        return rank_scale(rows, columns, tail=Fraction(0), fill=False, month_rows=month_rows)
-
-    sketches = _monthly_sketches(rows, columns, [(k + 0.5) / _KNOTS for k in range(_KNOTS)]).toArrow()
-    all_knots = spark.sparkContext.broadcast(
-        {
-            (month.as_py(), feature.as_py()): (n.as_py(), knots.values.to_numpy())
-            for month, feature, n, knots in zip(*sketches.columns)
-        }
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            months = batch["month_end"].to_numpy(zero_copy_only=False)
-            members = {month.item(): np.flatnonzero(months == month) for month in np.unique(months)}
-            scored = {key: batch[key] for key in KEYS}
-            for name in columns:
-                values = batch[name].to_numpy(zero_copy_only=False, writable=True)
-                gaps = np.isnan(values)
-                for month, own in members.items():
-                    values[own] = _scores(values[own], *all_knots.value.get((month, name), (0, None)))
-                scored[name] = pa.array(values, mask=gaps)
-            yield pa.record_batch(scored)
-
-    return rows.mapInArrow(score, rows.schema.toNullable())
+    months, schema = GroupSizes.measure(rows, ["month_end"]), rows.schema.toNullable()
+    sketches = _monthly_sketches(rows, columns, [(k + 0.5) / _KNOTS for k in range(_KNOTS)], _KNOT_ACCURACY)
+    if months.groups * len(columns) * _KNOTS <= max_broadcast_numbers(spark):
+        knots = spark.sparkContext.broadcast(_knots_of(sketches.toArrow()))
+        return rows.mapInArrow(lambda batches: (pa.record_batch(_scored(b, columns, knots.value)) for b in batches), schema)
+
+    n_blocks = max(math.ceil(months.largest / max_task_rows(spark)), 1)
+    blocks = rows.selectExpr("*", f"int(pmod(xxhash64(permno), {n_blocks})) AS _block").groupBy("month_end", "_block")
+    copies = sketches.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _block").groupBy("month_end", "_block")
+    return blocks.cogroup(copies).applyInArrow(lambda own, knots: pa.table(_scored(own, columns, _knots_of(knots))), schema)
+
+
+def _knots_of(sketches: pa.Table) -> dict[tuple[date, str], tuple[int, np.ndarray]]:
+    entries = zip(*sketches.select(["month_end", "feature", "n_observed", "quantiles"]).columns)
+    return {(month.as_py(), name.as_py()): (n.as_py(), knots.values.to_numpy()) for month, name, n, knots in entries}
+
+
+def _scored(rows: pa.Table | pa.RecordBatch, columns: Sequence[str], knots: Mapping) -> dict[str, pa.Array]:
+    months = rows["month_end"].to_numpy(zero_copy_only=False)
+    members = {month.item(): np.flatnonzero(months == month) for month in np.unique(months)}
+    scored = {key: rows[key] for key in KEYS}
+    for name in columns:
+        values = rows[name].to_numpy(zero_copy_only=False).copy()
+        gaps = np.isnan(values)
+        for month, own in members.items():
+            values[own] = _scores(values[own], *knots.get((month, name), (0, None)))
+        scored[name] = pa.array(values, mask=gaps)
+    return scored
 
 
 def _scores(values: np.ndarray, n: int, knots: np.ndarray | None) -> np.ndarray:

@@ -1,42 +1,36 @@
 """Clip, rank and fill columns within each month of rows keyed by ``(permno, month_end)``.
 
-All results are exact, however large a month is; see :mod:`rankfold.operators.month_order`. Columns
-that are not named pass through unchanged.
+All results are exact, however large a month is, and no row leaves the JVM. NaN counts as a gap, and
+columns that are not named pass through unchanged. The rows are read several times, so they should be a
+scan or a materialized frame.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rankfold.operators.month_order import ColumnOrder, rewrite_by_month
+from rankfold.functions.names import quote
+from rankfold.operators.joins import join_monthly
+from rankfold.operators.quantiles import GroupSizes, quantile_neighbours
+from rankfold.operators.ranks import rank_entries
 
 KEYS = ("permno", "month_end")
 CLIPPED_SHARE = Fraction(1, 100)
-_HALF = Fraction(1, 2)
 
 
 def winsorize(rows: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPED_SHARE) -> DataFrame:
     """Clip each column to its monthly ``tail`` and ``1 - tail`` quantiles. Gaps stay gaps."""
-
-    def clip(order: ColumnOrder) -> tuple[np.ndarray, float]:
-        lower, upper = order.quantiles
-        return order.values.clip(lower.value, upper.value), np.nan
-
-    return rewrite_by_month(rows, columns, clip, [tail, 1 - tail])
+    return _rewrite_by_quantiles(rows, columns, [tail, 1 - tail], "IF({x} IS NULL, NULL, least(greatest({x}, {0}), {1}))")
 
 
 def fill_with_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill each gap with the column's median in that month, or with 0 if it has no value there."""
-
-    def fill(order: ColumnOrder) -> tuple[np.ndarray, float]:
-        return order.values, order.quantiles[0].value
-
-    return rewrite_by_month(rows, columns, fill, [_HALF])
+    return _rewrite_by_quantiles(rows, columns, [Fraction(1, 2)], "coalesce({x}, {0}, 0D)")
 
 
 def rank_scale(
@@ -44,32 +38,57 @@ def rank_scale(
     columns: Sequence[str],
     tail: Fraction = CLIPPED_SHARE,
     fill: bool = True,
-    month_rows: Mapping[date, int] | None = None,
+    months: GroupSizes | None = None,
 ) -> DataFrame:
     """Clip each column within its month, and map its average ranks evenly onto [-1, 1].
 
     A month's only observed value is left as it is. With ``fill``, gaps get the median of the month's
-    scaled values, or 0 if there are none. Pass ``month_rows`` if the months were already counted.
-
-    Clipping matters only through the ties it makes, and an interpolated bound ties exactly the same
-    values as the nearest observation outside it. So no bound is computed, and none can be misjudged.
+    scaled values, or 0 if there are none. Pass ``months`` if their sizes are already known.
     """
-
-    def scale(order: ColumnOrder) -> tuple[np.ndarray, float]:
-        scores, median = _clipped_scores(order) if order.n > 1 else (order.values, order.quantiles[1].value)
-        return scores, median if fill else np.nan
-
-    return rewrite_by_month(rows, columns, scale, [tail, _HALF, 1 - tail], month_rows)
-
-
-def _clipped_scores(order: ColumnOrder) -> tuple[np.ndarray, float]:
-    """The scaled ranks, and their median, once each tail ties with the observation at its bound."""
-    n, (lower, middle, upper) = order.n, order.quantiles
-    low_end, high_start = lower.low.upto, upper.high.below
-    if low_end > high_start:
-        return np.zeros(len(order.values)), 0.0
-    ranks = np.append(order.ranks, [(run.below + run.upto - 1) / 2 for run in (middle.low, middle.high)])
-    ranks[ranks < low_end] = (low_end - 1) / 2
-    ranks[ranks >= high_start] = (high_start + n - 1) / 2
-    scores = 2 * ranks / (n - 1) - 1
-    return scores[:-2], (scores[-2] + scores[-1]) / 2
+    if not columns:
+        return rows
+    others = [name for name in rows.columns if name not in (*KEYS, *columns)]
+    packed = rows.selectExpr(
+        *KEYS, *(f"{quote(name)} AS other{i}" for i, name in enumerate(others)), f"{_entries(columns)} AS entries"
+    )
+    entries = rank_entries(packed, len(columns), tail, months or GroupSizes.measure(rows, ["month_end"]))
+    score = "IF(n > 1, (bounds - 1) / (n - 1) - 1, nvl(lone, 0D))"
+    scored = entries.withColumn("score", F.expr(score if fill else f"IF(value IS NULL, NULL, {score})"))
+    wide = scored.groupBy(*KEYS).agg(
+        *(F.expr(f"max(score) FILTER (WHERE place = {i}) AS {quote(name)}") for i, name in enumerate(columns)),
+        *(F.expr(f"any_value(other{i}, true) AS {quote(name)}") for i, name in enumerate(others)),
+    )
+    return wide.selectExpr(*map(quote, rows.columns))
+
+
+def _entries(columns: Sequence[str]) -> str:
+    return f"array({', '.join(f'double({quote(name)})' for name in columns)})"
+
+
+def _rewrite_by_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction], rule: str) -> DataFrame:
+    """Replace each column by the SQL ``rule`` of its value ``{x}`` and its month's interpolated quantiles."""
+    if not columns:
+        return rows
+    whole = math.lcm(*(share.denominator for share in shares))
+    steps = [int(share * whole) for share in shares]
+    values = rows.selectExpr("month_end", f"posexplode({_entries(columns)}) AS (place, value)").where("NOT isnan(value)")
+    sizes = GroupSizes.measure(rows, ["month_end"]).times(len(columns))
+    interpolated = ", ".join(
+        f"IF(low[{i}] = high[{i}], low[{i}], low[{i}] + {k} * (n - 1) % {whole} / {whole} * (high[{i}] - low[{i}]))"
+        for i, k in enumerate(steps)
+    )
+    by_month = (
+        quantile_neighbours(values, ["month_end", "place"], "value", steps, whole, sizes)
+        .groupBy("month_end")
+        .agg(F.expr(f"map_from_entries(collect_list((place, array({interpolated})))) AS by_place"))
+        .selectExpr("month_end", f"transform(sequence(0, {len(columns) - 1}), i -> by_place[i]) AS _quantiles")
+    )
+    rewritten = {
+        name: rule.format(
+            *(f"_quantiles[{place}][{i}]" for i in range(len(shares))), x=f"nanvl(double({quote(name)}), NULL)"
+        )
+        for place, name in enumerate(columns)
+    }
+    return join_monthly(rows, by_month).selectExpr(
+        *(f"{rewritten.get(name, quote(name))} AS {quote(name)}" for name in rows.columns)
+    )

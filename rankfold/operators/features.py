@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankfold.functions.dates import within
 from rankfold.functions.names import name_array, present_columns, quote
+from rankfold.operators.folds import Fold, with_roles
 from rankfold.operators.joins import collect_at_most
 from rankfold.operators.series import with_previous
 from rankfold.settings import MACRO_SERIES, DateWindow
@@ -59,6 +60,18 @@ class FeatureLayout:
         plain = _doubles(map(quote, [*self.characteristics, *self.macro]))
         return f"concat({plain}, {self.products()}, {self.indicators()})"
 
+    def absolute_sum(self) -> str:
+        """SQL for the sum of all features' absolute values, in rows without gaps. The products factor out."""
+        own, macro, indicators = (
+            f"aggregate({entries}, 0D, (total, x) -> total + abs(x))"
+            for entries in (_doubles(map(quote, self.characteristics)), _doubles(map(quote, self.macro)), self.indicators())
+        )
+        return f"{own} * (1 + {macro}) + {macro} + {indicators}"
+
+    def without_gaps(self, rows: DataFrame) -> DataFrame:
+        """The rows with missing characteristics and macro values as 0, which is how models see them."""
+        return rows.fillna(0.0, [quote(name) for name in (*self.characteristics, *self.macro)])
+
     def inputs(self) -> str:
         """SQL for the short gap-free array that :meth:`expand` widens."""
         values = [f"nvl({quote(name)}, 0D)" for name in (*self.characteristics, *self.macro)]
@@ -81,6 +94,30 @@ def _doubles(entries: Iterable[str]) -> str:
     return f"CAST(array({', '.join(entries)}) AS array<double>)"
 
 
+def scalers(rows: DataFrame, layout: FeatureLayout, folds: Sequence[Fold]) -> DataFrame:
+    """Per fold and feature ``place``: the training rows' mean as ``center`` and deviation as ``divisor``.
+
+    A constant feature is divided by 1. Rows are aggregated once, by year, and only those few figures are
+    merged for each fold.
+    """
+    training = rows.where(f"year <= {max((fold.last_train_year for fold in folds), default=0)}")
+    values = layout.without_gaps(training).selectExpr("year", f"posexplode({layout.features()}) AS (place, x)")
+    figures = "count(*) AS n", "avg(x) AS mean", "var_pop(x) AS variance", "min(x) AS lowest", "max(x) AS highest"
+    yearly = with_roles(values.groupBy("year", "place").agg(*map(F.expr, figures)), folds).where("fold_role = 'train'")
+    in_fold = "OVER (PARTITION BY test_year, place)"
+    return (
+        yearly.selectExpr("*", f"sum(n * mean) {in_fold} / sum(n) {in_fold} AS fold_mean")
+        .groupBy("test_year", "place")
+        .agg(
+            F.expr("sum(n) AS n_train"),
+            F.expr("min(lowest) = max(highest) AS is_constant"),
+            F.expr("IF(min(lowest) = max(highest), min(lowest), min(fold_mean)) + 0D AS center"),
+            F.expr("sqrt(sum(n * (variance + pow(mean - fold_mean, 2))) / sum(n)) AS divisor"),
+        )
+        .withColumn("divisor", F.expr("IF(is_constant OR divisor = 0, 1D, divisor)"))
+    )
+
+
 def standardized(features: str, center: Iterable[float], divisor: Iterable[float]) -> str:
     """SQL for an array with each entry less its center, over its divisor."""
     centers, divisors = (_doubles(f"{float(value)!r}D" for value in values) for values in (center, divisor))

@@ -30,22 +30,28 @@ class Fold:
 
 @dataclass(frozen=True)
 class FoldRule:
-    """The first test year follows ``train_years`` of training and ``validation_years`` of validation."""
+    """Testing starts in ``first_test_year``, or else after ``train_years`` and ``validation_years``."""
 
     train_years: int = 5
     validation_years: int = 2
     min_train_rows: int = 12
+    first_test_year: int | None = None
+
+    def __post_init__(self) -> None:
+        if min(self.train_years, self.min_train_rows) < 1 or self.validation_years < 0:
+            raise ValueError("A fold needs training years and rows, and validation years cannot be negative")
 
     def folds(self, month_rows: Mapping[date, int]) -> list[Fold]:
         """One fold for every later year that has rows, given the panel's rows per month."""
         year_rows, folds = Counter(), []
         for month, rows in month_rows.items():
             year_rows[month.year] += rows
+        first = self.first_test_year or min(year_rows, default=0) + self.train_years + self.validation_years
         for year in sorted(year_rows):
             last_train_year = year - self.validation_years - 1
             n_train = sum(rows for other, rows in year_rows.items() if other <= last_train_year)
             n_before = sum(rows for other, rows in year_rows.items() if other < year)
-            if year >= min(year_rows) + self.train_years + self.validation_years and n_train >= self.min_train_rows:
+            if year >= first and n_train >= self.min_train_rows:
                 folds.append(Fold(year, last_train_year, n_train, n_before - n_train, year_rows[year]))
         return folds
 

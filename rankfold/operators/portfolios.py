@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.operators.buckets import assign_buckets, bucket_edges, with_buckets
+from rankfold.operators.features import INDUSTRY
 from rankfold.operators.joins import join_monthly
 from rankfold.operators.quantiles import GroupSizes
 from rankfold.operators.series import with_previous
@@ -28,6 +30,30 @@ def weighted_return(weight: str) -> str:
 WEIGHTINGS = {"value": weighted_return("me"), "equal": "avg(ret_excess)"}
 
 
+def _check_weighting(weighting: str) -> None:
+    if weighting not in WEIGHTINGS:
+        raise ValueError(f"Unknown weighting {weighting!r}; choose from {', '.join(WEIGHTINGS)}")
+
+
+@dataclass(frozen=True)
+class PortfolioRule:
+    """Sort into ``n_buckets`` by prediction, buy bucket ``long`` (by default the top one) and sell ``short``."""
+
+    n_buckets: int = DECILES
+    weighting: str = "value"
+    long: int | None = None
+    short: int = 1
+
+    def __post_init__(self) -> None:
+        _check_weighting(self.weighting)
+        if len(set(self.legs) & set(range(1, self.n_buckets + 1))) < 2:
+            raise ValueError(f"The legs must be two different buckets from 1 to {self.n_buckets}")
+
+    @property
+    def legs(self) -> tuple[int, int]:
+        return self.n_buckets if self.long is None else self.long, self.short
+
+
 def bucket_returns(
     rows: DataFrame,
     series: Sequence[str] = BY_MODEL,
@@ -37,8 +63,7 @@ def bucket_returns(
     sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """``port_ret`` and ``n_stocks`` per series, month and bucket of the score."""
-    if weighting not in WEIGHTINGS:
-        raise ValueError(f"Unknown weighting {weighting!r}; choose from {', '.join(WEIGHTINGS)}")
+    _check_weighting(weighting)
     keys = [*series, "month_end"]
     return (
         with_buckets(rows, keys, score, n_buckets, sizes)
@@ -69,10 +94,22 @@ def long_short(
     )
 
 
-def spread_returns(predictions: DataFrame, n_buckets: int = DECILES, weighting: str = "value") -> DataFrame:
-    """``(model_name, month_end, ret)`` of every model's top-minus-bottom portfolio."""
-    buckets = bucket_returns(predictions, n_buckets=n_buckets, weighting=weighting)
-    return long_short(buckets, long=n_buckets).selectExpr("model_name", "month_end", "ls_ret AS ret")
+def spread_returns(predictions: DataFrame, rule: PortfolioRule = PortfolioRule()) -> DataFrame:
+    """``(model_name, month_end, ret)`` of every model's long-short portfolio."""
+    buckets = bucket_returns(predictions, n_buckets=rule.n_buckets, weighting=rule.weighting)
+    return long_short(buckets, BY_MODEL, *rule.legs).selectExpr("model_name", "month_end", "ls_ret AS ret")
+
+
+def industry_returns(targets: DataFrame, min_months: int) -> DataFrame:
+    """``(portfolio, month_end, ret)``: the value-weighted excess return of each industry with that many months."""
+    return (
+        targets.where("siccd IS NOT NULL AND ret_excess IS NOT NULL")
+        .groupBy(F.expr(f"'sic2_' || {INDUSTRY} AS portfolio"), "month_end")
+        .agg(F.expr(f"{WEIGHTINGS['value']} AS ret"))
+        .selectExpr("*", "count(*) OVER (PARTITION BY portfolio) AS n_months")
+        .where(f"n_months >= {min_months}")
+        .drop("n_months")
+    )
 
 
 def long_short_variants(predictions: DataFrame, counts: Sequence[int] = (5, DECILES)) -> DataFrame:

@@ -9,7 +9,7 @@ common enough to overflow a slice becomes a cut point itself, and its rows are o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,10 @@ class GroupSizes:
         counts = rows.groupBy(*keys).count()
         return cls(*counts.selectExpr("count(*)", "nvl(max(count), 0)", "nvl(sum(count), 0)").first())
 
+    @classmethod
+    def of(cls, counts: Collection[int]) -> GroupSizes:
+        return cls(len(counts), max(counts, default=0), sum(counts))
+
     def times(self, columns: int) -> GroupSizes:
         """The sizes after unpivoting that many columns into groups of their own."""
         return GroupSizes(self.groups * columns, self.largest, self.total * columns)
@@ -44,7 +48,7 @@ class GroupSizes:
 def quantile_neighbours(
     rows: DataFrame, keys: Sequence[str], value: str, steps: Sequence[int], whole: int, sizes: GroupSizes
 ) -> DataFrame:
-    """Per group with observed values: its keys, ``n_rows``, and the arrays ``low`` and ``high``.
+    """Per group with observed values: its keys, ``n``, ``n_rows``, and the arrays ``low`` and ``high``.
 
     For each k of ``steps`` they hold the sorted values on either side of the zero-based position
     ``k * (n - 1) / whole``, where n counts the observed values and ``n_rows`` the missing ones too.
@@ -67,14 +71,18 @@ def quantile_neighbours(
         lookup = "found[position]"
     return groups.where("n > 0").selectExpr(
         *keys,
+        "n",
         "n_rows",
         f"transform({lower}, position -> {lookup}) AS low",
         f"transform({upper}, position -> {lookup}) AS high",
     )
 
 
-def _values_at(values: DataFrame, keys: list[str], positions: str, sizes: GroupSizes) -> DataFrame:
-    """Per group: ``n``, ``n_rows``, and the map ``found`` from each wanted position to its value."""
+def with_slices(values: DataFrame, keys: list[str], sizes: GroupSizes) -> tuple[DataFrame, int]:
+    """Add each ``value``'s ``slice`` number and that slice's ``cut``; also give the number of slices.
+
+    The cut is a slice's highest value, and null for a group's last slice. Gaps go to the first slice.
+    """
     cuts = _cut_points(values, keys, sizes)
     n_cuts, most_cuts = cuts.selectExpr("count(*)", "nvl(max(slice) + 1, 0)").first()
     slice_key = [*keys, "slice"]
@@ -94,10 +102,14 @@ def _values_at(values: DataFrame, keys: list[str], positions: str, sizes: GroupS
             .agg(F.collect_list("cut").alias("signposts"))
         )
         located = located.join(per_slice(signposts), slice_key, "left").selectExpr(
-            *keys, "value", f"slice * {fan} + {count_below('signposts', 'value', fan - 1)} AS slice"
+            *values.columns, f"slice * {fan} + {count_below('signposts', 'value', fan - 1)} AS slice"
         )
-    located = located.join(per_slice(cuts), slice_key, "left")
+    return located.join(per_slice(cuts), slice_key, "left"), sizes.groups + n_cuts
+
 
+def _values_at(values: DataFrame, keys: list[str], positions: str, sizes: GroupSizes) -> DataFrame:
+    """Per group: ``n``, ``n_rows``, and the map ``found`` from each wanted position to its value."""
+    (located, n_slices), slice_key = with_slices(values, keys, sizes), [*keys, "slice"]
     group = f"PARTITION BY {', '.join(keys)}"
     wanted = materialize(
         located.groupBy(*slice_key, "cut")
@@ -112,7 +124,7 @@ def _values_at(values: DataFrame, keys: list[str], positions: str, sizes: GroupS
         .where("size(positions) > 0")
     )
     below_cuts = (
-        located.join(per_slice(wanted.select(*slice_key)), slice_key, "left_semi")
+        located.join(broadcast_if_small(wanted.select(*slice_key), n_slices), slice_key, "left_semi")
         .groupBy(*slice_key)
         .agg(F.expr("sort_array(collect_list(IF(value = cut, NULL, value))) AS sorted"))
     )
@@ -137,8 +149,8 @@ def _cut_points(values: DataFrame, keys: list[str], sizes: GroupSizes) -> DataFr
         values.where("value IS NOT NULL")
         .sample(stride / slice_rows, seed=0)
         .selectExpr(*keys, "value AS cut")
-        .selectExpr("*", f"{place} AS place")
-        .where(f"place % {stride} = 0")
+        .selectExpr("*", f"{place} AS sample_no")
+        .where(f"sample_no % {stride} = 0")
         .select(*keys, "cut")
         .distinct()
         .selectExpr("*", f"{place} - 1 AS slice")

@@ -23,6 +23,8 @@ from rankfold.settings import MONTHS_PER_YEAR
 _REDUNDANT_SHARE = 1e-12
 # Residuals with less than this share of the returns' mean square are arithmetic noise: a perfect fit.
 _PERFECT_FIT_SHARE = 1e-26
+# A combination of portfolios whose residuals are this much smaller than the largest adds nothing new.
+_DEPENDENT_RATIO = 1e-7
 
 
 def align_factors(series: DataFrame, factors: DataFrame, names: Sequence[str], ret: str) -> DataFrame:
@@ -86,11 +88,12 @@ def _with_slopes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows
 
 
-def summarize_fits(fitted: DataFrame, keys: Sequence[str], names: Sequence[str], ret: str) -> DataFrame:
+def summarize_fits(fitted: DataFrame, keys: Sequence[str], names: Sequence[str], ret: str, *further: str) -> DataFrame:
     """One row per series of :func:`with_fit`, with ``resid_var`` and two t-statistics of alpha.
 
     ``t_stat`` uses the classical standard error. ``t_alpha`` is the companion of the joint test: it
-    takes the factors' squared Sharpe ratio from their sample covariance, and is slightly larger.
+    takes the factors' squared Sharpe ratio from their sample covariance, and is slightly larger. Any
+    ``further`` SQL aggregates are added as they are.
     """
     unexplained = "sum(residual * residual)"
     squares = f"IF({unexplained} > {_PERFECT_FIT_SHARE} * sum({ret} * {ret}), {unexplained}, 0D)"
@@ -100,6 +103,7 @@ def summarize_fits(fitted: DataFrame, keys: Sequence[str], names: Sequence[str],
         .agg(
             *(F.expr(f"first({name}) AS {name}") for name in constants),
             F.expr(f"{squares} / (count(*) - {len(names) + 1}) AS resid_var"),
+            *map(F.expr, further),
         )
         .selectExpr("*", "mean_distance * (n_months - 1) / n_months AS factor_sharpe_sq")
         .selectExpr(
@@ -119,69 +123,81 @@ def regress(
     return summarize_fits(fitted, keys, names, ret)
 
 
-class BucketRegressions:
-    """The bucket portfolios of each model, regressed over the months in which all of them are known."""
+class PortfolioRegressions:
+    """Sets of portfolios, each regressed over the months in which all of its members are known.
 
-    def __init__(self, buckets: DataFrame, n_buckets: int, factors: DataFrame, names: Sequence[str]):
-        self.n_buckets = n_buckets
-        self.names = list(names)
+    ``returns`` has ``month_end``, a return ``ret``, a ``group`` column that names the set, and a
+    ``portfolio`` column of names or numbers. A set's members are all that appear in it, unless ``size``
+    says how many a complete set has.
+    """
+
+    def __init__(
+        self,
+        returns: DataFrame,
+        factors: DataFrame,
+        names: Sequence[str],
+        group: str = "portfolio_set",
+        portfolio: str = "portfolio",
+        ret: str = "ret",
+        size: int | None = None,
+    ):
+        self._group, self._portfolio, self._names, self._ret = group, portfolio, list(names), ret
+        members = size or f"size(collect_set({portfolio}) OVER (PARTITION BY {group}))"
+        counted = returns.repartition(group).selectExpr(group, portfolio, "month_end", ret, f"{members} AS n_portfolios")
         balanced = (
-            align_factors(buckets, factors, names, "port_ret")
-            .repartition("model_name")
-            .selectExpr("*", "count(*) OVER (PARTITION BY model_name, month_end) AS n_known")
-            .where(f"n_known = {n_buckets}")
+            align_factors(counted, factors, names, ret)
+            .selectExpr("*", f"count(*) OVER (PARTITION BY {group}, month_end) AS n_known")
+            .where("n_known = n_portfolios")
         )
-        self._fitted = with_fit(balanced, ["model_name", "bucket"], names, "port_ret")
+        self._fitted = with_fit(balanced, [group, portfolio], names, ret)
 
-    def fits(self) -> DataFrame:
-        return summarize_fits(self._fitted, ["model_name", "bucket"], self.names, "port_ret")
+    def fits(self, *further: str) -> DataFrame:
+        """One row per portfolio; see :func:`summarize_fits`."""
+        return summarize_fits(self._fitted, [self._group, self._portfolio], self._names, self._ret, *further)
 
     def residual_covariance(self) -> DataFrame:
-        """One row per model and ordered pair of its buckets."""
-        entries = self._matrix_rows().selectExpr("*", "posexplode(covariances) AS (place, covariance)")
-        return entries.selectExpr("model_name", "bucket AS bucket_a", "place + 1 AS bucket_b", "n_months", "covariance")
-
-    def joint_alpha_test(self) -> DataFrame:
-        """The F test that all of a model's alphas are zero (Gibbons, Ross and Shanken, 1989)."""
-        spare = f"n_months - {self.n_buckets + len(self.names)}"
-        weighted_alphas = F.pandas_udf(_pseudo_inverse_form, "double")
+        """One row per set and ordered pair of its portfolios."""
+        products = "aggregate(zip_with(a.residuals, b.residuals, (x, y) -> x * y), 0D, (total, x) -> total + x)"
         return (
-            self._matrix_rows()
-            .where(f"{spare} > 0")
-            .groupBy("model_name", "n_months")
-            .agg(
-                F.expr("min(mean_distance) * (n_months - 1) / n_months AS factor_sharpe_sq"),
-                F.expr("sort_array(collect_list(struct(bucket, alpha, covariances))) AS fits"),
-            )
-            .withColumn("form", weighted_alphas("fits.alpha", F.flatten("fits.covariances")))
+            self._sets()
+            .selectExpr("*", "explode(fits) AS a")
+            .selectExpr("*", "explode(fits) AS b")
             .selectExpr(
-                "model_name",
+                self._group,
+                *(f"{side}.{self._portfolio} AS {self._portfolio}_{side}" for side in "ab"),
                 "n_months",
-                "factor_sharpe_sq",
-                f"({spare}) / {self.n_buckets} * form / (1 + factor_sharpe_sq) AS f_stat",
+                f"{products} / (n_months - {len(self._names) + 1}) AS covariance",
             )
-            .selectExpr("*", f"{f_tail_probability('f_stat', str(self.n_buckets), spare)} AS p_value")
         )
 
-    def _matrix_rows(self) -> DataFrame:
-        """Per model and bucket: its fit and its row of the residual covariance matrix."""
-        numbers = range(1, self.n_buckets + 1)
-        month = "OVER (PARTITION BY model_name, month_end)"
-        products = (f"sum(residual * residual_{b}) / (n_months - {len(self.names) + 1})" for b in numbers)
+    def joint_alpha_test(self) -> DataFrame:
+        """Per set, the F test that all its alphas are zero (Gibbons, Ross and Shanken, 1989).
+
+        ``fits`` lists each portfolio with its ``alpha`` and ``t_alpha``. A set needs more months than it has
+        portfolios and factors.
+        """
+        spare = f"n_months - n_portfolios - {len(self._names)}"
+        weighted_alphas = F.pandas_udf(_pseudo_inverse_form, "double")
+        form = f"form * (n_months - {len(self._names) + 1})"
         return (
-            self._fitted.selectExpr(
-                "*", *(f"max(IF(bucket = {b}, residual, NULL)) {month} AS residual_{b}" for b in numbers)
-            )
-            .groupBy("model_name", "bucket", "n_months")
-            .agg(
-                F.expr("first(alpha) AS alpha"),
-                F.expr("first(mean_distance) AS mean_distance"),
-                F.expr(f"array({', '.join(products)}) AS covariances"),
-            )
+            self._sets()
+            .where(f"{spare} > 0")
+            .withColumn("form", weighted_alphas("fits.alpha", F.flatten("fits.residuals")))
+            .selectExpr("* EXCEPT (form)", f"({spare}) / n_portfolios * {form} / (1 + factor_sharpe_sq) AS f_stat")
+            .selectExpr("*", f"{f_tail_probability('f_stat', 'n_portfolios', spare)} AS p_value")
+        )
+
+    def _sets(self) -> DataFrame:
+        """Per set: its sizes, and in ``fits`` each portfolio's alpha and its residuals in month order."""
+        fits = self.fits("sort_array(collect_list(struct(month_end, residual))).residual AS residuals")
+        return fits.groupBy(self._group, "n_months").agg(
+            F.expr("int(count(*)) AS n_portfolios"),
+            F.expr("min(factor_sharpe_sq) AS factor_sharpe_sq"),
+            F.expr(f"sort_array(collect_list(struct({self._portfolio}, alpha, t_alpha, residuals))) AS fits"),
         )
 
 
-def _pseudo_inverse_form(vectors: pd.Series, matrices: pd.Series) -> pd.Series:
-    """``v' pinv(M) v`` for each vector and flattened square matrix."""
-    forms = (v @ np.linalg.pinv(m.reshape(len(v), -1), hermitian=True) @ v for v, m in zip(vectors, matrices))
-    return pd.Series([max(form, 0.0) for form in forms], dtype=float)
+def _pseudo_inverse_form(vectors: pd.Series, residuals: pd.Series) -> pd.Series:
+    """``v' pinv(E E') v`` for each vector and flattened matrix E with a row per entry of it."""
+    solved = (np.linalg.pinv(e.reshape(len(v), -1), _DEPENDENT_RATIO) @ v for v, e in zip(vectors, residuals))
+    return pd.Series([weights @ weights for weights in solved], dtype=float)

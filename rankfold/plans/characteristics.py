@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from rankfold.concurrency import together
 from rankfold.functions.dates import month_end_of_number, month_end_of_text, within
@@ -18,14 +19,14 @@ from rankfold.operators.versions import keep_last
 from rankfold.plans import signals
 from rankfold.settings import CHARACTERISTICS, SIGNAL_WINDOW, DateWindow
 from rankfold.sources import DerivedSource, RawTables, Source
-from rankfold.sources.csv_files import split_by_header
+from rankfold.sources.csv_files import header_names, split_by_header
 from rankfold.storage import StoredTable, Workspace
 
 log = logging.getLogger(__name__)
 
 # Characteristics that are a function of their signal; all others are plain copies.
 _DERIVED = {"absacc": "abs({0})", "betasq": "{0} * {0}"}
-_NOT_CHARACTERISTICS = {*KEYS, "yyyymm", "year", "sic2"}
+_NOT_CHARACTERISTICS = {*KEYS, "date", "yyyymm", "year", "sic2"}
 
 
 def parse_lines(lines: DataFrame, characteristics: Sequence[str] = CHARACTERISTICS) -> DataFrame:
@@ -56,13 +57,18 @@ def parse_lines(lines: DataFrame, characteristics: Sequence[str] = CHARACTERISTI
 
 
 def store_csv_delivery(
-    lines: Source, workspace: Workspace, characteristics: Sequence[str] = CHARACTERISTICS
+    lines: Source, workspace: Workspace, characteristics: Sequence[str] | None = CHARACTERISTICS
 ) -> StoredTable:
-    """The table ``characteristics`` from numbered CSV lines; the rest go to ``characteristics_rejected``."""
-    recipe = {"lines": lines.stamp, "characteristics": list(characteristics)}
+    """The table ``characteristics`` from numbered CSV lines; the rest go to ``characteristics_rejected``.
+
+    Without a list of ``characteristics``, every column that any header names is read as one.
+    """
+    recipe = {"lines": lines.stamp, "characteristics": characteristics}
     table, rejected = workspace.table("characteristics"), workspace.table("characteristics_rejected")
     if table.was_made_by(recipe) and rejected.was_made_by(recipe):
         return table
+    if characteristics is None:
+        characteristics = [name for name in header_names(lines.read()) if name not in _NOT_CHARACTERISTICS]
     parsed = parse_lines(lines.read(), characteristics)
     good = parsed.where("reason IS NULL").drop("reason", "line_text")
     bad = parsed.where("reason IS NOT NULL").select("file_id", "line_no", "line_text", "reason")
@@ -90,7 +96,9 @@ def _yyyymm(day: str) -> str:
 
 
 def characteristic_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in _NOT_CHARACTERISTICS]
+    """Every numeric column but the keys, the dates and the vendor's industry, in order."""
+    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in _NOT_CHARACTERISTICS]
 
 
 def select_characteristics(rows: DataFrame, wanted: Sequence[str] = CHARACTERISTICS) -> tuple[DataFrame, list[str]]:
@@ -127,11 +135,14 @@ def map_signals(
 def second_vendor(
     raw: RawTables, workspace: Workspace, window: DateWindow = SIGNAL_WINDOW, lag_months: int = 0
 ) -> DataFrame:
-    """:func:`map_signals` of the merged signals, which are stored on the way and reused after a stop."""
+    """:func:`map_signals` of the merged signals, which are stored on the way and reused after a stop.
+
+    The window applies after the lag, so its first month carries signals from before it.
+    """
     crosswalk = signals.read_crosswalk(raw)
     merged, undelivered, base = together(
         raw.spark,
-        lambda: signals.store_merged_signals(raw, workspace, window),
+        lambda: signals.store_merged_signals(raw, workspace, window.months_earlier(lag_months)),
         lambda: signals.undelivered_signals(raw.signals.read(), signals.needed_signals(crosswalk)),
         lambda: first_vendor(raw.characteristics.read()),
     )
@@ -175,10 +186,10 @@ def store_spliced(
     if table.was_made_by(recipe) and report.was_made_by(recipe):
         return table
     later = second_vendor(raw, workspace, window, lag_months)
-    spliced = splice(first_vendor(raw.characteristics.read()), later, window)
+    spliced = splice(first_vendor(raw.characteristics.read()), later, window).withColumn("year", F.year("month_end"))
     together(
         raw.spark,
-        lambda: table.write(spliced, recipe=recipe),
+        lambda: table.write(spliced, partition_by=["year"], recipe=recipe),
         lambda: report.write(coverage(later, characteristic_columns(later)), recipe=recipe),
     )
     log.info("Spliced characteristics are in %s, and their coverage in %s", table.path, report.path)

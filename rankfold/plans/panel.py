@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfold.concurrency import together
 from rankfold.functions.dates import within
 from rankfold.functions.names import present_columns, quote
 from rankfold.operators.cross_section import KEYS, rank_scale
 from rankfold.operators.features import INDUSTRY, MAX_INDUSTRIES, FeatureLayout, lagged_macro, with_names
 from rankfold.operators.folds import Fold
 from rankfold.operators.joins import collect_at_most, join_monthly
+from rankfold.operators.quantiles import GroupSizes
+from rankfold.plans.characteristics import characteristic_columns
 from rankfold.plans.market import macro_predictors, risk_free_and_market
 from rankfold.plans.returns import excess_returns, extracted
 from rankfold.settings import CHARACTERISTICS, MIN_STOCKS_PER_MONTH, MONTHS_PER_YEAR, STUDY_WINDOW, DateWindow
@@ -28,12 +29,16 @@ from rankfold.storage import StoredTable, materialize
 log = logging.getLogger(__name__)
 
 TARGET_COLUMNS = (*KEYS, "ret", "me", "rf", "ret_excess")
+# Raised whenever a stored panel gains something, so that older ones are built again.
+_FORMAT = 2
 
 
 @dataclass(frozen=True)
 class PanelOptions:
+    """``characteristics=None`` takes every numeric column that is delivered."""
+
     window: DateWindow = STUDY_WINDOW
-    characteristics: Sequence[str] = CHARACTERISTICS
+    characteristics: Sequence[str] | None = CHARACTERISTICS
     interactions: bool = True
     min_stocks: int = MIN_STOCKS_PER_MONTH
 
@@ -66,7 +71,8 @@ class Panel:
     """Narrow panel rows and the layout that widens them.
 
     ``rows`` has :data:`TARGET_COLUMNS`, the layout's characteristics and macro series, ``industry``
-    and ``year``. ``stamp`` identifies a stored panel.
+    and ``year``. ``stamp`` identifies a stored panel. ``month_industries`` also covers the months that
+    were too thin to stay.
     """
 
     rows: DataFrame
@@ -74,6 +80,7 @@ class Panel:
     month_rows: Mapping[date, int]
     absent_characteristics: Sequence[str] = ()
     stamp: str | None = None
+    month_industries: Mapping[date, Sequence[int]] = field(default_factory=dict)
 
     def wide(self) -> DataFrame:
         """:data:`TARGET_COLUMNS` and the named array ``features``, with gaps as null."""
@@ -82,17 +89,13 @@ class Panel:
 
     def design_matrix(self, fold: Fold) -> DataFrame:
         """The fold's rows with their role, features ``x``, target ``y`` and weight ``w``, free of gaps."""
-        rows = (
-            self.rows.where(f"year <= {fold.test_year}")
-            .fillna(0.0, [quote(name) for name in (*self.layout.characteristics, *self.layout.macro)])
-            .selectExpr(
-                *KEYS,
-                f"{fold.test_year} AS test_year",
-                f"{fold.role()} AS fold_role",
-                f"{self.layout.features()} AS x",
-                "nvl(ret_excess, 0D) AS y",
-                "nvl(me, 1D) AS w",
-            )
+        rows = self.layout.without_gaps(self.rows.where(f"year <= {fold.test_year}")).selectExpr(
+            *KEYS,
+            f"{fold.test_year} AS test_year",
+            f"{fold.role()} AS fold_role",
+            f"{self.layout.features()} AS x",
+            "nvl(ret_excess, 0D) AS y",
+            "nvl(me, 1D) AS w",
         )
         return with_names(rows, "x", self.layout.names)
 
@@ -100,70 +103,69 @@ class Panel:
 class PanelBuilder:
     """Matches returns with characteristics for the window's months, or only those from ``first_day``.
 
-    A pass over the keys alone settles which months are thick enough and which industries occur, so
-    the wide rows are ranked, joined and written in one go.
+    The two are joined once, into scratch storage. Three of its columns then settle which months are thick
+    enough and which industries occur, before any row is ranked.
     """
 
     def __init__(self, inputs: PanelInputs, options: PanelOptions = PanelOptions(), first_day: date | None = None):
         months = DateWindow(first_day or options.window.start, options.window.end)
-        rates = inputs.risk_free.read()
-
-        def targets() -> DataFrame:
-            returns = within(inputs.returns.read(), DateWindow(months.start.replace(day=1), months.end), "trade_date")
-            rows = within(excess_returns(returns, rates), months)
-            return materialize(rows.selectExpr(*TARGET_COLUMNS, f"{INDUSTRY} AS industry"))
-
-        self._targets, self._described, self._macro = together(
-            rates.sparkSession,
-            targets,
-            lambda: within(inputs.characteristics.read(), months),
-            lambda: lagged_macro(inputs.macro.read(), options.window) if options.interactions else None,
+        returns = within(inputs.returns.read(), DateWindow(months.start.replace(day=1), months.end), "trade_date")
+        targets = within(excess_returns(returns, inputs.risk_free.read()), months)
+        described, wanted = within(inputs.characteristics.read(), months), options.characteristics
+        present, self.absent = present_columns(described, characteristic_columns(described) if wanted is None else wanted)
+        self._rows = materialize(
+            described.selectExpr(*KEYS, *map(quote, present)).join(
+                targets.selectExpr(*TARGET_COLUMNS, f"{INDUSTRY} AS industry"), list(KEYS), "left"
+            )
         )
-        self._described_rows, matched_rows, industries = self._take_census(months)
-        present, self.absent = present_columns(self._described, options.characteristics)
-        self.layout = FeatureLayout(present, self._macro.columns[1:] if options.interactions else [], industries)
+        self._macro = _macro_of(inputs, options)
+        self._described_rows, matched_rows, self._month_industries = self._take_census(months)
+        macro_names = self._macro.columns[1:] if options.interactions else []
+        self.layout = FeatureLayout(present, macro_names, _all_industries(self._month_industries))
         self.month_rows = {month: n for month, n in matched_rows.items() if n >= max(options.min_stocks, 1)}
         self._is_thick = ~F.col("month_end").isin([month for month in matched_rows if month not in self.month_rows])
 
-    def _take_census(self, months: DateWindow) -> tuple[Counter[date], Counter[date], list[int]]:
+    def _take_census(self, months: DateWindow) -> tuple[Counter[date], Counter[date], dict[date, list[int]]]:
         """Per month the rows with characteristics and those with a return too, and the latter's industries."""
-        census = (
-            self._described.join(self._targets, list(KEYS), "left")
-            .groupBy("month_end", "industry")
-            .agg(F.count("*"), F.count("ret"))
-        )
+        census = self._rows.groupBy("month_end", "industry").agg(F.count("*"), F.count("ret"))
         most = (months.end.year - months.start.year + 1) * MONTHS_PER_YEAR * MAX_INDUSTRIES
-        described, matched, industries = Counter(), Counter(), set()
+        described, matched, industries = Counter(), Counter(), defaultdict(set)
         for month, industry, n_described, n_matched in collect_at_most(census, most, "pairs of month and industry"):
             described[month] += n_described
             matched[month] += n_matched
-            industries.add(industry)
-        return described, matched, sorted(industries - {None})
+            industries[month].add(industry)
+        return described, matched, {month: sorted(own - {None}) for month, own in industries.items()}
 
     def members(self) -> DataFrame:
         """The panel's rows without their features, for work that needs no ranking."""
-        matched = self._targets.where(self._is_thick).join(self._described, list(KEYS), "left_semi")
-        return matched.selectExpr("*", "year(month_end) AS year")
+        matched = self._rows.where(self._is_thick).where("ret IS NOT NULL")
+        return matched.selectExpr(*TARGET_COLUMNS, "industry", "year(month_end) AS year")
 
     def panel(self) -> Panel:
         """The panel as an unevaluated plan. Ranks span all stocks with characteristics, listed or not."""
-        described = self._described.where(self._is_thick).selectExpr(*KEYS, *map(quote, self.layout.characteristics))
-        # Joining before ranking leaves the rows grouped by month, which is how they are stored.
-        rows = rank_scale(
-            described.join(self._targets, list(KEYS), "left"),
-            self.layout.characteristics,
-            month_rows={month: self._described_rows[month] for month in self.month_rows},
-        ).where("ret IS NOT NULL")
-        if self._macro is not None:
-            rows = join_monthly(rows, self._macro)
-        inputs = map(quote, [*self.layout.characteristics, *self.layout.macro])
-        rows = rows.selectExpr(*TARGET_COLUMNS, *inputs, "industry", "year(month_end) AS year")
-        return Panel(rows, self.layout, self.month_rows, self.absent)
+        months = GroupSizes.of([self._described_rows[month] for month in self.month_rows])
+        ranked = rank_scale(self._rows.where(self._is_thick), self.layout.characteristics, months=months)
+        rows = _with_macro(ranked.where("ret IS NOT NULL"), self._macro, self.layout)
+        return Panel(rows, self.layout, self.month_rows, self.absent, month_industries=self._month_industries)
+
+
+def _macro_of(inputs: PanelInputs, options: PanelOptions) -> DataFrame | None:
+    return lagged_macro(inputs.macro.read(), options.window) if options.interactions else None
+
+
+def _with_macro(rows: DataFrame, macro: DataFrame | None, layout: FeatureLayout) -> DataFrame:
+    rows = rows if macro is None else join_monthly(rows, macro)
+    inputs = map(quote, [*layout.characteristics, *layout.macro])
+    return rows.selectExpr(*TARGET_COLUMNS, *inputs, "industry", "year(month_end) AS year")
+
+
+def _all_industries(month_industries: Mapping[date, Sequence[int]]) -> list[int]:
+    return sorted(set().union(*month_industries.values()))
 
 
 def _recipe(inputs: PanelInputs, options: PanelOptions) -> dict[str, Any]:
     stamps = {name: source.stamp for name, source in vars(inputs).items() if source is not None}
-    return {"inputs": stamps, "options": options}
+    return {"inputs": stamps, "options": options, "format": _FORMAT}
 
 
 def _notes(panel: Panel) -> dict[str, Any]:
@@ -172,15 +174,19 @@ def _notes(panel: Panel) -> dict[str, Any]:
         "feature_names": panel.layout.names,
         "absent_characteristics": list(panel.absent_characteristics),
         "month_rows": {month.isoformat(): count for month, count in sorted(panel.month_rows.items())},
+        "month_industries": {month.isoformat(): own for month, own in sorted(panel.month_industries.items())},
     }
 
 
 def load_panel(table: StoredTable) -> Panel:
     """A stored panel, from storage alone."""
     notes = table.notes
-    month_rows = {date.fromisoformat(month): count for month, count in notes["month_rows"].items()}
+    month_rows, month_industries = (
+        {date.fromisoformat(month): entry for month, entry in notes[name].items()}
+        for name in ("month_rows", "month_industries")
+    )
     layout = FeatureLayout(**notes["layout"])
-    return Panel(table.read(), layout, month_rows, notes["absent_characteristics"], table.stamp)
+    return Panel(table.read(), layout, month_rows, notes["absent_characteristics"], table.stamp, month_industries)
 
 
 def store_panel(
@@ -200,15 +206,28 @@ def store_panel(
             shorter["inputs"] = table.recipe["inputs"]
         if table.was_made_by(shorter):
             return _extend(inputs, table, options, stored_end)
-    panel = PanelBuilder(inputs, options).panel()
-    table.write(
-        panel.rows,
-        partition_by=["year"],
-        sort_by=["month_end", "permno"],
-        rebalance=False,
-        recipe=_recipe(inputs, options),
-        notes=_notes(panel),
+    return _write(PanelBuilder(inputs, options).panel(), table, _recipe(inputs, options))
+
+
+def store_part_of_panel(inputs: PanelInputs, whole: Panel, table: StoredTable, options: PanelOptions) -> Panel:
+    """:func:`store_panel`, given the panel of the same inputs and options for a window that covers this one.
+
+    Ranks are monthly, so they are taken over. Only the macro lags and the industries depend on the window.
+    """
+    if table.was_made_by(_recipe(inputs, options)):
+        return load_panel(table)
+    month_rows, month_industries = (
+        {month: entry for month, entry in by_month.items() if options.window.start <= month <= options.window.end}
+        for by_month in (whole.month_rows, whole.month_industries)
     )
+    layout = replace(whole.layout, industries=_all_industries(month_industries))
+    rows = _with_macro(within(whole.rows, options.window).drop(*layout.macro), _macro_of(inputs, options), layout)
+    part = Panel(rows, layout, month_rows, whole.absent_characteristics, month_industries=month_industries)
+    return _write(part, table, _recipe(inputs, options))
+
+
+def _write(panel: Panel, table: StoredTable, recipe: Mapping[str, Any]) -> Panel:
+    table.write(panel.rows, partition_by=["year"], sort_by=["month_end", "permno"], recipe=recipe, notes=_notes(panel))
     return load_panel(table)
 
 
@@ -229,6 +248,7 @@ def _extend(inputs: PanelInputs, table: StoredTable, options: PanelOptions, stor
         added,
         layout=replace(added.layout, industries=sorted({*stored.layout.industries, *added.layout.industries})),
         month_rows={**stored.month_rows, **added.month_rows},
+        month_industries={**stored.month_industries, **added.month_industries},
     )
     return load_panel(table.replace_partitions(rows, recipe=_recipe(inputs, options), notes=_notes(whole)))
 

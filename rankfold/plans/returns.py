@@ -15,7 +15,7 @@ from rankfold.plans.market import risk_free_and_market
 from rankfold.settings import EXCHANGE_CODES, SHARE_CODES, STUDY_WINDOW, DateWindow
 from rankfold.sources import RawTables
 from rankfold.storage import StoredTable, Workspace
-from rankfold.storage.merge import merge_by_year
+from rankfold.storage.merge import merge_by_month
 
 QUOTE_KEY = ("permno", "trade_date")
 RETURN_COLUMNS = (*QUOTE_KEY, "ret", "retx", "prc", "shrout", "me", "vol", "shrcd", "exchcd", "siccd", "log_me")
@@ -70,18 +70,20 @@ def upsert_returns(table: StoredTable, arrivals: DataFrame, notes: Mapping[str,
 
     That rule ignores arrival order and repetition, so any batch may safely be applied again.
     """
-    return merge_by_year(table, arrivals, lambda rows: keep_last(rows, QUOTE_KEY, "record_id"), notes)
+    return merge_by_month(table, arrivals, "trade_date", lambda rows: keep_last(rows, QUOTE_KEY, "record_id"), notes)
 
 
 def upsert_by_arrival_year(raw: RawTables, table: StoredTable, first_load_year: int) -> StoredTable:
     """Merge the feed into the table in order of arrival: all up to one year, then year by year.
 
-    Each batch is noted with the merge that applies it, so a restart on the same feed skips it.
+    A fingerprint of each batch's record ids is noted with the merge that applies it. A later run merges
+    only the batches that are new or have gained rows.
     """
     prices = raw.prices.read().selectExpr("*", f"greatest(year(loaded_at), {first_load_year}) AS batch_year")
-    origin = [raw.prices.stamp, raw.listings.stamp]
-    years = {row.batch_year for row in prices.select("batch_year").distinct().collect()}
-    for year in sorted(years | {first_load_year}):
+    fingerprint = F.expr("count(*) || ':' || sum(CAST(xxhash64(record_id) AS decimal(38, 0)))")
+    fingerprints = {first_load_year: None} | dict(prices.groupBy("batch_year").agg(fingerprint).collect())
+    for year in sorted(fingerprints):
+        origin = [fingerprints[year], raw.listings.stamp]
         if table.exists() and table.notes.get(f"batch {year}") == origin:
             continue
         batch = prices.where(f"loaded_at < make_timestamp_ntz({year + 1}, 1, 1, 0, 0, 0)")

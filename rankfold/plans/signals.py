@@ -19,7 +19,7 @@ from rankfold.operators.versions import keep_last
 from rankfold.settings import SIGNAL_WINDOW, DateWindow
 from rankfold.sources import RawTables
 from rankfold.storage import StoredTable, Workspace
-from rankfold.storage.merge import merge_by_year
+from rankfold.storage.merge import merge_by_month
 
 log = logging.getLogger(__name__)
 
@@ -104,9 +104,11 @@ def upsert_signals(table: StoredTable, arrivals: DataFrame) -> StoredTable:
     if table.exists() and names_of(table.read(), "signals") != names:
         raise ValueError(f"{table.path} holds other signals than the arriving rows")
     candidates = [(f"signals[{i}]", f"record_ids[{i}]") for i in range(len(names))]
-    return merge_by_year(
-        table, arrivals, lambda rows: rows.groupBy("permno", "month_end", "year").agg(*_newest_entries(candidates))
-    )
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("permno", "month_end", "year").agg(*_newest_entries(candidates))
+
+    return merge_by_month(table, arrivals, "month_end", resolve)
 
 
 def _recipe(raw: RawTables, window: DateWindow) -> dict[str, Any]:

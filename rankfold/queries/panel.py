@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfold.functions.frames import small_frame
-from rankfold.models import TrainingSet
+from rankfold.functions.names import name_array
 from rankfold.operators.cross_section import KEYS
-from rankfold.operators.features import profile_entries, standardized, with_names
+from rankfold.operators.features import profile_entries, scalers, standardized, with_names
 from rankfold.operators.folds import FoldRule, summarize_roles, with_roles
 from rankfold.plans.characteristics import best_available, characteristic_columns, spliced_keys, spliced_source
 from rankfold.plans.panel import (
@@ -157,14 +157,9 @@ def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def fold_scalers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every feature's center and divisor in every fold, from that fold's training rows alone."""
     panel = full_panel(data_dir, Workspace(spark, out_dir))
-    folds, rows = FoldRule().folds(panel.month_rows), []
-    if folds:
-        with TrainingSet(panel.rows, panel.layout, folds[-1]) as training:
-            for fold, moments in training.moments(folds).items():
-                figures = zip(moments.center.tolist(), moments.divisor.tolist(), moments.is_constant.tolist())
-                rows += [(fold.test_year, name, moments.n, *own) for name, own in zip(panel.layout.names, figures)]
-    schema = "test_year int, feature string, n_train bigint, center double, divisor double, is_constant boolean"
-    return small_frame(spark, rows, schema)
+    figures = scalers(panel.rows, panel.layout, FoldRule().folds(panel.month_rows))
+    feature = F.get(name_array(panel.layout.names), "place").alias("feature")
+    return figures.select("test_year", feature, "n_train", "center", "divisor", "is_constant")
 
 
 def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,8 +168,8 @@ def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     folds = FoldRule().folds(panel.month_rows)
     if not folds:
         return small_frame(spark, [], _DESIGN).selectExpr(*KEYS, "fold_role", "x AS z")
-    with TrainingSet(panel.rows, panel.layout, folds[-1]) as training:
-        moments = training.moments(folds[-1:])[folds[-1]]
-    z = standardized("x", moments.center, moments.divisor)
+    figures = scalers(panel.rows, panel.layout, folds[-1:]).select("place", "center", "divisor").collect()
+    _, centers, divisors = zip(*sorted(figures))
+    z = standardized("x", centers, divisors)
     rows = panel.design_matrix(folds[-1]).selectExpr(*KEYS, "fold_role", f"{z} AS z")
     return with_names(rows, "z", panel.layout.names)

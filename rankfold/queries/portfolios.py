@@ -16,6 +16,7 @@ from rankfold.storage import materialize
 
 _MODEL_MONTH = ["model_name", "month_end"]
 _FACTOR_SETS = {"market": THREE_FACTORS[:1], "three": THREE_FACTORS}
+_MIN_INDUSTRY_MONTHS = 120
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +116,10 @@ def spreads_with_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.align_factors(spreads, factors, THREE_FACTORS, "ret").select(*spreads.columns, *THREE_FACTORS)
 
 
-def _decile_regressions(spark: SparkSession, data_dir: str) -> regression.BucketRegressions:
+def _decile_regressions(spark: SparkSession, data_dir: str) -> regression.PortfolioRegressions:
     factors = factor_returns(RawTables(spark, data_dir).factors.read())
-    return regression.BucketRegressions(bucket_returns_value(spark, data_dir), DECILES, factors, THREE_FACTORS)
+    deciles = bucket_returns_value(spark, data_dir)
+    return regression.PortfolioRegressions(deciles, factors, THREE_FACTORS, "model_name", "bucket", "port_ret", DECILES)
 
 
 def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,30 @@ def residual_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joint_alpha_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model, the test that the alphas of its ten decile portfolios are jointly zero."""
-    return _decile_regressions(spark, data_dir).joint_alpha_test()
+    tests = _decile_regressions(spark, data_dir).joint_alpha_test()
+    return tests.select("model_name", "n_months", "factor_sharpe_sq", "f_stat", "p_value")
+
+
+def named_portfolio_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the alphas of all models' long-short portfolios, and those of the industries, are jointly zero.
+
+    Each set is tested against the market alone and against three factors. Every portfolio's row repeats
+    its set's statistic.
+    """
+    raw = RawTables(spark, data_dir)
+    models = portfolios.spread_returns(raw.forecasts.read()).withColumnRenamed("model_name", "portfolio")
+    industries = portfolios.industry_returns(targets(raw), _MIN_INDUSTRY_MONTHS)
+    returns = materialize(
+        models.selectExpr("*", "'models' AS portfolio_set").union(industries.selectExpr("*", "'industries'"))
+    )
+    market, three = (
+        regression.PortfolioRegressions(returns, factor_returns(raw.factors.read()), names)
+        .joint_alpha_test()
+        .selectExpr("*", f"'{label}' AS factor_set", "inline(fits)")
+        for label, names in _FACTOR_SETS.items()
+    )
+    figures = "n_portfolios", "n_months", "alpha", "t_alpha", "f_stat", "p_value"
+    return market.unionByName(three).select("portfolio_set", "factor_set", "portfolio", *figures)
 
 
 def alpha_tstat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def mapped_signals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def splice_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the first vendor's characteristics, continued past 2016 by the second vendor's signals."""
-    return store_spliced(RawTables(spark, data_dir), Workspace(spark, out_dir)).read().drop("yyyymm")
+    return store_spliced(RawTables(spark, data_dir), Workspace(spark, out_dir)).read().drop("yyyymm", "year")
 
 
 def feature_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,15 @@ class DateWindow:
         windows = (self, *others)
         return DateWindow(min(window.start for window in windows), max(window.end for window in windows))
 
+    def months_earlier(self, months: int) -> DateWindow:
+        """The whole months that lie that many before this window's months."""
+
+        def first_day(day: date, back: int) -> date:
+            year, month = divmod(day.year * 12 + day.month - 1 - back, 12)
+            return date(year, month + 1, 1)
+
+        return DateWindow(first_day(self.start, months), first_day(self.end, months - 1) - timedelta(days=1))
+
     @property
     def label(self) -> str:
         """The name under which a sample period's outputs are stored, such as ``1971_2016``."""

@@ -1,4 +1,4 @@
-"""Merge new rows into a stored table, rewriting only the years that they touch."""
+"""Merge new rows into a stored table, rewriting only the months that they touch."""
 
 from __future__ import annotations
 
@@ -8,24 +8,31 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfold.storage.scratch import materialize
+from rankfold.storage.scratch import materialize, scratch_scope
 from rankfold.storage.table import StoredTable
 
 
-def merge_by_year(
+def merge_by_month(
     table: StoredTable,
     arrivals: DataFrame,
+    day: str,
     resolve: Callable[[DataFrame], DataFrame],
     notes: Mapping[str, Any] | None = None,
 ) -> StoredTable:
-    """Replace each ``year`` of ``arrivals`` by ``resolve`` of its stored and arriving rows together.
+    """Replace each month of ``arrivals`` by ``resolve`` of its stored and arriving rows together.
 
-    ``arrivals`` has one row per key; ``resolve`` restores that for the union. The rows and ``notes``
-    become visible in one step. A table that does not exist yet is created.
+    The table is partitioned by ``yyyymm``, the month of the date column ``day``. ``arrivals`` has one row
+    per key; ``resolve`` restores that for the union. The rows and ``notes`` become visible in one step. A
+    table that does not exist yet is created.
     """
+
+    def filed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("yyyymm", F.year(day) * 100 + F.month(day))
+
     if not table.exists():
-        return table.write(arrivals, partition_by=["year"], notes=notes)
-    arrivals = materialize(arrivals)
-    years = [row.year for row in arrivals.select("year").distinct().collect()]
-    touched = table.read().where(F.col("year").isin(years))
-    return table.replace_partitions(resolve(touched.unionByName(arrivals)) if years else None, notes=notes)
+        return table.write(filed(arrivals), partition_by=["yyyymm"], notes=notes)
+    with scratch_scope():
+        arrivals = materialize(arrivals)
+        months = [row.yyyymm for row in filed(arrivals).select("yyyymm").distinct().collect()]
+        touched = table.read().where(F.col("yyyymm").isin(months)).drop("yyyymm")
+        return table.replace_partitions(filed(resolve(touched.unionByName(arrivals))) if months else None, notes=notes)

@@ -48,7 +48,7 @@ def test_ranks(spark, rows, broadcast_rows):
     assert len(paired) == rows.count() and paired["score"].isna().equals(paired["x"].isna())
     for _, month in paired.dropna().groupby("month_end"):
         exact = 2 * (month["x"].rank() - 1) / (len(month) - 1) - 1 if len(month) > 1 else month["x"]
-        assert (month["score"] - exact).abs().max() <= 0.007
+        assert (month["score"] - exact).abs().max() <= 0.007 and month["score"].nunique() <= 801
         assert month["score"].is_monotonic_increasing and month.groupby("x")["score"].nunique().max() == 1
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import gzip
 import math
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from rankfold.functions.dates import is_real_month
 from rankfold.functions.frames import small_frame
 from rankfold.operators.features import names_of
 from rankfold.plans import returns, signals
@@ -128,11 +131,33 @@ def test_splice_reuses_merged_signals_and_reports_coverage(raw, workspace):
     assert coverage["mvel1"] > 50 and coverage["ep"] == coverage["turn"] == 0
 
 
-def test_signals_can_be_delayed(raw, workspace):
-    moved = second_vendor(raw, workspace).selectExpr(
-        "permno", "last_day(month_end + 1) AS month_end", "* EXCEPT (permno, month_end)"
-    )
-    assert_same_rows(second_vendor(raw, workspace, lag_months=1), moved)
+def test_delayed_signals_equal_a_feed_that_arrives_a_month_later(spark, raw, awkward_data, workspace):
+    delayed, later = second_vendor(raw, workspace, lag_months=1), RawTables(spark, awkward_data)
+    next_month = f"IF({is_real_month('yyyymm')}, yyyymm + IF(yyyymm % 100 = 12, 89, 1), yyyymm)"
+    later.signals = FrameSource(raw.signals.read().withColumn("yyyymm", F.expr(next_month)), stamp="a month later")
+    assert_same_rows(delayed, second_vendor(later, workspace.subfolder("later")))
+    assert delayed.selectExpr("min(month_end)").first()[0] == date(2017, 1, 31)
+
+
+def test_a_new_delivery_rewrites_only_its_own_month(spark, raw, workspace):
+    table = returns.upsert_by_arrival_year(raw, workspace.table("returns"), 2016)
+    before, stored = set(table.folders()), table.read().orderBy("trade_date", "permno").first()
+    changes = {"record_id": F.lit(10**15), "ret": F.lit(0.5), "loaded_at": F.expr("TIMESTAMP_NTZ '2030-01-01'")}
+    correction = raw.prices.read().where(f"record_id = {stored.record_id}").withColumns(changes)
+    raw.prices = FrameSource(raw.prices.read().unionByName(correction), stamp="with a correction")
+    n_writes = len(list(Path(table.path, "data").iterdir()))
+    returns.upsert_by_arrival_year(raw, table, 2016)
+    assert [folder.rpartition("/")[2] for folder in set(table.folders()) - before] == [f"yyyymm={stored.yyyymm}"]
+    assert len(list(Path(table.path, "data").iterdir())) == n_writes + 1
+    assert_same_rows(table.read().drop("batch_year", "yyyymm"), returns.extracted(raw))
+
+
+def test_a_csv_delivery_can_be_read_without_naming_its_columns(spark, workspace):
+    lines = [(1, 1, "permno, New ,yyyymm,bm"), (1, 2, "7,1.5,200701,2"), (2, 1, "date,permno,other"), (2, 2, "20070228,7,3")]
+    source = FrameSource(small_frame(spark, lines, "file_id long, line_no long, line_text string"), stamp="lines")
+    rows = store_csv_delivery(source, workspace, characteristics=None).read().orderBy("month_end")
+    assert rows.columns[4:] == ["new", "bm", "other", "sic2"]
+    assert [row[4:7] for row in rows.collect()] == [(1.5, 2, None), (None, None, 3)]
 
 
 def test_upserts_resume_after_a_stop_and_may_be_repeated(raw, workspace, monkeypatch):
@@ -151,4 +176,4 @@ def test_upserts_resume_after_a_stop_and_may_be_repeated(raw, workspace, monkeyp
     assert applied == ["batch 2016", "batch 2017", "batch 2018", "batch 2018", "batch 2019"]
     first_load = raw.prices.read().where("year(loaded_at) <= 2016").selectExpr("*", "2016 AS batch_year")
     upsert(table, returns.extract_returns(first_load, raw.listings.read(), carry=["batch_year"]))
-    assert_same_rows(table.read().drop("batch_year"), returns.extracted(raw))
+    assert_same_rows(table.read().drop("batch_year", "yyyymm"), returns.extracted(raw))

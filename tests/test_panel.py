@@ -5,13 +5,23 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from numpy.testing import assert_allclose
 
 from rankfold.operators.features import names_of
 from rankfold.operators.folds import Fold, FoldRule
 from rankfold.plans.characteristics import best_available, spliced_source, store_spliced
-from rankfold.plans.panel import PanelInputs, PanelOptions, export_features, load_panel, report_size, store_panel
+from rankfold.plans.panel import (
+    PanelInputs,
+    PanelOptions,
+    export_features,
+    load_panel,
+    report_size,
+    store_panel,
+    store_part_of_panel,
+)
 from rankfold.settings import DateWindow
 from rankfold.sources import FrameSource, RawTables
 from rankfold.storage import Workspace
@@ -66,6 +76,27 @@ def test_an_extended_panel_equals_one_built_at_once(inputs, whole, workspace, fi
     assert store_panel(inputs, table, NARROW).stamp == extended.stamp
 
 
+def test_part_of_a_longer_panel_equals_one_built_alone(inputs, whole, workspace):
+    options = replace(NARROW, window=DateWindow.parse("2010-01-15", "2016-06-29"))
+    part = store_part_of_panel(inputs, whole, workspace.table("part"), options)
+    alone = store_panel(inputs, workspace.table("alone"), options)
+    assert (part.layout, part.month_rows) == (alone.layout, alone.month_rows) and part.layout != whole.layout
+    assert_same_rows(part.wide(), alone.wide())
+
+
+def test_every_numeric_column_of_a_wide_delivery_becomes_a_characteristic(inputs, whole, workspace):
+    # Made-up columns: one characteristic again and again, every other time with its sign reversed.
+    further = [f"bm * {(-1) ** i} AS x{i}" for i in range(100)]
+    delivery = inputs.characteristics.read().selectExpr("permno", "month_end", "sic2", "'text' AS note", *further)
+    wide = replace(inputs, characteristics=FrameSource(delivery, stamp="wide"))
+    panel = store_panel(wide, workspace.table("panel"), PanelOptions(characteristics=None))
+    assert panel.layout.characteristics == [f"x{i}" for i in range(100)]
+    fold = FoldRule().folds(panel.month_rows)[-1]
+    x, narrow = (np.stack(own.design_matrix(fold).orderBy("month_end", "permno").toPandas()["x"]) for own in (panel, whole))
+    assert x.shape[1] == 908 + len(whole.layout.industries)
+    assert_allclose(x[:, :100], narrow[:, :1] * (-1) ** np.arange(100), atol=1e-12)
+
+
 @pytest.mark.parametrize("trust_history", [False, True])
 def test_changed_inputs_keep_stored_months_only_if_they_are_trusted(inputs, workspace, trust_history):
     table = workspace.table("panel")
@@ -117,3 +148,8 @@ def test_folds_expand_from_the_eighth_year():
 def test_a_fold_needs_training_rows_but_no_validation_rows():
     assert FoldRule().folds(rows_in([2000, 2007, 2010])) == [Fold(2010, 2007, 20, 0, 10)]
     assert FoldRule().folds({}) == FoldRule().folds(rows_in(range(2000, 2007))) == []
+
+
+def test_the_first_test_year_and_the_validation_years_can_be_chosen():
+    folds = FoldRule(validation_years=1, first_test_year=2008).folds(rows_in(range(2006, 2011)))
+    assert folds == [Fold(2009, 2007, 20, 10, 10), Fold(2010, 2008, 30, 10, 10)]

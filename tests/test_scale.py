@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ RELATIONAL = [
     prices.latest_prices,
     prices.stock_performance,
     prices.stock_alphas,
+    scaling.winsorize,
+    scaling.rank_scale,
+    scaling.median_impute,
     signals.signal_lookahead_check,
     portfolios.lagged_weight_returns,
     portfolios.recession_performance,
@@ -63,6 +67,14 @@ def test_a_crowded_month_is_ranked_exactly_across_many_tasks(lopsided):
     assert crowded.tolist() == pytest.approx([2 * rank / 14_999 - 1 for rank in ranks])
 
 
+def test_no_task_sorts_a_crowded_month_or_its_huge_tie(lopsided):
+    scaled = rank_scale(lopsided, ["x"])
+    assert not re.search("Python|InArrow|InPandas", physical_plan(scaled))
+    # Each task that ranks writes one scratch file.
+    sizes = [pq.read_metadata(path.removeprefix("file:")).num_rows for path in scaled.inputFiles()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3000
+
+
 def test_a_crowded_month_is_bucketed_exactly(lopsided):
     sizes = with_buckets(lopsided, ["month_end"], "x").where("permno < 15000").groupBy("bucket").count()
     assert dict(sizes.collect()) == {1: 10_500, 2: 1500, 3: 1500, 4: 1500}

@@ -12,8 +12,8 @@ import pytest
 from rankfold.functions.frames import small_frame
 from rankfold.operators import accuracy, importance, series
 from rankfold.operators.portfolios import benchmark_returns, bucket_returns
-from rankfold.operators.regression import BucketRegressions, regress
-from rankfold.queries import common_sql, portfolios, portfolios_sql, reports
+from rankfold.operators.regression import PortfolioRegressions, regress
+from rankfold.queries import common_sql, portfolios, portfolios_sql, prices_sql, reports
 from rankfold.settings import THREE_FACTORS, DateWindow
 from rankfold.sources import schemas
 from tests.support import column, month_end, run_sql
@@ -102,13 +102,58 @@ def test_an_unknown_weighting_is_rejected(spark):
 def test_alpha_tests_on_two_portfolios(spark):
     rows = [("m", b, month_end(2000, n), ret) for b, own in enumerate(PORTFOLIOS, 1) for n, ret in enumerate(own, 1)]
     buckets = small_frame(spark, rows, "model_name string, bucket int, month_end date, port_ret double")
-    regressions = BucketRegressions(buckets, 2, factor_table(spark), ["f"])
+    regressions = PortfolioRegressions(buckets, factor_table(spark), ["f"], "model_name", "bucket", "port_ret")
     fits = regressions.fits().orderBy("bucket").select("alpha", "beta_f", "t_alpha", "t_stat").collect()
     assert tuple(fits[0]) == six_places((0.007262, 1.047619, 2.120403, 2.114371))
     assert tuple(fits[1]) == six_places((-0.002143, 0.678571, -0.773590, -0.771389))
     assert tuple(regressions.joint_alpha_test().select("f_stat", "p_value").first()) == six_places((1.430171, 0.322717))
 
 
+def test_the_joint_test_takes_any_names_and_survives_a_repeated_portfolio(spark):
+    sets = {"renamed": {"z / ü": PORTFOLIOS[0], "": PORTFOLIOS[1]}, "repeated": dict(zip("abc", [*PORTFOLIOS] * 2))}
+    rows = [
+        (label, name, month_end(2000, n), ret)
+        for label, members in sets.items()
+        for name, own in members.items()
+        for n, ret in enumerate(own, 1)
+    ]
+    returns = small_frame(spark, rows, "portfolio_set string, portfolio string, month_end date, ret double")
+    tests = PortfolioRegressions(returns, factor_table(spark), ["f"]).joint_alpha_test()
+    spare = len(PORTFOLIOS[0]) - 3
+    expected = {"renamed": 1.430171, "repeated": 1.430171 * (spare - 1) / 3 / (spare / 2)}
+    assert dict(tests.select("portfolio_set", "f_stat").collect()) == six_places(expected)
+
+
+def test_named_portfolios_against_matrix_algebra(spark, medium_data):
+    sql = f"""
+    WITH industries AS (
+        SELECT 'sic2_' || floor(siccd / 100)::INT AS portfolio, month_end, sum(me * ret_excess) / sum(me) AS ret
+        FROM ({prices_sql.EXCESS_RETURNS}) WHERE siccd IS NOT NULL AND ret_excess IS NOT NULL GROUP BY ALL
+    )
+    SELECT * FROM (
+        SELECT 'models' AS label, model_name AS portfolio, month_end, ls_ret AS ret FROM ({portfolios_sql.LONG_SHORT})
+        UNION ALL (SELECT 'industries', * FROM industries QUALIFY count(*) OVER (PARTITION BY portfolio) >= 120)
+    ) JOIN ({common_sql.FACTORS}) USING (month_end)
+    """
+    expected = {}
+    for label, rows in run_sql(sql, medium_data).to_pandas().groupby("label"):
+        for factor_set, names in (("market", ["mkt_rf"]), ("three", list(THREE_FACTORS))):
+            wide = rows.dropna(subset=names).pivot(index=["month_end", *names], columns="portfolio", values="ret").dropna()
+            (months, n), factors = wide.shape, wide.reset_index()[names].to_numpy()
+            design = np.column_stack([np.ones(months), factors])
+            fit = np.linalg.lstsq(design, wide)[0]
+            residuals, mean = wide.to_numpy() - design @ fit, factors.mean(axis=0)
+            h = mean @ np.linalg.solve(np.atleast_2d(np.cov(factors.T)), mean)
+            covariance = residuals.T @ residuals / (months - len(names) - 1)
+            statistic = (months - n - len(names)) / n * fit[0] @ np.linalg.pinv(covariance) @ fit[0] / (1 + h)
+            for name, alpha, variance in zip(wide.columns, fit[0], covariance.diagonal()):
+                if months > n + len(names):
+                    figures = n, months, alpha, alpha / math.sqrt(variance * (1 + h) / months), statistic
+                    expected[label, factor_set, name] = pytest.approx(figures, rel=1e-9)
+    assert {label for label, _, _ in expected} == {"models", "industries"}
+    assert {row[:3]: row[3:-1] for row in portfolios.named_portfolio_test(spark, medium_data).collect()} == expected
+
+
 def test_degenerate_regressions(spark):
     rows = named_series(spark, exact=[0.01 + 0.7 * value for value in FACTOR], flat=[0.1] * 7, short=[0.1, 0.2])
     fits = regress(rows, ["name"], factor_table(spark), ["f"]).select("name", "alpha", "t_stat").collect()
