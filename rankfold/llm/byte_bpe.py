@@ -87,7 +87,7 @@ class _Decoder:
         table = {ord(character): byte for byte, character in enumerate(byte_characters())}
         spelled = [token.translate(table).encode("latin-1") for token in tokens]
         self._unknown = len(tokens)
-        self._bytes = pa.array([*spelled, "�".encode()], pa.binary())
+        self._bytes = pa.array([*spelled, "\ufffd".encode()], pa.binary())
         self.sizes = pc.binary_length(self._bytes).to_numpy()
 
     def to_bytes(self, ids: pa.ListArray) -> pa.Array:

@@ -23,6 +23,7 @@ UNKNOWN = "unknown"
 _SENTENCE_END = r"""[.!?](?<!\b(?:v|inc|ltd|co)\.)["')]*+\s|\n[ \t\r#*/;-]*+\n"""
 # Rewrites that lead to the normal form, in order.
 _REWRITES = (("licenc", "licens"), (r"(?<=\d)\+", " or later"), ("[^a-z0-9]+", " "))
+_RULE_TYPE = "struct<strictness int, precedence int, license string, category string, sequence string>"
 
 
 def scan_licenses(
@@ -90,7 +91,7 @@ def _apply_rules(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
         )
         for position, rule in enumerate(rules)
     ]
-    none = F.array().cast("array<struct<strictness int, precedence int, license string, category string, sequence string>>")
+    none = F.array().cast(f"array<{_RULE_TYPE}>")
 
     def state(unused: Column, found: Column) -> Column:
         return F.struct(unused.alias("unused"), found.alias("found"))

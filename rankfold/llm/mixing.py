@@ -98,7 +98,9 @@ class Mixture:
     def __init__(self, sizes: DataFrame, recipe: Recipe):
         self.recipe = recipe
         rows = sizes.select(recipe.path().alias("path"), "doc_id", "n_tokens")
-        totals = materialize(rows.groupBy("path").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")))
+        totals = materialize(
+            rows.groupBy("path").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+        )
         self._n_leaves = totals.count()
         budgets = totals.join(_leaf_budgets(totals, recipe), "path")
         budgets = materialize(budgets.withColumn("full_epochs", F.expr("budget div greatest(n_tokens, 1)")))

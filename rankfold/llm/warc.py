@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankfold.llm.batches import slices
-from rankfold.llm.warc_format import PAGE_ID_FIELD, RESPONSE, REVISIT, Capture, format_record, parse_records, sha1_base32
+from rankfold.llm.warc_format import (
+    PAGE_ID_FIELD,
+    RESPONSE,
+    REVISIT,
+    Capture,
+    format_record,
+    parse_records,
+    sha1_base32,
+)
 from rankfold.operators.joins import broadcast_if_small
 from rankfold.storage import materialize
 from rankfold.storage.files import Folder

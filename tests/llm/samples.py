@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "twice the same",
     "  leading and trailing  ",
     "line\n\n break \n",
-    "no break  space  wide 　 \u0085next",
-    "naïve CAFÉ İstanbul ǅ 漢字かな 👩‍👩‍👧 \U0010ffff",
+    "no\u00a0break \u00a0space \u2003wide \u3000 \u0085next",
+    "naïve CAFÉ İstanbul ǅ 漢字かな 👩\u200d👩\u200d👧 \U0010ffff",
     "nul\x00inside \x1c\x1f end",
     "it's they'll 'd ''s",
     "a" * 5000,

@@ -33,7 +33,8 @@ def expected_ids(tokenizer_dir):
 
 def scrambled_texts() -> list[str]:
     dice = random.Random(1)
-    parts = [" ", " ", " ", "\n", "\n\n", "\t", " ", " ", " ", "\x1d", "'s", "'", "the", "é", "7", "—", "😀"]
+    parts = [" ", " ", " ", "\n", "\n\n", "\t", "\u00a0", "\u2028", "\u1680", "\x1d"]
+    parts += ["'s", "'", "the", "é", "7", "—", "😀"]
     return ["".join(dice.choices(parts, k=dice.randrange(12))) for _ in range(4000)]
 
 
@@ -55,9 +56,10 @@ def test_offsets_equal_the_packaged_tokenizer(spark, bpe, tokenizer_dir):
 def test_decoding_joins_split_characters_and_marks_broken_ones(spark, bpe, expected_ids):
     ids = expected_ids("a😀")
     assert len(ids) > 2
-    lists = small_frame(spark, enumerate([ids, ids[:-1], [], None, [ids[0], None, -1, 10**9]]), "no int, ids array<int>")
+    cases = [ids, ids[:-1], [], None, [ids[0], None, -1, 10**9]]
+    lists = small_frame(spark, enumerate(cases), "no int, ids array<int>")
     decoded = [row for _, row in sorted(lists.select("no", bpe.decode("ids")).collect())]
-    assert [row.text for row in decoded] == ["a😀", "a�", "", "", "a���"]
+    assert [row.text for row in decoded] == ["a😀", "a\ufffd", "", "", "a\ufffd\ufffd\ufffd"]
     assert "a😀".encode().startswith(decoded[1].bytes)
 
 

@@ -49,7 +49,9 @@ def test_an_unknown_script_is_rejected(spark, model):
 
 
 def test_the_whole_text_decides(spark, model, sample_documents):
-    english, german = (" ".join(doc["text"] for doc in sample_documents if doc["lang"] == lang) for lang in ("en", "de"))
+    english, german = (
+        " ".join(doc["text"] for doc in sample_documents if doc["lang"] == lang) for lang in ("en", "de")
+    )
     assert per_text(spark, [english[:30_000] + german[:150_000]], model.predict("text")["lang"]) == ["de"]
 
 

@@ -9,7 +9,6 @@ from dataclasses import replace
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from rankfold.functions.frames import small_frame
 from rankfold.llm import queries
@@ -65,7 +64,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark, seed, broadcast_ro
     dice = random.Random(11)
     sources = ["crawl"] * 12 + ["forum", "novels", "novels", "poems", None]
     rows = [(i, dice.choice(["en", "en", "de", None]), dice.choice(sources), dice.randint(1, 90)) for i in range(3000)]
-    recipe = replace(TWO_DOMAINS, sources=Weights({"novels": 7}, others=3), total_tokens=90_001, max_epochs=3, seed=seed)
+    weights = Weights({"novels": 7}, others=3)
+    recipe = replace(TWO_DOMAINS, sources=weights, total_tokens=90_001, max_epochs=3, seed=seed)
     sizes = small_frame(spark, rows, SIZES)
     with session_settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1}):
         mixture = Mixture(sizes, recipe)
@@ -86,7 +86,8 @@ def test_odd_rows(spark):
     mixture = Mixture(measure(docs), Recipe(corpus_share=2, max_epochs=2))
     drawn = mixture.draw(docs)
     assert drawn.columns == docs.columns and {row.epoch for row in drawn.collect()} == {0, 1}
-    assert Counter(mixture.draw(docs, None).collect()) == Counter(2 * docs.where(~F.col("doc_id").eqNullSafe(4)).collect())
+    twice = 2 * [row for row in docs.collect() if row.source != "wordless"]
+    assert Counter(mixture.draw(docs, None).collect()) == Counter(twice)
 
 
 def test_no_rows_or_no_budget_draw_nothing(spark):

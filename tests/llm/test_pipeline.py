@@ -46,8 +46,9 @@ def test_stages_take_odd_rows(spark, small_data, name, stage):
     docs = with_clashing_columns(small_frame(spark, [*rows, rows[0], (None,) * 5], SCHEMA))
     result = stage(spark, docs, small_data)
     assert name == "byte_bpe" or result.columns == docs.columns
-    null_texts = {"language_id": [0], "toxicity": [2], "simhash_near_dedup": [1], "source_mixing": [0, 2, 4], "byte_bpe": [2]}
-    assert [row.doc_id for row in result.collect()].count(0) in null_texts[name]
+    # The repeated row with a null text; mixing draws both copies in the same number of epochs.
+    expected = {"language_id": [0], "simhash_near_dedup": [1], "source_mixing": [0, 2, 4]}.get(name, [2])
+    assert [row.doc_id for row in result.collect()].count(0) in expected
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

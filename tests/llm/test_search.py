@@ -45,7 +45,8 @@ def test_maxscore_equals_brute_force(spark, lowest_weight, shard_rows):
         for i in range(1500)
     }
     vectors |= {i: {1: 3, 2: 5, 7: None} for i in range(0, 1500, 3)} | {50: {}, 100: {999: 1}}
-    rows = with_clashing_columns(small_frame(spark, [*vectors.items(), (0, vectors[0]), (-1, None), (None, {1: 9})], SPARSE))
+    odd = [(0, vectors[0]), (-1, None), (None, {1: 9})]
+    rows = with_clashing_columns(small_frame(spark, [*vectors.items(), *odd], SPARSE))
     found = top_scores(rows.where("vec_id % 25 = 0"), rows, 7, block_rows=40, shard_rows=shard_rows)
     assert sorted(found.collect()) == brute_force(vectors, range(0, 1500, 25), 7, sparse_product)
 
@@ -101,7 +102,10 @@ def test_searches_without_queries_or_candidates(spark):
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.top_integer_scores, queries_sql.TOP_INTEGER_SCORES), (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS)],
+    [
+        (queries.top_integer_scores, queries_sql.TOP_INTEGER_SCORES),
+        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+    ],
     ids=["integer scores", "nearest embeddings"],
 )
 def test_queries_equal_their_sql(spark, medium_data, query, sql):

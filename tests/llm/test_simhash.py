@@ -40,11 +40,13 @@ def close_pairs(prints: dict[int, int], distance: int) -> set[tuple[int, int]]:
 
 
 def as_points(spark, prints: dict[int, int]):
-    return small_frame(spark, [(i, bits - (bits >> 63 << 64)) for i, bits in prints.items()], "id long, fingerprint long")
+    signed = [(i, bits - (bits >> 63 << 64)) for i, bits in prints.items()]
+    return small_frame(spark, signed, "id long, fingerprint long")
 
 
 def test_fingerprints_of_odd_texts(spark):
-    assert [bits % 2**64 for bits in per_text(spark, ODD_TEXTS, fingerprint("text"))] == list(map(plain_simhash, ODD_TEXTS))
+    prints = per_text(spark, ODD_TEXTS, fingerprint("text"))
+    assert [bits % 2**64 for bits in prints] == list(map(plain_simhash, ODD_TEXTS))
 
 
 @pytest.mark.parametrize("distance", range(6))
@@ -90,7 +92,8 @@ def test_components_of_a_long_path_a_hub_and_odd_links(spark):
 
 def test_one_row_of_each_group_stays(spark):
     base = " ".join(f"w{i}" for i in range(3000))
-    rows = [(5, base), (3, f"{base} tail"), (9, base.upper()), (1, None), (2, " "), (4, "alone"), (4, "alone"), (None, "x")]
+    rows = [(5, base), (3, f"{base} tail"), (9, base.upper()), (1, None), (2, " ")]
+    rows += [(4, "alone"), (4, "alone"), (None, "x")]
     docs = with_clashing_columns(small_frame(spark, rows, "doc_id long, text string"))
     groups = [(row.doc_id, row.component_id) for row in near_duplicate_groups(docs).orderBy("doc_id").collect()]
     assert groups == [(None, None), (1, 1), (2, 1), (3, 3), (4, 4), (4, 4), (5, 3), (9, 3)]

@@ -78,7 +78,8 @@ def test_each_record_is_a_gzip_member_and_copies_are_stored_once(spark, tmp_path
 
 def test_plain_archives_with_other_records_and_a_missing_original(spark, tmp_path):
     orphan = format_record(Capture(2, "b"), b"lost", Capture(1, "a"), "2024-01-01T00:00:00Z", "text/plain")
-    (tmp_path / "plain.warc").write_bytes(b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 1\r\n\r\nx\r\n\r\n" + orphan)
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    (tmp_path / "plain.warc").write_bytes(info + orphan)
     [row] = resolve_revisits(read_archives(spark, str(tmp_path))).collect()
     assert (row.page_id, row.payload_digest, row.payload, row.refers_to) == (2, digest(b"lost"), None, None)
 
