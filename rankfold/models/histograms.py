@@ -213,8 +213,8 @@ def _locate(batches: Iterable[pa.RecordBatch], work: Work) -> Iterator[tuple[int
     once = 1 + 1j * np.concatenate(list(targets.values()))
     for tree in list(nodes)[shards[0]["team"] :: growth.n_teams]:
         repeats = np.concatenate([bootstrap(growth.seed, tree, shard, len(own)) for shard, own in targets.items()])
-        sample = Sample(bins, once * repeats)
-        for place, rows in _members(list(enumerate(node.path for node in nodes[tree])), sample, np.flatnonzero(repeats > 0)):
+        sample, paths = Sample(bins, once * repeats), list(enumerate(node.path for node in nodes[tree]))
+        for place, rows in _members(paths, sample, np.flatnonzero(repeats > 0)):
             yield tree, place, nodes[tree][place], sample, rows
 
 

@@ -132,8 +132,13 @@ class TrainingSet(Shards):
             "year",
             f"concat(array(double(year), nvl(ret_excess, 0D)), {layout.inputs()}) AS entries",
         )
-        in_order = self._entries.repartition(n_shards, "permno", "month_end").sortWithinPartitions("month_end", "permno")
-        super().__init__(in_order.select("entries").mapInArrow(_pack, BLOCKS), layout, n_shards)
+        blocks = (
+            self._entries.repartition(n_shards, "permno", "month_end")
+            .sortWithinPartitions("month_end", "permno")
+            .select("entries")
+            .mapInArrow(_pack, BLOCKS)
+        )
+        super().__init__(blocks, layout, n_shards)
         self._moments: dict[Fold, Moments] = {}
         self._moments_lock = threading.Lock()
 

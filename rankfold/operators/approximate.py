@@ -46,7 +46,10 @@ def _monthly_sketches(rows: DataFrame, columns: Sequence[str], shares: Sequence[
         rows.selectExpr("month_end", f"posexplode(array({entries})) AS (place, value)")
         .where("value IS NOT NULL")
         .groupBy("month_end", "place")
-        .agg(F.expr("count(*) AS n_observed"), F.expr(f"{_estimated_quantiles('value', shares, accuracy)} AS quantiles"))
+        .agg(
+            F.expr("count(*) AS n_observed"),
+            F.expr(f"{_estimated_quantiles('value', shares, accuracy)} AS quantiles"),
+        )
         .select("month_end", F.get(name_array(columns), "place").alias("feature"), "n_observed", "quantiles")
     )
 
@@ -76,12 +79,16 @@ def approx_rank_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     sketches = _monthly_sketches(rows, columns, [(k + 0.5) / _KNOTS for k in range(_KNOTS)], _KNOT_ACCURACY)
     if months.groups * len(columns) * _KNOTS <= max_broadcast_numbers(spark):
         knots = spark.sparkContext.broadcast(_knots_of(sketches.toArrow()))
-        return rows.mapInArrow(lambda batches: (pa.record_batch(_scored(b, columns, knots.value)) for b in batches), schema)
+        return rows.mapInArrow(
+            lambda batches: (pa.record_batch(_scored(batch, columns, knots.value)) for batch in batches), schema
+        )
 
     n_blocks = max(math.ceil(months.largest / max_task_rows(spark)), 1)
     blocks = rows.selectExpr("*", f"int(pmod(xxhash64(permno), {n_blocks})) AS _block").groupBy("month_end", "_block")
     copies = sketches.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _block").groupBy("month_end", "_block")
-    return blocks.cogroup(copies).applyInArrow(lambda own, knots: pa.table(_scored(own, columns, _knots_of(knots))), schema)
+    return blocks.cogroup(copies).applyInArrow(
+        lambda block, own_sketches: pa.table(_scored(block, columns, _knots_of(own_sketches))), schema
+    )
 
 
 def _knots_of(sketches: pa.Table) -> dict[tuple[date, str], tuple[int, np.ndarray]]:

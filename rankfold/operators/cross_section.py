@@ -25,7 +25,8 @@ CLIPPED_SHARE = Fraction(1, 100)
 
 def winsorize(rows: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPED_SHARE) -> DataFrame:
     """Clip each column to its monthly ``tail`` and ``1 - tail`` quantiles. Gaps stay gaps."""
-    return _rewrite_by_quantiles(rows, columns, [tail, 1 - tail], "IF({x} IS NULL, NULL, least(greatest({x}, {0}), {1}))")
+    clipped = "IF({x} IS NULL, NULL, least(greatest({x}, {0}), {1}))"
+    return _rewrite_by_quantiles(rows, columns, [tail, 1 - tail], clipped)
 
 
 def fill_with_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,14 +72,14 @@ def _rewrite_by_quantiles(rows: DataFrame, columns: Sequence[str], shares: Seque
         return rows
     whole = math.lcm(*(share.denominator for share in shares))
     steps = [int(share * whole) for share in shares]
-    values = rows.selectExpr("month_end", f"posexplode({_entries(columns)}) AS (place, value)").where("NOT isnan(value)")
+    values = rows.selectExpr("month_end", f"posexplode({_entries(columns)}) AS (place, value)")
     sizes = GroupSizes.measure(rows, ["month_end"]).times(len(columns))
     interpolated = ", ".join(
         f"IF(low[{i}] = high[{i}], low[{i}], low[{i}] + {k} * (n - 1) % {whole} / {whole} * (high[{i}] - low[{i}]))"
         for i, k in enumerate(steps)
     )
     by_month = (
-        quantile_neighbours(values, ["month_end", "place"], "value", steps, whole, sizes)
+        quantile_neighbours(values.where("NOT isnan(value)"), ["month_end", "place"], "value", steps, whole, sizes)
         .groupBy("month_end")
         .agg(F.expr(f"map_from_entries(collect_list((place, array({interpolated})))) AS by_place"))
         .selectExpr("month_end", f"transform(sequence(0, {len(columns) - 1}), i -> by_place[i]) AS _quantiles")

@@ -62,10 +62,8 @@ class FeatureLayout:
 
     def absolute_sum(self) -> str:
         """SQL for the sum of all features' absolute values, in rows without gaps. The products factor out."""
-        own, macro, indicators = (
-            f"aggregate({entries}, 0D, (total, x) -> total + abs(x))"
-            for entries in (_doubles(map(quote, self.characteristics)), _doubles(map(quote, self.macro)), self.indicators())
-        )
+        arrays = _doubles(map(quote, self.characteristics)), _doubles(map(quote, self.macro)), self.indicators()
+        own, macro, indicators = (f"aggregate({entries}, 0D, (total, x) -> total + abs(x))" for entries in arrays)
         return f"{own} * (1 + {macro}) + {macro} + {indicators}"
 
     def without_gaps(self, rows: DataFrame) -> DataFrame:

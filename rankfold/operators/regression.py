@@ -143,11 +143,11 @@ class PortfolioRegressions:
     ):
         self._group, self._portfolio, self._names, self._ret = group, portfolio, list(names), ret
         members = size or f"size(collect_set({portfolio}) OVER (PARTITION BY {group}))"
-        counted = returns.repartition(group).selectExpr(group, portfolio, "month_end", ret, f"{members} AS n_portfolios")
+        counted = returns.repartition(group).selectExpr(group, portfolio, "month_end", ret, f"{members} AS n_members")
         balanced = (
             align_factors(counted, factors, names, ret)
             .selectExpr("*", f"count(*) OVER (PARTITION BY {group}, month_end) AS n_known")
-            .where("n_known = n_portfolios")
+            .where("n_known = n_members")
         )
         self._fitted = with_fit(balanced, [group, portfolio], names, ret)
 

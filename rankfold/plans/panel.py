@@ -111,8 +111,9 @@ class PanelBuilder:
         months = DateWindow(first_day or options.window.start, options.window.end)
         returns = within(inputs.returns.read(), DateWindow(months.start.replace(day=1), months.end), "trade_date")
         targets = within(excess_returns(returns, inputs.risk_free.read()), months)
-        described, wanted = within(inputs.characteristics.read(), months), options.characteristics
-        present, self.absent = present_columns(described, characteristic_columns(described) if wanted is None else wanted)
+        described = within(inputs.characteristics.read(), months)
+        wanted = characteristic_columns(described) if options.characteristics is None else options.characteristics
+        present, self.absent = present_columns(described, wanted)
         self._rows = materialize(
             described.selectExpr(*KEYS, *map(quote, present)).join(
                 targets.selectExpr(*TARGET_COLUMNS, f"{INDUSTRY} AS industry"), list(KEYS), "left"

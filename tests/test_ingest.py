@@ -153,7 +153,8 @@ def test_a_new_delivery_rewrites_only_its_own_month(spark, raw, workspace):
 
 
 def test_a_csv_delivery_can_be_read_without_naming_its_columns(spark, workspace):
-    lines = [(1, 1, "permno, New ,yyyymm,bm"), (1, 2, "7,1.5,200701,2"), (2, 1, "date,permno,other"), (2, 2, "20070228,7,3")]
+    lines = [(1, 1, "permno, New ,yyyymm,bm"), (1, 2, "7,1.5,200701,2")]
+    lines += [(2, 1, "date,permno,other"), (2, 2, "20070228,7,3")]
     source = FrameSource(small_frame(spark, lines, "file_id long, line_no long, line_text string"), stamp="lines")
     rows = store_csv_delivery(source, workspace, characteristics=None).read().orderBy("month_end")
     assert rows.columns[4:] == ["new", "bm", "other", "sic2"]

@@ -35,7 +35,8 @@ def test_forest_queries(ask):
     assert ((train["y_true"] - train["y_pred"]) ** 2).mean() < variance and monthly_correlation(rows) > 0.1
 
     shares = ask(models.importance_forest)
-    assert shares["importance"].sum() == pytest.approx(1) and ((shares["importance"] > 0) == (shares["n_splits"] > 0)).all()
+    assert shares["importance"].sum() == pytest.approx(1)
+    assert ((shares["importance"] > 0) == (shares["n_splits"] > 0)).all()
     assert 300 < shares["n_splits"].sum() <= 300 * (len(train) // 5000 - 1)
 
 

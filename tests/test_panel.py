@@ -92,7 +92,9 @@ def test_every_numeric_column_of_a_wide_delivery_becomes_a_characteristic(inputs
     panel = store_panel(wide, workspace.table("panel"), PanelOptions(characteristics=None))
     assert panel.layout.characteristics == [f"x{i}" for i in range(100)]
     fold = FoldRule().folds(panel.month_rows)[-1]
-    x, narrow = (np.stack(own.design_matrix(fold).orderBy("month_end", "permno").toPandas()["x"]) for own in (panel, whole))
+    x, narrow = (
+        np.stack(own.design_matrix(fold).orderBy("month_end", "permno").toPandas()["x"]) for own in (panel, whole)
+    )
     assert x.shape[1] == 908 + len(whole.layout.industries)
     assert_allclose(x[:, :100], narrow[:, :1] * (-1) ** np.arange(100), atol=1e-12)
 

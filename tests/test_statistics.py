@@ -138,7 +138,8 @@ def test_named_portfolios_against_matrix_algebra(spark, medium_data):
     expected = {}
     for label, rows in run_sql(sql, medium_data).to_pandas().groupby("label"):
         for factor_set, names in (("market", ["mkt_rf"]), ("three", list(THREE_FACTORS))):
-            wide = rows.dropna(subset=names).pivot(index=["month_end", *names], columns="portfolio", values="ret").dropna()
+            known = rows.dropna(subset=names)
+            wide = known.pivot(index=["month_end", *names], columns="portfolio", values="ret").dropna()
             (months, n), factors = wide.shape, wide.reset_index()[names].to_numpy()
             design = np.column_stack([np.ones(months), factors])
             fit = np.linalg.lstsq(design, wide)[0]

@@ -48,7 +48,7 @@ def r2_pct(rows) -> float:
 
 def test_single_period_study(spark, small_data, folder, benchmark):
     rows = {row.model_name: row for row in studies.single_period_study(spark, small_data, folder).collect()}
-    assert {name: row.n_predictions for name, row in rows.items()} == dict.fromkeys(["OLS+H", "OLS-3+H"], len(benchmark))
+    assert rows.keys() == {"OLS+H", "OLS-3+H"} and {row.n_predictions for row in rows.values()} == {len(benchmark)}
     assert rows["OLS-3+H"].r2_pct == pytest.approx(r2_pct(benchmark), abs=0.001)
 
 
@@ -101,10 +101,12 @@ def test_a_planted_leak_disappears_under_the_lag(spark, small_data, workspace):
 def test_an_equal_weighted_quintile_study(spark, medium_data, workspace):
     rows = studies.configured_study(spark, medium_data, workspace.path).toPandas()
     assert set(rows["model_name"]) == {"OLS-3+H", "PCR", "RF"} and set(rows["test_year"]) == set(range(2013, 2019))
-    sizes = rows[rows["model_name"] == "PCR"].groupby("test_year").agg({"permno": "size", "n_validation": "max", "n_train": "max"})
+    folds = rows[rows["model_name"] == "PCR"].groupby("test_year")
+    sizes = folds.agg({"permno": "size", "n_validation": "max", "n_train": "max"})
     assert sizes["n_validation"].tolist()[1:] == sizes["permno"].tolist()[:-1]
     assert np.diff(sizes["n_train"]).tolist() == sizes["n_validation"].tolist()[:-1]
-    exported = {row.model_name: row for row in read_performance(workspace.table("reports/performance_1971_2025", "csv")).collect()}
+    report = read_performance(workspace.table("reports/performance_1971_2025", "csv"))
+    exported = {row.model_name: row for row in report.collect()}
     for name, own in rows.groupby("model_name"):
         spreads = []
         for _, month in own.groupby("month_end"):
