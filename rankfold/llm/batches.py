@@ -31,12 +31,14 @@ def map_texts(
 
 
 def slices(rows: pa.Array, sizes: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of rows whose sizes exceed the limit by at most their last row."""
-    sizes = sizes.fill_null(0).to_numpy()
+    return (rows[run] for run in runs_of(sizes.fill_null(0).to_numpy(), limit))
+
+
+def runs_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive runs of items whose sizes exceed the limit by at most their last item."""
     slots = (np.cumsum(sizes) - sizes) // limit
-    edges = [*np.flatnonzero(np.diff(slots, prepend=-1)), len(rows)]
-    for start, end in zip(edges, edges[1:]):
-        yield rows[start:end]
+    edges = [*np.flatnonzero(np.diff(slots, prepend=-1)), len(sizes)]
+    return list(map(slice, edges, edges[1:]))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

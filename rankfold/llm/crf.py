@@ -12,12 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from rankfold.llm.batches import runs_of
 from rankfold.llm.words import Words, mix
 
 FEATURE_BITS = 21
 
 # Log odds beyond this are as good as certain, and clipping them keeps all products finite.
 _CERTAIN = 50.0
+_WORDS_AT_ONCE = 1 << 15
 
 
 class Marginals(NamedTuple):
@@ -74,35 +76,51 @@ class Tagger:
     bias: float
     coupling: float
 
-    def marginals(self, words: Words) -> Marginals:
-        scores = sum((self.weights[slots] for slots in feature_slots(words)), np.full(len(words.whole), self.bias))
-        return forward_backward(scores, self.coupling * words.continues)
+    def marginals(self, words: Words) -> np.ndarray:
+        """Each word's chance of being tagged."""
+        runs = self.marginals_by_run(words, list(feature_slots(words)))
+        return np.concatenate([[], *(marginals.tagged for _, marginals in runs)])
+
+    def marginals_by_run(self, words: Words, slots: list[np.ndarray]) -> Iterator[tuple[slice, Marginals]]:
+        """Forward-backward over a few whole texts at a time, which bounds its working memory."""
+        continues = words.continues
+        for texts in runs_of(words.counts, _WORDS_AT_ONCE):
+            run = slice(words.first[texts.start], words.first[texts.stop])
+            scores = self.bias + np.sum([self.weights.take(some[run]) for some in slots], axis=0, dtype=float)
+            yield run, forward_backward(scores, self.coupling * continues[run])
 
 
 def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.3, passes: int = 16) -> Tagger:
     """Raise the L2-penalized likelihood of the boolean ``tags`` by damped diagonal Newton steps."""
-    slots, continues = np.array(list(feature_slots(words))), words.continues
+    slots, continues = list(feature_slots(words)), words.continues
     in_use = np.zeros(1 << FEATURE_BITS, bool)
-    in_use[slots] = True
-    slots = np.cumsum(in_use, dtype=np.int32)[slots] - 1
-    pairs = np.count_nonzero(tags & np.roll(tags, 1) & continues)
-    weights, bias, coupling = np.zeros(in_use.sum()), np.log((tags.sum() + 0.5) / (len(tags) + 1)), 0.0
-
-    def step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    for some in slots:
+        in_use[some] = True
+    for some in slots:
+        some[:] = np.cumsum(in_use, dtype=np.int32)[some] - 1
+    pairs = tags & np.roll(tags, 1)
+    tagger = Tagger(np.zeros(in_use.sum()), np.log((tags.sum() + 0.5) / (len(tags) + 1)), 0.0)
+
+    def step(sums: np.ndarray, current: np.ndarray) -> np.ndarray:
         # All of a word's weights move at once and would overshoot together.
-        return np.clip(gradient / (0.6 * len(slots) * curvature + penalty), -0.5, 0.5)
+        return np.clip((sums.real - penalty * current) / (0.6 * len(slots) * sums.imag + penalty), -0.5, 0.5)
 
     for _ in range(passes):
-        expected = forward_backward(bias + sum(weights.take(some) for some in slots), coupling * continues)
-        errors, spreads = tags - expected.tagged, expected.tagged * (1 - expected.tagged)
-        gradient, curvature = -penalty * weights, np.zeros(len(weights))
-        for some in slots:
-            gradient += np.bincount(some, errors, len(weights))
-            curvature += np.bincount(some, spreads, len(weights))
-        weights += step(gradient, curvature)
-        bias += step(errors.sum(), spreads.sum())
-        both = expected.both[continues]
-        coupling += step(pairs - both.sum() - penalty * coupling, (both * (1 - both)).sum())
+        of_weights, of_bias, of_coupling = np.zeros(len(tagger.weights), complex), 0j, 0j
+        for run, expected in tagger.marginals_by_run(words, slots):
+            of_words = _derivatives(tags[run], expected.tagged)
+            for some in slots:
+                np.add.at(of_weights, some[run].astype(np.intp), of_words)
+            of_bias += of_words.sum()
+            of_coupling += _derivatives(pairs[run], expected.both)[continues[run]].sum()
+        tagger.weights += step(of_weights, tagger.weights)
+        tagger.bias += step(of_bias, 0)
+        tagger.coupling += step(of_coupling, tagger.coupling)
     table = np.zeros(len(in_use), np.float32)
-    table[in_use] = weights
-    return Tagger(table, float(bias), float(coupling))
+    table[in_use] = tagger.weights
+    return Tagger(table, tagger.bias, tagger.coupling)
+
+
+def _derivatives(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The gradient and, as the imaginary part, the curvature, so that one addition accumulates both."""
+    return observed - expected + 1j * (expected * (1 - expected))

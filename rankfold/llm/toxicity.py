@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfold.llm.batches import lists_of, map_texts
-from rankfold.llm.crf import Marginals, Tagger, fit_tagger
+from rankfold.llm.crf import Tagger, fit_tagger
 from rankfold.llm.weak_labels import distinct_texts, tag_cues
 from rankfold.llm.words import Words, WordSplitter
 
@@ -86,11 +86,11 @@ def _tag_spans(words: Words, rows: list[Row]) -> np.ndarray:
     return tags
 
 
-def _evidence(words: Words, marginals: Marginals) -> np.ndarray:
+def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     """Per text: a constant, its highest marginal, and the expected number and percentage of its toxic words."""
     peaks = np.zeros(len(words.counts))
-    np.maximum.at(peaks, words.owners, marginals.tagged)
-    excess = words.sum_by_text((marginals.tagged - _BACKGROUND).clip(0))
+    np.maximum.at(peaks, words.owners, marginals)
+    excess = words.sum_by_text((marginals - _BACKGROUND).clip(0))
     percentage = 100 * excess / words.counts.clip(1)
     return np.column_stack([np.ones(len(peaks)), peaks, np.log1p(excess), np.log1p(percentage)])
 
@@ -119,7 +119,7 @@ class _Assessor:
         words = self._splitter.split(texts.to_pylist())
         marginals = self._tagger.marginals(words)
         scores = _sigmoid((_evidence(words, marginals) * self._coefficients).sum(axis=1)) * (words.counts > 0)
-        columns = [_settled(scores), _settled(words.sum_by_text(marginals.tagged)), _spans(words, marginals.tagged)]
+        columns = [_settled(scores), _settled(words.sum_by_text(marginals)), _spans(words, marginals)]
         return pa.StructArray.from_arrays(columns, ["score", "toxic_words", "spans"])
 
 

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rankfold.llm.batches import offsets_of
+from rankfold.llm.batches import offsets_of, runs_of
 
 PREFIX_LENGTHS = (4, 5, 7)
 SUFFIX_LENGTH = 4
 
 # An odd multiplier with well-mixed bits: 2 ** 64 divided by the golden ratio.
 _BASE = 0x9E37_79B9_7F4A_7C15
+_CHARACTERS_AT_ONCE = 1 << 18
 _UNSEEN = np.iinfo(np.uint32).max
 
 
@@ -58,12 +59,19 @@ class WordSplitter:
         self._powers = self._inverses = np.empty(0, np.uint64)
 
     def split(self, texts: Sequence[str]) -> Words:
+        """Characters take far more working memory than words, so many texts are split a run at a time."""
+        runs = runs_of(np.fromiter(map(len, texts), np.int64), _CHARACTERS_AT_ONCE) or [slice(0)]
+        parts = (self._split(texts[run]) for run in runs)
+        counts, starts, ends, whole, suffix, *prefixes = map(np.concatenate, zip(*parts))
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+        return Words(offsets_of(counts), owners, starts, ends, whole, prefixes, suffix)
+
+    def _split(self, texts: Sequence[str]) -> list[np.ndarray]:
         codes = self._fold(np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32))
         origins = offsets_of(np.fromiter(map(len, texts), np.int64) + 1) + 1
         edges = np.flatnonzero(np.diff(codes != 0)) + 1
         starts, ends = edges[0::2], edges[1::2]
-        first = np.searchsorted(starts, origins)
-        owners = np.repeat(np.arange(len(texts)), np.diff(first))
+        counts = np.diff(np.searchsorted(starts, origins))
 
         # A polynomial hash: one running sum gives the hash of any stretch of characters.
         self._extend_powers(len(codes))
@@ -74,8 +82,8 @@ class WordSplitter:
 
         prefixes = [hashes(starts, np.minimum(starts + length, ends)) for length in PREFIX_LENGTHS]
         suffix = hashes(np.maximum(starts, ends - SUFFIX_LENGTH), ends)
-        shift = origins[owners]
-        return Words(first, owners, starts - shift, ends - shift, hashes(starts, ends), prefixes, suffix)
+        offsets = ((edge - np.repeat(origins[:-1], counts)).astype(np.int32) for edge in (starts, ends))
+        return [counts, *offsets, hashes(starts, ends), suffix, *prefixes]
 
     def _fold(self, codes: np.ndarray) -> np.ndarray:
         """Lower-case code points, with 0 between words. The table fills as characters are met."""
