@@ -16,22 +16,20 @@ Kernel = Callable[[pa.Array], pa.Array]
 _SLICE_BYTES = 1 << 20
 
 
-def map_texts(
-    text: Column | str, make_kernel: Callable[[], Kernel], returns: str, slice_bytes: int = _SLICE_BYTES
-) -> Column:
+def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], returns: str) -> Column:
     """Apply a kernel, made once per task, to every whole text. A null text reaches it as an empty one."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
-            for texts in slices(batch, pc.binary_length(batch), slice_bytes):
+            for texts in slices(batch, pc.binary_length(batch)):
                 yield kernel(texts.fill_null("").cast(pa.string()))
 
     return F.arrow_udf(over_slices, returns)(text)
 
 
-def slices(rows: pa.Array, sizes: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[pa.Array]:
-    return (rows[run] for run in runs_of(sizes.fill_null(0).to_numpy(), limit))
+def slices(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    return (rows[run] for run in runs_of(sizes.fill_null(0).to_numpy(), _SLICE_BYTES))
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> list[slice]:
@@ -74,19 +72,20 @@ def cut_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[
 class WordMemo:
     """Calls a costly function once for each distinct word, remembering up to ``max_bytes`` of answers."""
 
-    # Every call hashes the known words again, which only pays for slices of about this size.
-    SLICE_BYTES = 3 << 20
-
     def __init__(self, compute: Kernel, max_bytes: int = 12 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._words = pa.array([], pa.string())
         self._answers = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        # Codes follow first appearance, so the known words keep theirs and the new ones come after.
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        answers = pa.concat_arrays([self._answers, self._compute(coded.dictionary[known:])])
-        if coded.dictionary.nbytes + answers.nbytes <= self._max_bytes:
-            self._words, self._answers = coded.dictionary, answers
-        return answers.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The known words are looked up among the few asked for, which keeps the hash table small.
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        answers = pa.concat_arrays([self._answers, self._compute(new)])
+        if self._words.nbytes + new.nbytes + answers.nbytes <= self._max_bytes:
+            self._words, self._answers = pa.concat_arrays([self._words, new]), answers
+        return answers.take(places[coded.indices.to_numpy()])
