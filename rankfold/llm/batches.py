@@ -17,7 +17,10 @@ _SLICE_BYTES = 1 << 20
 
 
 def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], returns: str) -> Column:
-    """Apply a kernel, made once per task, to every whole text. A null text reaches it as an empty one."""
+    """Apply a kernel, made once per task, to every whole text.
+
+    A null text reaches it as an empty one, and bytes that are not UTF-8 as U+FFFD.
+    """
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
@@ -25,7 +28,7 @@ def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], returns: st
             for texts in slices(batch, pc.binary_length(batch)):
                 yield kernel(texts.fill_null("").cast(pa.string()))
 
-    return F.arrow_udf(over_slices, returns)(text)
+    return F.arrow_udf(over_slices, returns)(F.make_valid_utf8(text))
 
 
 def slices(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
