@@ -19,8 +19,8 @@ from rankfold.models.shard import Shard
 from rankfold.models.training_set import Shards, Summaries, TrainingSet
 from rankfold.operators.folds import Fold
 
-# Fewer rows than this, summed over its members, are not worth a task of their own.
-_MIN_TASK_ROWS = 65_536
+# Fewer feature values than this in an epoch, summed over its members, are not worth a task of their own.
+_MIN_TASK_VALUES = 6_000_000
 _STAND_IN_VALIDATION_ROWS = 100
 _PROBE_ROWS = 1000
 
@@ -122,7 +122,8 @@ class NeuralEnsemble:
         spare_cores = math.ceil(training.cores / sum(n_parts.values()))
         crews, n_tasks = [], 0
         for fold in folds:
-            n_teams = min(spare_cores, self.n_members, math.ceil(self.n_members * fold.n_train / _MIN_TASK_ROWS))
+            n_values = self.n_members * fold.n_train * len(training.layout.names)
+            n_teams = min(spare_cores, self.n_members, math.ceil(n_values / _MIN_TASK_VALUES))
             crews.append(_Crew(fold, n_tasks, n_parts[fold], n_teams))
             n_tasks += n_parts[fold] * n_teams
         unvalidated = [fold for fold in folds if not fold.n_validation]

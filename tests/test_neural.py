@@ -110,7 +110,7 @@ def test_networks_are_the_same_on_any_cluster(planted, training, monkeypatch):
         [(_, trained)] = replace(QUICK, max_epochs=2, part_rows=2500).train(training, [planted.fold])
         return [member.losses for member in trained]
 
-    monkeypatch.setattr("rankfold.models.neural._MIN_TASK_ROWS", 1)
+    monkeypatch.setattr("rankfold.models.neural._MIN_TASK_VALUES", 1)
     assert losses(1) == losses(28)
 
 
