@@ -39,7 +39,8 @@ def rank_entries(rows: DataFrame, width: int, tail: Fraction, months: GroupSizes
 def _unpivot(rows: DataFrame, *repeated: str) -> DataFrame:
     repeated = ("permno", "month_end", *repeated)
     once = (f"IF(place = 0, {name}, NULL) AS {name}" for name in rows.columns if name not in (*repeated, "entries"))
-    entries = rows.selectExpr("*", "posexplode(entries) AS (place, value)")
+    # The inner form would infer a filter on all the columns at once, whose constraints take exponential time.
+    entries = rows.selectExpr("*", "posexplode_outer(entries) AS (place, value)")
     return entries.selectExpr(*repeated, *once, "place", "nanvl(value, NULL) AS value")
 
 
