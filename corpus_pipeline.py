@@ -3,6 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the data folder, from which the two classifiers learn. All stages but the last return the
 columns they were given, whatever their names. Texts are processed whole, and no rows give no rows.
+
+The stages lower one setting of the session, the size of its Arrow batches, unless it was set explicitly.
 """
 
 from __future__ import annotations
@@ -14,19 +16,30 @@ from rankfold.llm.queries import TRAINING_MIX, encode_documents, language_model,
 from rankfold.llm.simhash import drop_near_duplicates
 from rankfold.storage import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """By default a batch of texts takes tens of megabytes outside the heap, which executors are slow to give back."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that no language wins clearly, and null, empty or letterless ones. Repeats fare alike."""
+    _use_small_batches(spark)
     return language_model(spark, sf_dir).keep_identified(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts with a toxicity score of 0.5 or more. Null and empty ones stay, and repeats fare alike."""
+    _use_small_batches(spark)
     return toxicity_model(spark, sf_dir).keep_clean(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Null and empty texts are one group."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -37,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per row: its token ids, with digests of them and of their decoding. A null text is empty."""
+    _use_small_batches(spark)
     return encode_documents(docs)
 
 
