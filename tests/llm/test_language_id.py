@@ -44,7 +44,8 @@ def test_only_letterless_texts_are_undetermined(spark, model):
 
 
 def test_an_unknown_script_is_rejected(spark, model):
-    [row] = per_text(spark, ["Το γρήγορο καφέ σκυλί πηδά πάνω από την τεμπέλα αλεπού κάθε πρωί."], model.predict("text"))
+    greek = "Το γρήγορο καφέ σκυλί πηδά πάνω από την τεμπέλα αλεπού κάθε πρωί."
+    [row] = per_text(spark, [greek], model.predict("text"))
     assert row.rejected
 
 
