@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import gzip
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rankfold.concurrency import map_concurrently
 from rankfold.llm.batches import slices
 from rankfold.llm.warc_format import (
     PAGE_ID_FIELD,
@@ -42,6 +42,9 @@ _RECORDS = pa.schema(
 )
 _GZIP_LEVEL = 1
 _RECORDS_PER_BATCH = 256
+_PAYLOAD_BYTES_PER_BATCH = 4 << 20
+# On an object store a rename is a slow remote copy.
+_CONCURRENT_RENAMES = 32
 # The broadcast limit counts rows of about this many bytes.
 _SUMMARY_ROW_BYTES = 80
 
@@ -70,22 +73,31 @@ def mark_revisits(captures: DataFrame) -> DataFrame:
 
 
 def write_archives(
-    captures: DataFrame, folder: str, captured_at: datetime, media_type: str = "text/html; charset=utf-8"
+    captures: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    media_type: str = "text/html; charset=utf-8",
+    records_per_archive: int = 10_000,
 ) -> None:
     """Write one record per capture, with fresh headers, as ``*.warc.gz`` files in a folder that must be new.
 
     ``mark_revisits`` decides which records keep their payload. Each record is a gzip member of its own.
     A null url becomes ``about:blank``, and characters that a header cannot hold are percent-encoded.
+    Readers take a file whole, so a task starts a new one after ``records_per_archive`` records.
     """
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = mark_revisits(captures).mapInArrow(lambda rows: _members(rows, date, media_type), "member binary")
     # Spark's text writer brings the commit protocol and every file system. It copies bytes unchanged and ends
     # each row with a separator, so the zero byte that closes a member is left for it to write.
-    members.select(F.col("member").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
+    writer.text(folder, compression="none", lineSep="\0")
     written = Folder(captures.sparkSession, folder)
-    for name in written.matching("part-*.txt"):
+
+    def name_as_archive(name: str) -> None:
         written.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
+    list(map_concurrently(captures.sparkSession, name_as_archive, written.matching("part-*.txt"), _CONCURRENT_RENAMES))
+
 
 def _members(batches: Iterator[pa.RecordBatch], date: str, media_type: str) -> Iterator[pa.RecordBatch]:
     def member(page_id: int | None, url: str | None, payload: bytes, original: dict | None) -> bytes:
@@ -109,13 +121,25 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archives = (content.as_py() for batch in batches for content in batch["content"])
-        records = (row for archive in archives for row in _rows(archive, with_payloads))
-        for rows in batched(records, _RECORDS_PER_BATCH):
+        for rows in _bounded_runs(row for archive in archives for row in _rows(archive, with_payloads)):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_RECORDS)
 
     return files.select("content").mapInArrow(parse, from_arrow_schema(_RECORDS))
 
 
+def _bounded_runs(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Runs of rows whose payloads, which come last in a row, exceed the limit by at most the final one."""
+    run, size = [], 0
+    for row in rows:
+        run.append(row)
+        size += len(row[-1] or b"")
+        if len(run) == _RECORDS_PER_BATCH or size >= _PAYLOAD_BYTES_PER_BATCH:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def _rows(archive: bytes, with_payloads: bool) -> Iterator[tuple]:
     for fields, payload in parse_records(archive):
         kind, page_id = fields.get("warc-type"), fields.get(PAGE_ID_FIELD.lower())

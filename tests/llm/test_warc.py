@@ -76,6 +76,14 @@ def test_each_record_is_a_gzip_member_and_copies_are_stored_once(spark, tmp_path
         assert ("WARC-Refers-To" in fields) == ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
 
 
+def test_a_large_task_writes_several_archives(spark, tmp_path):
+    folder = tmp_path / "archives"
+    write_archives(small_frame(spark, CAPTURES[:7], SCHEMA).coalesce(1), str(folder), NOON, records_per_archive=3)
+    assert sorted(len(list(parse_records(path.read_bytes()))) for path in folder.glob("*.warc.gz")) == [1, 3, 3]
+    rows = resolve_revisits(read_archives(spark, str(folder))).collect()
+    assert {row.page_id: row.payload for row in rows} == {page: payload or b"" for page, _, payload in CAPTURES[:7]}
+
+
 def test_plain_archives_with_other_records_and_a_missing_original(spark, tmp_path):
     orphan = format_record(Capture(2, "b"), b"lost", Capture(1, "a"), "2024-01-01T00:00:00Z", "text/plain")
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
