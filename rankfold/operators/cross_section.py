@@ -84,12 +84,10 @@ def _rewrite_by_quantiles(rows: DataFrame, columns: Sequence[str], shares: Seque
         .agg(F.expr(f"map_from_entries(collect_list((place, array({interpolated})))) AS by_place"))
         .selectExpr("month_end", f"transform(sequence(0, {len(columns) - 1}), i -> by_place[i]) AS _quantiles")
     )
-    rewritten = {
-        name: rule.format(
-            *(f"_quantiles[{place}][{i}]" for i in range(len(shares))), x=f"nanvl(double({quote(name)}), NULL)"
-        )
-        for place, name in enumerate(columns)
-    }
-    return join_monthly(rows, by_month).selectExpr(
-        *(f"{rewritten.get(name, quote(name))} AS {quote(name)}" for name in rows.columns)
+    # Spelled out for each column, the rule makes a generated method that is too long for the JVM to compile.
+    entry = rule.format(*(f"_quantiles[place][{i}]" for i in range(len(shares))), x="nanvl(value, NULL)")
+    joined = join_monthly(rows, by_month).selectExpr(
+        "*", f"transform({_entries(columns)}, (value, place) -> {entry}) AS _rewritten"
     )
+    rewritten = {name: f"_rewritten[{place}]" for place, name in enumerate(columns)}
+    return joined.selectExpr(*(f"{rewritten.get(name, quote(name))} AS {quote(name)}" for name in rows.columns))

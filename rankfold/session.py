@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # A study runs a few hundred distinct stages again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods longer than this. Stages over very many columns are faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches and value lists are kept per model and month, which is more than the default of 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording the Python line behind every column operation slows the building of wide plans.
