@@ -5,6 +5,10 @@ one, so the Manhattan distance of two embeddings never exceeds the Hamming dista
 distance r differ in at most r coordinates. Each grid has unit cells on half of the coordinates, and the
 halves are chosen so that any r coordinates are all left out by some grid (Pagh, 2016). Points in range
 therefore share a cell, and no neighbouring cell has to be visited.
+
+A grid has only some millions of likely cells, so a large corpus crowds them. On the grid that leaves out
+all their differences, two linked points agree in the bits behind the counts too. A crowded cell is
+therefore divided by those bits, which loses no link and bounds the comparisons that a point takes part in.
 """
 
 from __future__ import annotations
@@ -59,33 +63,46 @@ def spanning_links(points: DataFrame, max_distance: int, tile_rows: int = 2048)
     """Links (``a``, ``b``) between ids that connect exactly what the pairs within the bit distance connect.
 
     ``points`` has one row per ``fingerprint``, with an ``id``. Rather than its close pairs, a cell yields
-    one link from each point to the first point that a chain of them reaches. A cell of more than about
-    ``tile_rows`` points is cut into blocks, and each pair of blocks becomes a tile of its own. A sample
-    decides the cutting only; every point is compared.
+    one link from each point to the first point that a chain of them reaches.
     """
-    cells = _cells(points, max_distance).join(_crowded_cells(points, max_distance, tile_rows), "cell", "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    paired = cells.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    block = F.pmod(F.hash("fingerprint"), blocks)
-    tile = F.xxhash64("cell", F.least(block, "partner"), F.greatest(block, "partner"))
-    tiles = paired.select(tile.alias("tile"), "fingerprint", "id").repartition("tile")
+    tiles = deal_into_tiles(points, max_distance, tile_rows).repartition("tile")
     ordered = tiles.sortWithinPartitions("tile", F.bit_count("fingerprint"))
     embedded = ordered.withColumn("counts", segment_counts(F.col("fingerprint")))
     return embedded.mapInArrow(lambda batches: _link_tiles(batches, max_distance), "a long, b long")
 
 
+def deal_into_tiles(points: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Rows of ``tile``, ``fingerprint`` and ``id``, such that any two points in range share a tile.
+
+    A cell of more than about ``tile_rows`` points gives way to its subcells. A subcell that is still as
+    crowded, as near copies make it, is cut into blocks, and each pair of blocks becomes a tile of its own.
+    A sample decides the cutting only; every point is dealt.
+    """
+    crowded = _crowded_cells(points, max_distance, tile_rows)
+    coarse = _cells(points, max_distance).join(crowded, "cell", "left")
+    cells = coarse.selectExpr("id", "fingerprint", "IF(blocks IS NULL, cell, subcell) AS cell")
+    blocks = F.coalesce("blocks", F.lit(1))
+    paired = cells.join(crowded, "cell", "left").withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    block = F.pmod(F.hash("fingerprint"), blocks)
+    tile = F.xxhash64("cell", F.least(block, "partner"), F.greatest(block, "partner"))
+    return paired.select(tile.alias("tile"), "fingerprint", "id")
+
+
 def _cells(points: DataFrame, max_distance: int) -> DataFrame:
     masks = F.expr(f"array({', '.join(f'{mask}L' for mask in grid_masks(max_distance))})")
     on_grids = points.select("id", "fingerprint", F.explode(masks).alias("mask"))
     cell = F.xxhash64("mask", segment_counts(F.col("fingerprint")).bitwiseAND(F.col("mask")))
-    return on_grids.select("id", "fingerprint", cell.alias("cell"))
+    subcell = F.xxhash64(cell, F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return on_grids.select("id", "fingerprint", cell.alias("cell"), subcell.alias("subcell"))
 
 
 def _crowded_cells(points: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """The cells and subcells that exceed a tile, and the number of ``blocks`` that they fill."""
     stride = max(1, tile_rows // _SAMPLED_PER_TILE)
     sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0)
     blocks = F.ceil(F.count("*") * stride / tile_rows).cast("int")
-    crowded = materialize(_cells(sample, max_distance).groupBy("cell").agg(blocks.alias("blocks")).where("blocks > 1"))
+    visits = _cells(sample, max_distance).selectExpr("explode(array(cell, subcell)) AS cell")
+    crowded = materialize(visits.groupBy("cell").agg(blocks.alias("blocks")).where("blocks > 1"))
     return broadcast_if_small(crowded, crowded.count())
 
 

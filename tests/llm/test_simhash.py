@@ -13,7 +13,7 @@ import xxhash
 from rankfold.functions.frames import small_frame
 from rankfold.llm import queries
 from rankfold.llm.components import component_roots
-from rankfold.llm.hamming_join import SEGMENTS, grid_masks, manhattan, segment_counts, spanning_links
+from rankfold.llm.hamming_join import SEGMENTS, deal_into_tiles, grid_masks, manhattan, segment_counts, spanning_links
 from rankfold.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.llm.samples import ODD_TEXTS, documents, per_text, with_clashing_columns
 
@@ -80,6 +80,19 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance, tile_rows
     assert plain_components(prints, links) == plain_components(prints, expected)
 
 
+def test_a_crowded_cell_is_divided_without_copies_or_lost_links(spark):
+    # One bit in every segment gives all points the same embedding; swapping a segment's bits changes two.
+    dice = random.Random(11)
+    found = [sum(dice.choice([1, 2]) << 2 * i for i in range(SEGMENTS)) for _ in range(700)]
+    found += [bits ^ sum(3 << 2 * i for i in dice.sample(range(SEGMENTS), dice.randint(1, 3))) for bits in found[:300]]
+    prints = dict(enumerate(found))
+    points = as_points(spark, prints)
+    sizes = [size for _, size in deal_into_tiles(points, 4, tile_rows=64).groupBy("tile").count().collect()]
+    assert sum(sizes) == len(grid_masks(4)) * len(prints) and max(sizes) < 10
+    links = spanning_links(points, 4, tile_rows=64).collect()
+    assert links and plain_components(prints, links) == plain_components(prints, close_pairs(prints, 4))
+
+
 def test_components_of_a_long_path_a_hub_and_odd_links(spark):
     dice = random.Random(10)
     path = dice.sample(range(-40, 40), 80)
