@@ -70,9 +70,9 @@ def test_a_crowded_month_is_ranked_exactly_across_many_tasks(lopsided):
 def test_no_task_sorts_a_crowded_month_or_its_huge_tie(lopsided):
     scaled = rank_scale(lopsided, ["x"])
     assert not re.search("Python|InArrow|InPandas", physical_plan(scaled))
-    # Each task that ranks writes one scratch file.
+    # Each task that ranks writes one scratch file. The tie is one row for each of its month's 30 blocks.
     sizes = [pq.read_metadata(path.removeprefix("file:")).num_rows for path in scaled.inputFiles()]
-    assert sum(sizes) == 30_000 and max(sizes) < 3000
+    assert sum(sizes) == 20_000 + 30 and max(sizes) < 3000
 
 
 def test_a_crowded_month_is_bucketed_exactly(lopsided):
