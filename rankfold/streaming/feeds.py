@@ -39,6 +39,6 @@ def maintain_signals(
     """Upsert a stream of single signal values into the side-by-side table of the named signals."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        upsert_signals(table, side_by_side(batch, names, window))
+        upsert_signals(table, side_by_side(batch, names, window, scattered=True))
 
     return feed_table(deliveries, table, apply, every)
