@@ -31,3 +31,9 @@ def test_series_of_all_stocks_are_computed_in_tasks_of_bounded_size(feed):
     sizes = paths.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
     assert sizes.sum() == 20_000 and sizes.max() < 1500
     assert not any("Exchange" in line and "trade_date" in line for line in physical_plan(paths).splitlines())
+
+
+def test_attrition_counts_in_tasks_whose_number_follows_the_feed(feed):
+    counts = returns.attrition(*feed, feed[0].selectExpr("permno", "last_day(trade_date) AS month_end"))
+    assert ", 20), REPARTITION_BY_NUM" in physical_plan(counts)
+    assert tuple(counts.first()) == (2010, *[20_000] * 7)
