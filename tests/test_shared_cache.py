@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 
+from rankfold.models.neural import NeuralEnsemble
+from rankfold.models.training_set import Shards
+
 
 def test_parts_are_made_once_although_one_of_their_users_ends_early(spark, planted):
     routed = spark.sparkContext.accumulator(0)
@@ -24,3 +29,20 @@ def test_parts_are_made_once_although_one_of_their_users_ends_early(spark, plant
             assert routed.value == before
         count(slow)
         assert routed.value == before + 3
+
+
+def test_a_network_keeps_its_rows_cached_after_a_quicker_one_has_stopped(planted, monkeypatch):
+    slow = NeuralEnsemble(widths=(4,), batch_rows=512, patience=5, n_members=1, max_epochs=2)
+    total, cached = Shards.total, []
+
+    def watched(parts, summarize, state):
+        if state[0] == slow:
+            if not cached:
+                list(replace(slow, max_epochs=1).train(training, [planted.fold]))
+            cached.append(parts._blocks.storageLevel.useMemory)
+        return total(parts, summarize, state)
+
+    monkeypatch.setattr(Shards, "total", watched)
+    with planted.training_set(2) as training:
+        list(slow.train(training, [planted.fold]))
+    assert cached == [True] * 3
