@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose
 from rankfold.models import LEARNERS, TrainingSet
 from rankfold.operators.features import FeatureLayout
 from rankfold.operators.folds import Fold
+from rankfold.plans import walk_forward
 from tests.planted_panel import LAYOUT
 from tests.support import physical_plan
 
@@ -30,3 +31,17 @@ def test_a_large_partition_is_cut_into_bounded_shards_in_order_of_years(spark):
         shards = training.total(lambda shard, _: [(shard.number, [shard.values[:2]])], None).values()
     assert all(len(years) < 80_000 and (np.diff(years) >= 0).all() for [(years, _)] in shards)
     assert np.array_equal(np.sort(np.concatenate([target for [(_, target)] in shards])), np.arange(600_000))
+
+
+@pytest.mark.parametrize("models, shuffled", [(["OLS+H", "OLS-3+H", "PCR", "ENet+H"], False), (["PCR", "RF"], True)])
+def test_a_study_shuffles_its_rows_only_for_models_that_draw(planted, workspace, monkeypatch, models, shuffled):
+    plans = []
+
+    def watched(learner, training, folds):
+        plans.append(physical_plan(training._blocks))
+        return [(fold, None) for fold in folds]
+
+    monkeypatch.setattr("rankfold.models.training_set._SHARD_ROWS", 500)
+    monkeypatch.setattr(walk_forward, "_fit", watched)
+    walk_forward.run_walk_forward(planted.panel, workspace, models)
+    assert ["Exchange" in plan for plan in plans] == [shuffled] * len(models)
