@@ -42,3 +42,8 @@ def test_unmatched_rows_count_for_the_ranks_but_are_not_returned(spark, rows):
     with session_settings(spark, {TASK_ROWS_SETTING: 10}):
         matched = rank_scale(rows, rows.columns[2:], matched_with=partners.union(partners))
     assert_same_rows(matched, rank_scale(rows, rows.columns[2:]).join(partners, ["permno", "month_end"]))
+
+
+def test_blocks_are_tallied_month_by_month_and_sorted_by_column_first(rows):
+    first_keys = re.findall(r"Sort \[(\w+)#", physical_plan(rank_scale(rows, rows.columns[2:])))
+    assert first_keys == ["month_end", "place", "month_end"]
