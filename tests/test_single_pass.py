@@ -8,7 +8,7 @@ from rankfold.models.training_set import Shards
 from rankfold.queries import models
 
 
-@pytest.mark.parametrize("query", [models.principal_components, models.component_scores])
+@pytest.mark.parametrize("query", [models.principal_components, models.component_scores, models.elastic_net_select])
 def test_rows_are_read_once_and_not_cached(spark, planted, monkeypatch, query):
     total, cached = Shards.total, []
 
