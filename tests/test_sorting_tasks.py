@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
+
+from rankfold.plans.panel import export_features
 from rankfold.queries import panel
 from rankfold.settings import TASK_ROWS_SETTING
 from tests.support import session_settings
@@ -16,3 +19,10 @@ def test_the_panel_is_ordered_in_tasks_of_bounded_size(spark, planted, monkeypat
     keys = [(row.month_end, row.permno) for row in rows]
     assert len(keys) == len(planted.y) and keys == sorted(set(keys))
     assert max(Counter(row.task for row in rows).values()) < 450
+
+
+def test_the_wide_panel_is_written_in_tasks_of_bounded_size(spark, planted, workspace):
+    with session_settings(spark, {TASK_ROWS_SETTING: 300}):
+        wide = export_features(planted.panel.rows, planted.panel.layout, ["permno"], workspace.table("wide"), {})
+    sizes = [pq.read_metadata(path.removeprefix("file:")).num_rows for path in wide.inputFiles()]
+    assert sum(sizes) == len(planted.y) and max(sizes) < 450
